@@ -24,9 +24,9 @@ def money_mean(amount: ColumnOrName) -> Column:
     return F.try_divide(money_sum(amount), F.count(amount))
 
 
-def first_non_null(value: ColumnOrName, position: ColumnOrName) -> Column:
-    """The non-null value with the lowest ``position``. Unlike ``first``, it survives any shuffle."""
-    return F.min_by(value, F.when(as_column(value).isNotNull(), as_column(position)))
+def first_non_null(name: str, position: str) -> Column:
+    """The non-null ``name`` with the lowest ``position``. Unlike ``first``, it survives any shuffle."""
+    return F.expr(f"min_by({name}, {position}) FILTER (WHERE {name} IS NOT NULL) AS {name}")
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -42,8 +42,3 @@ def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def overall(aggregate: Column) -> Column:
     """An aggregate over all rows, placed beside each. For summaries with a row per state or month only."""
     return aggregate.over(Window.partitionBy())
-
-
-def is_late(delivery_delta: ColumnOrName) -> Column:
-    """Whether delivery took more whole days than estimated. An unknown delay is not late."""
-    return F.coalesce(as_column(delivery_delta) > 0, F.lit(False))

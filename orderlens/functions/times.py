@@ -1,12 +1,13 @@
-"""Wall-clock times. They carry no zone, so no session zone or daylight saving can move them."""
+"""Wall-clock times. They carry no zone, so no session zone or daylight saving can move them.
+
+Nearly every plan uses these, so each is one SQL expression over column names: one call into the JVM
+instead of a dozen per operator.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
-
-from orderlens.functions import ColumnOrName, as_column
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
@@ -15,49 +16,47 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_time(text: ColumnOrName) -> Column:
+def parse_time(text: str) -> Column:
     """Read a real time written exactly ``YYYY-MM-DD HH:MM:SS``; any other text gives null."""
-    text = as_column(text)
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast(TimestampNTZType()))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_TIME_SHAPE}' THEN try_cast({text} AS timestamp_ntz) END")
 
 
-def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return (as_column(end) - as_column(start)).cast("long")
+def elapsed_seconds(start: str, end: str) -> Column:
+    return F.expr(f"bigint({end} - {start})")
 
 
-def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
+def elapsed_days(start: str, end: str) -> Column:
     """Whole 24-hour spans between two times, rounded down: minus one hour is -1."""
-    return F.floor(elapsed_seconds(start, end) / SECONDS_PER_DAY)
+    return F.expr(f"floor(bigint({end} - {start}) / {SECONDS_PER_DAY})")
 
 
-def date_of(time: ColumnOrName) -> Column:
-    return as_column(time).cast("date")
+def date_of(time: str) -> Column:
+    return F.expr(f"date({time})")
 
 
-def month_of(time: ColumnOrName) -> Column:
+def month_of(time: str) -> Column:
     """The month as ``YYYY-MM``."""
-    return F.substring(date_of(time).cast("string"), 1, 7)
+    return F.expr(f"substring(string(date({time})), 1, 7)")
 
 
-def weekday_number(time: ColumnOrName) -> Column:
+def weekday_number(time: str) -> Column:
     """1 for Monday up to 7 for Sunday."""
-    return F.weekday(date_of(time)) + 1
+    return F.expr(f"bigint(weekday(date({time})) + 1)")
 
 
-def weekday_name(time: ColumnOrName) -> Column:
-    return F.elt(weekday_number(time), *map(F.lit, WEEKDAYS))
+def weekday_name(time: str) -> Column:
+    return F.expr(f"elt(weekday(date({time})) + 1, {', '.join(map(repr, WEEKDAYS))})")
 
 
-def hour_of(time: ColumnOrName) -> Column:
-    return F.hour(time).cast("long")
+def hour_of(time: str) -> Column:
+    return F.expr(f"bigint(hour({time}))")
 
 
-def half_year_of(month: ColumnOrName) -> Column:
+def half_year_of(month: str) -> Column:
     """The half-year of a ``YYYY-MM`` month, written like ``2017-H2``."""
-    half = F.when(F.substring(month, 6, 2) <= "06", "H1").otherwise("H2")
-    return F.concat(F.substring(month, 1, 5), half)
+    return F.expr(f"substring({month}, 1, 5) || if(substring({month}, 6, 2) <= '06', 'H1', 'H2')")
 
 
-def month_index(month: ColumnOrName) -> Column:
+def month_index(month: str) -> Column:
     """A ``YYYY-MM`` month as a count of months since the year 0, so that months can be subtracted."""
-    return F.substring(month, 1, 4).cast("long") * 12 + F.substring(month, 6, 2).cast("long") - 1
+    return F.expr(f"bigint(substring({month}, 1, 4)) * 12 + bigint(substring({month}, 6, 2)) - 1")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -17,7 +16,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     partitioning. A null-safe join offers none, so the split also happens before a ``groupBy(keys)``.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

@@ -1,8 +1,8 @@
 """Exact percentiles per group, however large one group is.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. For a group that is too
-large for that, histograms first narrow the answer down to a short bracket. Values outside it are
-then clamped to its ends, which changes no rank that matters and leaves few distinct values.
+Sorting a group's values, as Spark's own ``percentile`` does too, needs them all in one task. For a
+group that is too large for that, histograms first narrow the answer down to a short bracket, and
+only the values inside it are gathered; those below are merely counted.
 """
 
 from __future__ import annotations
@@ -38,20 +38,42 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group with the ``wanted`` percentiles, interpolated linearly, and the aggregates ``also``.
 
-    No task holds more than ``max_values`` distinct values of a group, plus the two bracket ends.
-    Group sizes are checked when this is called. The values must be free of NaN.
+    No task holds more than ``max_values`` values of a group for a percentile. Group sizes are checked
+    when this is called. The values must be free of NaN.
     """
-    values = {name: F.col(percentile.column) for name, percentile in wanted.items()}
     hot = rows.groupBy(*keys).count().where(F.col("count") > max_values).select(*keys)
-    if not hot.isEmpty():
-        rows = look_up(rows, _brackets(look_up(rows, stage(hot), keys, "left_semi"), keys, wanted, max_values, bins), keys)
-        values = {name: _clamped(value, F.col(f"{name}_low"), F.col(f"{name}_high")) for name, value in values.items()}
-    percentiles = [F.percentile(values[name], percentile.fraction).alias(name) for name, percentile in wanted.items()]
-    return rows.groupBy(*keys).agg(*percentiles, *also)
+    if hot.isEmpty():
+        parts = [_gathered(name, percentile.column) for name, percentile in wanted.items()]
+    else:
+        hot_rows = look_up(rows, stage(hot), keys, "left_semi")
+        rows = look_up(rows, _brackets(hot_rows, keys, wanted, max_values, bins), keys)
+        parts = [_gathered_in_bracket(name, percentile.column) for name, percentile in wanted.items()]
+    groups = rows.groupBy(*keys).agg(*parts, *also)
+    return groups.withColumns({name: _interpolated(name, percentile.fraction) for name, percentile in wanted.items()})
+
+
+def _gathered(name: str, column: str) -> Column:
+    return F.expr(
+        f"""struct(sort_array(collect_list(double({column}))) AS sorted, count({column}) AS size,
+                   0 AS below, double(NULL) AS low, double(NULL) AS high) AS {name}"""
+    )
+
+
+def _gathered_in_bracket(name: str, column: str) -> Column:
+    """A small group has no bracket and gathers everything. A ``closed`` bracket's ends are the answer."""
+    wanted = f"{name}_low IS NULL OR (NOT {name}_closed AND {column} BETWEEN {name}_low AND {name}_high)"
+    return F.expr(
+        f"""struct(sort_array(collect_list(double({column})) FILTER (WHERE {wanted})) AS sorted, count({column}) AS size,
+                   count_if({column} < {name}_low) AS below, min({name}_low) AS low, max({name}_high) AS high) AS {name}"""
+    )
 
 
-def _clamped(value: Column, low: Column, high: Column) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _interpolated(name: str, fraction: float) -> Column:
+    position = f"({name}.size - 1) * {float(fraction)}D"
+    lower = f"coalesce(get({name}.sorted, int(floor({position}) - {name}.below)), {name}.low)"
+    upper = f"coalesce(get({name}.sorted, int(ceil({position}) - {name}.below)), {name}.high)"
+    weight = f"({position} - floor({position}))"
+    return F.expr(f"if({lower} = {upper}, {lower}, (1 - {weight}) * {lower} + {weight} * {upper})")
 
 
 def _brackets(
@@ -73,11 +95,12 @@ def _brackets(
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
         .withColumns({"first": F.floor(position), "last": F.ceil(position)})
     )
-    too_wide = (F.col("size") > max_values) & (F.col("low") < F.col("high"))
+    closed = (F.col("size") == 0) | (F.col("low") == F.col("high"))
+    too_wide = (F.col("size") > max_values) & ~closed
     while not brackets.where(too_wide).isEmpty():
         narrowed = _narrow(values, brackets.where(too_wide), group, bins)
         brackets = stage(union_all([brackets.where(~too_wide), narrowed]))
-    ends = [F.min("low").alias("low"), F.max("high").alias("high")]
+    ends = [F.min("low").alias("low"), F.max("high").alias("high"), F.bool_or(closed).alias("closed")]
     return stage(brackets.groupBy(*keys).pivot("target", list(wanted)).agg(*ends))
 
 
@@ -105,6 +128,6 @@ def _narrow(values: DataFrame, brackets: DataFrame, group: Sequence[str], bins:
 def _bin(bins: int) -> Column:
     """Equal-width bins. Each end has its own, so a bracket always shrinks, even from infinite ends."""
     limit = F.lit(sys.float_info.max / 2)
-    value, low, high = (_clamped(F.col(name), -limit, limit) for name in ("value", "low", "high"))
+    value, low, high = (F.greatest(F.least(name, limit), -limit) for name in ("value", "low", "high"))
     between = F.coalesce(F.floor(F.try_divide(value - low, high - low) * bins), F.lit(0))
     return F.when(F.col("value") == F.col("low"), -1).when(F.col("value") == F.col("high"), bins + 1).otherwise(between)

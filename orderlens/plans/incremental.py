@@ -19,8 +19,8 @@ from orderlens.operators.summaries import latest_per_key
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import drop_records, read_drops
 from orderlens.sources.schemas import CUSTOMERS, ORDERS
-from orderlens.storage.scratch import stage, staged
-from orderlens.storage.table import StoredTable, output_folder
+from orderlens.storage.scratch import output_folder, stage, staged
+from orderlens.storage.table import StoredTable
 from orderlens.warehouse import facts
 from orderlens.warehouse.dimensions import customer_dimension
 from orderlens.warehouse.star import build_table
@@ -93,7 +93,8 @@ def refresh_months(summary: StoredTable, orders: DataFrame, updates: DataFrame,
         if touched:
             current = orders.join(latest, "order_id", "left_anti").unionByName(latest)
             months = monthly_summary(current.where(_summary_month().isin(touched)), items, refreshed=True)
-            summary.replace_partitions(months, touched)
+            summary.recover()
+            summary.rewrite(months, touched)
     return touched
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlens.sources.drops import drop_records, read_drops
 from orderlens.sources.schemas import LINE_NO, ORDER_PAYMENTS, ORDER_REVIEWS
-from orderlens.storage.table import StoredTable, output_folder
+from orderlens.storage.scratch import output_folder
+from orderlens.storage.table import StoredTable
 from orderlens.warehouse.facts import payment_totals
 
 

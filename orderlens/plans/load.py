@@ -12,7 +12,7 @@ from orderlens.functions import quoted
 from orderlens.functions.measures import percent, sum_or_zero
 from orderlens.operators.joins import union_all
 from orderlens.sources.catalog import Sources
-from orderlens.storage.table import output_folder
+from orderlens.storage.scratch import output_folder
 from orderlens.warehouse import views
 from orderlens.warehouse.facts import has_delivery_days
 from orderlens.warehouse.star import StarSchema, build_table

@@ -15,7 +15,7 @@ from orderlens.operators.joins import union_all
 from orderlens.plans import load
 from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDER_REVIEWS, ORDERS
-from orderlens.storage.table import output_folder
+from orderlens.storage.scratch import output_folder
 from orderlens.warehouse import dimensions, facts, views
 from orderlens.warehouse.facts import ITEMS, PAYMENTS, PURCHASED, REVIEWS
 from orderlens.warehouse.star import StarSchema, build_table, open_star

@@ -14,7 +14,8 @@ from orderlens.operators.joins import union_all
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import DROP_SOURCES, header_names, read_drops, record_count
 from orderlens.sources.schemas import LINE_NO
-from orderlens.storage.table import StoredTable, output_folder
+from orderlens.storage.scratch import output_folder
+from orderlens.storage.table import StoredTable
 
 
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,7 +13,8 @@ from orderlens.functions.measures import MONEY
 from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDERS
-from orderlens.storage.table import StoredTable, output_folder
+from orderlens.storage.scratch import output_folder
+from orderlens.storage.table import StoredTable
 from orderlens.warehouse import facts
 from orderlens.warehouse.facts import APPROVED, DELIVERED, PURCHASED, SHIPPED
 

@@ -10,8 +10,8 @@ from orderlens.functions.times import elapsed_days, half_year_of, month_index
 from orderlens.operators.running import running_totals
 from orderlens.operators.summaries import with_margins
 from orderlens.reports.dashboard import MARGIN_FLAGS
-from orderlens.storage.scratch import stage
-from orderlens.storage.table import StoredTable, output_folder
+from orderlens.storage.scratch import output_folder, stage
+from orderlens.storage.table import StoredTable
 from orderlens.warehouse.facts import ITEMS, PURCHASED, has_purchase_time, is_delivered
 from orderlens.warehouse.slices import EVERYTHING, Slice
 from orderlens.warehouse.star import StarSchema, open_star
@@ -55,7 +55,8 @@ def buyer_profiles(star: StarSchema) -> DataFrame:
         .agg(F.max(PURCHASED).alias("last"), F.count("*").alias("orders"), sum_or_zero("total_value").alias("spend"))
     )
     latest = F.lit(buyers.agg(F.max("last").cast("string")).first()[0]).cast("timestamp_ntz")
-    return buyers.select(BUYER, elapsed_days("last", latest).alias("recency_days"), "orders", "spend")
+    recency = elapsed_days("last", "latest").alias("recency_days")
+    return buyers.withColumn("latest", latest).select(BUYER, recency, "orders", "spend")
 
 
 def buyer_rfm(spark: SparkSession, data_dir: str, only: Slice = EVERYTHING) -> DataFrame:

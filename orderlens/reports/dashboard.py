@@ -12,7 +12,7 @@ from orderlens.functions.times import half_year_of, weekday_number
 from orderlens.operators.joins import union_all
 from orderlens.operators.summaries import with_margins
 from orderlens.storage import files
-from orderlens.storage.table import output_folder
+from orderlens.storage.scratch import output_folder
 from orderlens.warehouse import views
 from orderlens.warehouse.facts import ITEMS, REVIEWS, has_purchase_time, is_delivered
 from orderlens.warehouse.slices import EVERYTHING, Slice
@@ -142,7 +142,7 @@ def activity_heatmap(spark: SparkSession, data_dir: str, only: Slice = EVERYTHIN
         open_star(spark, data_dir, only)
         .orders()
         .where(is_delivered() & has_purchase_time())
-        .groupBy(weekday_number("order_date").cast("long").alias("dow_number"), "order_dow", "order_hour")
+        .groupBy(weekday_number("order_date").alias("dow_number"), "order_dow", "order_hour")
         .agg(F.count("*").alias("orders"))
         .orderBy("dow_number", "order_hour")
     )

@@ -21,8 +21,7 @@ from orderlens.reports.dashboard import additive_measures
 from orderlens.reports.delivery import LATE_PCT_LIMIT, breaches_limit
 from orderlens.session import side_by_side
 from orderlens.storage import files
-from orderlens.storage.scratch import stage
-from orderlens.storage.table import output_folder
+from orderlens.storage.scratch import output_folder, stage
 from orderlens.warehouse.facts import ROLLUPS, is_delivered
 from orderlens.warehouse.star import StarSchema, open_star
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orderlens.functions import quoted
 from orderlens.operators.joins import union_all
 from orderlens.session import side_by_side
 from orderlens.sources.schemas import LINE_NO, Source, unless_missing
@@ -61,10 +60,10 @@ def _read_layout(
     names = [name or f"unnamed_{position}" for position, name in enumerate(header)]
     schema = StructType([StructField(name, StringType()) for name in names])
     rows = spark.read.csv(paths, schema=schema, header=True, escape='"', multiLine=multi_line)
-    fields = {name: unless_missing(F.col(quoted(name))) for name in names}
-    if numbered:
-        fields[LINE_NO] = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return rows.select(*(value.alias(name) for name, value in fields.items()))
+    if not numbered:
+        return rows.select(*map(unless_missing, names))
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return rows.select(*(unless_missing(name) for name in names if name != LINE_NO), position.alias(LINE_NO))
 
 
 def _has_quoted_line_breaks(spark: SparkSession, paths: Sequence[str]) -> bool:

@@ -80,12 +80,13 @@ def drop_records(drops: DataFrame, source: Source) -> DataFrame:
         .where(F.size(F.array_except(F.array(*map(F.lit, names)), "header")) == 0)
     )
     places = F.array(*(F.array_position("header", name).cast("int") for name in names))
-    records = (
+    records = F.posexplode(F.regexp_extract_all(_text(), F.lit(_RECORD), 0)).alias("position", "record")
+    values = (_unquoted(F.try_element_at("fields", F.col("places")[i])).alias(name) for i, name in enumerate(names))
+    return source.typed(
         accepted.select("file_name", "csv_text", places.alias("places"))
-        .select("file_name", "places", F.posexplode(F.regexp_extract_all(_text(), F.lit(_RECORD), 0)).alias("position", "record"))
+        .select("file_name", "places", records)
         .where(F.col("position") > 0)
         .select("file_name", "position", "places", _fields(F.col("record")).alias("fields"))
+        .select("file_name", "position", *values)
+        .select("file_name", "position", *map(unless_missing, names))
     )
-    texts = [_unquoted(F.try_element_at("fields", F.col("places")[index])).alias(name) for index, name in enumerate(names)]
-    rows = records.select("file_name", "position", *texts)
-    return source.typed(rows.withColumns({name: unless_missing(F.col(name)) for name in names}))

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions import quoted
 from orderlens.functions.measures import MONEY
 from orderlens.functions.times import parse_time
 
@@ -51,26 +52,26 @@ class Source:
         """Give the declared columns their types. Unreadable values and NaN become null."""
         found = dict(rows.dtypes)
         changed = {
-            name: _converted(F.col(name), found[name], kind)
+            name: _converted(name, found[name], kind)
             for name, kind in self.types.items()
             if name in found and (found[name] != kind or kind == "double") and not found[name].startswith("struct")
         }
         return rows.withColumns(changed) if changed else rows
 
 
-def _converted(value: Column, found: str, declared: str) -> Column:
-    if declared == TIME and found == "string":
-        return parse_time(value)
-    if declared == "bigint" and found == "string":
+def _converted(name: str, found: str, declared: str) -> Column:
+    if (found, declared) == ("string", TIME):
+        return parse_time(name)
+    value = f"try_cast({name} AS {declared})"
+    if (found, declared) == ("string", "bigint"):
         # Tools that store gaps as NaN write the other whole numbers of the column like 3.0.
-        return F.coalesce(value.try_cast(declared), F.regexp_extract(value, r"\A(-?\d+)\.0+\z", 1).try_cast(declared))
-    value = value.try_cast(declared)
-    return F.nanvl(value, F.lit(None)) if declared == "double" else value
+        return F.expr(rf"coalesce({value}, try_cast(regexp_extract({name}, r'\A(-?\d+)\.0+\z') AS bigint))")
+    return F.expr(f"nanvl({value}, NULL)" if declared == "double" else value)
 
 
-def unless_missing(text: Column) -> Column:
-    """Null for a CSV field that holds a missing marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def unless_missing(name: str) -> Column:
+    """The CSV field ``name``, or null if it holds a missing marker."""
+    return F.expr(f"if({quoted(name)} IN {MISSING_MARKERS}, NULL, {quoted(name)}) AS {quoted(name)}")
 
 
 _ORDER_COLUMNS = {

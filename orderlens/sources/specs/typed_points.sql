@@ -1,8 +1,8 @@
 -- The geocoded points with NaN as null.
 SELECT line_no,
        geolocation_zip_code_prefix AS zip_code_prefix,
-       nullif(geolocation_lat, 'NaN'::DOUBLE) AS lat,
-       nullif(geolocation_lng, 'NaN'::DOUBLE) AS lng,
+       CASE WHEN NOT isnan(geolocation_lat) THEN geolocation_lat END AS lat,
+       CASE WHEN NOT isnan(geolocation_lng) THEN geolocation_lng END AS lng,
        geolocation_city AS city,
        geolocation_state AS state
 FROM raw_geolocation

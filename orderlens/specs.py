@@ -39,3 +39,7 @@ def with_dependencies(statement: str) -> str:
 def specification(name: str) -> str:
     """The standalone statement of the job ``name``, over views named like the raw tables."""
     return with_dependencies(_statements()[name])
+
+
+def has_specification(name: str) -> bool:
+    return name in _statements()

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from itertools import accumulate
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -47,15 +50,21 @@ def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:
     return sorted(found)
 
 
+def larger_than(spark: SparkSession, uris: Iterable[str], size: int) -> bool:
+    """Whether the files hold more than ``size`` bytes together. It looks no further than it must."""
+    located = (_locate(spark, unquote(uri)) for uri in uris)
+    return any(total > size for total in accumulate(system.getFileStatus(path).getLen() for system, path in located))
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first non-empty line of a UTF-8 file, which may be compressed; None if there is none."""
     system, located = _locate(spark, path)
-    codecs = _hadoop(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
-    codec = codecs.getCodec(located)
     stream = system.open(located)
     try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
+        if not path.endswith((".csv", ".json")):
+            codecs = _hadoop(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+            codec = codecs.getCodec(located)
+            stream = stream if codec is None else codec.createInputStream(stream)
         reader = _hadoop(spark, "java.io.BufferedReader")(_hadoop(spark, "java.io.InputStreamReader")(stream, "UTF-8"))
         lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
         return next(filter(None, lines), None)
@@ -66,12 +75,18 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 def write_line(spark: SparkSession, path: str, line: str) -> None:
     """Replace a one-line file in a single step, so that a stop leaves the old line or the new one."""
     system, located = _locate(spark, path)
+    is_local = system.getScheme() == "file"
+    if is_local:
+        # A separate checksum file could not change in the same step.
+        system = system.getRawFileSystem()
     draft = located.suffix(f".{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
         stream.write(line.encode())
     finally:
         stream.close()
+    if is_local and system.rename(draft, located):
+        return
     rename = _hadoop(spark, "org.apache.hadoop.fs.Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from orderlens.functions import quoted
 from orderlens.operators.joins import look_up
 from orderlens.storage import files
-from orderlens.storage.scratch import scratch_folder, staged
+from orderlens.storage.scratch import staged
 
 
 class IncompleteTableError(RuntimeError):
@@ -28,74 +28,85 @@ class IncompleteTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class _State:
-    schema: str | None = None
+    schema_json: str | None = None
+    partition_by: str | None = None
     pending_rows: str | None = None
-    pending_partitions: list[str | None] | None = None
+    pending_partitions: Sequence[str | None] = ()
     batch_id: int | None = None
     catalog_name: str | None = None
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema_json))
+
+    def within(self, partitions: Collection[str | None]) -> Column:
+        """A filter for the given partitions, which Spark turns into skipped folders."""
+        value = F.col(self.partition_by)
+        named = value.isNotNull() & value.isin([name for name in partitions if name is not None])
+        return named | value.isNull() if None in partitions else named
+
 
 class StoredTable:
-    """The table ``name`` in the folder ``location``, optionally partitioned by one string column."""
+    """The table ``name`` in the folder ``location``.
+
+    A full load partitions it by the string column ``partition_by``, unless the load reads no more
+    than ``partition_above`` bytes: a small table is better off in a few files than in many tiny ones.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, name: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, name: str, partition_by: str | None = None, partition_above: int = 0
+    ) -> None:
         self.spark = spark
         self.name = name
-        self.partition_by = partition_by
         self.path = files.child(location, name)
+        self._partition_by = partition_by
+        self._partition_above = partition_above
         self._side_folder = files.child(location, "_state", name)
         self._state_file = files.child(self._side_folder, "state.json")
 
     def exists(self) -> bool:
         """Whether a full load has completed."""
-        return self._state().schema is not None
+        return self._state().schema_json is not None
 
     def holds_batch(self, batch_id: int) -> bool:
-        """Whether the latest merge came from this micro-batch, which a restarted stream will offer again."""
-        return self._settled_state().batch_id == batch_id
+        """Whether the latest write came from this micro-batch, which a restarted stream will offer again."""
+        return self._settled(self._state()).batch_id == batch_id
 
     def read(self) -> DataFrame:
         """The current rows, also when the last merge stopped halfway."""
-        state = self._state()
-        if state.schema is None:
-            raise IncompleteTableError(f"{self.path} has no complete load; run the load (again)")
+        state = self._loaded_state()
         if state.pending_rows is None:
             return self._read(self.path, state)
         pending = self._read(state.pending_rows, state)
-        if self.partition_by is None:
+        if state.partition_by is None:
             return pending
-        return self._read(self.path, state).where(~self.within(state.pending_partitions)).unionByName(pending)
-
-    def within(self, partitions: Collection[str | None]) -> Column:
-        """A filter for the given partitions, which Spark turns into skipped folders."""
-        value = F.col(self.partition_by)
-        named = value.isNotNull() & value.isin([name for name in partitions if name is not None])
-        return named | value.isNull() if None in partitions else named
+        return self._read(self.path, state).where(~state.within(state.pending_partitions)).unionByName(pending)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Replace the schema and all rows."""
         before = self._state()
-        if before.schema is not None:
-            self._save(_State(catalog_name=before.catalog_name))
-        self._write(self._gathered(rows), self.path)
-        self._finish(_State(schema=rows.schema.json(), batch_id=batch_id, catalog_name=before.catalog_name))
+        state = _State(rows.schema.json(), self._layout_for(rows), batch_id=batch_id, catalog_name=before.catalog_name)
+        if before.schema_json is not None:
+            self._save(replace(state, schema_json=None, batch_id=None))
+        self._write(rows, self.path, state)
+        self._finish(state)
         return self
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str | None] = (), batch_id: int | None = None
-    ) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str | None] = (), batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of ``partitions``, or of an unpartitioned table.
 
         The rows may derive from the table itself. A listed partition without rows disappears, and
         the files of all other partitions stay untouched.
         """
-        state = self._settled_state()
+        state = self._loaded_state()
+        if state.pending_rows is not None:
+            raise IncompleteTableError(f"A merge into {self.path} stopped halfway; call recover() first")
         side = files.OwnFolder(self.spark, self._side_folder, "pending")
         pending = files.child(side.path, "rows")
-        self._write(self._gathered(rows.select(*map(quoted, self._schema(state).names))), pending)
+        self._write(rows.select(*map(quoted, state.schema.names)), pending, state)
         state = replace(state, pending_rows=pending, pending_partitions=list(partitions), batch_id=batch_id)
         self._save(state)
-        self._swap_in(state)
+        self._settled(state)
         side.remove()
 
     def merge(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None, batch_id: int | None = None) -> None:
@@ -105,24 +116,26 @@ class StoredTable:
         The first merge into a new table creates it.
         """
         keep = F.lit(True) if keep is None else keep
-        if self._settled_state().schema is None:
+        if not self.exists():
             self.replace(rows.where(keep), batch_id)
             return
         with staged(rows) as incoming:
-            stored = self.read()
-            incoming_keys = incoming.select(*keys)
-            partitions = []
-            if self.partition_by:
-                replaced = look_up(stored, incoming_keys, keys, "left_semi")
-                touched = replaced.select(self.partition_by).union(incoming.select(self.partition_by))
-                partitions = [row[0] for row in touched.distinct().collect()]
-                stored = stored.where(self.within(partitions))
+            state = self._settled(self._state())
+            stored, incoming_keys, partitions = self._read(self.path, state), incoming.select(*keys), []
+            if state.partition_by:
+                losing = look_up(stored, incoming_keys, keys, "left_semi").select(state.partition_by)
+                partitions = [row[0] for row in losing.union(incoming.select(state.partition_by)).distinct().collect()]
+                stored = stored.where(state.within(partitions))
             kept = look_up(stored, incoming_keys, keys, "left_anti")
-            self.replace_partitions(kept.unionByName(incoming.where(keep)), partitions, batch_id)
+            self.rewrite(kept.unionByName(incoming.where(keep)), partitions, batch_id)
+
+    def recover(self) -> None:
+        """Complete a merge that stopped halfway, if there is one."""
+        self._settled(self._state())
 
     def register(self, catalog_name: str) -> None:
         """List the table in Spark's catalog. Every later write keeps that entry current."""
-        state = replace(self._settled_state(), catalog_name=catalog_name)
+        state = replace(self._settled(self._loaded_state()), catalog_name=catalog_name)
         self._declare(state)
         self._save(state)
 
@@ -131,49 +144,51 @@ class StoredTable:
             return _State()
         return _State(**json.loads(files.first_line(self.spark, self._state_file)))
 
+    def _loaded_state(self) -> _State:
+        state = self._state()
+        if state.schema_json is None:
+            raise IncompleteTableError(f"{self.path} has no complete load; run the load (again)")
+        return state
+
     def _save(self, state: _State) -> None:
         files.write_line(self.spark, self._state_file, json.dumps(asdict(state)))
 
-    def _settled_state(self) -> _State:
-        state = self._state()
-        return state if state.pending_rows is None else self._swap_in(state)
-
-    def _schema(self, state: _State) -> StructType:
-        if state.schema is None:
-            raise IncompleteTableError(f"{self.path} has no complete load; run the load (again)")
-        return StructType.fromJson(json.loads(state.schema))
+    def _layout_for(self, rows: DataFrame) -> str | None:
+        inputs = rows.inputFiles() if self._partition_by and self._partition_above else None
+        is_small = inputs and not files.larger_than(self.spark, inputs, self._partition_above)
+        return None if is_small else self._partition_by
 
     def _read(self, path: str, state: _State) -> DataFrame:
-        schema = self._schema(state)
-        rows = self.spark.read.schema(schema).parquet(path)
-        return rows.select(*map(quoted, schema.names)) if self.partition_by else rows
+        rows = self.spark.read.schema(state.schema).parquet(path)
+        return rows.selectExpr(*map(quoted, state.schema.names)) if state.partition_by else rows
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together to get few, large files; Spark splits the big ones again."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
+    def _write(self, rows: DataFrame, path: str, state: _State, overwrite_mode: str = "static") -> None:
+        if state.partition_by and overwrite_mode == "static":
+            # Bringing each partition's rows together gives few, large files; Spark splits the big ones again.
+            rows = rows.hint("rebalance", state.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, partitionBy=self.partition_by)
-
-    def _swap_in(self, state: _State) -> _State:
-        """Copy the pending rows into the table. Doing so twice is harmless."""
-        self._write(self._read(state.pending_rows, state), self.path, "dynamic")
-        if self.partition_by:
-            self._drop_emptied_partitions(state)
-        return self._finish(replace(state, pending_rows=None, pending_partitions=None))
+        writer.parquet(path, partitionBy=state.partition_by)
 
-    def _drop_emptied_partitions(self, state: _State) -> None:
+    def _settled(self, state: _State) -> _State:
+        """Copy pending rows, if any, into the table. Doing so twice is harmless."""
+        if state.pending_rows is None:
+            return state
+        pending = self._read(state.pending_rows, state)
+        self._write(pending, self.path, state, "dynamic")
+        if state.partition_by:
+            filled = {row[0] for row in pending.select(state.partition_by).distinct().collect()}
+            for emptied in set(state.pending_partitions) - filled:
+                self._clear_partition(state, emptied)
+        return self._finish(replace(state, pending_rows=None, pending_partitions=()))
+
+    def _clear_partition(self, state: _State, partition: str | None) -> None:
         """A dynamic overwrite passes over partitions that it has no rows for, so these get their own."""
-        filled = {row[0] for row in self._read(state.pending_rows, state).select(self.partition_by).distinct().collect()}
-        schema = self._schema(state)
-        for emptied in set(state.pending_partitions) - filled:
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION ({quoted(self.partition_by)} = {{emptied}}) SELECT * FROM {{nothing}}",
-                table=self.spark.read.schema(schema).parquet(self.path),
-                emptied=emptied,
-                nothing=no_rows(self.spark, schema).drop(self.partition_by),
-            )
+        self.spark.sql(
+            f"INSERT OVERWRITE {{table}} PARTITION ({state.partition_by} = {{partition}}) SELECT * FROM {{nothing}}",
+            table=self.spark.read.schema(state.schema).parquet(self.path),
+            partition=partition,
+            nothing=no_rows(self.spark, state.schema).drop(state.partition_by),
+        )
 
     def _finish(self, state: _State) -> _State:
         self._save(state)
@@ -183,23 +198,18 @@ class StoredTable:
 
     def _declare(self, state: _State) -> None:
         catalog, name = self.spark.catalog, state.catalog_name
-        columns = self._schema(state).toNullable().toDDL()
         if catalog.tableExists(name):
             # Dropping an external table forgets it; dropping a managed one would delete someone's data.
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table")
             self.spark.sql(f"DROP TABLE {name}")
-        layout = f"PARTITIONED BY ({quoted(self.partition_by)})" if self.partition_by else ""
+        columns = state.schema.toNullable().toDDL()
+        layout = f"PARTITIONED BY ({state.partition_by})" if state.partition_by else ""
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :path", {"path": self.path})
-        if self.partition_by:
+        if state.partition_by:
             catalog.recoverPartitions(name)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
-def output_folder(spark: SparkSession, location: str | None) -> str:
-    """Where a job stores its tables: ``location``, or scratch space for a trial run without one."""
-    return str(location) if location else scratch_folder(spark, "output")

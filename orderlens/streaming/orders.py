@@ -13,8 +13,8 @@ from orderlens.reports.buyers import BUYER
 from orderlens.reports.delivery import LATE_PCT_LIMIT, breaches_limit
 from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDER_UPDATES, ORDERS
-from orderlens.storage.scratch import staged
-from orderlens.storage.table import StoredTable, output_folder
+from orderlens.storage.scratch import output_folder, staged
+from orderlens.storage.table import StoredTable
 from orderlens.streaming.sinks import catch_up, days_covered, per_batch
 from orderlens.warehouse.facts import (
     DELIVERED,
@@ -122,10 +122,10 @@ def bursts_table(spark: SparkSession, location: str) -> StoredTable:
 def _joined_up(bursts: DataFrame) -> DataFrame:
     """Join each buyer's bursts that overlap or lie within the gap of each other."""
     in_time = Window.partitionBy(BUYER).orderBy("burst_start", "burst_end")
-    gap = elapsed_seconds(F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), "burst_start")
+    starts = elapsed_seconds("reached", "burst_start") > BURST_GAP_SECONDS
     return (
-        bursts.withColumn("starts", gap > BURST_GAP_SECONDS)
-        .withColumn("number", F.count_if("starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        bursts.withColumn("reached", F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("number", F.count_if(starts).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(BUYER, "number")
         .agg(F.min("burst_start"), F.max("burst_end"), F.sum("orders"))
         .drop("number")

@@ -10,7 +10,7 @@ from orderlens.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, date_of
 from orderlens.operators.joins import look_up, union_all
 from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDER_REVIEWS, ORDERS
-from orderlens.storage.table import output_folder
+from orderlens.storage.scratch import output_folder
 from orderlens.streaming.sinks import BATCH, BatchLog, catch_up, days_covered, per_batch
 from orderlens.warehouse.facts import LOW_SCORE, PURCHASED, REVIEWS
 
@@ -34,7 +34,7 @@ def review_dedup_writer(reviews: DataFrame, location: str) -> DataStreamWriter:
     columns = list(ORDER_REVIEWS.required)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*columns).withColumn("answer_date", date_of(parse_time(ANSWERED)))
+        arrived = batch.select(*columns).withColumn("answer_date", parse_time(ANSWERED).cast("date"))
         fresh = arrived.distinct()
         if batch_id > 0:
             same_dates = days_covered(arrived, "answer_date") | F.col("answer_date").isNull()

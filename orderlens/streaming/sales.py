@@ -11,7 +11,8 @@ from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import drop_records, watch_drops
 from orderlens.sources.schemas import ORDER_ITEMS, ORDER_PAYMENTS
 from orderlens.storage import files
-from orderlens.storage.table import StoredTable, output_folder
+from orderlens.storage.scratch import output_folder
+from orderlens.storage.table import StoredTable
 from orderlens.streaming.sinks import catch_up, checkpointed, per_batch
 from orderlens.warehouse.facts import ITEMS, is_delivered
 from orderlens.warehouse.star import StarSchema
@@ -37,7 +38,7 @@ def category_revenue_writer(items: DataFrame, star: StarSchema, location: str) -
         sold = ORDER_ITEMS.typed(batch).join(orders, "order_id").join(categories, "product_id")
         rows = sold.select("order_month", "category", F.lit(1).alias("items_sold"), F.col("price").alias("revenue"))
         if table.exists():
-            table.replace_partitions(totals(rows.unionByName(table.read())), batch_id=batch_id)
+            table.rewrite(totals(rows.unionByName(table.read())), batch_id=batch_id)
         else:
             table.replace(totals(rows), batch_id)
 

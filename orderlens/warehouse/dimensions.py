@@ -43,7 +43,7 @@ def zip_points(geolocation: DataFrame) -> DataFrame:
 
 def first_place_names() -> list[Column]:
     """A zip's first city and first state in the export. They may come from different points."""
-    return [first_non_null(name, LINE_NO).alias(name) for name in ("city", "state")]
+    return [first_non_null(name, LINE_NO) for name in ("city", "state")]
 
 
 def geography_dimension(geolocation: DataFrame) -> DataFrame:

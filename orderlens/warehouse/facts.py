@@ -7,8 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from orderlens.functions import quoted
-from orderlens.functions.measures import MONEY, first_non_null, is_late, sum_or_zero
+from orderlens.functions.measures import MONEY, first_non_null
 from orderlens.functions.times import date_of, elapsed_days, hour_of, month_of, weekday_name
 from orderlens.operators.joins import look_up
 from orderlens.sources.schemas import LINE_NO
@@ -30,20 +29,22 @@ LOW_SCORE = 2
 
 
 def _per_order(rows: DataFrame) -> GroupedData:
-    return rows.where(F.col("order_id").isNotNull()).groupBy("order_id")
+    return rows.where("order_id IS NOT NULL").groupBy("order_id")
 
 
-def _total(amount: str) -> Column:
-    return sum_or_zero(amount).cast(MONEY)
+def _total(name: str, *amounts: str) -> Column:
+    """The sum of all ``amounts``; one that is null throughout adds 0."""
+    sums = " + ".join(f"coalesce(sum({amount}), 0)" for amount in amounts)
+    return F.expr(f"CAST({sums} AS {MONEY}) AS {name}")
 
 
 def item_totals(items: DataFrame) -> DataFrame:
     """Per order: the highest item number, and the sums of price, of freight and of both."""
     return _per_order(items).agg(
         F.max("order_item_id").alias("total_items"),
-        _total("price").alias("revenue"),
-        _total("freight_value").alias("freight"),
-        (_total("price") + _total("freight_value")).cast(MONEY).alias("total_value"),
+        _total("revenue", "price"),
+        _total("freight", "freight_value"),
+        _total("total_value", "price", "freight_value"),
     )
 
 
@@ -51,9 +52,9 @@ def payment_totals(payments: DataFrame, *also: Column) -> DataFrame:
     """Per order: the amount paid, the most instalments, and the first payment type in the export."""
     return _per_order(payments).agg(
         *also,
-        _total("payment_value").alias("payment_value"),
+        _total("payment_value", "payment_value"),
         F.max("payment_installments").alias("payment_installments"),
-        first_non_null("payment_type", LINE_NO).alias("payment_type"),
+        first_non_null("payment_type", LINE_NO),
     )
 
 
@@ -74,10 +75,16 @@ def with_rollups(orders: DataFrame, children: Mapping[str, DataFrame]) -> DataFr
 
 
 def with_delivery_spans(orders: DataFrame) -> DataFrame:
-    """Add the actual and estimated days from purchase to delivery, their difference and the late flag."""
+    """Add the actual and estimated days from purchase to delivery, their difference and the late flag.
+
+    Late compares the two spans in whole days, not the times, and an unknown delay is not late.
+    """
     spans = {"delivery_days": elapsed_days(PURCHASED, DELIVERED), "estimated_days": elapsed_days(PURCHASED, PROMISED)}
-    delta = F.col("delivery_days") - F.col("estimated_days")
-    return orders.withColumns(spans).withColumns({"delivery_delta": delta, "delivered_late": is_late(delta)})
+    return orders.withColumns(spans).selectExpr(
+        "*",
+        "delivery_days - estimated_days AS delivery_delta",
+        "coalesce(delivery_days > estimated_days, false) AS delivered_late",
+    )
 
 
 def with_calendar(orders: DataFrame) -> DataFrame:
@@ -88,11 +95,7 @@ def with_calendar(orders: DataFrame) -> DataFrame:
 
 def order_fact(orders: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
     """One row per order: all its own columns, the rollups of ``children``, delivery spans and calendar."""
-    rolled_up = with_rollups(orders, children)
-    own = orders.columns
-    if rolled_up.columns[: len(own)] != own:
-        rolled_up = rolled_up.select(*map(quoted, own + rolled_up.columns[len(own) :]))
-    return with_calendar(with_delivery_spans(rolled_up))
+    return with_calendar(with_delivery_spans(with_rollups(orders, children)))
 
 
 def with_order_context(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -102,18 +105,18 @@ def with_order_context(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def item_fact(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per sold item, with enough of its order that product and seller reports need no second join."""
-    value = (F.col("price") + F.col("freight_value")).cast(MONEY)
+    value = F.expr(f"CAST(price + freight_value AS {MONEY})")
     return with_order_context(items, orders).withColumns({"order_month": month_of(PURCHASED), "item_value": value})
 
 
 def is_delivered() -> Column:
     """Revenue counts only once an order has arrived. Case and padding of the status matter."""
-    return F.col("order_status") == "delivered"
+    return F.expr("order_status = 'delivered'")
 
 
 def has_delivery_days() -> Column:
-    return F.col("delivery_days").isNotNull()
+    return F.isnotnull("delivery_days")
 
 
 def has_purchase_time() -> Column:
-    return F.col(PURCHASED).isNotNull()
+    return F.isnotnull(PURCHASED)

@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlens.functions import quoted
 from orderlens.functions.geo import on_globe
 from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDER_ITEMS
@@ -49,7 +47,7 @@ class StarSchema:
         if self.only.states is None:
             return rows
         chosen = self.only.of_states(self.customers()).select("customer_id")
-        return rows.join(chosen, "customer_id", "left_semi").select(*map(quoted, rows.columns))
+        return rows.join(chosen, "customer_id", "left_semi")
 
     def products(self) -> DataFrame:
         return self.table("dim_products")
@@ -77,11 +75,8 @@ class StarSchema:
 
     def customer_orders(self, *rollups: str) -> DataFrame:
         """Orders whose customer is known, with the customer's ``state``, ``zip_code_prefix`` and buyer id."""
-        customers = self.only.of_states(self.customers()).select(
-            "customer_id",
-            "customer_unique_id",
-            F.col("customer_zip_code_prefix").alias("zip_code_prefix"),
-            F.col("customer_state").alias("state"),
+        customers = self.only.of_states(self.customers()).selectExpr(
+            "customer_id", "customer_unique_id", "customer_zip_code_prefix AS zip_code_prefix", "customer_state AS state"
         )
         return self.only.of_periods(self._whole("fact_orders", rollups)).join(customers, "customer_id")
 

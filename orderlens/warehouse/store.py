@@ -14,13 +14,17 @@ DIMENSIONS = ("dim_products", "dim_customers", "dim_sellers", "dim_geography")
 FACTS = ("fact_orders", "order_items_detail")
 TABLES = DIMENSIONS + FACTS
 
+# Below this much input, a month of a fact would be a file of a few megabytes at most.
+PARTITION_ABOVE_BYTES = 256 * 1024 * 1024
+
 
 class Warehouse:
-    """The facts are partitioned by purchase month, which period filters prune and merges replace."""
+    """Large facts are partitioned by purchase month, which period filters prune and merges replace."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, partition_above: int = PARTITION_ABOVE_BYTES) -> None:
         self.spark = spark
         self.location = str(location)
+        self.partition_above = partition_above
 
     def exists(self) -> bool:
         return any(files.exists(self.spark, self.table(name).path) for name in FACTS)
@@ -28,7 +32,8 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         if name not in TABLES:
             raise KeyError(f"Unknown table {name!r}; choose from {', '.join(TABLES)}")
-        return StoredTable(self.spark, self.location, name, "order_month" if name in FACTS else None)
+        partition_by = "order_month" if name in FACTS else None
+        return StoredTable(self.spark, self.location, name, partition_by, self.partition_above)
 
     def read_all(self) -> dict[str, DataFrame]:
         return dict(zip(TABLES, side_by_side(self.spark, lambda name: self.table(name).read(), TABLES)))
