@@ -22,7 +22,7 @@ def running_totals(
 
     A window would send a whole group to one task. Here the rows are cut into sorted blocks, each
     block is summed on its own, and a group that spans blocks carries its subtotal into the next.
-    ``order`` must tell the rows of a group apart, and the summed values must not be null.
+    Rows that tie in ``order`` are summed in any order, and the summed values must not be null.
     """
     sorted_by = [*keys, *order]
     spread = rows.repartitionByRange(blocks, *sorted_by) if blocks else rows.repartitionByRange(*sorted_by)

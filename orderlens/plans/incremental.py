@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import quoted
 from orderlens.functions.measures import sum_or_zero
 from orderlens.functions.times import month_of
-from orderlens.operators.joins import union_all
+from orderlens.operators.joins import look_up, union_all
 from orderlens.operators.summaries import latest_per_key
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import drop_records, read_drops
@@ -47,7 +47,7 @@ def merge_order_updates(fact: StoredTable, updates: DataFrame, sources: Mapping[
     """
     with staged(latest_updates(updates).drop(*UPDATE_ORDER)) as latest:
         updated = latest.select("order_id")
-        children = {name: sources[name].join(updated, "order_id", "left_semi") for name in facts.ROLLUPS}
+        children = {name: look_up(sources[name], updated, ["order_id"], "left_semi") for name in facts.ROLLUPS}
         rows, stored = facts.order_fact(latest, children), fact.read()
         extra = [quoted(name) for name in stored.columns if name not in rows.columns]
         if extra:
@@ -63,6 +63,23 @@ def fact_orders_upsert(spark: SparkSession, data_dir: str, location: str | None
     return fact.read()
 
 
+def merge_item_context(fact: StoredTable, updates: DataFrame) -> None:
+    """Give the stored items of updated orders their order's new customer, purchase time, status and month."""
+    with staged(latest_updates(updates).select(*facts.ORDER_CONTEXT)) as latest:
+        stored = fact.read()
+        items = stored.drop(*(name for name in facts.ORDER_CONTEXT if name != "order_id"))
+        rows = facts.item_fact(look_up(items, latest, ["order_id"], "left_semi"), latest)
+        fact.merge(rows.select(*map(quoted, stored.columns)), ["order_id"])
+
+
+def order_items_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Carry re-exported orders over to the stored item fact, so that product and seller views agree with the orders."""
+    sources = Sources(spark, data_dir)
+    fact = _loaded_table(sources, location, "order_items_detail")
+    merge_item_context(fact, sources["order_updates"])
+    return fact.read()
+
+
 def _summary_month() -> Column:
     return F.coalesce(month_of(facts.PURCHASED), F.lit("unknown"))
 

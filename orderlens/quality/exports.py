@@ -1,4 +1,4 @@
-"""Whether the exports are complete: their headers, their missing values and the references between them."""
+"""Whether the exports are complete: their headers, missing values, repeated rows and references."""
 
 from __future__ import annotations
 
@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import quoted
-from orderlens.functions.measures import sum_or_zero
+from orderlens.functions.measures import MONEY, sum_or_zero
 from orderlens.operators.joins import union_all
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import DROP_SOURCES, header_names, read_drops, record_count
 from orderlens.sources.schemas import LINE_NO
 from orderlens.storage.scratch import output_folder
 from orderlens.storage.table import StoredTable
+from orderlens.warehouse.facts import ITEMS, PAYMENTS, REVIEWS
 
 
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -41,6 +42,32 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_values(Sources(spark, data_dir).open_all())
 
 
+def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that an export holds more than once, which the warehouse counts every time, and the money they add.
+
+    Rows repeat each other if, as exported, they differ in nothing but their position.
+    """
+    sources = Sources(spark, data_dir)
+    amounts = {ITEMS: ["price", "freight_value"], PAYMENTS: ["payment_value"], REVIEWS: []}
+
+    def audit(name: str) -> DataFrame:
+        rows, surplus = sources.raw(name).drop(LINE_NO), F.col("_copies") - 1
+        added = sum((sum_or_zero(surplus * F.col(amount).try_cast(MONEY)) for amount in amounts[name]), F.lit(0))
+        return (
+            rows.groupBy(*map(quoted, rows.columns))
+            .agg(F.count("*").alias("_copies"))
+            .agg(
+                F.lit(name).alias("source_name"),
+                sum_or_zero("_copies").alias("row_count"),
+                sum_or_zero(surplus).alias("surplus_rows"),
+                F.count_distinct(F.when(surplus > 0, F.col("order_id"))).alias("affected_orders"),
+                added.cast("double").alias("surplus_amount"),
+            )
+        )
+
+    return union_all(map(audit, amounts))
+
+
 def check_drops(drops: DataFrame) -> DataFrame:
     """Compare each drop's header with its source's columns and give the file a ``verdict``."""
 

@@ -12,7 +12,7 @@ from orderlens.operators.summaries import with_margins
 from orderlens.reports.dashboard import MARGIN_FLAGS
 from orderlens.storage.scratch import output_folder, stage
 from orderlens.storage.table import StoredTable
-from orderlens.warehouse.facts import ITEMS, PURCHASED, has_purchase_time, is_delivered
+from orderlens.warehouse.facts import DELIVERED, ITEMS, PURCHASED, has_purchase_time, is_delivered
 from orderlens.warehouse.slices import EVERYTHING, Slice
 from orderlens.warehouse.star import StarSchema, open_star
 
@@ -47,6 +47,24 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str, only: Slice = EVE
     )
 
 
+def return_after_late_delivery(spark: SparkSession, data_dir: str, only: Slice = EVERYTHING) -> DataFrame:
+    """Whether buyers whose first order came late return less often than the others of their first month.
+
+    A buyer has returned if they bought again after that first order arrived, when they knew how it went.
+    """
+    first = F.min(F.struct(PURCHASED, "order_id", "order_month", "delivered_late", DELIVERED))
+    returned = F.count_if(F.col("last_purchase") > F.greatest(f"first.{DELIVERED}", f"first.{PURCHASED}"))
+    return (
+        buyer_orders(open_star(spark, data_dir, only))
+        .groupBy(BUYER)
+        .agg(first.alias("first"), F.max(PURCHASED).alias("last_purchase"))
+        .where(F.col(f"first.{DELIVERED}").isNotNull())
+        .groupBy(F.col("first.order_month").alias("cohort_month"), F.col("first.delivered_late").alias("first_was_late"))
+        .agg(F.count("*").alias("buyers"), returned.alias("returned_buyers"))
+        .withColumn("return_pct", percent("returned_buyers", "buyers"))
+    )
+
+
 def buyer_profiles(star: StarSchema) -> DataFrame:
     """Each buyer's ``recency_days`` before the latest purchase of anyone, ``orders`` and exact ``spend``."""
     buyers = stage(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.measures import rounded_percent
+from orderlens.functions.measures import percent, rounded_percent
 from orderlens.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, date_of, elapsed_seconds
 from orderlens.operators.percentiles import Percentile, exact_percentiles
 from orderlens.operators.summaries import fill_days
@@ -15,6 +15,7 @@ from orderlens.warehouse.facts import (
     DELIVERED,
     PROMISED,
     PURCHASED,
+    REVIEWS,
     SHIPPED,
     has_delivery_days,
     has_purchase_time,
@@ -64,6 +65,59 @@ def estimate_buffer_trend(spark: SparkSession, data_dir: str, only: Slice = EVER
     return months.select("order_month", "avg_delivery_days", "avg_estimated_days", ratio.alias("buffer_ratio"))
 
 
+def delivery_promise_calibration(
+    spark: SparkSession, data_dir: str, only: Slice = EVERYTHING, limit_pct: float = LATE_PCT_LIMIT
+) -> DataFrame:
+    """Per state, the shortest promise in days that would have kept the service level, beside what was promised.
+
+    Orders are counted per whole day first, so the exact quantile is read off a short histogram.
+    """
+    state = Window.partitionBy("state")
+    slower = F.sum("orders").over(state.orderBy(F.desc("delivery_days"))) - F.col("orders")
+    return (
+        open_star(spark, data_dir, only)
+        .customer_orders()
+        .where(is_delivered() & F.col("delivery_delta").isNotNull())
+        .groupBy("state", "delivery_days")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if("delivered_late").alias("late_orders"),
+            F.sum("estimated_days").alias("promised_days"),
+        )
+        .withColumn("enough", 100 * slower <= limit_pct * F.sum("orders").over(state))
+        .groupBy("state")
+        .agg(
+            F.sum("orders").alias("delivered_orders"),
+            percent(F.sum("late_orders"), F.sum("orders")).alias("late_pct"),
+            (F.sum("promised_days") / F.sum("orders")).alias("avg_estimated_days"),
+            F.min(F.when(F.col("enough"), F.col("delivery_days"))).alias("needed_days"),
+        )
+    )
+
+
+def fulfilment_funnel(spark: SparkSession, data_dir: str, only: Slice = EVERYTHING) -> DataFrame:
+    """How many of each month's orders got as far as approval, the carrier, the customer and a review.
+
+    Statuses only tell where orders stand now. Here an order has passed a step if it has a time for
+    that step or a later one, so the counts never rise along the funnel.
+    """
+    arrived = F.col(DELIVERED).isNotNull()
+    return (
+        open_star(spark, data_dir, only)
+        .orders(REVIEWS)
+        .where(has_purchase_time())
+        .groupBy("order_month")
+        .agg(
+            F.count("*").alias("placed"),
+            F.count(F.coalesce(APPROVED, SHIPPED, DELIVERED)).alias("approved"),
+            F.count(F.coalesce(SHIPPED, DELIVERED)).alias("shipped"),
+            F.count_if(arrived).alias("arrived"),
+            F.count_if(arrived & F.col("review_score").isNotNull()).alias("reviewed"),
+        )
+        .withColumn("arrived_pct", percent("arrived", "placed"))
+    )
+
+
 def fulfilment_stage_times(spark: SparkSession, data_dir: str, only: Slice = EVERYTHING) -> DataFrame:
     """Hours spent in approval, handling and transit per month: the mean, exact median and exact 90th percentile."""
     spans = (F.struct(F.lit(name).alias("stage"), elapsed_seconds(*STAGES[name]).alias("seconds")) for name in STAGES)

@@ -72,17 +72,17 @@ def approx_heavy_products(spark: SparkSession, data_dir: str, share: float = 0.0
     Counts are within half the ``slack`` of all items, so no product below ``share - slack`` is
     reported. The tasks' sketches merge in two steps, so that no single task receives them all.
     """
+    sold = open_star(spark, data_dir).sales().select("product_id").dropna()
+    if sold.isEmpty():
+        # Spark cannot combine no sketches at all.
+        return sold.withColumns(dict.fromkeys(("items_sold", "all_items"), F.lit(0).cast("long")))
     # A frequent-items sketch errs by at most 3.5 times the rows over the items it tracks.
     tracked = math.ceil(8 / slack)
     return (
-        open_star(spark, data_dir)
-        .sales()
-        .where(F.col("product_id").isNotNull())
-        .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+        sold.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"), F.count("*").alias("items"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("items").alias("all_items"))
-        .where(F.col("all_items") > 0)
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (share - slack))})")), "all_items")
         .toDF("product_id", "items_sold", "all_items")
         .where(F.col("items_sold") >= (share - slack / 2) * F.col("all_items"))

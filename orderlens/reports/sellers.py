@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.measures import percent
+from orderlens.functions.times import parse_time
 from orderlens.operators.joins import union_all
 from orderlens.operators.running import running_totals
+from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
 from orderlens.storage.scratch import stage
-from orderlens.warehouse.facts import PURCHASED, REVIEWS, has_delivery_days, has_purchase_time, is_delivered
+from orderlens.warehouse.facts import PURCHASED, REVIEWS, SHIPPED, has_delivery_days, has_purchase_time, is_delivered
 from orderlens.warehouse.slices import EVERYTHING, Slice
 from orderlens.warehouse.star import StarSchema, open_star
 
+# An order's answers are copied to each of its sellers without further thought up to this number.
+FEW_ANSWERS = 16
+
 
 def _seller_orders(star: StarSchema) -> DataFrame:
     return star.sales().select("order_id", "seller_id").dropna().distinct()
@@ -37,12 +43,67 @@ def seller_scorecard(spark: SparkSession, data_dir: str, only: Slice = EVERYTHIN
     return star.sellers().select("seller_id").join(scores, "seller_id", "left").fillna(0, list(counts))
 
 
-def seller_rating_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating that a seller had when each order was placed, from the reviews answered strictly before.
+def seller_dispatch_compliance(spark: SparkSession, data_dir: str, only: Slice = EVERYTHING) -> DataFrame:
+    """How often each seller hands an order to the carrier after its shipping limit, and what that does to delivery.
+
+    The earliest limit among a seller's items in an order counts. Orders without a limit or a handover
+    time can't be judged and are left out. The two late counts tell the seller's fault from the carrier's.
+    """
+    star = open_star(spark, data_dir, only)
+    missed, late = F.col(SHIPPED) > F.col("ship_by"), F.col("delivered_late")
+    return (
+        star.sales("shipping_limit_date")
+        .groupBy("order_id", "seller_id")
+        .agg(F.min(parse_time("shipping_limit_date")).alias("ship_by"))
+        .join(star.orders(), "order_id")
+        .dropna(subset=["seller_id", "ship_by", SHIPPED])
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("dispatched_orders"),
+            F.count_if(missed).alias("missed_limits"),
+            percent(F.count_if(missed), F.count("*")).alias("missed_pct"),
+            F.count_if(late & missed).alias("late_after_missing"),
+            F.count_if(late & ~missed).alias("late_after_meeting"),
+        )
+    )
+
+
+def _timeline_of(owner: str, key: str) -> Column:
+    return F.concat(F.lit(f"{owner} "), key).alias("timeline")
 
-    Needs the exports. Reviews and sales go on one timeline per seller, sales first where times tie,
-    and a running total replaces a join of every sale with every earlier review.
+
+def prior_ratings(sales: DataFrame, purchases: DataFrame, answers: DataFrame, few_answers: int = FEW_ANSWERS) -> DataFrame:
+    """Per sale with a purchase time, the ``reviews`` and ``points`` that its seller had been given strictly before.
+
+    Sales and answers go on one timeline per seller, sales first where times tie, and a running total
+    replaces a join of every sale with every earlier answer. Copying an order's answers to all its
+    sellers would be quadratic for an order with many of both. So where an order has more answers
+    than a seller has sales, it gets a timeline of its own, which that seller's sales visit instead.
     """
+    sale = ["order_id", "seller_id"]
+    crowded = answers.groupBy("order_id").agg(F.count("*").alias("answers")).where(F.col("answers") > few_answers)
+    volumes = sales.groupBy("seller_id").agg(F.count("*").alias("sales"))
+    visits = stage(sales.join(crowded, "order_id").join(volumes, "seller_id").where("answers > sales").select(*sale))
+    timed, answer = sales.join(purchases, "order_id"), ["time", "reviews", "points"]
+    by_seller = _timeline_of("seller", "seller_id")
+    events = [
+        timed.select(by_seller, *sale, "time"),
+        sales.join(visits, sale, "left_anti").join(answers, "order_id").select(by_seller, *answer),
+        timed.join(visits.toDF("visited", "seller_id"), "seller_id").select(_timeline_of("order", "visited"), *sale, "time"),
+        answers.join(visits.select("order_id").distinct(), "order_id").select(_timeline_of("order", "order_id"), *answer),
+    ]
+    so_far = running_totals(
+        stage(union_all(events).fillna(0, ["reviews", "points"])),
+        ["time", "reviews", *sale],
+        {"prior_reviews": F.col("reviews"), "prior_points": F.col("points")},
+        keys=["timeline"],
+    )
+    totals = F.sum("prior_reviews").alias("reviews"), F.sum("prior_points").alias("points")
+    return so_far.where(F.col("reviews") == 0).groupBy(*sale).agg(*totals)
+
+
+def seller_rating_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating that a seller had when each order was placed, from the reviews answered before. Needs the exports."""
     sources = Sources(spark, data_dir)
     answers = (
         sources[REVIEWS]
@@ -51,13 +112,10 @@ def seller_rating_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
     )
     purchases = sources["orders"].where(has_purchase_time()).select("order_id", F.col(PURCHASED).alias("time"))
-    events = union_all([answers, purchases]).fillna(0, ["reviews", "points"])
-    timeline = running_totals(
-        stage(events.join(_seller_orders(StarSchema(sources)), "order_id")),
-        ["time", "reviews", "order_id"],
-        {"prior_reviews": F.col("reviews"), "prior_points": F.col("points")},
-        keys=["seller_id"],
-    )
-    return timeline.where(F.col("reviews") == 0).select(
-        "order_id", "seller_id", "prior_reviews", F.try_divide("prior_points", "prior_reviews").alias("prior_avg_score")
+    sales, answers = side_by_side(spark, stage, [_seller_orders(StarSchema(sources)), answers])
+    return prior_ratings(sales, purchases, answers).select(
+        "order_id",
+        "seller_id",
+        F.col("reviews").alias("prior_reviews"),
+        F.try_divide("points", "reviews").alias("prior_avg_score"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.geo import distance_km
 from orderlens.functions.measures import money_mean, percent, sum_or_zero
+from orderlens.operators.joins import look_up
 from orderlens.storage.scratch import stage
 from orderlens.warehouse.facts import is_delivered
 from orderlens.warehouse.slices import EVERYTHING, Slice
@@ -44,7 +45,7 @@ def with_distance(items: DataFrame, star: StarSchema) -> DataFrame:
     for party, dimension in (("seller", star.sellers()), ("customer", star.customers())):
         key, state, zip_prefix, lat, lng = (f"{party}_{name}" for name in ("id", "state", "zip_code_prefix", "lat", "lng"))
         located = dimension.join(zips.toDF(zip_prefix, lat, lng), zip_prefix, "left")
-        items = items.join(located.select(key, state, lat, lng), key, "left")
+        items = look_up(items, located.select(key, state, lat, lng), [key])
     return items.withColumn("distance_km", distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
 
 

@@ -183,8 +183,9 @@ class StoredTable:
 
     def _clear_partition(self, state: _State, partition: str | None) -> None:
         """A dynamic overwrite passes over partitions that it has no rows for, so these get their own."""
+        value = "NULL" if partition is None else "{partition}"
         self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({state.partition_by} = {{partition}}) SELECT * FROM {{nothing}}",
+            f"INSERT OVERWRITE {{table}} PARTITION ({state.partition_by} = {value}) SELECT * FROM {{nothing}}",
             table=self.spark.read.schema(state.schema).parquet(self.path),
             partition=partition,
             nothing=no_rows(self.spark, state.schema).drop(state.partition_by),

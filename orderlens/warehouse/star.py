@@ -64,10 +64,10 @@ class StarSchema:
     def items(self) -> DataFrame:
         return self.table("order_items_detail")
 
-    def sales(self) -> DataFrame:
+    def sales(self, *extra: str) -> DataFrame:
         """The items' own columns, never sliced, for jobs that join the orders themselves or need none."""
-        stored = isinstance(self.origin, Warehouse)
-        return (self._whole("order_items_detail", ()) if stored else self.origin[facts.ITEMS]).select(*ORDER_ITEMS.required)
+        items = self._whole("order_items_detail", ()) if isinstance(self.origin, Warehouse) else self.origin[facts.ITEMS]
+        return items.select(*ORDER_ITEMS.required, *extra)
 
     def orders(self, *rollups: str) -> DataFrame:
         """The order fact with the measures of at least the named child sources; the others aren't opened."""

@@ -29,6 +29,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files of a stored table. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is None, repr(value)) for value in row if not isinstance(value, float)]
     return exact, [round(value, 7) for value in row if isinstance(value, float)]

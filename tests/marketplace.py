@@ -189,8 +189,8 @@ def odd_tables(seed: int = 1) -> Tables:
         return [null(pick(*zips, zips[0], 1005, 1, 5000, 2000)), pick(*_CITIES), pick(*_STATES)]
 
     items = [
-        [make.key("o", 150) or "o0", number, pick(make.key("p", 40), f"p{number % 40}"), make.key("s", 8), "soon"]
-        + [make.amount(), make.amount()]
+        [make.key("o", 150) or "o0", number, pick(make.key("p", 40), f"p{number % 40}"), make.key("s", 8)]
+        + [make.time_text(make.purchase_time() + timedelta(hours=30)), make.amount(), make.amount()]
         for number in range(1, 420)
     ]
     reviews = []
@@ -210,17 +210,15 @@ def odd_tables(seed: int = 1) -> Tables:
         + make.order(make.key("o", 170) or "o-new", make.purchase_time())
         for number in range(70)
     ]
+    payments = [
+        [make.key("o", 150), 1, pick("boleto", "credit_card", "voucher", "Boleto", None), null(pick(0, 1, 4)), make.amount()]
+        for _ in range(220)
+    ]
     categories = ("cama_mesa", "CAMA_MESA", "jogos_3d", "pc_gamer", "livros", "sem_nome", None)
     tables = {
         "raw_orders": [make.order(order_id, time) for order_id, time in bought.items()],
         "raw_order_items": shuffled(items + items[:15]),
-        "raw_order_payments": shuffled(
-            [
-                [3 * number, make.key("o", 150), 1, pick("boleto", "credit_card", "voucher", "Boleto", None)]
-                + [null(pick(0, 1, 4)), make.amount()]
-                for number in range(220)
-            ]
-        ),
+        "raw_order_payments": shuffled([[3 * number, *row] for number, row in enumerate(payments + payments[:10])]),
         "raw_order_reviews": shuffled(reviews + reviews[:25]),
         "raw_customers": [["c0", "u0", zips[0], "d'oeste", "SP"]]
         + [[f"c{number}", make.key("u", 30), *place()] for number in range(1, 60)],

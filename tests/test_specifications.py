@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+from threading import Lock
+
 import pytest
 
 from orderlens.jobs import all_jobs
 from orderlens.plans import steps
 from orderlens.specs import has_specification, specification
 from tests.comparing import assert_matches
+from tests.running import started_ahead
 
 JOBS = all_jobs()
 
@@ -15,6 +19,7 @@ JOBS = all_jobs()
 FROM_A_FOLDER = {"stream_payment_drops"}
 SPECIFIED = [name for name in JOBS if has_specification(name) and name not in FROM_A_FOLDER]
 MAIN_JOBS = [name for name in SPECIFIED if JOBS[name].__module__ != steps.__name__]
+SHARING_THE_CATALOG = {"publish_views", "funnel_by_name"}
 SORTED = {
     "v_monthly_revenue",
     "v_revenue_by_state",
@@ -29,25 +34,26 @@ SORTED = {
     "months_in_order",
     "ranked_statuses",
 }
+CASES = [("odd", name) for name in SPECIFIED] + [(data, name) for data in ("sample", "empty") for name in MAIN_JOBS]
 
 
-def check(spark, name, data_dir):
-    assert_matches(JOBS[name](spark, data_dir), specification(name), data_dir, ordered=name in SORTED)
-
-
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_dir, empty_dir):
+    folders = {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
+    catalog = Lock()
 
+    def compare(data, name):
+        with catalog if name in SHARING_THE_CATALOG else nullcontext():
+            result = JOBS[name](spark, folders[data])
+            assert_matches(result, specification(name), folders[data], ordered=name in SORTED)
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_on_the_sample(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    with started_ahead(request, compare, test_matches_its_statement) as outcomes:
+        yield outcomes
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_matches_its_statement(comparisons, data, name):
+    comparisons[data, name].result()
 
 
 def test_only_estimates_and_free_form_output_lack_a_statement():
