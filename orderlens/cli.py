@@ -40,7 +40,9 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write the whole result to this new folder instead")
     result.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
 
-    loading = commands.add_parser("load", parents=[result], help="build the warehouse from the exports and report on it")
+    loading = commands.add_parser(
+        "load", parents=[result], help="build the warehouse from the exports and report on it"
+    )
     loading.add_argument("exports", help="folder with the nine exports")
     loading.add_argument("warehouse", help="folder for the six tables")
     loading.add_argument("--database", help="also define the tables and views in this catalog database")
@@ -51,7 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--location", help="folder for the tables and checkpoints that the job keeps")
     running.add_argument("--states", nargs="+", help="only orders of customers in these states")
     running.add_argument("--half-years", nargs="+", help="only orders of these periods, like 2017-H2")
-    running.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="another parameter")
+    running.add_argument(
+        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="another parameter"
+    )
 
     asking = commands.add_parser("sql", parents=[result], help="query the tables and views by name")
     asking.add_argument("warehouse")

@@ -16,9 +16,13 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
+def parse_time_sql(text: str) -> str:
+    """SQL that reads a real time written exactly ``YYYY-MM-DD HH:MM:SS``; any other text gives null."""
+    return f"CASE WHEN {text} RLIKE r'{_TIME_SHAPE}' THEN try_cast({text} AS timestamp_ntz) END"
+
+
 def parse_time(text: str) -> Column:
-    """Read a real time written exactly ``YYYY-MM-DD HH:MM:SS``; any other text gives null."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_TIME_SHAPE}' THEN try_cast({text} AS timestamp_ntz) END")
+    return F.expr(parse_time_sql(text))
 
 
 def elapsed_seconds(start: str, end: str) -> Column:

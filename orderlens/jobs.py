@@ -14,8 +14,10 @@ Job = Callable[..., DataFrame]
 _PACKAGES = ("plans", "warehouse", "reports", "quality", "streaming", "models")
 
 
-def _is_job(function: Callable) -> bool:
-    signature = inspect.signature(function)
+def _is_job(value: object, module: str) -> bool:
+    if not inspect.isfunction(value) or value.__module__ != module or value.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(value)
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
 
 
@@ -24,9 +26,8 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (import_module(f"orderlens.{name}") for name in _PACKAGES):
         for found in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(import_module(found.name)).items():
-                if inspect.isfunction(value) and value.__module__ == found.name and not name.startswith("_") and _is_job(value):
-                    jobs[name] = value
+            members = vars(import_module(found.name))
+            jobs.update({name: value for name, value in members.items() if _is_job(value, found.name)})
     return jobs
 
 

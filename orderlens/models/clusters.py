@@ -25,7 +25,8 @@ def hub_placement(spark: SparkSession, data_dir: str, only: Slice = EVERYTHING,
     centres = find_centres(zips, ZIP, ["lat", "lng"], hubs, weight="orders")
 
     def coordinate(axis: int) -> Column:
-        return F.get(F.array(*(F.lit(centre[axis]) for centre in centres)).cast("array<double>"), F.col("hub").cast("int") - 1)
+        of_each_hub = F.array(*(F.lit(centre[axis]) for centre in centres)).cast("array<double>")
+        return F.get(of_each_hub, F.col("hub").cast("int") - 1)
 
     assigned = zips.select(ZIP, "orders", nearest_centre(["lat", "lng"], centres).alias("hub"))
     return assigned.withColumns({"hub_lat": coordinate(0), "hub_lng": coordinate(1)})

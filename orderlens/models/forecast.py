@@ -17,7 +17,9 @@ from orderlens.warehouse.star import open_star
 TREND_DAMPING = 0.8
 
 
-def state_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, months: int = 3) -> DataFrame:
+def state_revenue_forecast(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, months: int = 3
+) -> DataFrame:
     """Forecast each state's delivered revenue for the ``months`` from ``cutoff`` on, beside what happened.
 
     Single states are too noisy for a trend of their own. The national level of the last three months
@@ -47,12 +49,18 @@ def state_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: str = DEF
         )
         .where("has_history")
     )
-    quarter, year, before = (overall(F.sum(name)).cast("double") for name in ("last_quarter", "last_year", "year_before"))
-    shares = [F.coalesce(F.try_divide(name, total), F.lit(0.0)) for name, total in (("last_quarter", quarter), ("last_year", year))]
+
+    def national(period: str) -> Column:
+        return overall(F.sum(period)).cast("double")
+
+    def share(period: str) -> Column:
+        return F.coalesce(F.try_divide(period, national(period)), F.lit(0.0))
+
+    quarter, year_before = national("last_quarter"), national("year_before")
     parts = {
-        "share": sum(shares) / len(shares),
+        "share": (share("last_quarter") + share("last_year")) / 2,
         "level": quarter / 3,
-        "trend": F.when(before > 0, (quarter - before) / 3 / 12).otherwise(0.0),
+        "trend": F.when(year_before > 0, (quarter - year_before) / 3 / 12).otherwise(0.0),
     }
 
     def month(step: int) -> Column:

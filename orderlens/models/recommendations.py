@@ -19,7 +19,9 @@ CATEGORY = "product_category_name"
 CROWD_ORDERS = 4
 
 
-def category_recommendations(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, top: int = 3) -> DataFrame:
+def category_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, top: int = 3
+) -> DataFrame:
     """The ``top`` categories that each buyer is most likely to order from next. Needs the exports.
 
     A category scores the buyer's own orders in it plus its share of all buyers, a multinomial with

@@ -39,7 +39,9 @@ def find_centres(
 
 def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column:
     """The number, from 1, of the centre nearest to a row; the lowest on a tie."""
-    squares = (" + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(features, centre)) for centre in centres)
+    squares = (
+        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(features, centre)) for centre in centres
+    )
     distances = F.expr(f"array({', '.join(squares)})").cast("array<double>")
     return F.array_position(distances, F.array_min(distances))
 

@@ -63,8 +63,9 @@ def _gathered_in_bracket(name: str, column: str) -> Column:
     """A small group has no bracket and gathers everything. A ``closed`` bracket's ends are the answer."""
     wanted = f"{name}_low IS NULL OR (NOT {name}_closed AND {column} BETWEEN {name}_low AND {name}_high)"
     return F.expr(
-        f"""struct(sort_array(collect_list(double({column})) FILTER (WHERE {wanted})) AS sorted, count({column}) AS size,
-                   count_if({column} < {name}_low) AS below, min({name}_low) AS low, max({name}_high) AS high) AS {name}"""
+        f"""struct(sort_array(collect_list(double({column})) FILTER (WHERE {wanted})) AS sorted,
+                   count({column}) AS size, count_if({column} < {name}_low) AS below,
+                   min({name}_low) AS low, max({name}_high) AS high) AS {name}"""
     )
 
 
@@ -80,36 +81,38 @@ def _brackets(
     rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Percentile], max_values: int, bins: int
 ) -> DataFrame:
     """Per group and percentile, ``<name>_low`` and ``<name>_high`` with few values between them."""
-    columns = stage(rows.select(*keys, *sorted({percentile.column for percentile in wanted.values()})))
     targets = [
-        F.struct(F.lit(name).alias("target"), F.col(percentile.column).cast("double").alias("value"))
-        for name, percentile in wanted.items()
+        F.struct(F.lit(name), F.lit(float(fraction)), F.col(column).cast("double"))
+        for name, (column, fraction) in wanted.items()
     ]
-    values = columns.select(*keys, F.inline(F.array(*targets))).where(F.col("value").isNotNull())
+    values = rows.select(*keys, F.inline(F.array(*targets)).alias("target", "fraction", "value")).dropna(subset="value")
     group = [*keys, "target"]
 
-    fraction = F.coalesce(*(F.when(F.col("target") == name, float(p.fraction)) for name, p in wanted.items()))
-    position = (F.col("size") - 1) * fraction
-    brackets = stage(
-        values.groupBy(*group)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
-        .withColumns({"first": F.floor(position), "last": F.ceil(position)})
-    )
+    position = (F.sum("size").over(Window.partitionBy(*group)) - 1) * F.col("fraction")
+    ranks = {"first": F.floor(position), "last": F.ceil(position)}
+    brackets = stage(_bins_holding(_histogram(values, [*group, "fraction"], _log_bin(bins)).withColumns(ranks), group))
+
     closed = (F.col("size") == 0) | (F.col("low") == F.col("high"))
     too_wide = (F.col("size") > max_values) & ~closed
     while not brackets.where(too_wide).isEmpty():
-        narrowed = _narrow(values, brackets.where(too_wide), group, bins)
+        inside = look_up(values, brackets.where(too_wide), group, "inner").where("value BETWEEN low AND high")
+        narrowed = _bins_holding(_histogram(inside, [*group, *ranks], _even_bin(bins)), group)
         brackets = stage(union_all([brackets.where(~too_wide), narrowed]))
-    ends = [F.min("low").alias("low"), F.max("high").alias("high"), F.bool_or(closed).alias("closed")]
-    return stage(brackets.groupBy(*keys).pivot("target", list(wanted)).agg(*ends))
+
+    ends = {"low": F.col("low"), "high": F.col("high"), "closed": closed}
+    return brackets.groupBy(*keys).agg(
+        *(F.max(F.when(F.col("target") == name, ends[end])).alias(f"{name}_{end}") for name in wanted for end in ends)
+    )
 
 
-def _narrow(values: DataFrame, brackets: DataFrame, group: Sequence[str], bins: int) -> DataFrame:
-    """Shrink each bracket to the bin holding its ranks ``first`` and ``last``, which count from ``low``."""
-    inside = look_up(values, brackets, group, "inner").where(F.col("value").between(F.col("low"), F.col("high")))
-    histogram = inside.groupBy(*group, "first", "last", _bin(bins).alias("bin")).agg(
+def _histogram(values: DataFrame, group: Sequence[str], bin_of_value: Column) -> DataFrame:
+    return values.groupBy(*group, bin_of_value.alias("bin")).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
     )
+
+
+def _bins_holding(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The bracket of the bins that hold the ranks ``first`` and ``last``, which then count from its ``low``."""
     before = F.sum("size").over(Window.partitionBy(*group).orderBy("bin")) - F.col("size")
     holding = histogram.withColumn("before", before).where(
         (F.col("before") <= F.col("last")) & (F.col("before") + F.col("size") > F.col("first"))
@@ -125,9 +128,14 @@ def _narrow(values: DataFrame, brackets: DataFrame, group: Sequence[str], bins:
     )
 
 
-def _bin(bins: int) -> Column:
+def _log_bin(bins: int) -> Column:
+    """Bins that widen with the magnitude of the value. They need no range, so outliers can't stretch them."""
+    return F.rint(F.signum("value") * F.log1p(F.abs("value")) * bins)
+
+
+def _even_bin(bins: int) -> Column:
     """Equal-width bins. Each end has its own, so a bracket always shrinks, even from infinite ends."""
     limit = F.lit(sys.float_info.max / 2)
     value, low, high = (F.greatest(F.least(name, limit), -limit) for name in ("value", "low", "high"))
     between = F.coalesce(F.floor(F.try_divide(value - low, high - low) * bins), F.lit(0))
-    return F.when(F.col("value") == F.col("low"), -1).when(F.col("value") == F.col("high"), bins + 1).otherwise(between)
+    return F.when(F.expr("value = low"), -1).when(F.expr("value = high"), bins + 1).otherwise(between)

@@ -33,7 +33,9 @@ def with_margins(cells: DataFrame, flags: Mapping[str, str], measures: Sequence[
     return totals.select(*flags.values(), *flags, *totals.columns[-len(measures) :])
 
 
-def fill_days(daily: DataFrame, key: str, day: str, measures: Sequence[str], in_span: Column | None = None) -> DataFrame:
+def fill_days(
+    daily: DataFrame, key: str, day: str, measures: Sequence[str], in_span: Column | None = None
+) -> DataFrame:
     """Give every ``key`` a row for each day, with 0 for the ``measures`` of a day that had none.
 
     ``daily`` is a summary with at most one row per key and day. The series runs from the first to the

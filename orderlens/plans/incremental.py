@@ -35,7 +35,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 
 def _loaded_table(sources: Sources, location: str | None, name: str) -> StoredTable:
-    table = Warehouse(sources.spark, output_folder(sources.spark, location)).table(name)
+    table = Warehouse.sized_for(sources.spark, sources.data_dir, location).table(name)
     return table if table.exists() else table.replace(build_table(sources, name))
 
 
@@ -68,8 +68,7 @@ def merge_item_context(fact: StoredTable, updates: DataFrame) -> None:
     with staged(latest_updates(updates).select(*facts.ORDER_CONTEXT)) as latest:
         stored = fact.read()
         items = stored.drop(*(name for name in facts.ORDER_CONTEXT if name != "order_id"))
-        rows = facts.item_fact(look_up(items, latest, ["order_id"], "left_semi"), latest)
-        fact.merge(rows.select(*map(quoted, stored.columns)), ["order_id"])
+        fact.merge(facts.item_fact(items, latest, "inner").select(*map(quoted, stored.columns)), ["order_id"])
 
 
 def order_items_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -154,17 +153,19 @@ def status_periods(orders: DataFrame, updates: DataFrame) -> DataFrame:
     Updates are first cut to one per order and export run, so the calendar of runs bounds what one
     order brings to the window, however often it was repeated.
     """
-    runs = updates.groupBy("order_id", F.col("exported_at").alias("valid_from"))
-    versions = union_all(
-        [orders.select("order_id", "order_status"), runs.agg(F.max_by("order_status", "update_id").alias("order_status"))]
+    per_run = updates.groupBy("order_id", F.col("exported_at").alias("valid_from")).agg(
+        F.max_by("order_status", "update_id").alias("order_status")
     )
+    versions = union_all([orders.select("order_id", "order_status"), per_run])
     in_time = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("valid_from"))
     number, valid_to = F.row_number().over(in_time), F.lead("valid_from").over(in_time)
     changed = (number == 1) | ~F.col("order_status").eqNullSafe(F.lag("order_status").over(in_time))
     return (
         versions.withColumn("changed", changed)
         .where("changed")
-        .select("order_id", number.cast("long").alias("version"), "order_status", "valid_from", valid_to.alias("valid_to"))
+        .select(
+            "order_id", number.cast("long").alias("version"), "order_status", "valid_from", valid_to.alias("valid_to")
+        )
         .withColumn("is_current", F.col("valid_to").isNull())
     )
 

@@ -12,7 +12,6 @@ from orderlens.functions import quoted
 from orderlens.functions.measures import percent, sum_or_zero
 from orderlens.operators.joins import union_all
 from orderlens.sources.catalog import Sources
-from orderlens.storage.scratch import output_folder
 from orderlens.warehouse import views
 from orderlens.warehouse.facts import has_delivery_days
 from orderlens.warehouse.star import StarSchema, build_table
@@ -22,7 +21,7 @@ DEFAULT_DATABASE = "orderlens"
 
 
 def _load_one(spark: SparkSession, data_dir: str, location: str | None, name: str) -> DataFrame:
-    table = Warehouse(spark, output_folder(spark, location)).table(name)
+    table = Warehouse.sized_for(spark, data_dir, location).table(name)
     return table.replace(build_table(Sources(spark, data_dir), name)).read()
 
 
@@ -56,26 +55,33 @@ def order_items_detail(spark: SparkSession, data_dir: str, location: str | None
     return _load_one(spark, data_dir, location, "order_items_detail")
 
 
+def _load_into(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
+    return warehouse.load(partial(build_table, Sources(warehouse.spark, data_dir).open_all()))
+
+
 def load_all(spark: SparkSession, data_dir: str, location: str | None = None) -> Warehouse:
     """Build and store all six tables at once. A missing or malformed export fails before any is touched."""
-    sources = Sources(spark, data_dir).open_all()
-    warehouse = Warehouse(spark, output_folder(spark, location))
-    warehouse.load(partial(build_table, sources))
+    warehouse = Warehouse.sized_for(spark, data_dir, location)
+    _load_into(warehouse, data_dir)
     return warehouse
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The whole batch job: load the warehouse and count each table's rows as read back from storage."""
-    return row_counts(load_all(spark, data_dir, location).read_all())
+    return row_counts(_load_into(Warehouse.sized_for(spark, data_dir, location), data_dir))
 
 
-def _row_per_table(tables: Mapping[str, DataFrame], label: str, measures: Callable[[str], Sequence[Column]]) -> DataFrame:
+def _row_per_table(
+    tables: Mapping[str, DataFrame], label: str, measures: Callable[[str], Sequence[Column]]
+) -> DataFrame:
     return union_all(rows.agg(F.lit(name).alias(label), *measures(name)) for name, rows in tables.items())
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table."""
-    return _row_per_table(tables, "table_name", lambda _: [F.count("*").alias("row_count")])
+    return union_all(
+        rows.selectExpr(f"{name!r} AS table_name", "count(*) AS row_count") for name, rows in tables.items()
+    )
 
 
 def table_shapes(warehouse: Warehouse) -> DataFrame:
@@ -115,7 +121,9 @@ def load_report(sources: Mapping[str, DataFrame], star: StarSchema) -> DataFrame
         if name in TABLES:
             found.append(("warehouse", "rows_loaded", F.count("*")))
         structs = (
-            F.struct(F.lit(table).alias("table_name"), F.lit(metric).alias("metric"), value.cast("double").alias("value"))
+            F.struct(
+                F.lit(table).alias("table_name"), F.lit(metric).alias("metric"), value.cast("double").alias("value")
+            )
             for table, metric, value in found
         )
         return [F.array(*structs).alias("lines")]

@@ -15,11 +15,10 @@ from orderlens.operators.joins import union_all
 from orderlens.plans import load
 from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDER_REVIEWS, ORDERS
-from orderlens.storage.scratch import output_folder
 from orderlens.warehouse import dimensions, facts, views
 from orderlens.warehouse.facts import ITEMS, PAYMENTS, PURCHASED, REVIEWS
 from orderlens.warehouse.star import StarSchema, build_table, open_star
-from orderlens.warehouse.store import TABLES, Warehouse
+from orderlens.warehouse.store import TABLES
 
 
 def coerced_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +37,9 @@ def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.row_counts({**sources, **{name: build_table(sources, name, rollups=()) for name in TABLES}})
 
 
-def stored_row_count(spark: SparkSession, data_dir: str, location: str | None = None, name: str = "dim_customers") -> DataFrame:
-    """Load one table and count its rows as read back from storage."""
-    table = Warehouse(spark, output_folder(spark, location)).table(name)
-    return load.row_counts({name: table.replace(build_table(Sources(spark, data_dir), name)).read()})
+def stored_row_count(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the largest dimension and count its rows as read back from storage."""
+    return load.row_counts({"dim_customers": load.dim_customers(spark, data_dir, location)})
 
 
 def funnel_by_name(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -107,7 +105,8 @@ def purchase_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's price, freight and their sum, which is unknown if either is."""
-    return open_star(spark, data_dir).items().select("order_id", "order_item_id", "price", "freight_value", "item_value")
+    items = open_star(spark, data_dir).items()
+    return items.select("order_id", "order_item_id", "price", "freight_value", "item_value")
 
 
 def translated_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +249,8 @@ def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     star = open_star(spark, data_dir)
     labelled = {"category": star.products(), "customer_state": star.customers()}
     return union_all(
-        rows.agg(F.lit(name).alias("column_name"), F.count_distinct(name).alias("labels")) for name, rows in labelled.items()
+        rows.agg(F.lit(name).alias("column_name"), F.count_distinct(name).alias("labels"))
+        for name, rows in labelled.items()
     )
 
 

@@ -28,7 +28,9 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
             for column in rows.columns
             if column != LINE_NO
         ]
-        return rows.agg(F.lit(name).alias("source_name"), F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
+        return rows.agg(
+            F.lit(name).alias("source_name"), F.count("*").alias("row_count"), F.array(*columns).alias("columns")
+        )
 
     return (
         union_all(profile(name, rows) for name, rows in tables.items())
@@ -128,7 +130,8 @@ def audit_keys(sources: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignK
     """
 
     def end(link: str, table: str, column: str, is_child: bool) -> DataFrame:
-        return sources[table].select(F.lit(link), F.col(column).cast("string"), F.lit(is_child)).toDF("link", "key", "is_child")
+        key = F.col(column).cast("string").alias("key")
+        return sources[table].select(F.lit(link).alias("link"), key, F.lit(is_child).alias("is_child"))
 
     ends = [end(fk.link, fk.child, fk.column, True) for fk in foreign_keys]
     ends += [end(fk.link, fk.parent, fk.key, False) for fk in foreign_keys]

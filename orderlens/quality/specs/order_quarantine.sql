@@ -1,6 +1,7 @@
 WITH times AS (
     SELECT order_id, typed.order_status,
-           list_count([exported.order_purchase_timestamp, exported.order_approved_at, exported.order_delivered_carrier_date,
+           list_count([exported.order_purchase_timestamp, exported.order_approved_at,
+               exported.order_delivered_carrier_date,
                        exported.order_delivered_customer_date, exported.order_estimated_delivery_date]) AS written,
            [typed.order_purchase_timestamp, typed.order_approved_at, typed.order_delivered_carrier_date,
             typed.order_delivered_customer_date] AS steps,

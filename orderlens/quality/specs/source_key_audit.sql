@@ -16,8 +16,10 @@ WITH children AS (
     UNION ALL SELECT 'raw_order_items.product_id', list(product_id) FROM raw_products
     UNION ALL SELECT 'raw_order_items.seller_id', list(seller_id) FROM raw_sellers
     UNION ALL SELECT 'raw_products.product_category_name', list(product_category_name) FROM raw_category_translation
-    UNION ALL SELECT 'raw_customers.customer_zip_code_prefix', list(geolocation_zip_code_prefix::VARCHAR) FROM raw_geolocation
-    UNION ALL SELECT 'raw_sellers.seller_zip_code_prefix', list(geolocation_zip_code_prefix::VARCHAR) FROM raw_geolocation
+    UNION ALL SELECT 'raw_customers.customer_zip_code_prefix', list(geolocation_zip_code_prefix::VARCHAR)
+        FROM raw_geolocation
+    UNION ALL SELECT 'raw_sellers.seller_zip_code_prefix', list(geolocation_zip_code_prefix::VARCHAR)
+        FROM raw_geolocation
 ), known AS (
     SELECT DISTINCT * FROM (SELECT link, unnest(keys) AS key FROM parents) WHERE key IS NOT NULL
 ), orphans AS (

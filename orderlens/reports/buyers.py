@@ -59,7 +59,9 @@ def return_after_late_delivery(spark: SparkSession, data_dir: str, only: Slice =
         .groupBy(BUYER)
         .agg(first.alias("first"), F.max(PURCHASED).alias("last_purchase"))
         .where(F.col(f"first.{DELIVERED}").isNotNull())
-        .groupBy(F.col("first.order_month").alias("cohort_month"), F.col("first.delivered_late").alias("first_was_late"))
+        .groupBy(
+            F.col("first.order_month").alias("cohort_month"), F.col("first.delivered_late").alias("first_was_late")
+        )
         .agg(F.count("*").alias("buyers"), returned.alias("returned_buyers"))
         .withColumn("return_pct", percent("returned_buyers", "buyers"))
     )

@@ -56,7 +56,9 @@ def product_revenue_concentration(spark: SparkSession, data_dir: str, only: Slic
     products = stage(_product_sales(open_star(spark, data_dir, only)).where(takings > 0).drop("items_sold"))
     total = F.lit(products.agg(F.sum(takings)).first()[0])
     ranked = running_totals(products, [takings.desc(), "product_id"], {"position": F.lit(1), "cumulative": takings})
-    classes = (F.when(100 * (F.col("cumulative") - takings) < limit * total, name) for name, limit in ABC_LIMITS.items())
+    classes = (
+        F.when(100 * (F.col("cumulative") - takings) < limit * total, name) for name, limit in ABC_LIMITS.items()
+    )
     return ranked.select(
         "product_id",
         takings.cast("double").alias("revenue"),

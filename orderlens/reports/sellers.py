@@ -72,7 +72,9 @@ def _timeline_of(owner: str, key: str) -> Column:
     return F.concat(F.lit(f"{owner} "), key).alias("timeline")
 
 
-def prior_ratings(sales: DataFrame, purchases: DataFrame, answers: DataFrame, few_answers: int = FEW_ANSWERS) -> DataFrame:
+def prior_ratings(
+    sales: DataFrame, purchases: DataFrame, answers: DataFrame, few_answers: int = FEW_ANSWERS
+) -> DataFrame:
     """Per sale with a purchase time, the ``reviews`` and ``points`` that its seller had been given strictly before.
 
     Sales and answers go on one timeline per seller, sales first where times tie, and a running total
@@ -84,13 +86,15 @@ def prior_ratings(sales: DataFrame, purchases: DataFrame, answers: DataFrame, fe
     crowded = answers.groupBy("order_id").agg(F.count("*").alias("answers")).where(F.col("answers") > few_answers)
     volumes = sales.groupBy("seller_id").agg(F.count("*").alias("sales"))
     visits = stage(sales.join(crowded, "order_id").join(volumes, "seller_id").where("answers > sales").select(*sale))
-    timed, answer = sales.join(purchases, "order_id"), ["time", "reviews", "points"]
-    by_seller = _timeline_of("seller", "seller_id")
+    timed = sales.join(purchases, "order_id")
+    copied = sales.join(visits, sale, "left_anti").join(answers, "order_id")
+    visitors = timed.join(visits.toDF("visited", "seller_id"), "seller_id")
+    visited = answers.join(visits.select("order_id").distinct(), "order_id")
     events = [
-        timed.select(by_seller, *sale, "time"),
-        sales.join(visits, sale, "left_anti").join(answers, "order_id").select(by_seller, *answer),
-        timed.join(visits.toDF("visited", "seller_id"), "seller_id").select(_timeline_of("order", "visited"), *sale, "time"),
-        answers.join(visits.select("order_id").distinct(), "order_id").select(_timeline_of("order", "order_id"), *answer),
+        timed.select(_timeline_of("seller", "seller_id"), "time", *sale),
+        copied.select(_timeline_of("seller", "seller_id"), "time", "reviews", "points"),
+        visitors.select(_timeline_of("order", "visited"), "time", *sale),
+        visited.select(_timeline_of("order", "order_id"), "time", "reviews", "points"),
     ]
     so_far = running_totals(
         stage(union_all(events).fillna(0, ["reviews", "points"])),

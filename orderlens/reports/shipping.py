@@ -43,13 +43,16 @@ def with_distance(items: DataFrame, star: StarSchema) -> DataFrame:
     """Add both states and the ``distance_km`` between seller and customer, null if either has no position."""
     zips = stage(star.placed_zips())
     for party, dimension in (("seller", star.sellers()), ("customer", star.customers())):
-        key, state, zip_prefix, lat, lng = (f"{party}_{name}" for name in ("id", "state", "zip_code_prefix", "lat", "lng"))
-        located = dimension.join(zips.toDF(zip_prefix, lat, lng), zip_prefix, "left")
-        items = look_up(items, located.select(key, state, lat, lng), [key])
+        positions = zips.toDF(*(f"{party}_{name}" for name in zips.columns))
+        located = dimension.join(positions, f"{party}_zip_code_prefix", "left")
+        wanted = [f"{party}_{name}" for name in ("id", "state", "lat", "lng")]
+        items = look_up(items, located.select(*wanted), [f"{party}_id"])
     return items.withColumn("distance_km", distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
 
 
-def shipping_distance_bands(spark: SparkSession, data_dir: str, only: Slice = EVERYTHING, band_km: int = 250) -> DataFrame:
+def shipping_distance_bands(
+    spark: SparkSession, data_dir: str, only: Slice = EVERYTHING, band_km: int = 250
+) -> DataFrame:
     """Mean freight and delivery time of delivered items by bands of distance; unknown distances form their own."""
     star = open_star(spark, data_dir, only)
     orders = star.orders().where(is_delivered()).select("order_id", "customer_id", "delivery_days")

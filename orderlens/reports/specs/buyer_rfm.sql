@@ -1,6 +1,7 @@
 WITH buyers AS (
     SELECT customer_unique_id,
-           floor(epoch(max(max(order_purchase_timestamp)) OVER () - max(order_purchase_timestamp)) / 86400)::BIGINT AS recency_days,
+           floor(epoch(max(max(order_purchase_timestamp)) OVER () - max(order_purchase_timestamp)) / 86400)::BIGINT
+               AS recency_days,
            count() AS orders, coalesce(sum(total_value), 0)::DOUBLE AS spend
     FROM buyer_orders
     GROUP BY 1

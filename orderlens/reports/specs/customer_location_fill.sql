@@ -6,6 +6,7 @@ WITH closest AS (
     ) = 1
 )
 SELECT customer_id,
-       CASE WHEN used_zip IS NULL THEN 'none' WHEN used_zip = customer_zip_code_prefix THEN 'own' ELSE 'neighbour' END AS located_by,
+       CASE WHEN used_zip IS NULL THEN 'none' WHEN used_zip = customer_zip_code_prefix THEN 'own'
+           ELSE 'neighbour' END AS located_by,
        used_zip, lat, lng
 FROM raw_customers LEFT JOIN closest USING (customer_zip_code_prefix)

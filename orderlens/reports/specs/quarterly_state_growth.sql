@@ -12,6 +12,7 @@ WITH quarters AS (
         ON earlier.state IS NOT DISTINCT FROM this.state AND earlier.start = this.start - INTERVAL 3 MONTH
 )
 SELECT *, CASE WHEN growth_pct IS NOT NULL THEN 1 + (
-           SELECT count() FROM growth AS other WHERE other.quarter = growth.quarter AND other.growth_pct > growth.growth_pct
+           SELECT count() FROM growth AS other WHERE other.quarter = growth.quarter
+               AND other.growth_pct > growth.growth_pct
        ) END AS growth_rank
 FROM growth

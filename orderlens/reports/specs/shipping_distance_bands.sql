@@ -2,7 +2,8 @@ WITH trips AS (
     SELECT freight_value, delivery_days,
            2 * 6371 * asin(sqrt(CASE WHEN origin.lat + goal.lat IS NOT NULL THEN least(1,
                pow(sin(radians(goal.lat - origin.lat) / 2), 2)
-               + cos(radians(origin.lat)) * cos(radians(goal.lat)) * pow(sin(radians(goal.lng - origin.lng) / 2), 2)) END)) AS km
+               + cos(radians(origin.lat)) * cos(radians(goal.lat)) * pow(sin(radians(goal.lng - origin.lng) / 2),
+                   2)) END)) AS km
     FROM raw_order_items
     JOIN completed_orders USING (order_id)
     LEFT JOIN raw_sellers USING (seller_id)

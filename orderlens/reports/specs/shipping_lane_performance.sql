@@ -4,7 +4,8 @@ WITH parcels AS (
     FROM raw_order_items JOIN state_orders USING (order_id) JOIN raw_sellers USING (seller_id)
     GROUP BY ALL
 )
-SELECT seller_state, customer_state, sum(units)::BIGINT AS items_sold, coalesce(sum(parcel_freight), 0)::DOUBLE AS freight,
+SELECT seller_state, customer_state, sum(units)::BIGINT AS items_sold, coalesce(sum(parcel_freight),
+       0)::DOUBLE AS freight,
        count() AS orders, mean(delivery_days) AS avg_delivery_days,
        100 * mean(delivered_late::INTEGER) FILTER (WHERE delivery_days IS NOT NULL) AS late_pct
 FROM parcels

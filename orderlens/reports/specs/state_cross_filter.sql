@@ -12,5 +12,6 @@ UNION ALL
 SELECT 'v_payment_methods', payment_type, count(), sum(payment_value)::DOUBLE
 FROM kept WHERE order_status = 'delivered' GROUP BY 2
 UNION ALL
-SELECT 'v_order_funnel', order_status, count(), (2000 * count() + (SELECT count() FROM kept)) // (2 * (SELECT count() FROM kept)) / 10
+SELECT 'v_order_funnel', order_status, count(), (2000 * count() + (SELECT count() FROM kept)) // (2 * (SELECT count()
+       FROM kept)) / 10
 FROM kept GROUP BY 2

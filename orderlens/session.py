@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -31,11 +31,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Call ``job`` for every item at once, so that one job's idle executors serve the others.
 
     All jobs run to their end before the first failure is raised, so none is left writing.
     """
+    if len(items) < 2:
+        return [job(item) for item in items]
     with ThreadPoolExecutor(max_workers=16) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

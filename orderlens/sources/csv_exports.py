@@ -61,9 +61,9 @@ def _read_layout(
     schema = StructType([StructField(name, StringType()) for name in names])
     rows = spark.read.csv(paths, schema=schema, header=True, escape='"', multiLine=multi_line)
     if not numbered:
-        return rows.select(*map(unless_missing, names))
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return rows.select(*(unless_missing(name) for name in names if name != LINE_NO), position.alias(LINE_NO))
+        return rows.selectExpr(*map(unless_missing, names))
+    position = f"struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS {LINE_NO}"
+    return rows.selectExpr(*(unless_missing(name) for name in names if name != LINE_NO), position)
 
 
 def _has_quoted_line_breaks(spark: SparkSession, paths: Sequence[str]) -> bool:

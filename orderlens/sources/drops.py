@@ -88,5 +88,5 @@ def drop_records(drops: DataFrame, source: Source) -> DataFrame:
         .where(F.col("position") > 0)
         .select("file_name", "position", "places", _fields(F.col("record")).alias("fields"))
         .select("file_name", "position", *values)
-        .select("file_name", "position", *map(unless_missing, names))
+        .selectExpr("file_name", "position", *map(unless_missing, names))
     )

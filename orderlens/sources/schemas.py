@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderlens.functions import quoted
 from orderlens.functions.measures import MONEY
-from orderlens.functions.times import parse_time
+from orderlens.functions.times import parse_time_sql
 
 TIME = "timestamp_ntz"
 LINE_NO = "line_no"
@@ -50,28 +49,27 @@ class Source:
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Give the declared columns their types. Unreadable values and NaN become null."""
-        found = dict(rows.dtypes)
-        changed = {
-            name: _converted(name, found[name], kind)
-            for name, kind in self.types.items()
-            if name in found and (found[name] != kind or kind == "double") and not found[name].startswith("struct")
-        }
-        return rows.withColumns(changed) if changed else rows
-
-
-def _converted(name: str, found: str, declared: str) -> Column:
-    if (found, declared) == ("string", TIME):
-        return parse_time(name)
-    value = f"try_cast({name} AS {declared})"
-    if (found, declared) == ("string", "bigint"):
+        types = self.types
+        return rows.selectExpr(*(_converted(quoted(name), found, types.get(name)) for name, found in rows.dtypes))
+
+
+def _converted(column: str, found: str, declared: str | None) -> str:
+    if declared is None or found.startswith("struct") or found == declared != "double":
+        return column
+    value = f"try_cast({column} AS {declared})"
+    if declared == "double":
+        value = f"nanvl({value}, NULL)"
+    elif (found, declared) == ("string", TIME):
+        value = parse_time_sql(column)
+    elif (found, declared) == ("string", "bigint"):
         # Tools that store gaps as NaN write the other whole numbers of the column like 3.0.
-        return F.expr(rf"coalesce({value}, try_cast(regexp_extract({name}, r'\A(-?\d+)\.0+\z') AS bigint))")
-    return F.expr(f"nanvl({value}, NULL)" if declared == "double" else value)
+        value = rf"coalesce({value}, try_cast(regexp_extract({column}, r'\A(-?\d+)\.0+\z') AS bigint))"
+    return f"{value} AS {column}"
 
 
-def unless_missing(name: str) -> Column:
-    """The CSV field ``name``, or null if it holds a missing marker."""
-    return F.expr(f"if({quoted(name)} IN {MISSING_MARKERS}, NULL, {quoted(name)}) AS {quoted(name)}")
+def unless_missing(name: str) -> str:
+    """SQL for the CSV field ``name``, or null if it holds a missing marker."""
+    return f"if({quoted(name)} IN {MISSING_MARKERS}, NULL, {quoted(name)}) AS {quoted(name)}"
 
 
 _ORDER_COLUMNS = {

@@ -16,7 +16,9 @@ from importlib.resources import files
 def _statements() -> dict[str, str]:
     folders = (package / "specs" for package in files("orderlens").iterdir())
     paths = (path for folder in folders if folder.is_dir() for path in folder.iterdir())
-    return {path.name.removesuffix(".sql"): path.read_text("utf-8").strip() for path in paths if path.name.endswith(".sql")}
+    return {
+        path.name.removesuffix(".sql"): path.read_text("utf-8").strip() for path in paths if path.name.endswith(".sql")
+    }
 
 
 def with_dependencies(statement: str) -> str:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
-from itertools import accumulate
+from functools import lru_cache
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +18,13 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+@lru_cache(maxsize=32)
+def _java_class(jvm: Any, name: str) -> Any:
+    return getattr(jvm, name)
+
+
 def _hadoop(spark: SparkSession, name: str) -> Any:
-    return getattr(spark._jvm, name)
+    return _java_class(spark._jvm, name)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -50,10 +53,10 @@ def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:
     return sorted(found)
 
 
-def larger_than(spark: SparkSession, uris: Iterable[str], size: int) -> bool:
-    """Whether the files hold more than ``size`` bytes together. It looks no further than it must."""
-    located = (_locate(spark, unquote(uri)) for uri in uris)
-    return any(total > size for total in accumulate(system.getFileStatus(path).getLen() for system, path in located))
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    system, located = _locate(spark, folder)
+    return system.getContentSummary(located).getLength()
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:

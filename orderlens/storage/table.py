@@ -49,18 +49,15 @@ class _State:
 class StoredTable:
     """The table ``name`` in the folder ``location``.
 
-    A full load partitions it by the string column ``partition_by``, unless the load reads no more
-    than ``partition_above`` bytes: a small table is better off in a few files than in many tiny ones.
+    A full load partitions it by the string column ``partition_by``, if any. Reads and merges follow
+    the layout that the last load chose.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, name: str, partition_by: str | None = None, partition_above: int = 0
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str, name: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.name = name
         self.path = files.child(location, name)
         self._partition_by = partition_by
-        self._partition_above = partition_above
         self._side_folder = files.child(location, "_state", name)
         self._state_file = files.child(self._side_folder, "state.json")
 
@@ -85,7 +82,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Replace the schema and all rows."""
         before = self._state()
-        state = _State(rows.schema.json(), self._layout_for(rows), batch_id=batch_id, catalog_name=before.catalog_name)
+        state = _State(rows.schema.json(), self._partition_by, batch_id=batch_id, catalog_name=before.catalog_name)
         if before.schema_json is not None:
             self._save(replace(state, schema_json=None, batch_id=None))
         self._write(rows, self.path, state)
@@ -109,7 +106,9 @@ class StoredTable:
         self._settled(state)
         side.remove()
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None, batch_id: int | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None, batch_id: int | None = None
+    ) -> None:
         """Put ``rows`` in place of the stored rows with the same ``keys``, and insert the others.
 
         A row that fails ``keep`` only deletes. Only partitions that gain or lose a row are rewritten.
@@ -121,7 +120,7 @@ class StoredTable:
             return
         with staged(rows) as incoming:
             state = self._settled(self._state())
-            stored, incoming_keys, partitions = self._read(self.path, state), incoming.select(*keys), []
+            stored, incoming_keys, partitions = self._read(self.path, state), incoming.select(*keys).distinct(), []
             if state.partition_by:
                 losing = look_up(stored, incoming_keys, keys, "left_semi").select(state.partition_by)
                 partitions = [row[0] for row in losing.union(incoming.select(state.partition_by)).distinct().collect()]
@@ -153,11 +152,6 @@ class StoredTable:
     def _save(self, state: _State) -> None:
         files.write_line(self.spark, self._state_file, json.dumps(asdict(state)))
 
-    def _layout_for(self, rows: DataFrame) -> str | None:
-        inputs = rows.inputFiles() if self._partition_by and self._partition_above else None
-        is_small = inputs and not files.larger_than(self.spark, inputs, self._partition_above)
-        return None if is_small else self._partition_by
-
     def _read(self, path: str, state: _State) -> DataFrame:
         rows = self.spark.read.schema(state.schema).parquet(path)
         return rows.selectExpr(*map(quoted, state.schema.names)) if state.partition_by else rows

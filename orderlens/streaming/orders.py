@@ -151,7 +151,9 @@ def purchase_bursts_writer(orders: DataFrame, customers: DataFrame, location: st
             .where(has_purchase_time())
             .join(buyers, "customer_id")
             .groupBy(BUYER, F.window(PURCHASED, f"{BURST_GAP_SECONDS} seconds"))
-            .agg(F.min(PURCHASED).alias("burst_start"), F.max(PURCHASED).alias("burst_end"), F.count("*").alias("orders"))
+            .agg(
+                F.min(PURCHASED).alias("burst_start"), F.max(PURCHASED).alias("burst_end"), F.count("*").alias("orders")
+            )
             .withColumn("end_day", date_of("burst_end"))
             .drop("window")
         )

@@ -51,7 +51,8 @@ def stream_category_revenue(
     """Delivered items and revenue per month and category, kept current as item rows arrive."""
     sources, location = Sources(spark, data_dir), output_folder(spark, location)
     catch_up(category_revenue_writer(sources.stream(ITEMS, files_per_batch), StarSchema(sources), location))
-    return StoredTable(spark, location, "category_revenue").read().withColumn("revenue", F.col("revenue").cast("double"))
+    totals = StoredTable(spark, location, "category_revenue").read()
+    return totals.withColumn("revenue", F.col("revenue").cast("double"))
 
 
 def payment_ingest_writer(drops: DataFrame, location: str) -> DataStreamWriter:

@@ -19,7 +19,9 @@ def checkpointed(stream: DataFrame, location: str, name: str) -> DataStreamWrite
     return stream.writeStream.option("checkpointLocation", files.child(location, "_checkpoints", name))
 
 
-def per_batch(stream: DataFrame, location: str, name: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def per_batch(
+    stream: DataFrame, location: str, name: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A writer that gives ``handle`` the new or changed rows of each batch, again after a stop in between."""
     return checkpointed(stream, location, name).outputMode("update").foreachBatch(handle)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import first_non_null
 from orderlens.functions.text import category_label, title_case
+from orderlens.operators.joins import look_up
 from orderlens.operators.percentiles import Percentile, exact_percentiles
 from orderlens.sources.schemas import CUSTOMERS, LINE_NO, SELLERS
 
@@ -16,7 +17,7 @@ PRODUCT_SIZES = ("product_weight_g", "product_length_cm", "product_height_cm", "
 def with_translation(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with the English name of their category, null where the translation has none."""
     english = translation.select("product_category_name", "product_category_name_english")
-    return products.join(english, "product_category_name", "left")
+    return look_up(products, english, ["product_category_name"])
 
 
 def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:

@@ -98,15 +98,15 @@ def order_fact(orders: DataFrame, children: Mapping[str, DataFrame]) -> DataFram
     return with_calendar(with_delivery_spans(with_rollups(orders, children)))
 
 
-def with_order_context(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Items with their order's customer, purchase time and status; null for an unknown order."""
-    return look_up(items, orders.select(*ORDER_CONTEXT), ["order_id"])
+def with_order_context(items: DataFrame, orders: DataFrame, how: str = "left") -> DataFrame:
+    """Items with their order's customer, purchase time and status; in a left join, null for an unknown order."""
+    return look_up(items, orders.select(*ORDER_CONTEXT), ["order_id"], how)
 
 
-def item_fact(items: DataFrame, orders: DataFrame) -> DataFrame:
+def item_fact(items: DataFrame, orders: DataFrame, how: str = "left") -> DataFrame:
     """One row per sold item, with enough of its order that product and seller reports need no second join."""
     value = F.expr(f"CAST(price + freight_value AS {MONEY})")
-    return with_order_context(items, orders).withColumns({"order_month": month_of(PURCHASED), "item_value": value})
+    return with_order_context(items, orders, how).withColumns({"order_month": month_of(PURCHASED), "item_value": value})
 
 
 def is_delivered() -> Column:

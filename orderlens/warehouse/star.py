@@ -66,7 +66,8 @@ class StarSchema:
 
     def sales(self, *extra: str) -> DataFrame:
         """The items' own columns, never sliced, for jobs that join the orders themselves or need none."""
-        items = self._whole("order_items_detail", ()) if isinstance(self.origin, Warehouse) else self.origin[facts.ITEMS]
+        is_stored = isinstance(self.origin, Warehouse)
+        items = self._whole("order_items_detail", ()) if is_stored else self.origin[facts.ITEMS]
         return items.select(*ORDER_ITEMS.required, *extra)
 
     def orders(self, *rollups: str) -> DataFrame:
@@ -76,7 +77,10 @@ class StarSchema:
     def customer_orders(self, *rollups: str) -> DataFrame:
         """Orders whose customer is known, with the customer's ``state``, ``zip_code_prefix`` and buyer id."""
         customers = self.only.of_states(self.customers()).selectExpr(
-            "customer_id", "customer_unique_id", "customer_zip_code_prefix AS zip_code_prefix", "customer_state AS state"
+            "customer_id",
+            "customer_unique_id",
+            "customer_zip_code_prefix AS zip_code_prefix",
+            "customer_state AS state",
         )
         return self.only.of_periods(self._whole("fact_orders", rollups)).join(customers, "customer_id")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import side_by_side
 from orderlens.storage import files
+from orderlens.storage.scratch import output_folder
 from orderlens.storage.table import StoredTable
 
 DIMENSIONS = ("dim_products", "dim_customers", "dim_sellers", "dim_geography")
@@ -15,16 +16,21 @@ FACTS = ("fact_orders", "order_items_detail")
 TABLES = DIMENSIONS + FACTS
 
 # Below this much input, a month of a fact would be a file of a few megabytes at most.
-PARTITION_ABOVE_BYTES = 256 * 1024 * 1024
+BY_MONTH_ABOVE_BYTES = 512 * 1024 * 1024
 
 
 class Warehouse:
-    """Large facts are partitioned by purchase month, which period filters prune and merges replace."""
+    """With ``by_month``, loads partition the facts by purchase month, which period filters prune and merges replace."""
 
-    def __init__(self, spark: SparkSession, location: str, partition_above: int = PARTITION_ABOVE_BYTES) -> None:
+    def __init__(self, spark: SparkSession, location: str, by_month: bool = True) -> None:
         self.spark = spark
         self.location = str(location)
-        self.partition_above = partition_above
+        self.by_month = by_month
+
+    @classmethod
+    def sized_for(cls, spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
+        """The warehouse to load ``data_dir`` into. Small facts are better off in a few files than in many tiny ones."""
+        return cls(spark, output_folder(spark, location), files.total_size(spark, data_dir) > BY_MONTH_ABOVE_BYTES)
 
     def exists(self) -> bool:
         return any(files.exists(self.spark, self.table(name).path) for name in FACTS)
@@ -32,15 +38,15 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         if name not in TABLES:
             raise KeyError(f"Unknown table {name!r}; choose from {', '.join(TABLES)}")
-        partition_by = "order_month" if name in FACTS else None
-        return StoredTable(self.spark, self.location, name, partition_by, self.partition_above)
+        return StoredTable(self.spark, self.location, name, "order_month" if self.by_month and name in FACTS else None)
 
     def read_all(self) -> dict[str, DataFrame]:
         return dict(zip(TABLES, side_by_side(self.spark, lambda name: self.table(name).read(), TABLES)))
 
-    def load(self, build: Callable[[str], DataFrame], names: Collection[str] = TABLES) -> None:
-        """Replace each named table with ``build(name)``. After a stop, running it again repairs everything."""
-        side_by_side(self.spark, lambda name: self.table(name).replace(build(name)), names)
+    def load(self, build: Callable[[str], DataFrame], names: Collection[str] = TABLES) -> dict[str, DataFrame]:
+        """Replace each named table with ``build(name)`` and open it again. After a stop, a rerun repairs everything."""
+        stored = side_by_side(self.spark, lambda name: self.table(name).replace(build(name)).read(), names)
+        return dict(zip(names, stored))
 
     def register(self, database: str) -> None:
         """List the six tables in a catalog database, so that SQL can name them."""

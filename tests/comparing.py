@@ -59,6 +59,8 @@ def assert_matches(result: DataFrame, statement: str, data_dir: str | Path, orde
     """The result has the statement's column names, types and rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
-        columns = [(name, SPARK_TYPES.get(str(kind), str(kind))) for name, kind in zip(expected.columns, expected.types)]
+        columns = [
+            (name, SPARK_TYPES.get(str(kind), str(kind))) for name, kind in zip(expected.columns, expected.types)
+        ]
         assert result.dtypes == columns, f"{result.dtypes} is not {columns}"
         assert_same_rows(result.collect(), expected.fetchall(), ordered)

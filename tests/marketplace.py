@@ -28,10 +28,17 @@ ORDER_TIMES = (
     "order_estimated_delivery_date",
 )
 _ORDERS = " ".join(("order_id", "customer_id", "order_status", *ORDER_TIMES))
-_TYPES = {"": pa.string(), "int": pa.int64(), "real": pa.float64(), "money": pa.decimal128(18, 2), "time": pa.timestamp("us")}
+_TYPES = {
+    "": pa.string(),
+    "int": pa.int64(),
+    "real": pa.float64(),
+    "money": pa.decimal128(18, 2),
+    "time": pa.timestamp("us"),
+}
 COLUMNS = {
     "raw_orders": _ORDERS,
-    "raw_order_items": "order_id order_item_id:int product_id seller_id shipping_limit_date price:money freight_value:money",
+    "raw_order_items": "order_id order_item_id:int product_id seller_id shipping_limit_date price:money"
+    " freight_value:money",
     "raw_order_payments": "line_no:int order_id payment_sequential:int payment_type payment_installments:int"
     " payment_value:money",
     "raw_order_reviews": "review_id order_id review_score:int review_comment_message review_creation_date"
@@ -85,11 +92,34 @@ def money(amount: float) -> Decimal:
     return Decimal(f"{amount:.2f}")
 
 
-_CITIES = ("são joão", "SAO  JOAO ", "sa\u0303o joa\u0303o", "d'oeste", "4o distrito", "vila-açu/sp", "  ", "1º de maio", None)
+_CITIES = (
+    "são joão",
+    "SAO  JOAO ",
+    "sa\u0303o joa\u0303o",
+    "d'oeste",
+    "4o distrito",
+    "vila-açu/sp",
+    "  ",
+    "1º de maio",
+    None,
+)
 _STATES = ("SP", "SP", "SP", "RJ", "MG", "sp", "BA", None)
-_BAD_TIMES = ("2018-02-30 10:00:00", "2017-05-06", "06/05/2017 10:00", "2017-05-06 24:00:00", " 2017-05-06 10:00:00", "?")
+_BAD_TIMES = (
+    "2018-02-30 10:00:00",
+    "2017-05-06",
+    "06/05/2017 10:00",
+    "2017-05-06 24:00:00",
+    " 2017-05-06 10:00:00",
+    "?",
+)
 _COMMENTS = (None, None, "bom", 'disse "ok", e\nsaiu', "c:\\caixa\\", " 🙂 ", "BOM")
-_TIME_STARTS = ("2016-12-31 23:30:00", "2017-06-30 23:30:00", "2017-10-14 23:30:00", "2018-02-17 23:00:00", "2018-06-01 08:00:00")
+_TIME_STARTS = (
+    "2016-12-31 23:30:00",
+    "2017-06-30 23:30:00",
+    "2017-10-14 23:30:00",
+    "2018-02-17 23:00:00",
+    "2018-06-01 08:00:00",
+)
 
 # Zip positions: a chain of close ones, a shared point, both sides of the date line, a pole, and one off the globe.
 _POSITIONS = (
@@ -128,7 +158,9 @@ class _Maker:
 
     def purchase_time(self) -> datetime:
         start = datetime.fromisoformat(self.pick(*_TIME_STARTS))
-        return start + timedelta(minutes=30 * self.random.randrange(6), seconds=self.pick(0, 0, 1), days=self.pick(0, 0, 3, 40))
+        return start + timedelta(
+            minutes=30 * self.random.randrange(6), seconds=self.pick(0, 0, 1), days=self.pick(0, 0, 3, 40)
+        )
 
     def order(self, order_id: str, bought: datetime) -> list[object]:
         status = self.pick(*["delivered"] * 14, "canceled", "shipped", "unavailable", "Delivered", "delivered ", None)
@@ -171,7 +203,8 @@ class _Maker:
             writer.writerow([fields[name]() for name in header])
             text.write(self.pick("", "", "", ending))
         content = self.pick("", "\ufeff", ending) + text.getvalue()
-        return f"{source}_{self.pick('1', '10', '2 +%')}_{number}.csv", source, content.removesuffix(self.pick("", ending))
+        name = f"{source}_{self.pick('1', '10', '2 +%')}_{number}.csv"
+        return name, source, content.removesuffix(self.pick("", ending))
 
 
 def odd_tables(seed: int = 1) -> Tables:
@@ -201,9 +234,14 @@ def odd_tables(seed: int = 1) -> Tables:
         reviews.append([make.key("r", 150) or "r0", order, null(pick(0, 1, 2, 4, 5, 5)), pick(*_COMMENTS), created])
         reviews[-1].append(make.time_text(answered))
     points = [
-        [zip_prefix, lat + drift, lng, *place()[1:]] for zip_prefix, (lat, lng) in zip(zips, _POSITIONS) for drift in (0, 0, 0, 0, -0.7)
+        [zip_prefix, lat + drift, lng, *place()[1:]]
+        for zip_prefix, (lat, lng) in zip(zips, _POSITIONS)
+        for drift in (0, 0, 0, 0, -0.7)
+    ]
+    points += [
+        [pick(1070, 2000, None), pick(None, math.nan), pick(None, -46.0, math.nan, 200.0), *place()[1:]]
+        for _ in range(12)
     ]
-    points += [[pick(1070, 2000, None), pick(None, math.nan), pick(None, -46.0, math.nan, 200.0), *place()[1:]] for _ in range(12)]
     points += [[3000, -20.0 - number / 1000, -44.0 + number % 7 / 100, *place()[1:]] for number in range(40)]
     updates = [
         [number, datetime(2018, 9, 1) + timedelta(minutes=15 * make.random.randrange(12))]
@@ -211,7 +249,13 @@ def odd_tables(seed: int = 1) -> Tables:
         for number in range(70)
     ]
     payments = [
-        [make.key("o", 150), 1, pick("boleto", "credit_card", "voucher", "Boleto", None), null(pick(0, 1, 4)), make.amount()]
+        [
+            make.key("o", 150),
+            1,
+            pick("boleto", "credit_card", "voucher", "Boleto", None),
+            null(pick(0, 1, 4)),
+            make.amount(),
+        ]
         for _ in range(220)
     ]
     categories = ("cama_mesa", "CAMA_MESA", "jogos_3d", "pc_gamer", "livros", "sem_nome", None)

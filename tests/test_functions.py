@@ -22,8 +22,11 @@ def applied(spark, columns, rows, *expressions):
 def test_title_case_equals_pythons(spark):
     letters = "abzABZ çÃéÔñß'-/_.,4º$\\\t\u0301\u00a0жЖǆ中🙂"
     shuffler = random.Random(0)
-    names = ["", " ", "d'oeste", "4o", *("".join(shuffler.choices(letters, k=shuffler.randrange(14))) for _ in range(3000))]
-    assert applied(spark, "name string", [(name,) for name in names], text.title_case("name")) == [n.title() for n in names]
+    names = [
+        "", " ", "d'oeste", "4o", *("".join(shuffler.choices(letters, k=shuffler.randrange(14))) for _ in range(3000))
+    ]
+    found = applied(spark, "name string", [(name,) for name in names], text.title_case("name"))
+    assert found == [name.title() for name in names]
 
 
 def test_category_label_falls_back_step_by_step(spark):
@@ -56,18 +59,29 @@ def test_only_exact_and_real_times_are_read(spark):
         "",
         None,
     ]
-    found = applied(spark, "written string", [(value,) for value in good + bad], times.parse_time("written").cast("string"))
+    found = applied(
+        spark, "written string", [(value,) for value in good + bad], times.parse_time("written").cast("string")
+    )
     assert found == good + [None] * len(bad)
 
 
 def test_spans_and_calendar_ignore_daylight_saving(spark):
     starts = [datetime(2017, 10, 14, 23, 30) + timedelta(minutes=30 * step) for step in range(5)]
     starts += [datetime(2018, 2, 17, 23, 30), datetime(2017, 6, 30, 23, 59, 59), datetime(2017, 7, 1)]
-    rows = [(start, start + timedelta(days=days, seconds=seconds)) for start in starts for days in (-1, 0, 9) for seconds in (-1, 0, 1)]
-    parts = [part("start") for part in (times.date_of, times.month_of, times.weekday_name, times.weekday_number, times.hour_of)]
+    rows = [
+        (start, start + timedelta(days=days, seconds=seconds))
+        for start in starts
+        for days in (-1, 0, 9)
+        for seconds in (-1, 0, 1)
+    ]
+    parts = [
+        part("start")
+        for part in (times.date_of, times.month_of, times.weekday_name, times.weekday_number, times.hour_of)
+    ]
     found = applied(spark, "start timestamp_ntz, stop timestamp_ntz", rows, times.elapsed_days("start", "stop"), *parts)
     assert found == [
-        ((stop - start).days, start.date(), f"{start:%Y-%m}", f"{start:%A}", start.isoweekday(), start.hour) for start, stop in rows
+        ((stop - start).days, start.date(), f"{start:%Y-%m}", f"{start:%A}", start.isoweekday(), start.hour)
+        for start, stop in rows
     ]
 
 

@@ -101,7 +101,8 @@ TABLES = [
     ),
     (
         "fact_orders",
-        "order_id delivery_days estimated_days delivery_delta delivered_late order_date order_month order_dow order_hour",
+        "order_id delivery_days estimated_days delivery_delta delivered_late order_date order_month order_dow"
+        " order_hour",
         [
             ("o1", 8, 8, 0, False, date(2017, 11, 1), "2017-11", "Wednesday", 10),
             ("o2", 9, 8, 1, True, date(2017, 11, 1), "2017-11", "Wednesday", 10),
@@ -110,7 +111,11 @@ TABLES = [
             ("o5", None, None, None, False, *[None] * 4),
         ],
     ),
-    ("fact_orders", "order_id `sales.channel`", [("o1", "app"), ("o2", "web"), ("o3", "web"), ("o4", None), ("o5", None)]),
+    (
+        "fact_orders",
+        "order_id `sales.channel`",
+        [("o1", "app"), ("o2", "web"), ("o3", "web"), ("o4", None), ("o5", None)],
+    ),
     (
         "order_items_detail",
         "order_id order_item_id gift order_status order_month item_value",
@@ -171,7 +176,9 @@ def test_views_agree_by_name_and_as_dataframes(spark, warehouse, view):
 
 
 def test_report_counts_late_orders_of_any_status(spark, exports, warehouse):
-    report = {(table, metric): value for table, metric, value in load.run_report(spark, exports, warehouse.location).collect()}
+    report = {
+        (table, metric): value for table, metric, value in load.run_report(spark, exports, warehouse.location).collect()
+    }
     assert report["dim_products", "categories"] == 3
     assert report["dim_customers", "states"] == 2
     assert (report["geolocation", "rows"], report["dim_geography", "rows"]) == (6, 2)

@@ -19,7 +19,7 @@ from tests.marketplace import money, rows_of, write_tables
 
 
 def test_partitioned_facts_take_updates_twice_and_the_views_follow(spark, odd_dir, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), partition_above=0)
+    warehouse = Warehouse(spark, str(tmp_path), by_month=True)
     warehouse.load(partial(build_table, Sources(spark, odd_dir)))
     views.publish(warehouse, "merged")
     for job in (incremental.fact_orders_upsert, incremental.order_items_upsert) * 2:
@@ -57,7 +57,9 @@ def test_customer_drops_change_nothing_the_second_time(spark, odd_dir, tmp_path)
 
 def test_clean_and_quarantined_orders_make_up_the_input(spark, odd_dir, odd_tables, tmp_path):
     order_quarantine(spark, odd_dir, str(tmp_path))
-    clean, quarantined = (StoredTable(spark, str(tmp_path), name).read() for name in ("clean_orders", "quarantined_orders"))
+    clean, quarantined = (
+        StoredTable(spark, str(tmp_path), name).read() for name in ("clean_orders", "quarantined_orders")
+    )
     exported = {row["order_id"]: row for row in odd_tables["raw_orders"]}
     set_aside = [row.asDict() for row in quarantined.drop("reasons").collect()]
     assert set_aside and all(row == exported[row["order_id"]] for row in set_aside)

@@ -65,7 +65,8 @@ def test_predictions_beat_the_median(results, ask, name, training_values, most):
 
 
 def test_the_forecast_keeps_up_with_repeating_the_last_quarter(results, ask):
-    recent = dict(ask("SELECT state, sum(revenue) / 3 FROM state_orders WHERE order_month BETWEEN '2018-02' AND '2018-04' GROUP BY 1"))
+    last_quarter = "order_month BETWEEN '2018-02' AND '2018-04'"
+    recent = dict(ask(f"SELECT state, sum(revenue) / 3 FROM state_orders WHERE {last_quarter} GROUP BY 1"))
     rows = results["state_revenue_forecast"]
     naive_error = sum(abs(row.revenue - float(recent.get(row.state) or 0)) for row in rows)
     assert sum(abs(row.revenue - row.forecast_revenue) for row in rows) <= 1.1 * naive_error
@@ -83,7 +84,9 @@ def test_recommendations_beat_the_best_sellers(results, ask):
     for buyer, category, earlier in purchases:
         if not earlier and buyer in offered:
             bought_later[buyer].add(category)
-    best_sellers = {name for name, _ in Counter(category for _, category, earlier in purchases if earlier).most_common(3)}
+    best_sellers = {
+        name for name, _ in Counter(category for _, category, earlier in purchases if earlier).most_common(3)
+    }
     assert set(offered) == {buyer for buyer, _, earlier in purchases if earlier}
     assert set(map(len, offered.values())) == {3}
     hits = sum(bool(bought & offered[buyer]) for buyer, bought in bought_later.items())
@@ -92,14 +95,18 @@ def test_recommendations_beat_the_best_sellers(results, ask):
 
 def clustering_quality(points, labels, weights):
     """The share of points nearest to their own cluster's mean, and the share of the spread that is left."""
-    means = np.array([np.average(points[labels == label], 0, weights[labels == label]) for label in range(labels.max() + 1)])
+    means = np.array(
+        [np.average(points[labels == label], 0, weights[labels == label]) for label in range(labels.max() + 1)]
+    )
     squares = ((points[:, None] - means) ** 2).sum(axis=2)
     spread = weights @ ((points - np.average(points, 0, weights)) ** 2).sum(axis=1)
     return np.mean(squares.argmin(axis=1) == labels), weights @ squares[range(len(points)), labels] / spread
 
 
 def test_hubs_lie_amid_their_orders(results, ask):
-    positions = {zip_prefix: position for zip_prefix, *position in ask("SELECT zip_code_prefix, lat, lng FROM placed_zips")}
+    positions = {
+        zip_prefix: position for zip_prefix, *position in ask("SELECT zip_code_prefix, lat, lng FROM placed_zips")
+    }
     rows = results["hub_placement"]
     points = np.array([positions[row.zip_code_prefix] for row in rows])
     hubs, orders = np.array([(row.hub - 1, row.orders) for row in rows]).T
@@ -111,7 +118,9 @@ def test_segments_are_tight(results):
     rows = results["buyer_segments"]
     traits = np.log1p(np.maximum([row[1:4] for row in rows], 0))
     segments = np.array([row.segment - 1 for row in rows])
-    at_nearest, spread_left = clustering_quality((traits - traits.mean(0)) / traits.std(0), segments, np.ones(len(rows)))
+    at_nearest, spread_left = clustering_quality(
+        (traits - traits.mean(0)) / traits.std(0), segments, np.ones(len(rows))
+    )
     assert set(segments) == set(range(5)) and at_nearest >= 0.98 and spread_left <= 0.45
 
 
@@ -131,11 +140,16 @@ def test_reruns_agree_and_later_outcomes_never_leak(spark, odd_tables, odd_resul
     later = {order for order, time in purchases.items() if DEFAULT_CUTOFF <= time < "2019"}
 
     def altered(table, column, value):
-        rows = odd_tables[table]
-        return {table: [{**row, column: value(row[column])} if row["order_id"] in later and row[column] is not None else row for row in rows]}
+        rows = [dict(row) for row in odd_tables[table]]
+        for row in rows:
+            if row["order_id"] in later and row[column] is not None:
+                row[column] = value(row[column])
+        return {table: rows}
 
     outcomes = {
-        "late_delivery_model": altered("raw_orders", "order_delivered_customer_date", lambda time: time.replace("2018-", "2019-")),
+        "late_delivery_model": altered(
+            "raw_orders", "order_delivered_customer_date", lambda time: time.replace("2018-", "2019-")
+        ),
         "low_review_model": altered("raw_order_reviews", "review_score", lambda score: 6 - score),
         "freight_model": altered("raw_order_items", "freight_value", lambda _: money(999)),
         "state_revenue_forecast": altered("raw_order_items", "price", lambda _: money(999)),
@@ -151,6 +165,8 @@ def test_reruns_agree_and_later_outcomes_never_leak(spark, odd_tables, odd_resul
 
     for name, rows in zip(outcomes, side_by_side(spark, rerun, outcomes)):
         if name.endswith(("_model", "_forecast")):
-            assert_same_rows(((*row[:-2], row[-1]) for row in rows), ((*row[:-2], row[-1]) for row in odd_results[name]))
+            assert_same_rows(
+                ((*row[:-2], row[-1]) for row in rows), ((*row[:-2], row[-1]) for row in odd_results[name])
+            )
         else:
             assert_same_rows(rows, odd_results[name])

@@ -39,7 +39,8 @@ def lowest_reachable(nodes, links):
 
 def kilometres(one, other):
     (lat_a, lng_a), (lat_b, lng_b) = (map(math.radians, point) for point in (one, other))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lng_b - lng_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((lng_b - lng_a) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * 6371 * math.asin(math.sqrt(min(haversine, 1)))
 
 
@@ -59,6 +60,7 @@ def test_percentiles_are_exact(spark, max_values):
     shuffler = random.Random(3)
     groups = {
         "spread": [shuffler.gauss(-23, 0.01) for _ in range(1000)] + [-3e7, 1e308, -1e308],
+        "around zero": [0.0, -0.0, *(shuffler.gauss(0, 1e-9) for _ in range(300))],
         "copies": [5.0] * 700 + [shuffler.random() * 10 for _ in range(300)],
         "two halves": [1.0] * 200 + [9.0] * 200,
         "infinite": [math.inf, -math.inf, *map(float, range(100))],
@@ -80,9 +82,15 @@ def test_percentiles_are_exact(spark, max_values):
 @pytest.mark.parametrize("keys", [[], ["key"]], ids=["global", "grouped"])
 def test_running_totals_carry_across_blocks(spark, keys):
     shuffler = random.Random(4)
-    rows = [(shuffler.choice(["hot", "hot", "a", "b", None]), number, shuffler.randrange(-5, 9)) for number in range(300)]
+    rows = [
+        (shuffler.choice(["hot", "hot", "a", "b", None]), number, shuffler.randrange(-5, 9)) for number in range(300)
+    ]
     found = running_totals(
-        frame(spark, "key string, number long, value long", rows), [F.desc("number")], {"total": F.col("value")}, keys, blocks=9
+        frame(spark, "key string, number long, value long", rows),
+        [F.desc("number")],
+        {"total": F.col("value")},
+        keys,
+        blocks=9,
     )
     assert_same_rows(
         found.collect(),
@@ -103,9 +111,19 @@ def test_components_of_chains_stars_and_loners(spark):
 def test_repeated_pairs_with_large_baskets(spark, small_basket):
     shuffler = random.Random(6)
     baskets = [shuffler.sample(range(60), shuffler.choice([1, 2, 2, 3, 5])) + [0] for _ in range(90)]
-    baskets += [range(150), range(120, 190), range(120, 190), range(189, 240), range(30, 55), range(300, 330), range(329, 360)]
+    baskets += [
+        range(150),
+        range(120, 190),
+        range(120, 190),
+        range(189, 240),
+        range(30, 55),
+        range(300, 330),
+        range(329, 360),
+    ]
     baskets += [[300, 301], [200, 239, 239]]
-    rows = [(f"b{number}", item) for number, basket in enumerate(baskets) for item in basket] + [("b0", None), (None, 1)]
+    rows = [
+        (f"b{number}", item) for number, basket in enumerate(baskets) for item in basket
+    ] + [("b0", None), (None, 1)]
     together = Counter(pair for basket in baskets for pair in itertools.combinations(sorted(set(basket)), 2))
     repeated = {pair: count for pair, count in together.items() if count > 1}
 
@@ -135,7 +153,9 @@ def test_nearest_sites_however_far(spark, site_count):
     points, sites = scattered_points(shuffler, 200), scattered_points(shuffler, site_count)
 
     def located(places):
-        return frame(spark, "id long, lat double, lng double", [(number, *place) for number, place in enumerate(places)])
+        return frame(
+            spark, "id long, lat double, lng double", [(number, *place) for number, place in enumerate(places)]
+        )
 
     def expected(point):
         distances = [(kilometres(point, site), number) for number, site in enumerate(sites)]
@@ -156,7 +176,9 @@ def test_nearest_sites_however_far(spark, site_count):
     ids=["one point", "fewer points than clusters", "an outlier"],
 )
 def test_every_cluster_is_used_and_centred(spark, points, clusters):
-    rows = frame(spark, "id long, x double, y double, w long", [(n, *point, 1 + n % 3) for n, point in enumerate(points)])
+    rows = frame(
+        spark, "id long, x double, y double, w long", [(n, *point, 1 + n % 3) for n, point in enumerate(points)]
+    )
     centres = find_centres(rows, "id", ["x", "y"], 5, weight="w")
     members = defaultdict(list)
     for row in rows.withColumn("cluster", nearest_centre(["x", "y"], centres)).collect():
@@ -166,7 +188,9 @@ def test_every_cluster_is_used_and_centred(spark, points, clusters):
 
 
 def test_latest_per_key_keeps_nulls_of_the_winner(spark):
-    rows = frame(spark, "key string, day long, id long, value string", [("a", 2, 1, "x"), ("a", 2, 3, None), ("a", 1, 9, "y")])
+    rows = frame(
+        spark, "key string, day long, id long, value string", [("a", 2, 1, "x"), ("a", 2, 3, None), ("a", 1, 9, "y")]
+    )
     assert_same_rows(latest_per_key(rows, "key", ["day", "id"]).collect(), [("a", 2, 3, None)])
 
 

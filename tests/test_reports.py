@@ -28,7 +28,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def stored_dir(spark, odd_dir, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), partition_above=0)
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), by_month=True)
     warehouse.load(partial(build_table, Sources(spark, odd_dir)))
     return warehouse.location
 
@@ -45,11 +45,14 @@ def is_quantile(value, values, fraction, error):
 
 def test_delivery_percentiles_keep_their_rank_error(spark, data_dir):
     durations = "epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400"
-    exact = dict(ask(data_dir, f"SELECT state, list({durations}) FROM state_orders WHERE delivery_days IS NOT NULL GROUP BY 1"))
+    statement = f"SELECT state, list({durations}) FROM state_orders WHERE delivery_days IS NOT NULL GROUP BY 1"
+    exact = dict(ask(data_dir, statement))
     found = delivery.approx_delivery_percentiles(spark, data_dir).collect()
     assert {row.state: row.orders for row in found} == {state: len(days) for state, days in exact.items()}
     for state, _, *values in found:
-        assert all(is_quantile(value, exact[state], fraction, 0.005) for value, fraction in zip(values, (0.5, 0.9, 0.99)))
+        assert all(
+            is_quantile(value, exact[state], fraction, 0.005) for value, fraction in zip(values, (0.5, 0.9, 0.99))
+        )
 
 
 def test_zip_centres_keep_their_rank_error(spark, data_dir):
@@ -64,11 +67,14 @@ def test_zip_centres_keep_their_rank_error(spark, data_dir):
 
 
 def test_heavy_products_are_all_found(spark, data_dir):
-    exact = dict(ask(data_dir, "SELECT product_id, count() FROM raw_order_items WHERE product_id IS NOT NULL GROUP BY 1"))
+    exact = dict(
+        ask(data_dir, "SELECT product_id, count() FROM raw_order_items WHERE product_id IS NOT NULL GROUP BY 1")
+    )
     total, found = sum(exact.values()), products.approx_heavy_products(spark, data_dir).collect()
     assert {row.product_id for row in found} >= {product for product, count in exact.items() if count >= 0.005 * total}
     for product, estimate, all_items in found:
-        assert all_items == total and exact[product] >= 0.004 * total and abs(estimate - exact[product]) <= 0.001 * total
+        assert all_items == total and exact[product] >= 0.004 * total
+        assert abs(estimate - exact[product]) <= 0.001 * total
 
 
 def test_merged_sketches_count_a_buyer_once(spark, data_dir):
@@ -114,7 +120,8 @@ def test_the_page_adds_up_to_the_reports(spark, odd_dir):
         return dict(sums)
 
     by_state = ask(odd_dir, "SELECT state, count(), coalesce(sum(revenue), 0)::DOUBLE FROM state_orders GROUP BY 1")
-    assert total("months", "state", "orders") == total("payments", "state", "orders") == {row[0]: row[1] for row in by_state}
+    for chart in ("months", "payments"):
+        assert total(chart, "state", "orders") == {row[0]: row[1] for row in by_state}
     assert total("months", "state", "revenue") == pytest.approx({row[0]: row[2] for row in by_state})
     assert total("activity", "order_hour", "orders") == Counter(
         hour for (hour,) in ask(odd_dir, "SELECT order_hour FROM state_orders WHERE order_hour IS NOT NULL")
@@ -130,7 +137,9 @@ def test_an_empty_page_is_still_a_document(spark, empty_dir):
     assert not any(chart["series"] for chart in content["charts"].values())
 
 
-@pytest.mark.parametrize("name", [view.name for view in views.VIEWS] + ["state_period_slice", "seller_dispatch_compliance"])
+@pytest.mark.parametrize(
+    "name", [view.name for view in views.VIEWS] + ["state_period_slice", "seller_dispatch_compliance"]
+)
 def test_a_stored_warehouse_gives_the_same_in_plain_plans(spark, odd_dir, stored_dir, name, capsys):
     result = all_jobs()[name](spark, stored_dir)
     assert_matches(result, specification(name), odd_dir)
@@ -148,7 +157,9 @@ def test_slices_reach_the_scans(spark, stored_dir, capsys):
     assert not any(line.startswith("ReadSchema") and "payment_type" in line for line in lines)
 
 
-@pytest.mark.parametrize(("arguments", "error"), [({"states": "SP"}, TypeError), ({"half_years": ["2017-Q1"]}, ValueError)])
+@pytest.mark.parametrize(
+    ("arguments", "error"), [({"states": "SP"}, TypeError), ({"half_years": ["2017-Q1"]}, ValueError)]
+)
 def test_malformed_slices_fail(arguments, error):
     with pytest.raises(error):
         Slice(**arguments)

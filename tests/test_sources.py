@@ -37,7 +37,9 @@ def test_every_source_survives_a_round_trip(spark, odd_dir, exports):
 def test_the_profile_counts_what_is_null_after_reading(spark, odd_dir, exports):
     tables = {name: rows.drop("line_no").toArrow() for name, rows in Sources(spark, odd_dir).items()}
     expected = [
-        (name, column, rows.num_rows, rows[column].null_count) for name, rows in tables.items() for column in rows.column_names
+        (name, column, rows.num_rows, rows[column].null_count)
+        for name, rows in tables.items()
+        for column in rows.column_names
     ]
     assert_same_rows(profile_sources(spark, exports).collect(), expected)
 
@@ -46,11 +48,15 @@ def test_parts_bind_by_their_own_header(spark, tmp_path):
     parts = tmp_path / "sellers"
     parts.mkdir()
     (parts / "a.csv").write_text(f"\ufeff{SELLER_HEADER}s1,01037, vila ,SP\n", encoding="utf-8")
-    (parts / "b.csv").write_bytes(b'seller_state,note,seller_city,seller_id,seller_zip_code_prefix\r\nNA,x,"a,\nb",s2,7.0\r\n')
+    (parts / "b.csv").write_bytes(
+        b'seller_state,note,seller_city,seller_id,seller_zip_code_prefix\r\nNA,x,"a,\nb",s2,7.0\r\n'
+    )
     (parts / "c.csv.gz").write_bytes(gzip.compress(f'{SELLER_HEADER}s3,none,"c:\\",RJ\n'.encode()))
     (parts / "d.csv").write_text("")
     found = Sources(spark, str(tmp_path))["sellers"].select(*SELLERS.required, "note").collect()
-    assert_same_rows(found, [("s1", 1037, " vila ", "SP", None), ("s2", 7, "a,\nb", None, "x"), ("s3", None, "c:\\", "RJ", None)])
+    assert_same_rows(
+        found, [("s1", 1037, " vila ", "SP", None), ("s2", 7, "a,\nb", None, "x"), ("s3", None, "c:\\", "RJ", None)]
+    )
 
 
 @pytest.mark.parametrize(("note", "is_split"), [('"a ""b"", c"', True), ('"two\nlines"', False)])
@@ -79,7 +85,9 @@ def test_unknown_missing_and_incomplete_sources_fail(spark, tmp_path):
 def test_drops_are_read_like_pythons_csv_module_reads_them(spark, odd_tables, tmp_path):
     # Made up: a comment far longer than a regular expression could recurse over.
     long_drop = ",".join(ORDER_REVIEWS.required) + '\nr,o,1,"' + 'a""\n,' * 20_000 + '",,'
-    texts = {drop["file_name"]: drop["csv_text"] for drop in odd_tables["export_files"]} | {"order_reviews_9.csv": long_drop}
+    texts = {drop["file_name"]: drop["csv_text"] for drop in odd_tables["export_files"]} | {
+        "order_reviews_9.csv": long_drop
+    }
     (tmp_path / "drops").mkdir()
     columns, expected = ("review_id", "order_id", "review_comment_message"), []
     for name, text in texts.items():

@@ -58,4 +58,5 @@ def test_matches_its_statement(comparisons, data, name):
 
 def test_only_estimates_and_free_form_output_lack_a_statement():
     open_ended = {name for name, job in JOBS.items() if name.startswith("approx_") or ".models." in job.__module__}
-    assert {name for name in JOBS if not has_specification(name)} == open_ended | {"dashboard_page_data", "profile_sources"}
+    unspecified = {name for name in JOBS if not has_specification(name)}
+    assert unspecified == open_ended | {"dashboard_page_data", "profile_sources"}

@@ -39,8 +39,12 @@ def deliveries(request, spark, odd_tables, tmp_path_factory):
 
     def deliver(name):
         job, shuffler, location = all_jobs()[name], random.Random(2), folders[name] / "stored"
-        streamed = {table: shuffler.sample(odd_tables[table], len(odd_tables[table])) for table in STREAMED_TABLES[name]}
-        data_dir = write_tables(folders[name] / "data", {**odd_tables, **{table: rows[::3] for table, rows in streamed.items()}})
+        streamed = {
+            table: shuffler.sample(odd_tables[table], len(odd_tables[table])) for table in STREAMED_TABLES[name]
+        }
+        data_dir = write_tables(
+            folders[name] / "data", {**odd_tables, **{table: rows[::3] for table, rows in streamed.items()}}
+        )
         for wave in (1, 2):
             job(spark, data_dir, str(location))
             forget_last_commit(location)
