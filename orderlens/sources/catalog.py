@@ -49,15 +49,19 @@ class Sources(Mapping[str, DataFrame]):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a source as a stream of raw rows, including files that arrive later."""
+        if not files.exists(self.spark, self._table(name)):
+            raise FileNotFoundError(f"A stream of {name} needs Parquet files in {self._table(name)}")
         reader = self.spark.readStream.schema(self.raw(name).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream must start from a folder or a pattern, and the table may be a single file.
         return reader.parquet(files.child(self.data_dir, f"{{raw_{name}.parquet}}"))
 
+    def _table(self, name: str) -> str:
+        return files.child(self.data_dir, f"raw_{name}.parquet")
+
     def _open(self, name: str) -> DataFrame:
-        source = source_named(name)
-        table = files.child(self.data_dir, f"raw_{name}.parquet")
+        source, table = source_named(name), self._table(name)
         if not files.exists(self.spark, table):
             return read_export(self.spark, self.data_dir, source)
         rows = self.spark.read.parquet(table)

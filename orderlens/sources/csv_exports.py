@@ -1,10 +1,17 @@
-"""Full CSV exports: one file, or a folder of parts whose columns may come in different orders."""
+"""Full CSV exports: one file, or a folder of parts whose columns may come in different orders.
+
+Spark binds CSV columns by position, and shares a file among tasks only if each record is one line.
+The files of an export are therefore grouped by their header and by how they can be read.
+"""
 
 from __future__ import annotations
 
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import islice
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,63 +19,98 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.operators.joins import union_all
 from orderlens.session import side_by_side
+from orderlens.sources.csv_records import POSITION, is_broken, position_sql, whole_records
 from orderlens.sources.schemas import LINE_NO, Source, unless_missing
 from orderlens.storage import files
 
-# Files above this size are worth an extra look to see whether several tasks can share them.
+# An export of so few and so small files is read a file per task, without a look at its lines.
+FEW_FILES = 64
 SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
 
-_FIELD_ON_ONE_LINE = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD_ON_ONE_LINE = rf"\A\uFEFF?{_FIELD_ON_ONE_LINE}(?:,{_FIELD_ON_ONE_LINE})*+\z"
+# Mending records that span lines takes two shuffles, which pay off only where one task would need minutes.
+MEND_ABOVE_BYTES = 4 * 1024 * 1024 * 1024
 
+BY_FILE, BY_LINE, MENDED = "by_file", "by_line", "mended"
 
-def export_files(spark: SparkSession, folder: str, source: Source) -> list[files.DataFile]:
-    """The files of an export: ``orders.csv``, ``<prefix>_orders_dataset.csv`` or a folder ``orders``."""
-    names = (source.name, *source.other_names)
-    patterns = [pattern for name in names for pattern in (name, f"{name}.csv*", f"*_{name}_dataset.csv*")]
-    found = files.data_files(spark, files.child(folder, "{" + ",".join(patterns) + "}"))
-    if not found:
-        raise FileNotFoundError(f"No export of {source.name} in {folder}")
-    return found
 
+class FileGroup(NamedTuple):
+    """Files with the same header line that can be read in the same way."""
+
+    paths: list[str]
+    reading: str
 
-def read_export(spark: SparkSession, folder: str, source: Source, split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+
+def read_export(
+    spark: SparkSession,
+    folder: str,
+    source: Source,
+    split_above: int = SPLIT_ABOVE_BYTES,
+    mend_above: int = MEND_ABOVE_BYTES,
+) -> DataFrame:
     """An export's fields as text, bound by each file's own header, with missing markers as null.
 
-    Spark binds CSV columns by position, so files are grouped by their header line and each group
-    is read with its own schema. An ordered source without ``line_no`` gets one from file order.
+    The export is named like ``orders.csv`` or ``<prefix>_orders_dataset.csv``, or is a folder
+    ``orders``. An ordered source without ``line_no`` gets one from file order.
     """
-    found = export_files(spark, folder, source)
-    layouts: dict[tuple[str, ...], list[files.DataFile]] = defaultdict(list)
-    for file, line in zip(found, side_by_side(spark, lambda file: files.first_line(spark, file.path), found)):
+    names = (source.name, *source.other_names)
+    forms = [form for name in names for form in (name, f"{name}.csv*", f"*_{name}_dataset.csv*")]
+    pattern = files.child(folder, "{" + ",".join(forms) + "}")
+    found = sorted(islice(files.data_files(spark, pattern), FEW_FILES + 1))
+    if not found:
+        raise FileNotFoundError(f"No export of {source.name} in {folder}")
+    if len(found) <= FEW_FILES and max(file.size for file in found) <= split_above:
+        groups = [FileGroup([file.path], BY_FILE) for file in found]
+    else:
+        groups = _file_groups(spark, pattern, mend_above)
+
+    layouts: dict[tuple[tuple[str, ...], str], list[str]] = defaultdict(list)
+    for group, line in zip(groups, side_by_side(spark, lambda group: files.first_line(spark, group.paths[0]), groups)):
         if line is not None:
             header = tuple(next(csv.reader([line])))
-            source.check(header, file.path)
-            layouts[header].append(file)
+            source.check(header, group.paths[0])
+            layouts[header, group.reading] += group.paths
     if not layouts:
         raise ValueError(f"The export of {source.name} in {folder} has no header")
-    numbered = source.ordered and not all(LINE_NO in header for header in layouts)
-    return union_all(_read_layout(spark, group, header, numbered, split_above) for header, group in layouts.items())
+    numbered = source.ordered and not all(LINE_NO in header for header, _ in layouts)
+    return union_all(_read_layout(spark, paths, *layout, numbered) for layout, paths in layouts.items())
+
+
+def _file_groups(spark: SparkSession, pattern: str, mend_above: int) -> list[FileGroup]:
+    """Group any number of files in one pass of the executors, which tell headers apart by their hash."""
+    line = F.col("value")
+    is_huge = (F.col("file_size") > mend_above) & (F.count("*") > 1)
+    reading = F.when(~F.bool_or("broken"), BY_LINE).when(is_huge, MENDED).otherwise(BY_FILE)
+    groups = (
+        spark.read.text(pattern, recursiveFileLookup=True)
+        .selectExpr("value", "_metadata.file_size", *position_sql())
+        .where(line != "")
+        .groupBy("file_path", "file_size", "file_block_start")
+        .agg(F.min_by(F.xxhash64(line), "row_id").alias("first_line"), F.bool_or(is_broken(line)).alias("broken"))
+        .groupBy("file_path", "file_size")
+        .agg(F.min_by("first_line", "file_block_start").alias("header"), reading.alias("reading"))
+        .groupBy("header", "reading")
+        .agg(F.collect_list("file_path").alias("paths"))
+    )
+    return sorted(FileGroup(sorted(map(unquote, row.paths)), row.reading) for row in groups.collect())
 
 
 def _read_layout(
-    spark: SparkSession, group: Sequence[files.DataFile], header: Sequence[str], numbered: bool, split_above: int
+    spark: SparkSession, paths: list[str], header: Sequence[str], reading: str, numbered: bool
 ) -> DataFrame:
-    paths = [file.path for file in group]
-    # A quoted line break ties a file to one task. Large files are split unless they really hold one.
-    multi_line = max(file.size for file in group) <= split_above or _has_quoted_line_breaks(spark, paths)
     names = [name or f"unnamed_{position}" for position, name in enumerate(header)]
     schema = StructType([StructField(name, StringType()) for name in names])
-    rows = spark.read.csv(paths, schema=schema, header=True, escape='"', multiLine=multi_line)
+    records = whole_records(spark, paths) if reading == MENDED else None
+    if records is None:
+        rows = spark.read.csv(paths, schema=schema, header=True, escape='"', multiLine=reading != BY_LINE)
+        position = position_sql()
+    else:
+        fields = F.inline(F.array(F.from_csv("record", schema.toDDL(), {"escape": '"'})))
+        rows = records.select(F.struct(*POSITION).alias("_position"), fields)
+        position = ["_position.*"]
     if not numbered:
         return rows.selectExpr(*map(unless_missing, names))
-    position = f"struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS {LINE_NO}"
-    return rows.selectExpr(*(unless_missing(name) for name in names if name != LINE_NO), position)
-
-
-def _has_quoted_line_breaks(spark: SparkSession, paths: Sequence[str]) -> bool:
-    line = F.col("value")
-    return not spark.read.text(list(paths)).where(line.contains('"') & ~line.rlike(_RECORD_ON_ONE_LINE)).isEmpty()
+    line_no = f"struct({', '.join(position)}) AS {LINE_NO}"
+    return rows.selectExpr(*(unless_missing(name) for name in names if name != LINE_NO), line_no)
 
 
 def write_export(rows: DataFrame, folder: str, name: str) -> None:

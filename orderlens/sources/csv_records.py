@@ -1,0 +1,61 @@
+"""Sharing one huge CSV file among tasks although its records hold quoted line breaks.
+
+A task that starts in the middle of such a file can't tell whether it is inside quotes, so Spark's
+reader gives the whole file to one task. A running count of the quotes tells: a line break ends a
+record exactly if an even number of quotes came before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlens.operators.running import running_totals
+from orderlens.storage.scratch import stage
+
+# Where a line or record stands in an export. Rows sort by these as they were written.
+POSITION = ("file_path", "file_block_start", "row_id")
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_RECORD = rf"\A\uFEFF?{_FIELD}(?:,{_FIELD})*+\r?\z"
+
+
+def position_sql() -> list[str]:
+    """The ``POSITION`` columns of a file scan. They must be taken before any shuffle."""
+    return ["_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS row_id"]
+
+
+def is_broken(line: Column) -> Column:
+    """Whether a line is no record by itself: its quotes are left open or stand in the middle of a field."""
+    return line.contains('"') & ~line.rlike(_RECORD)
+
+
+def whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
+    """The text of each ``record`` after the header, with its ``POSITION``.
+
+    Gives None if a file has stray or unclosed quotes, which would mislead the count.
+    """
+    line = F.col("value")
+    odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+    counts = {"odd_lines": odd, "filled_lines": (~line.isin("", "\r")).cast("int")}
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr("value", *position_sql())
+    lines = stage(running_totals(lines, POSITION[1:], counts, keys=["file_path"]))
+
+    starts_inside, ends_inside = (F.col("odd_lines") - odd) % 2 == 1, F.col("odd_lines") % 2 == 1
+    opening, closing = (F.when(inside, '"').otherwise("") for inside in (starts_inside, ends_inside))
+    is_faulty = F.bool_or(is_broken(F.concat(opening, line, closing))) | (F.max("odd_lines") % 2 == 1)
+    if not lines.groupBy("file_path").agg(is_faulty.alias("is_faulty")).where("is_faulty").isEmpty():
+        return None
+
+    body, is_piece = lines.where(F.col("filled_lines") > 1), starts_inside | ends_inside
+    # A record's first and last line are the only ones with an odd number of quotes.
+    mended = (
+        body.where(is_piece)
+        .groupBy("file_path", F.ceil(F.col("odd_lines") / 2))
+        .agg(F.sort_array(F.collect_list(F.struct(*POSITION, line))).alias("pieces"))
+        .select(*(F.col("pieces")[0][name].alias(name) for name in POSITION), F.array_join("pieces.value", "\n"))
+    )
+    records = body.where(~is_piece).select(*POSITION, line).union(mended)
+    return records.select(*POSITION, F.regexp_replace(line, r"\r\z", "").alias("record")).where(F.col("record") != "")

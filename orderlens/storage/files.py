@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import Any, NamedTuple
 
@@ -37,20 +38,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def data_files(spark: SparkSession, pattern: str) -> list[DataFile]:
+def data_files(spark: SparkSession, pattern: str) -> Iterator[DataFile]:
     """The files that match a glob or lie below a folder that does, without hidden and marker files."""
     system, located = _locate(spark, pattern)
-    found, waiting = [], list(system.globStatus(located) or [])
-    while waiting:
-        status = waiting.pop()
-        path = status.getPath()
-        if path.getName().startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            waiting.extend(system.listStatus(path))
-        else:
-            found.append(DataFile(path.toString(), status.getLen()))
-    return sorted(found)
+
+    def below(statuses: Iterable[Any]) -> Iterator[DataFile]:
+        for status in statuses:
+            path = status.getPath()
+            if path.getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from below(system.listStatus(path))
+            else:
+                yield DataFile(path.toString(), status.getLen())
+
+    return below(system.globStatus(located) or [])
 
 
 def total_size(spark: SparkSession, folder: str) -> int:

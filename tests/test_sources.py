@@ -1,17 +1,18 @@
-"""Reading exports and drops: round trips through CSV, and Python's csv module as the judge."""
+"""Reading exports and drops: round trips through CSV, and Python's csv module for comparison."""
 
 from __future__ import annotations
 
 import csv
 import gzip
 import io
+import random
 
 import pytest
 
 from orderlens.quality.exports import profile_sources
 from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
-from orderlens.sources.csv_exports import read_export, write_export
+from orderlens.sources.csv_exports import FEW_FILES, read_export, write_export
 from orderlens.sources.drops import drop_records, read_drops
 from orderlens.sources.schemas import MISSING_MARKERS, ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS
 from orderlens.warehouse.facts import payment_totals
@@ -71,6 +72,56 @@ def test_large_files_are_split_only_between_records_and_keep_their_order(spark,
     assert_same_rows(payment_totals(payments).collect(), expected)
 
 
+def test_many_parts_are_grouped_by_the_executors(spark, tmp_path):
+    parts, expected = tmp_path / "many parts+1%" / "sellers", []
+    (parts / "later").mkdir(parents=True)
+    (parts / "empty.csv").write_text("")
+    (parts / "_SUCCESS").write_text("done")
+    for number in range(FEW_FILES + 6):
+        seller = dict(zip(SELLERS.required, (f"s{number}", str(number), "a,\nb" if number % 5 else 'a "b"', "SP")))
+        with open(parts / ("later" if number % 7 else "") / f"{number}.csv", "w", newline="") as part:
+            writer = csv.DictWriter(part, sorted(seller, reverse=number % 2 == 0), lineterminator="\n")
+            writer.writeheader()
+            writer.writerow(seller)
+        expected.append(seller.values())
+    assert_same_rows(read_export(spark, str(parts.parent), SELLERS).select(*SELLERS.required).collect(), expected)
+
+
+def read_in_pieces(spark, folder, text):
+    """Read ``text`` as a payments export that counts as huge, with each note in file order."""
+    (folder / "order_payments.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    payments = read_export(session, str(folder), ORDER_PAYMENTS, split_above=1000, mend_above=1000)
+    return payments.rdd.getNumPartitions(), payments.orderBy("line_no").select("order_id", "note").collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+def test_a_huge_file_with_quoted_line_breaks_is_shared_among_tasks(spark, tmp_path, line_end):
+    # Made up: notes that look like records, headers or blank lines, and one that is longer than a split.
+    header, shuffler = [*ORDER_PAYMENTS.required, "note"], random.Random(5)
+    pieces = ["\n", "\n\n", "\r\n", '"', '""', ",", "\\", " x ", "é", "\no9,card,1,1.00,x\n", ",".join(header)]
+    notes = ["".join(shuffler.choices(pieces, k=shuffler.randrange(6))) for _ in range(1500)]
+    notes[700] = 'long "line"\n' * 1000
+    text = io.StringIO()
+    writer = csv.writer(text, lineterminator=line_end)
+    writer.writerow(header)
+    for number, note in enumerate(notes):
+        writer.writerow([f"o{number}", "two\nlines" if number % 9 == 0 else "card", 1, "1.00", note])
+        text.write(line_end * (number % 100 == 0))
+    tasks, found = read_in_pieces(spark, tmp_path, "\ufeff" + text.getvalue().removesuffix(line_end))
+    assert tasks > 1
+    assert_same_rows(found, [(f"o{number}", note or None) for number, note in enumerate(notes)], ordered=True)
+
+
+@pytest.mark.parametrize(("written", "note"), [('5" disk', '5" disk'), ('"never closed', "never closed")])
+def test_a_huge_file_with_faulty_quotes_is_still_read_whole(spark, tmp_path, written, note):
+    lines = [",".join(ORDER_PAYMENTS.required) + ",note", *['o1,card,1,1.00,"a\nb"'] * 900, f"o2,card,1,1.00,{written}"]
+    _, found = read_in_pieces(spark, tmp_path, "\n".join(lines))
+    assert_same_rows(found, [*[("o1", "a\nb")] * 900, ("o2", note)], ordered=True)
+
+
 def test_unknown_missing_and_incomplete_sources_fail(spark, tmp_path):
     (tmp_path / "sellers.csv").write_text("seller_id,seller_city\ns1,vila\n")
     sources = Sources(spark, str(tmp_path))
@@ -80,6 +131,8 @@ def test_unknown_missing_and_incomplete_sources_fail(spark, tmp_path):
         sources["customers"]
     with pytest.raises(ValueError, match="seller_zip_code_prefix, seller_state"):
         sources["sellers"]
+    with pytest.raises(FileNotFoundError, match="needs Parquet"):
+        sources.stream("sellers")
 
 
 def test_drops_are_read_like_pythons_csv_module_reads_them(spark, odd_tables, tmp_path):
