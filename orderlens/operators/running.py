@@ -1,4 +1,4 @@
-"""Running totals over sequences too long for one task."""
+"""Running totals and neighbouring rows in sequences too long for one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from orderlens.operators.joins import look_up
 from orderlens.storage.scratch import stage
 
+MAX_ROWS_PER_WINDOW = 1_000_000
+
 
 def running_totals(
     rows: DataFrame,
@@ -43,3 +45,27 @@ def running_totals(
         .withColumns({name: F.sum(name).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in totals})
         .drop("_block", *(f"_carried_{name}" for name in totals))
     )
+
+
+def long_sequences(rows: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_WINDOW) -> DataFrame | None:
+    """The keys with more rows than one window should take, or None if there are none."""
+    keys = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
+    return None if keys.isEmpty() else stage(keys)
+
+
+def with_neighbour(
+    rows: DataFrame, key: str, order: Column, column: str, offset: int, long_keys: DataFrame | None
+) -> DataFrame:
+    """Add each row's ``number`` within its key, and as ``neighbour`` the ``column`` of the row ``offset`` further on.
+
+    Most keys go through a window. The ``long_keys`` are numbered block by block instead, and their
+    rows find their neighbours by a join on that number. ``order`` must not tie within a key.
+    """
+    in_order = Window.partitionBy(key).orderBy(order)
+    added = {"number": F.row_number().over(in_order).cast("long"), "neighbour": F.lead(column, offset).over(in_order)}
+    if long_keys is None:
+        return rows.withColumns(added)
+    short_rows, long_rows = (look_up(rows, long_keys, [key], how) for how in ("left_anti", "left_semi"))
+    numbered = stage(running_totals(long_rows, [order], {"number": F.lit(1)}, keys=[key]))
+    shifted = numbered.select(key, F.col("number") - offset, column).toDF(key, "number", "neighbour")
+    return short_rows.withColumns(added).unionByName(look_up(numbered, shifted, [key, "number"]))

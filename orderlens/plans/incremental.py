@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import quoted
 from orderlens.functions.measures import sum_or_zero
 from orderlens.functions.times import month_of
 from orderlens.operators.joins import look_up, union_all
+from orderlens.operators.running import MAX_ROWS_PER_WINDOW, long_sequences, with_neighbour
 from orderlens.operators.summaries import latest_per_key
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import drop_records, read_drops
@@ -147,25 +148,25 @@ def dim_customers_upsert(spark: SparkSession, data_dir: str, location: str | Non
     return dimension.read().join(changes, "customer_id", "left").fillna({"change": "unchanged"})
 
 
-def status_periods(orders: DataFrame, updates: DataFrame) -> DataFrame:
+def status_periods(orders: DataFrame, updates: DataFrame, max_versions: int = MAX_ROWS_PER_WINDOW) -> DataFrame:
     """One row per order and stretch of time in one status; the full export's version has no start.
 
-    Updates are first cut to one per order and export run, so the calendar of runs bounds what one
-    order brings to the window, however often it was repeated.
+    Updates are first cut to one per order and export run. An order that still has more than
+    ``max_versions`` is spread over many tasks.
     """
     per_run = updates.groupBy("order_id", F.col("exported_at").alias("valid_from")).agg(
         F.max_by("order_status", "update_id").alias("order_status")
     )
     versions = union_all([orders.select("order_id", "order_status"), per_run])
-    in_time = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("valid_from"))
-    number, valid_to = F.row_number().over(in_time), F.lead("valid_from").over(in_time)
-    changed = (number == 1) | ~F.col("order_status").eqNullSafe(F.lag("order_status").over(in_time))
+    restless, in_time = long_sequences(per_run, "order_id", max_versions), F.asc_nulls_first("valid_from")
+    changes = (
+        with_neighbour(versions, "order_id", in_time, "order_status", -1, restless)
+        .where((F.col("number") == 1) | ~F.col("order_status").eqNullSafe(F.col("neighbour")))
+        .drop("number", "neighbour")
+    )
     return (
-        versions.withColumn("changed", changed)
-        .where("changed")
-        .select(
-            "order_id", number.cast("long").alias("version"), "order_status", "valid_from", valid_to.alias("valid_to")
-        )
+        with_neighbour(changes, "order_id", in_time, "valid_from", 1, restless)
+        .selectExpr("order_id", "number AS version", "order_status", "valid_from", "neighbour AS valid_to")
         .withColumn("is_current", F.col("valid_to").isNull())
     )
 

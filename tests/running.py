@@ -9,15 +9,14 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark import inheritable_thread_target
-from pyspark.java_gateway import ensure_callback_server_started
 
 
 @contextmanager
 def started_ahead(request: pytest.FixtureRequest, work: Callable, test: Callable) -> Iterator[dict[tuple, Future]]:
     """Start ``work`` with the parameters of every selected case of ``test``, and give the outcomes by parameters."""
     spark = request.getfixturevalue("spark")
-    # Spark sets this up on a session's first foreachBatch, in a way that two threads must not enter at once.
-    ensure_callback_server_started(spark.sparkContext._gateway)
+    # A session prepares itself on its first foreachBatch, in a way that two threads must not enter at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(lambda *_: None)
     names = inspect.signature(work).parameters
     selected = (item.callspec.params for item in request.session.items if getattr(item, "function", None) is test)
     cases = [tuple(params[name] for name in names) for params in selected]

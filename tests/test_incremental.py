@@ -55,6 +55,13 @@ def test_customer_drops_change_nothing_the_second_time(spark, odd_dir, tmp_path)
     assert_same_rows(second, [(*row[:-1], "unchanged") for row in first])
 
 
+def test_orders_with_too_many_versions_for_one_task_get_the_same_history(spark, sample_dir, odd_dir):
+    for folder in (sample_dir, odd_dir):
+        sources = Sources(spark, folder)
+        history = incremental.status_periods(sources["orders"], sources["order_updates"], max_versions=1)
+        assert_matches(history, specification("order_status_history"), folder)
+
+
 def test_clean_and_quarantined_orders_make_up_the_input(spark, odd_dir, odd_tables, tmp_path):
     order_quarantine(spark, odd_dir, str(tmp_path))
     clean, quarantined = (
