@@ -20,6 +20,15 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``others``.
+
+    Spark can broadcast only the right side of a left or anti join, so such a join from a small batch
+    to a large table shuffles the table. Cutting the table down with this first spares that.
+    """
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

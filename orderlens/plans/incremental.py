@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from orderlens.functions import quoted
 from orderlens.functions.measures import sum_or_zero
 from orderlens.functions.times import month_of
-from orderlens.operators.joins import look_up, union_all
+from orderlens.operators.joins import matching, union_all
 from orderlens.operators.running import MAX_ROWS_PER_WINDOW, long_sequences, with_neighbour
 from orderlens.operators.summaries import latest_per_key
+from orderlens.plans.ingest import dropped_payment_totals
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import drop_records, read_drops
-from orderlens.sources.schemas import CUSTOMERS, ORDERS
+from orderlens.sources.schemas import CUSTOMERS, LINE_NO, ORDER_REVIEWS, ORDERS
 from orderlens.storage.scratch import output_folder, stage, staged
 from orderlens.storage.table import StoredTable
 from orderlens.warehouse import facts
@@ -47,12 +48,11 @@ def merge_order_updates(fact: StoredTable, updates: DataFrame, sources: Mapping[
     A stored column that the updates don't carry keeps its value.
     """
     with staged(latest_updates(updates).drop(*UPDATE_ORDER)) as latest:
-        updated = latest.select("order_id")
-        children = {name: look_up(sources[name], updated, ["order_id"], "left_semi") for name in facts.ROLLUPS}
+        children = {name: matching(sources[name], latest, "order_id") for name in facts.ROLLUPS}
         rows, stored = facts.order_fact(latest, children), fact.read()
         extra = [quoted(name) for name in stored.columns if name not in rows.columns]
         if extra:
-            rows = rows.join(stored.select("order_id", *extra), "order_id", "left")
+            rows = rows.join(matching(stored, latest, "order_id").select("order_id", *extra), "order_id", "left")
         fact.merge(rows.select(*map(quoted, stored.columns)), ["order_id"])
 
 
@@ -80,6 +80,37 @@ def order_items_upsert(spark: SparkSession, data_dir: str, location: str | None
     return fact.read()
 
 
+def merge_order_drops(fact: StoredTable, drops: DataFrame, sources: Mapping[str, DataFrame]) -> None:
+    """Recompute payment and score of the orders named in ``drops``, whose records follow those of the exports.
+
+    The figures are derived anew rather than added to, so ``drops`` must be all since the last full export.
+    """
+    later_payments = dropped_payment_totals(drops).drop("payments")
+    later_reviews = drop_records(drops, ORDER_REVIEWS).select("order_id", "review_score")
+    with staged(later_payments.select("order_id").union(later_reviews.select("order_id")).distinct()) as touched:
+        payments, reviews = (matching(sources[name], touched, "order_id") for name in (facts.PAYMENTS, facts.REVIEWS))
+        in_turn = enumerate([facts.payment_totals(payments), later_payments])
+        children = {
+            facts.PAYMENTS: union_all(totals.withColumn(LINE_NO, F.lit(turn)) for turn, totals in in_turn),
+            facts.REVIEWS: union_all([reviews, later_reviews]),
+        }
+        stored = fact.read()
+        outdated = {*later_payments.columns, *later_reviews.columns} - {"order_id"}
+        rows = facts.with_rollups(matching(stored, touched, "order_id").drop(*outdated), children)
+        fact.merge(rows.select(*map(quoted, stored.columns)), ["order_id"])
+
+
+def fact_orders_drop_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Bring the payments and reviews of the drops into the stored order fact, without waiting for a full load.
+
+    Run it after ``fact_orders_upsert``, which rebuilds updated orders from the full exports alone.
+    """
+    sources = Sources(spark, data_dir)
+    fact = _loaded_table(sources, location, "fact_orders")
+    merge_order_drops(fact, read_drops(spark, data_dir), sources)
+    return fact.read()
+
+
 def _summary_month() -> Column:
     return F.coalesce(month_of(facts.PURCHASED), F.lit("unknown"))
 
@@ -130,12 +161,10 @@ def merge_customer_drops(dimension: StoredTable, drops: DataFrame) -> DataFrame:
     records = drop_records(drops, CUSTOMERS).where(F.col("customer_id").isNotNull())
     whole_row = F.struct(*CUSTOMERS.required)
     change = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != whole_row, "updated")
-    changes = stage(
-        customer_dimension(latest_per_key(records, "customer_id", ["file_name", "position"]))
-        .join(dimension.read().select("customer_id", whole_row.alias("before")), "customer_id", "left")
-        .select(*CUSTOMERS.required, change.alias("change"))
-        .dropna(subset="change")
-    )
+    with staged(customer_dimension(latest_per_key(records, "customer_id", ["file_name", "position"]))) as latest:
+        known = matching(dimension.read(), latest, "customer_id").select("customer_id", whole_row.alias("before"))
+        compared = latest.join(known, "customer_id", "left").select(*CUSTOMERS.required, change.alias("change"))
+        changes = stage(compared.dropna(subset="change"))
     if not changes.isEmpty():
         dimension.merge(changes.drop("change"), ["customer_id"])
     return changes.select("customer_id", "change")

@@ -18,8 +18,12 @@ def review_csv_ingest(spark: SparkSession, data_dir: str, location: str | None =
     return StoredTable(spark, output_folder(spark, location), "dropped_reviews").replace(reviews).read()
 
 
-def payment_csv_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the payment drops up per order. The first type is the first by file name, then by position."""
-    payments = drop_records(read_drops(spark, data_dir), ORDER_PAYMENTS)
-    in_file_order = payments.withColumn(LINE_NO, F.struct("file_name", "position"))
+def dropped_payment_totals(drops: DataFrame) -> DataFrame:
+    """Per order, the rollup of its dropped ``payments``. The first type is the first by file name, then by position."""
+    in_file_order = drop_records(drops, ORDER_PAYMENTS).withColumn(LINE_NO, F.struct("file_name", "position"))
     return payment_totals(in_file_order, F.count("*").alias("payments"))
+
+
+def payment_csv_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the payment drops up per order, taking the first payment type in true file order."""
+    return dropped_payment_totals(read_drops(spark, data_dir))

@@ -108,7 +108,7 @@ def delivery_figures() -> dict[str, Column]:
 
 
 def load_report(sources: Mapping[str, DataFrame], star: StarSchema) -> DataFrame:
-    """The figures by which to judge a load, one row per ``table_name`` and ``metric``."""
+    """The figures that describe a load, one row per ``table_name`` and ``metric``."""
     special = {
         "dim_products": {"categories": F.count_distinct("category")},
         "dim_customers": {"states": F.count_distinct("customer_state")},

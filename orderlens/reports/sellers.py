@@ -47,7 +47,7 @@ def seller_dispatch_compliance(spark: SparkSession, data_dir: str, only: Slice =
     """How often each seller hands an order to the carrier after its shipping limit, and what that does to delivery.
 
     The earliest limit among a seller's items in an order counts. Orders without a limit or a handover
-    time can't be judged and are left out. The two late counts tell the seller's fault from the carrier's.
+    time can't be assessed and are left out. The two late counts tell the seller's fault from the carrier's.
     """
     star = open_star(spark, data_dir, only)
     missed, late = F.col(SHIPPED) > F.col("ship_by"), F.col("delivered_late")

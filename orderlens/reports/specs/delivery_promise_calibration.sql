@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH timed AS (
     SELECT *, count() OVER (PARTITION BY state) AS orders,
            rank() OVER (PARTITION BY state ORDER BY delivery_days DESC) - 1 AS slower
     FROM state_orders
@@ -7,5 +7,5 @@ WITH judged AS (
 SELECT state, count() AS delivered_orders, 100 * mean(delivered_late::INTEGER) AS late_pct,
        mean(estimated_days) AS avg_estimated_days,
        min(delivery_days) FILTER (WHERE 10 * slower <= orders) AS needed_days
-FROM judged
+FROM timed
 GROUP BY 1

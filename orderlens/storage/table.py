@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.functions import quoted
-from orderlens.operators.joins import look_up
+from orderlens.operators.joins import look_up, matching
 from orderlens.storage import files
 from orderlens.storage.scratch import staged
 
@@ -120,12 +120,12 @@ class StoredTable:
             return
         with staged(rows) as incoming:
             state = self._settled(self._state())
-            stored, incoming_keys, partitions = self._read(self.path, state), incoming.select(*keys).distinct(), []
+            stored, partitions = self._read(self.path, state), []
             if state.partition_by:
-                losing = look_up(stored, incoming_keys, keys, "left_semi").select(state.partition_by)
+                losing = matching(stored, incoming, *keys).select(state.partition_by)
                 partitions = [row[0] for row in losing.union(incoming.select(state.partition_by)).distinct().collect()]
                 stored = stored.where(state.within(partitions))
-            kept = look_up(stored, incoming_keys, keys, "left_anti")
+            kept = look_up(stored, incoming.select(*keys).distinct(), keys, "left_anti")
             self.rewrite(kept.unionByName(incoming.where(keep)), partitions, batch_id)
 
     def recover(self) -> None:

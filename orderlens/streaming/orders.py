@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlens.functions.times import date_of, elapsed_seconds, month_of
-from orderlens.operators.joins import union_all
+from orderlens.operators.joins import matching, union_all
 from orderlens.plans.incremental import UPDATE_ORDER, latest_updates
 from orderlens.reports.buyers import BUYER
 from orderlens.reports.delivery import LATE_PCT_LIMIT, breaches_limit
@@ -49,7 +49,8 @@ def order_upsert_writer(updates: DataFrame, orders: DataFrame, location: str) ->
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = F.struct(*UPDATE_ORDER)
-        known = table.read().dropna(subset="update_id").select("order_id", version).toDF("known_id", "known")
+        updated_before = matching(table.read().dropna(subset="update_id"), batch, "order_id")
+        known = updated_before.select("order_id", version).toDF("known_id", "known")
         outdated = (F.col("order_id") == F.col("known_id")) & (version <= F.col("known"))
         newer = latest_updates(ORDER_UPDATES.typed(batch)).join(known, outdated, "left_anti")
         table.merge(newer.select(*columns), ["order_id"])

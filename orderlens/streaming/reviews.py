@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlens.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, date_of, elapsed_seconds, parse_time
-from orderlens.operators.joins import look_up, union_all
+from orderlens.operators.joins import look_up, matching, union_all
 from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDER_REVIEWS, ORDERS
 from orderlens.storage.scratch import output_folder
@@ -27,8 +27,8 @@ def distinct_reviews_log(spark: SparkSession, location: str) -> BatchLog:
 def review_dedup_writer(reviews: DataFrame, location: str) -> DataStreamWriter:
     """Append each review of a raw stream once. Rows are the same review only if all their text is equal.
 
-    A copy has its original's answer date, so a batch is compared only with the stored reviews of
-    the dates that it covers.
+    A copy has its original's answer date and id, so only the stored reviews of the dates that a batch
+    covers are read, and only those with one of its ids are compared.
     """
     log = distinct_reviews_log(reviews.sparkSession, location)
     columns = list(ORDER_REVIEWS.required)
@@ -38,8 +38,8 @@ def review_dedup_writer(reviews: DataFrame, location: str) -> DataStreamWriter:
         fresh = arrived.distinct()
         if batch_id > 0:
             same_dates = days_covered(arrived, "answer_date") | F.col("answer_date").isNull()
-            stored = log.read(F.col(BATCH) < batch_id).where(same_dates).select(*columns)
-            fresh = look_up(fresh, stored, columns, "left_anti")
+            stored = matching(log.read(F.col(BATCH) < batch_id).where(same_dates), batch, "review_id")
+            fresh = look_up(fresh, stored.select(*columns), columns, "left_anti")
         log.append(fresh, batch_id)
 
     return per_batch(reviews, location, log.name, append)

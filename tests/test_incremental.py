@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from orderlens.plans import incremental
+from orderlens.quality.balances import load_control_totals
 from orderlens.quality.exports import export_header_check
 from orderlens.quality.orders import order_quarantine
 from orderlens.sources.catalog import Sources
@@ -29,6 +30,19 @@ def test_partitioned_facts_take_updates_twice_and_the_views_follow(spark, odd_di
     assert_matches(spark.table("merged.v_order_funnel").drop("pct"), statuses, odd_dir)
 
 
+def test_drops_reach_the_order_fact_once_and_the_control_totals_notice(spark, sample_dir, tmp_path):
+    def unbalanced():
+        totals = load_control_totals(spark, sample_dir, str(tmp_path)).where("NOT balanced")
+        return [(row.table_name, row.measure) for row in totals.collect()]
+
+    Warehouse(spark, str(tmp_path), by_month=True).load(partial(build_table, Sources(spark, sample_dir)))
+    assert unbalanced() == []
+    for _ in range(2):
+        merged = incremental.fact_orders_drop_merge(spark, sample_dir, str(tmp_path))
+        assert_matches(merged, specification("fact_orders_drop_merge"), sample_dir)
+    assert unbalanced() == [("fact_orders", "payment_value")]
+
+
 def test_only_touched_months_are_refreshed(spark, tmp_path):
     orders = [(f"o{month}", "c", "delivered", f"2018-0{month}-15 10:00:00") for month in (1, 2, 3)]
     tables = {

@@ -1,4 +1,4 @@
-"""Models are judged on purchases they have not seen, and must give sane, repeatable rows on any input."""
+"""Models are scored on purchases they have not seen, and must give sane, repeatable rows on any input."""
 
 from __future__ import annotations
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.baskets import Baskets
 from orderlens.operators.clustering import find_centres, nearest_centre
 from orderlens.operators.components import connected_components
+from orderlens.operators.joins import matching
 from orderlens.operators.percentiles import Percentile, exact_percentiles
 from orderlens.operators.running import running_totals
 from orderlens.operators.spatial import nearest_sites, proximity_links
@@ -187,6 +188,12 @@ def test_every_cluster_is_used_and_centred(spark, points, clusters):
     assert all(math.dist(np.mean(members[number], axis=0), centre) <= 1e-3 for number, centre in enumerate(centres, 1))
 
 
+def test_matching_takes_null_keys_and_multiplies_nothing(spark):
+    rows = frame(spark, "key string, value bigint", [("a", 1), ("a", 1), ("b", 2), (None, 3)])
+    others = frame(spark, "key string", [("a",), ("a",), (None,), ("c",)])
+    assert_same_rows(matching(rows, others, "key").collect(), [("a", 1), ("a", 1), (None, 3)])
+
+
 def test_latest_per_key_keeps_nulls_of_the_winner(spark):
     rows = frame(
         spark, "key string, day long, id long, value string", [("a", 2, 1, "x"), ("a", 2, 3, None), ("a", 1, 9, "y")]
