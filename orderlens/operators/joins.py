@@ -1,13 +1,15 @@
-"""Joins in which null is a key like any other."""
+"""Joins that a hot key doesn't hold up and a small batch doesn't pay a whole shuffle for."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 256
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``lookup`` to ``rows``, matching ``keys`` with null equal to null.
@@ -29,6 +31,24 @@ def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return look_up(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def frequent_keys(rows: DataFrame, key: str, share: float = 0.01) -> list[object]:
+    """Every ``key`` with more than ``share`` of the rows, and perhaps others: ``1 / share`` keys at most."""
+    return list(rows.dropna(subset=key).freqItems([key], share).first()[0])
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot_keys: Collection[object], spread_by: str
+) -> DataFrame:
+    """An inner join that scatters the rows of the ``hot_keys`` over many tasks by their column ``spread_by``.
+
+    For stateful streams, in which Spark doesn't split hot keys itself. The hot keys change only the speed.
+    """
+    salts = F.when(F.col(key).isin(list(hot_keys)), SALTS).otherwise(1)
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(copied, [key, "_salt"]).drop("_salt")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

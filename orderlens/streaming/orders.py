@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlens.functions.times import date_of, elapsed_seconds, month_of
-from orderlens.operators.joins import matching, union_all
+from orderlens.operators.joins import frequent_keys, matching, salted_join, union_all
 from orderlens.plans.incremental import UPDATE_ORDER, latest_updates
 from orderlens.reports.buyers import BUYER
 from orderlens.reports.delivery import LATE_PCT_LIMIT, breaches_limit
@@ -28,8 +30,14 @@ from orderlens.warehouse.facts import (
 BURST_GAP_SECONDS = 30 * 60
 
 
-def _with_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return orders.join(customers.select("customer_id", F.col("customer_state").alias("state")), "customer_id")
+def _with_state(orders: DataFrame, customers: DataFrame, busy_customers: Collection[str]) -> DataFrame:
+    states = customers.select("customer_id", F.col("customer_state").alias("state"))
+    return salted_join(orders, states, "customer_id", busy_customers, spread_by="order_id")
+
+
+def _busy_customers(sources: Sources) -> list[str]:
+    """The customer ids that have had so many orders that one task shouldn't look them all up."""
+    return frequent_keys(sources.raw("orders"), "customer_id")
 
 
 def current_orders_table(spark: SparkSession, location: str) -> StoredTable:
@@ -67,11 +75,13 @@ def stream_order_upsert(
     return current_orders_table(spark, location).read().drop("order_month")
 
 
-def hourly_orders_writer(orders: DataFrame, customers: DataFrame, location: str) -> DataStreamWriter:
+def hourly_orders_writer(
+    orders: DataFrame, customers: DataFrame, location: str, busy_customers: Collection[str] = ()
+) -> DataStreamWriter:
     """Count a stream of raw orders per state and hour, and merge the counts that change into ``hourly_orders``."""
     table = StoredTable(orders.sparkSession, location, "hourly_orders")
     counts = (
-        _with_state(ORDERS.typed(orders).where(has_purchase_time()), customers)
+        _with_state(ORDERS.typed(orders).where(has_purchase_time()), customers, busy_customers)
         .groupBy("state", F.window(PURCHASED, "1 hour"))
         .agg(F.count("*").alias("orders"), F.count_if(F.col("order_status") == "canceled").alias("canceled_orders"))
         .select("state", F.col("window.start").alias("hour_start"), "orders", "canceled_orders")
@@ -84,18 +94,23 @@ def stream_hourly_orders(
 ) -> DataFrame:
     """A live count of orders and cancellations per customer state and hour of purchase."""
     sources, location = Sources(spark, data_dir), output_folder(spark, location)
-    catch_up(hourly_orders_writer(sources.stream("orders", files_per_batch), sources["customers"], location))
+    orders = sources.stream("orders", files_per_batch)
+    catch_up(hourly_orders_writer(orders, sources["customers"], location, _busy_customers(sources)))
     return StoredTable(spark, location, "hourly_orders").read()
 
 
 def sla_alerts_writer(
-    orders: DataFrame, customers: DataFrame, location: str, limit_pct: float = LATE_PCT_LIMIT
+    orders: DataFrame,
+    customers: DataFrame,
+    location: str,
+    busy_customers: Collection[str] = (),
+    limit_pct: float = LATE_PCT_LIMIT,
 ) -> DataStreamWriter:
     """Keep ``sla_alerts`` at the seven-day windows that breach the limit; punctual stragglers can lift an alert."""
     table = StoredTable(orders.sparkSession, location, "sla_alerts")
     arrived = with_delivery_spans(ORDERS.typed(orders)).where(is_delivered() & has_delivery_days())
     weeks = (
-        _with_state(arrived, customers)
+        _with_state(arrived, customers, busy_customers)
         .groupBy("state", F.window(DELIVERED, "7 days", "1 day"))
         .agg(F.count("*").alias("delivered_orders"), F.count_if("delivered_late").alias("late_orders"))
         .select("state", date_of("window.start").alias("window_start"), "delivered_orders", "late_orders")
@@ -112,7 +127,8 @@ def stream_sla_alerts(
 ) -> DataFrame:
     """The states and seven-day windows of deliveries in which the late rate breaks the service level."""
     sources, location = Sources(spark, data_dir), output_folder(spark, location)
-    catch_up(sla_alerts_writer(sources.stream("orders", files_per_batch), sources["customers"], location))
+    orders = sources.stream("orders", files_per_batch)
+    catch_up(sla_alerts_writer(orders, sources["customers"], location, _busy_customers(sources)))
     return StoredTable(spark, location, "sla_alerts").read()
 
 

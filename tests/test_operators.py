@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.baskets import Baskets
 from orderlens.operators.clustering import find_centres, nearest_centre
 from orderlens.operators.components import connected_components
-from orderlens.operators.joins import matching
+from orderlens.operators.joins import frequent_keys, matching, salted_join
 from orderlens.operators.percentiles import Percentile, exact_percentiles
 from orderlens.operators.running import running_totals
 from orderlens.operators.spatial import nearest_sites, proximity_links
@@ -194,6 +194,21 @@ def test_matching_takes_null_keys_and_multiplies_nothing(spark):
     assert_same_rows(matching(rows, others, "key").collect(), [("a", 1), ("a", 1), (None, 3)])
 
 
+def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = ["hot" if number % 3 == 0 else None if number % 50 == 0 else f"k{number}" for number in range(3000)]
+    rows = frame(session, "key string, id bigint", [(key, number) for number, key in enumerate(keys)])
+    lookup = frame(session, "key string, value bigint", [("hot", 1), ("k1", 2), ("k1", 3), (None, 4), ("unused", 5)])
+    hot_keys = frequent_keys(rows, "key")
+    assert "hot" in hot_keys and len(hot_keys) <= 100
+    for chosen in (hot_keys, []):
+        assert_same_rows(salted_join(rows, lookup, "key", chosen, "id").collect(), rows.join(lookup, "key").collect())
+    tasks = salted_join(rows, lookup, "key", hot_keys, "id").groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in tasks.collect()) < 500
+
+
 def test_latest_per_key_keeps_nulls_of_the_winner(spark):
     rows = frame(
         spark, "key string, day long, id long, value string", [("a", 2, 1, "x"), ("a", 2, 3, None), ("a", 1, 9, "y")]
