@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import look_up, union_all
+from orderlens.operators.summaries import large_groups
 from orderlens.storage.scratch import stage
 
 MAX_VALUES_PER_TASK = 1_000_000
@@ -41,11 +42,11 @@ def exact_percentiles(
     No task holds more than ``max_values`` values of a group for a percentile. Group sizes are checked
     when this is called. The values must be free of NaN.
     """
-    hot = rows.groupBy(*keys).count().where(F.col("count") > max_values).select(*keys)
-    if hot.isEmpty():
+    hot = large_groups(rows, keys, max_values)
+    if hot is None:
         parts = [_gathered(name, percentile.column) for name, percentile in wanted.items()]
     else:
-        hot_rows = look_up(rows, stage(hot), keys, "left_semi")
+        hot_rows = look_up(rows, hot, keys, "left_semi")
         rows = look_up(rows, _brackets(hot_rows, keys, wanted, max_values, bins), keys)
         parts = [_gathered_in_bracket(name, percentile.column) for name, percentile in wanted.items()]
     groups = rows.groupBy(*keys).agg(*parts, *also)

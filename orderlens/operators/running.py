@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from orderlens.operators.joins import look_up
 from orderlens.storage.scratch import stage
 
-MAX_ROWS_PER_WINDOW = 1_000_000
-
 
 def running_totals(
     rows: DataFrame,
@@ -47,12 +45,6 @@ def running_totals(
     )
 
 
-def long_sequences(rows: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_WINDOW) -> DataFrame | None:
-    """The keys with more rows than one window should take, or None if there are none."""
-    keys = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
-    return None if keys.isEmpty() else stage(keys)
-
-
 def with_neighbour(
     rows: DataFrame, key: str, order: Column, column: str, offset: int, long_keys: DataFrame | None
 ) -> DataFrame:

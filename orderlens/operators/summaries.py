@@ -1,4 +1,4 @@
-"""Shaping aggregated rows: the latest per key, totals over dimensions, and gap-free daily series."""
+"""Shaping aggregated rows: large groups, the latest per key, totals over dimensions, and gap-free daily series."""
 
 from __future__ import annotations
 
@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 from orderlens.functions import quoted
 from orderlens.functions.measures import overall
 from orderlens.operators.joins import union_all
+from orderlens.storage.scratch import stage
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The ``keys`` of the groups with more than ``max_rows`` rows, or None if there are none."""
+    large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
+    return None if large.isEmpty() else stage(large)
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

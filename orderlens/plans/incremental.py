@@ -15,8 +15,8 @@ from orderlens.functions import quoted
 from orderlens.functions.measures import sum_or_zero
 from orderlens.functions.times import month_of
 from orderlens.operators.joins import matching, union_all
-from orderlens.operators.running import MAX_ROWS_PER_WINDOW, long_sequences, with_neighbour
-from orderlens.operators.summaries import latest_per_key
+from orderlens.operators.running import with_neighbour
+from orderlens.operators.summaries import large_groups, latest_per_key
 from orderlens.plans.ingest import dropped_payment_totals
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import drop_records, read_drops
@@ -30,6 +30,8 @@ from orderlens.warehouse.store import Warehouse
 
 UPDATE_ORDER = ("exported_at", "update_id")
 
+MAX_VERSIONS_PER_TASK = 1_000_000
+
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The newest version of each re-exported order: the highest ``exported_at``, then ``update_id``."""
@@ -177,7 +179,7 @@ def dim_customers_upsert(spark: SparkSession, data_dir: str, location: str | Non
     return dimension.read().join(changes, "customer_id", "left").fillna({"change": "unchanged"})
 
 
-def status_periods(orders: DataFrame, updates: DataFrame, max_versions: int = MAX_ROWS_PER_WINDOW) -> DataFrame:
+def status_periods(orders: DataFrame, updates: DataFrame, max_versions: int = MAX_VERSIONS_PER_TASK) -> DataFrame:
     """One row per order and stretch of time in one status; the full export's version has no start.
 
     Updates are first cut to one per order and export run. An order that still has more than
@@ -187,7 +189,7 @@ def status_periods(orders: DataFrame, updates: DataFrame, max_versions: int = MA
         F.max_by("order_status", "update_id").alias("order_status")
     )
     versions = union_all([orders.select("order_id", "order_status"), per_run])
-    restless, in_time = long_sequences(per_run, "order_id", max_versions), F.asc_nulls_first("valid_from")
+    restless, in_time = large_groups(per_run, ["order_id"], max_versions), F.asc_nulls_first("valid_from")
     changes = (
         with_neighbour(versions, "order_id", in_time, "order_status", -1, restless)
         .where((F.col("number") == 1) | ~F.col("order_status").eqNullSafe(F.col("neighbour")))

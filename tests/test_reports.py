@@ -56,7 +56,8 @@ def test_delivery_percentiles_keep_their_rank_error(spark, data_dir):
 
 
 def test_zip_centres_keep_their_rank_error(spark, data_dir):
-    statement = "SELECT zip_code_prefix, list(lat), list(lng) FROM typed_points WHERE zip_code_prefix IS NOT NULL GROUP BY 1"
+    statement = """SELECT zip_code_prefix, list(lat), list(lng) FROM typed_points
+        WHERE zip_code_prefix IS NOT NULL GROUP BY 1"""
     exact = {zip_prefix: axes for zip_prefix, *axes in ask(data_dir, statement)}
     found = geography.approx_zip_centres(spark, data_dir).collect()
     assert {row.zip_code_prefix: row.points for row in found} == {key: len(axes[0]) for key, axes in exact.items()}
