@@ -42,10 +42,12 @@ def stored_row_count(spark: SparkSession, data_dir: str, location: str | None =
     return load.row_counts({"dim_customers": load.dim_customers(spark, data_dir, location)})
 
 
-def funnel_by_name(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """What a SQL user gets: load, publish the views, and select from one of them by its name."""
-    views.publish(load.load_all(spark, data_dir, location), load.DEFAULT_DATABASE)
-    return spark.sql(f"SELECT * FROM {load.DEFAULT_DATABASE}.{views.ORDER_FUNNEL.name}")
+def funnel_by_name(
+    spark: SparkSession, data_dir: str, location: str | None = None, database: str = "orderlens_trial"
+) -> DataFrame:
+    """What a SQL user gets: load, publish the views in a database of their own, and select from one by its name."""
+    views.publish(load.load_all(spark, data_dir, location), database)
+    return spark.sql(f"SELECT * FROM {database}.{views.ORDER_FUNNEL.name}")
 
 
 def order_context(spark: SparkSession, data_dir: str) -> DataFrame:

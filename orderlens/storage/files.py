@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full. Spark's catalog would look for a relative one below its own folder."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def data_files(spark: SparkSession, pattern: str) -> Iterator[DataFile]:
     """The files that match a glob or lie below a folder that does, without hidden and marker files."""
     system, located = _locate(spark, pattern)

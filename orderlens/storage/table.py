@@ -200,7 +200,8 @@ class StoredTable:
             self.spark.sql(f"DROP TABLE {name}")
         columns = state.schema.toNullable().toDDL()
         layout = f"PARTITIONED BY ({state.partition_by})" if state.partition_by else ""
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :path", {"path": self.path})
+        path = files.qualified(self.spark, self.path)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :path", {"path": path})
         if state.partition_by:
             catalog.recoverPartitions(name)
 

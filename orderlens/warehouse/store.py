@@ -50,6 +50,6 @@ class Warehouse:
 
     def register(self, database: str) -> None:
         """List the six tables in a catalog database, so that SQL can name them."""
-        home = files.child(self.location, "_state", "catalog")
+        home = files.qualified(self.spark, files.child(self.location, "_state", "catalog"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :home", {"home": home})
         side_by_side(self.spark, lambda name: self.table(name).register(f"{database}.{name}"), TABLES)

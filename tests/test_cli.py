@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from orderlens import cli
@@ -15,7 +17,8 @@ def own_session(spark, monkeypatch):
 
 
 def test_load_then_report_then_sql(spark, tmp_path, capsys):
-    warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "late")
+    # A relative path, as people type it.
+    warehouse, output = os.path.relpath(tmp_path / "warehouse"), str(tmp_path / "late")
     cli.main(["load", write_exports(tmp_path), warehouse])
     assert "rows_loaded" in capsys.readouterr().out
 
