@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.geo import distance_km, on_globe
 from orderlens.functions.text import spelling_key
 from orderlens.sources.catalog import Sources
+from orderlens.sources.csv_exports import with_line_numbers
 from orderlens.sources.schemas import LINE_NO
 from orderlens.storage.scratch import stage
 from orderlens.warehouse.dimensions import zip_points
@@ -22,7 +23,7 @@ def geolocation_outliers(spark: SparkSession, data_dir: str, max_km: float = 50)
     possible = on_globe("lat", "lng")
     reason = F.when(possible, "far").otherwise("out_of_range")
     return (
-        zip_points(sources["geolocation"])
+        zip_points(with_line_numbers(sources["geolocation"]))
         .dropna(subset=["lat", "lng"])
         .join(centres, "zip_code_prefix", "left")
         .withColumn("distance_km", F.when(possible, distance_km("lat", "lng", "zip_lat", "zip_lng")))

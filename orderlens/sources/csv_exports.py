@@ -1,116 +1,94 @@
 """Full CSV exports: one file, or a folder of parts whose columns may come in different orders.
 
-Spark binds CSV columns by position, and shares a file among tasks only if each record is one line.
-The files of an export are therefore grouped by their header and by how they can be read.
+Every export is cut into records by the same rule and parsed by Spark's ``from_csv``, so the same
+bytes give the same rows at any size. Columns are bound by the header of each record's own file.
 """
 
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import islice
-from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlens.functions import quoted
 from orderlens.operators.joins import union_all
+from orderlens.operators.running import running_totals
 from orderlens.session import side_by_side
-from orderlens.sources.csv_records import POSITION, is_broken, position_sql, whole_records
+from orderlens.sources.csv_records import POSITION, read_lines, read_records, unterminated
 from orderlens.sources.schemas import LINE_NO, Source, unless_missing
 from orderlens.storage import files
+from orderlens.storage.scratch import stage
 
-# An export of so few and so small files is read a file per task, without a look at its lines.
+# Up to so many files, opening each is a faster way to learn their headers than a pass of the executors.
 FEW_FILES = 64
-SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
 
-# Mending records that span lines takes two shuffles, which pay off only where one task would need minutes.
-MEND_ABOVE_BYTES = 4 * 1024 * 1024 * 1024
 
-BY_FILE, BY_LINE, MENDED = "by_file", "by_line", "mended"
-
-
-class FileGroup(NamedTuple):
-    """Files with the same header line that can be read in the same way."""
-
-    paths: list[str]
-    reading: str
-
-
-def read_export(
-    spark: SparkSession,
-    folder: str,
-    source: Source,
-    split_above: int = SPLIT_ABOVE_BYTES,
-    mend_above: int = MEND_ABOVE_BYTES,
-) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """An export's fields as text, bound by each file's own header, with missing markers as null.
 
     The export is named like ``orders.csv`` or ``<prefix>_orders_dataset.csv``, or is a folder
-    ``orders``. An ordered source without ``line_no`` gets one from file order.
+    ``orders``. An ordered source without ``line_no`` gets a sortable position from file order.
+    A repeat of the header, as appending one export to another leaves it, is no record. A short record
+    is filled up with nulls, and one with surplus fields is an error.
     """
     names = (source.name, *source.other_names)
     forms = [form for name in names for form in (name, f"{name}.csv*", f"*_{name}_dataset.csv*")]
     pattern = files.child(folder, "{" + ",".join(forms) + "}")
-    found = sorted(islice(files.data_files(spark, pattern), FEW_FILES + 1))
+    found = list(islice(files.data_files(spark, pattern), FEW_FILES + 1))
     if not found:
         raise FileNotFoundError(f"No export of {source.name} in {folder}")
-    if len(found) <= FEW_FILES and max(file.size for file in found) <= split_above:
-        groups = [FileGroup([file.path], BY_FILE) for file in found]
+    records = read_records(spark, pattern)
+    headers = set()
+    if len(found) <= FEW_FILES:
+        headers = set(side_by_side(spark, lambda file: files.first_line(spark, file.path), found)) - {None}
+    if len(headers) == 1:
+        layouts = {headers.pop(): records}
     else:
-        groups = _file_groups(spark, pattern, mend_above)
-
-    layouts: dict[tuple[tuple[str, ...], str], list[str]] = defaultdict(list)
-    for group, line in zip(groups, side_by_side(spark, lambda group: files.first_line(spark, group.paths[0]), groups)):
-        if line is not None:
-            header = tuple(next(csv.reader([line])))
-            source.check(header, group.paths[0])
-            layouts[header, group.reading] += group.paths
+        by_file = stage(_headers_by_file(spark, pattern))
+        layouts = {
+            header: records.join(by_file.where(F.col("header") == header), "file_path", "left_semi")
+            for (header,) in sorted(by_file.select("header").distinct().collect())
+        }
     if not layouts:
         raise ValueError(f"The export of {source.name} in {folder} has no header")
-    numbered = source.ordered and not all(LINE_NO in header for header, _ in layouts)
-    return union_all(_read_layout(spark, paths, *layout, numbered) for layout, paths in layouts.items())
-
-
-def _file_groups(spark: SparkSession, pattern: str, mend_above: int) -> list[FileGroup]:
-    """Group any number of files in one pass of the executors, which tell headers apart by their hash."""
-    line = F.col("value")
-    is_huge = (F.col("file_size") > mend_above) & (F.count("*") > 1)
-    reading = F.when(~F.bool_or("broken"), BY_LINE).when(is_huge, MENDED).otherwise(BY_FILE)
-    groups = (
-        spark.read.text(pattern, recursiveFileLookup=True)
-        .selectExpr("value", "_metadata.file_size", *position_sql())
-        .where(line != "")
-        .groupBy("file_path", "file_size", "file_block_start")
-        .agg(F.min_by(F.xxhash64(line), "row_id").alias("first_line"), F.bool_or(is_broken(line)).alias("broken"))
-        .groupBy("file_path", "file_size")
-        .agg(F.min_by("first_line", "file_block_start").alias("header"), reading.alias("reading"))
-        .groupBy("header", "reading")
-        .agg(F.collect_list("file_path").alias("paths"))
+    columns = {header: next(csv.reader([header])) for header in layouts}
+    for names in columns.values():
+        source.check(names, f"A file of {pattern}")
+    numbered = source.ordered and not all(LINE_NO in names for names in columns.values())
+    return union_all(_parsed(rows, header, columns[header], numbered) for header, rows in layouts.items())
+
+
+def _headers_by_file(spark: SparkSession, pattern: str) -> DataFrame:
+    lines = read_lines(spark, pattern).withColumn("line", F.expr(f"ltrim('\ufeff', {unterminated('line')})"))
+    first = F.min_by("line", F.struct(*POSITION[1:]))
+    return lines.where("line != ''").groupBy("file_path").agg(first.alias("header"))
+
+
+def _parsed(records: DataFrame, header: str, names: Sequence[str], numbered: bool) -> DataFrame:
+    names = [name or f"unnamed_{position}" for position, name in enumerate(names)]
+    schema = ", ".join(f"{quoted(name)} string" for name in [*names, "_unfit"])
+    fields = F.from_csv("record", schema, {"escape": '"', "columnNameOfCorruptRecord": "_unfit"})
+    surplus = f"fields._unfit IS NOT NULL AND fields.{quoted(names[-1])} IS NOT NULL"
+    error = "raise_error(concat('More fields than the header names: ', left(fields._unfit, 200)))"
+    rows = (
+        records.where(~F.col("record").isin(header, f"\ufeff{header}", "\ufeff"))
+        .select(F.struct(*POSITION).alias("_position"), fields.alias("fields"))
+        .selectExpr("_position", f"inline(array(if({surplus}, {error}, fields)))")
     )
-    return sorted(FileGroup(sorted(map(unquote, row.paths)), row.reading) for row in groups.collect())
-
-
-def _read_layout(
-    spark: SparkSession, paths: list[str], header: Sequence[str], reading: str, numbered: bool
-) -> DataFrame:
-    names = [name or f"unnamed_{position}" for position, name in enumerate(header)]
-    schema = StructType([StructField(name, StringType()) for name in names])
-    records = whole_records(spark, paths) if reading == MENDED else None
-    if records is None:
-        rows = spark.read.csv(paths, schema=schema, header=True, escape='"', multiLine=reading != BY_LINE)
-        position = position_sql()
-    else:
-        fields = F.inline(F.array(F.from_csv("record", schema.toDDL(), {"escape": '"'})))
-        rows = records.select(F.struct(*POSITION).alias("_position"), fields)
-        position = ["_position.*"]
     if not numbered:
         return rows.selectExpr(*map(unless_missing, names))
-    line_no = f"struct({', '.join(position)}) AS {LINE_NO}"
-    return rows.selectExpr(*(unless_missing(name) for name in names if name != LINE_NO), line_no)
+    return rows.selectExpr(*(unless_missing(name) for name in names if name != LINE_NO), f"_position AS {LINE_NO}")
+
+
+def with_line_numbers(rows: DataFrame) -> DataFrame:
+    """An ordered source with ``line_no`` as a number: a position from file order becomes its rank, from 1."""
+    if not dict(rows.dtypes)[LINE_NO].startswith("struct"):
+        return rows
+    numbered = running_totals(rows, [LINE_NO], {"_number": F.lit(1)})
+    return numbered.withColumn(LINE_NO, F.col("_number")).drop("_number")
 
 
 def write_export(rows: DataFrame, folder: str, name: str) -> None:

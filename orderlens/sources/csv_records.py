@@ -1,61 +1,95 @@
-"""Sharing one huge CSV file among tasks although its records hold quoted line breaks.
+"""Cutting CSV files into records by one rule, whatever their size and however Spark splits them.
 
-A task that starts in the middle of such a file can't tell whether it is inside quotes, so Spark's
-reader gives the whole file to one task. A running count of the quotes tells: a line break ends a
-record exactly if an even number of quotes came before it.
+LF or CRLF ends a record unless it lies in a quoted field, a lone CR is text, and empty lines are no
+records. Spark's own reader guesses one line ending per file, and gives a file with quoted line breaks
+to a single task. Here files are read by line, and only records that span lines are put together again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.running import running_totals
-from orderlens.storage.scratch import stage
-
 # Where a line or record stands in an export. Rows sort by these as they were written.
 POSITION = ("file_path", "file_block_start", "row_id")
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A\uFEFF?{_FIELD}(?:,{_FIELD})*+\r?\z"
+# A quote opens a field only at its start; elsewhere it is text.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_OPEN_AT_END = rf'\A\uFEFF?+(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
+
+
+def _opens(line: str) -> str:
+    return f"""({line} LIKE '%"%' AND {line} RLIKE r'{_OPEN_AT_END}')"""
+
+
+def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Each ``line`` of the files with its ``POSITION``, which must be taken before any shuffle."""
+    return spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS row_id", "value AS line"
+    )
 
 
-def position_sql() -> list[str]:
-    """The ``POSITION`` columns of a file scan. They must be taken before any shuffle."""
-    return ["_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS row_id"]
+def unterminated(line: str) -> str:
+    """SQL for a line without the CR of its CRLF."""
+    return f"if(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})"
 
 
-def is_broken(line: Column) -> Column:
-    """Whether a line is no record by itself: its quotes are left open or stand in the middle of a field."""
-    return line.contains('"') & ~line.rlike(_RECORD)
+def read_records(spark: SparkSession, pattern: str) -> DataFrame:
+    """Each ``record`` of the files, headers included, with its ``POSITION``. An unclosed quote is an error."""
+    lines = read_lines(spark, pattern)
+    if not lines.select("line").where(_opens("line")).isEmpty():
+        lines = _mended(lines)
+    return lines.where("line NOT IN ('', '\\r')").selectExpr(*POSITION, f"{unterminated('line')} AS record")
 
 
-def whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
-    """The text of each ``record`` after the header, with its ``POSITION``.
+def _scanned(steps: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Replace what each step does by what all steps up to it do.
 
-    Gives None if a file has stray or unclosed quotes, which would mislead the count.
+    A step ``fixes`` whether the text is inside quotes, or leaves that as it was, and then ``flips`` it or not.
     """
-    line = F.col("value")
-    odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
-    counts = {"odd_lines": odd, "filled_lines": (~line.isin("", "\r")).cast("int")}
-    lines = spark.read.text(list(paths), lineSep="\n").selectExpr("value", *position_sql())
-    lines = stage(running_totals(lines, POSITION[1:], counts, keys=["file_path"]))
-
-    starts_inside, ends_inside = (F.col("odd_lines") - odd) % 2 == 1, F.col("odd_lines") % 2 == 1
-    opening, closing = (F.when(inside, '"').otherwise("") for inside in (starts_inside, ends_inside))
-    is_faulty = F.bool_or(is_broken(F.concat(opening, line, closing))) | (F.max("odd_lines") % 2 == 1)
-    if not lines.groupBy("file_path").agg(is_faulty.alias("is_faulty")).where("is_faulty").isEmpty():
-        return None
-
-    body, is_piece = lines.where(F.col("filled_lines") > 1), starts_inside | ends_inside
-    # A record's first and last line are the only ones with an odd number of quotes.
-    mended = (
-        body.where(is_piece)
-        .groupBy("file_path", F.ceil(F.col("odd_lines") / 2))
-        .agg(F.sort_array(F.collect_list(F.struct(*POSITION, line))).alias("pieces"))
-        .select(*(F.col("pieces")[0][name].alias(name) for name in POSITION), F.array_join("pieces.value", "\n"))
+    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    flipped = steps.withColumn("flipped", F.count_if("flips").over(so_far) % 2 == 1)
+    fixed = F.last(F.col("fixes") != (F.col("flipped") != F.col("flips")), ignorenulls=True).over(so_far)
+    return flipped.withColumns({"fixes": fixed, "flips": F.col("flipped")}).drop("flipped")
+
+
+def _mended(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record. Every split is scanned for both ways it may begin, inside quotes or not."""
+    block, continued = list(POSITION[:2]), "concat('\"', line)"
+    steps = lines.selectExpr("*", f"{_opens('line')} AS opens", f"{_opens(continued)} AS stays").selectExpr(
+        *POSITION, "line", "if(opens = stays, opens, NULL) AS fixes", "opens AND NOT stays AS flips"
+    )
+    in_block = "OVER (PARTITION BY file_path, file_block_start ORDER BY row_id)"
+    scanned = _scanned(steps, block, "row_id").selectExpr(
+        "*", *(f"lag(coalesce(fixes, {way}) != flips, 1, {way}) {in_block} AS inside_if_{way}" for way in ("true", "false"))
+    )
+    scanned = scanned.selectExpr(
+        *POSITION,
+        "line",
+        "fixes",
+        "flips",
+        *(f"max(if(inside_if_{way}, NULL, row_id)) {in_block} AS start_if_{way}" for way in ("true", "false")),
+    )
+    last_lines = scanned.groupBy(*block).agg(F.max_by(F.struct(*scanned.columns[-4:]), "row_id").alias("last"))
+
+    in_file = "OVER (PARTITION BY file_path ORDER BY file_block_start)"
+    unclosed = "raise_error(concat('A quoted field is never closed in ', file_path))"
+    begun = (
+        _scanned(last_lines.select(*block, "last.*"), block[:1], "file_block_start")
+        .selectExpr("*", "coalesce(fixes, false) != flips AS ends_inside")
+        .selectExpr("*", f"lag(ends_inside, 1, false) {in_file} AS inside", f"lead(false, 1, true) {in_file} AS is_last")
+        .selectExpr("*", "if(inside, start_if_true, start_if_false) AS row_id")
+        .selectExpr(
+            *block,
+            f"if(is_last AND ends_inside, {unclosed}, inside) AS inside",
+            f"lag(if(row_id IS NULL, NULL, struct(file_block_start, row_id))) IGNORE NULLS {in_file} AS carried",
+        )
+    )
+    own = "named_struct('file_block_start', file_block_start, 'row_id', own_start)"
+    return (
+        scanned.join(begun, block)
+        .selectExpr("*", "if(inside, start_if_true, start_if_false) AS own_start")
+        .groupBy("file_path", F.expr(f"if(own_start IS NULL, carried, {own})").alias("start"))
+        .agg(F.sort_array(F.collect_list(F.struct(*POSITION[1:], "line"))).alias("pieces"))
+        .select("file_path", "start.*", F.array_join("pieces.line", "\n").alias("line"))
     )
-    records = body.where(~is_piece).select(*POSITION, line).union(mended)
-    return records.select(*POSITION, F.regexp_replace(line, r"\r\z", "").alias("record")).where(F.col("record") != "")

@@ -6,21 +6,33 @@ import csv
 import gzip
 import io
 import random
+from itertools import product
+from pathlib import Path
 
 import pytest
 
+from orderlens.plans.load import load_warehouse
 from orderlens.quality.exports import profile_sources
+from orderlens.quality.places import geolocation_outliers
 from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
 from orderlens.sources.csv_exports import FEW_FILES, read_export, write_export
 from orderlens.sources.drops import drop_records, read_drops
-from orderlens.sources.schemas import MISSING_MARKERS, ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS
+from orderlens.sources.schemas import GEOLOCATION, MISSING_MARKERS, ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS
 from orderlens.warehouse.facts import payment_totals
 from tests.comparing import assert_same_rows
+from tests.test_golden import write_exports
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
 
 
+def splitting(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="module")
 def exports(spark, odd_dir, tmp_path_factory):
     tables, folder = Sources(spark, odd_dir), str(tmp_path_factory.mktemp("exports"))
@@ -60,14 +72,12 @@ def test_parts_bind_by_their_own_header(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('"a ""b"", c"', True), ('"two\nlines"', False)])
-def test_large_files_are_split_only_between_records_and_keep_their_order(spark, tmp_path, note, is_split):
+@pytest.mark.parametrize("note", ['"a ""b"", c"', '"two\nlines"'])
+def test_large_files_are_split_only_between_records_and_keep_their_order(spark, tmp_path, note):
     lines = (f"o{number % 7},type{number},1,1.00,{note}\n" for number in range(3000))
     (tmp_path / "order_payments.csv").write_text(",".join(ORDER_PAYMENTS.required) + ",note\n" + "".join(lines))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
-    payments = ORDER_PAYMENTS.typed(read_export(session, str(tmp_path), ORDER_PAYMENTS, split_above=1000))
-    assert (payments.rdd.getNumPartitions() > 1) == is_split
+    payments = ORDER_PAYMENTS.typed(read_export(splitting(spark, "8k"), str(tmp_path), ORDER_PAYMENTS))
+    assert payments.rdd.getNumPartitions() > 1
     expected = [(f"o{first}", len(range(first, 3000, 7)), 1, f"type{first}") for first in range(7)]
     assert_same_rows(payment_totals(payments).collect(), expected)
 
@@ -87,16 +97,42 @@ def test_many_parts_are_grouped_by_the_executors(spark, tmp_path):
     assert_same_rows(read_export(spark, str(parts.parent), SELLERS).select(*SELLERS.required).collect(), expected)
 
 
-def read_in_pieces(spark, folder, text):
-    """Read ``text`` as a payments export that counts as huge, with each note in file order."""
+def read_in_pieces(spark, folder, text, split="4k"):
+    """Read ``text`` as a payments export that is split many times, with each note in file order."""
     (folder / "order_payments.csv").write_bytes(text.encode())
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    payments = read_export(session, str(folder), ORDER_PAYMENTS, split_above=1000, mend_above=1000)
+    payments = read_export(splitting(spark, split), str(folder), ORDER_PAYMENTS)
     return payments.rdd.getNumPartitions(), payments.orderBy("line_no").select("order_id", "note").collect()
 
 
+@pytest.mark.parametrize("split", ["128m", "17"], ids=["whole", "split within every line"])
+@pytest.mark.parametrize("quoted_breaks", [False, True])
+def test_one_rule_ends_records_at_every_size(spark, tmp_path, split, quoted_breaks):
+    notes = {"plain": "plain", '"a ""b"", c"': 'a "b", c', "lone\rCR": "lone\rCR", '5" disk': '5" disk', '"\r"': "\r"}
+    if quoted_breaks:
+        notes |= {'"a\r\nb\n\n""c"",\n"': 'a\r\nb\n\n"c",\n', '"\no9,x,1,1,""y"""': '\no9,x,1,1,"y"', '6" disk': '6" disk'}
+    text, expected = ",".join(ORDER_PAYMENTS.required) + ",note\r\n", []
+    for number, (ending, (written, note)) in enumerate(product(["\n", "\r\n", "\n\n\r\n"], notes.items())):
+        text += f"o{number},card,1,1.00,{written}{ending}"
+        expected.append((f"o{number}", note))
+    _, found = read_in_pieces(spark, tmp_path, text + "   \nshort,card", split)
+    assert_same_rows(found, [*expected, ("   ", None), ("short", None)], ordered=True)
+
+
+def test_a_load_keeps_orders_that_another_tool_appended(spark, tmp_path):
+    exports = write_exports(tmp_path)
+    orders = Path(exports, "shop_orders_dataset.csv")
+    orders.write_bytes(orders.read_bytes().replace(b"\n", b"\r\n", 2))
+    assert dict(load_warehouse(spark, exports).collect())["fact_orders"] == 5
+
+
+def test_outliers_from_csv_are_numbered_by_their_row(spark, tmp_path):
+    points = ["1,-23.5,-46.6,a,SP"] * 3 + ["1,95.0,0.0,a,SP", ",0,0,a,SP", "1,-10.0,-46.6,a,SP"]
+    (tmp_path / "geolocation.csv").write_text("\n".join([",".join(GEOLOCATION.required), *points]))
+    outliers = geolocation_outliers(splitting(spark, "40"), str(tmp_path)).select("line_no", "reason")
+    assert outliers.dtypes[0] == ("line_no", "bigint")
+    assert_same_rows(outliers.collect(), [(4, "out_of_range"), (6, "far")])
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 def test_a_huge_file_with_quoted_line_breaks_is_shared_among_tasks(spark, tmp_path, line_end):
     # Made up: notes that look like records, headers or blank lines, and one that is longer than a split.
@@ -115,11 +151,19 @@ def test_a_huge_file_with_quoted_line_breaks_is_shared_among_tasks(spark, tmp_pa
     assert_same_rows(found, [(f"o{number}", note or None) for number, note in enumerate(notes)], ordered=True)
 
 
-@pytest.mark.parametrize(("written", "note"), [('5" disk', '5" disk'), ('"never closed', "never closed")])
-def test_a_huge_file_with_faulty_quotes_is_still_read_whole(spark, tmp_path, written, note):
-    lines = [",".join(ORDER_PAYMENTS.required) + ",note", *['o1,card,1,1.00,"a\nb"'] * 900, f"o2,card,1,1.00,{written}"]
-    _, found = read_in_pieces(spark, tmp_path, "\n".join(lines))
-    assert_same_rows(found, [*[("o1", "a\nb")] * 900, ("o2", note)], ordered=True)
+def among_broken_lines(note):
+    return "\n".join([",".join(ORDER_PAYMENTS.required) + ",note", *['o1,card,1,1.00,"a\nb"'] * 900, f"o2,card,1,1.00,{note}"])
+
+
+def test_a_huge_file_with_a_stray_quote_is_still_read_whole(spark, tmp_path):
+    _, found = read_in_pieces(spark, tmp_path, among_broken_lines('5" disk'))
+    assert_same_rows(found, [*[("o1", "a\nb")] * 900, ("o2", '5" disk')], ordered=True)
+
+
+@pytest.mark.parametrize(("note", "error"), [('"swallows\no3,card,1,1.00,x', "never closed"), ("a,b", "More fields")])
+def test_what_would_lose_data_is_refused(spark, tmp_path, note, error):
+    with pytest.raises(Exception, match=error):
+        read_in_pieces(spark, tmp_path, among_broken_lines(note))
 
 
 def test_unknown_missing_and_incomplete_sources_fail(spark, tmp_path):
