@@ -61,10 +61,15 @@ def data_files(spark: SparkSession, pattern: str) -> Iterator[DataFile]:
     return below(system.globStatus(located) or [])
 
 
-def total_size(spark: SparkSession, folder: str) -> int:
-    """The bytes in all files below a folder."""
-    system, located = _locate(spark, folder)
-    return system.getContentSummary(located).getLength()
+def move_data_files(spark: SparkSession, origin: str, destination: str) -> None:
+    """Move the data files below ``origin`` to the same places below ``destination``, replacing none."""
+    system, located = _locate(spark, origin)
+    top = system.makeQualified(located).toString()
+    for file in list(data_files(spark, origin)):
+        source = _hadoop(spark, "org.apache.hadoop.fs.Path")(file.path)
+        target = _hadoop(spark, "org.apache.hadoop.fs.Path")(child(destination, file.path[len(top) + 1 :]))
+        if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+            raise OSError(f"Could not move {file.path} into {destination}")
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:

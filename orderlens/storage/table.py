@@ -1,14 +1,15 @@
 """A plain Parquet table that can be replaced or merged into, and that a stop cannot corrupt.
 
 Parquet folders have no transactions, and Spark's overwrite deletes before it writes. A merge
-therefore first writes the new content of the partitions it touches to a side folder, notes that in
-a one-line state file, and only then overwrites them. Whoever comes after a stop finds the note and
-repeats the overwrite. A table has one writer at a time.
+therefore writes the new content of the partitions it touches to a side folder and notes that in a
+one-line state file. Only then are the partitions emptied and the new files moved in, so each row is
+written once. Whoever comes after a stop finds the note and carries on. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -21,6 +22,8 @@ from orderlens.operators.joins import look_up, matching
 from orderlens.storage import files
 from orderlens.storage.scratch import staged
 
+BUCKET = "key_bucket"
+
 
 class IncompleteTableError(RuntimeError):
     """The table was never written, or its last full load stopped halfway."""
@@ -30,8 +33,11 @@ class IncompleteTableError(RuntimeError):
 class _State:
     schema_json: str | None = None
     partition_by: str | None = None
+    buckets: int | None = None
+    load_id: str = "first"
     pending_rows: str | None = None
     pending_partitions: Sequence[str | None] = ()
+    emptied: bool = False
     batch_id: int | None = None
     catalog_name: str | None = None
 
@@ -39,9 +45,24 @@ class _State:
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
+    @property
+    def folder_column(self) -> str | None:
+        """The column that names the partitions' folders."""
+        return BUCKET if self.buckets else self.partition_by
+
+    @property
+    def stored_schema(self) -> StructType:
+        return self.schema.add(BUCKET, "string") if self.buckets else self.schema
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Add the bucket, if the table has any."""
+        if not self.buckets:
+            return rows
+        return rows.selectExpr("*", f"string(pmod(xxhash64({self.partition_by}), {self.buckets})) AS {BUCKET}")
+
     def within(self, partitions: Collection[str | None]) -> Column:
         """A filter for the given partitions, which Spark turns into skipped folders."""
-        value = F.col(self.partition_by)
+        value = F.col(self.folder_column)
         named = value.isNotNull() & value.isin([name for name in partitions if name is not None])
         return named | value.isNull() if None in partitions else named
 
@@ -49,15 +70,18 @@ class _State:
 class StoredTable:
     """The table ``name`` in the folder ``location``.
 
-    A full load partitions it by the string column ``partition_by``, if any. Reads and merges follow
-    the layout that the last load chose.
+    A full load partitions it by the string column ``partition_by``, if any, or into so many ``buckets``
+    by that column's hash. Reads and merges follow the layout that the last load chose, and no layout
+    changes the columns or their order.
     """
 
-    def __init__(self, spark: SparkSession, location: str, name: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, name: str, partition_by: str | None = None, buckets: int | None = None
+    ) -> None:
         self.spark = spark
         self.name = name
         self.path = files.child(location, name)
-        self._partition_by = partition_by
+        self._layout = _State(partition_by=partition_by, buckets=buckets)
         self._side_folder = files.child(location, "_state", name)
         self._state_file = files.child(self._side_folder, "state.json")
 
@@ -69,22 +93,31 @@ class StoredTable:
         """Whether the latest write came from this micro-batch, which a restarted stream will offer again."""
         return self._settled(self._state()).batch_id == batch_id
 
+    def history_folder(self, name: str) -> str:
+        """A place for what the table has absorbed since its last full load. The next load starts a new one."""
+        return files.child(self._side_folder, f"since-{self._loaded_state().load_id}", name)
+
     def read(self) -> DataFrame:
         """The current rows, also when the last merge stopped halfway."""
         state = self._loaded_state()
         if state.pending_rows is None:
-            return self._read(self.path, state)
-        pending = self._read(state.pending_rows, state)
-        if state.partition_by is None:
-            return pending
-        return self._read(self.path, state).where(~state.within(state.pending_partitions)).unionByName(pending)
+            rows = self._read(self.path, state)
+        elif state.emptied:
+            rows = self._read(self.path, state).unionByName(self._read(state.pending_rows, state))
+        elif state.partition_by is None:
+            rows = self._read(state.pending_rows, state)
+        else:
+            untouched = self._read(self.path, state).where(~state.within(state.pending_partitions))
+            rows = untouched.unionByName(self._read(state.pending_rows, state))
+        return rows.selectExpr(*map(quoted, state.schema.names)) if state.partition_by else rows
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Replace the schema and all rows."""
         before = self._state()
-        state = _State(rows.schema.json(), self._partition_by, batch_id=batch_id, catalog_name=before.catalog_name)
+        state = replace(self._layout, load_id=uuid.uuid4().hex, catalog_name=before.catalog_name)
         if before.schema_json is not None:
-            self._save(replace(state, schema_json=None, batch_id=None))
+            self._save(state)
+        state = replace(state, schema_json=rows.schema.json(), batch_id=batch_id)
         self._write(rows, self.path, state)
         self._finish(state)
         return self
@@ -111,8 +144,8 @@ class StoredTable:
     ) -> None:
         """Put ``rows`` in place of the stored rows with the same ``keys``, and insert the others.
 
-        A row that fails ``keep`` only deletes. Only partitions that gain or lose a row are rewritten.
-        The first merge into a new table creates it.
+        A row that fails ``keep`` only deletes. Only partitions that gain or lose a row are rewritten, and
+        where the keys fix the partition, no other is read. The first merge into a new table creates it.
         """
         keep = F.lit(True) if keep is None else keep
         if not self.exists():
@@ -122,9 +155,11 @@ class StoredTable:
             state = self._settled(self._state())
             stored, partitions = self._read(self.path, state), []
             if state.partition_by:
-                losing = matching(stored, incoming, *keys).select(state.partition_by)
-                partitions = [row[0] for row in losing.union(incoming.select(state.partition_by)).distinct().collect()]
-                stored = stored.where(state.within(partitions))
+                touched = state.laid_out(incoming).select(state.folder_column)
+                if state.partition_by not in keys:
+                    touched = touched.union(matching(stored, incoming, *keys).select(state.folder_column))
+                partitions = [row[0] for row in touched.distinct().collect()]
+                stored = stored.where(state.within(partitions)).select(*map(quoted, state.schema.names))
             kept = look_up(stored, incoming.select(*keys).distinct(), keys, "left_anti")
             self.rewrite(kept.unionByName(incoming.where(keep)), partitions, batch_id)
 
@@ -153,37 +188,39 @@ class StoredTable:
         files.write_line(self.spark, self._state_file, json.dumps(asdict(state)))
 
     def _read(self, path: str, state: _State) -> DataFrame:
-        rows = self.spark.read.schema(state.schema).parquet(path)
-        return rows.selectExpr(*map(quoted, state.schema.names)) if state.partition_by else rows
+        return self.spark.read.schema(state.stored_schema).parquet(path)
 
-    def _write(self, rows: DataFrame, path: str, state: _State, overwrite_mode: str = "static") -> None:
-        if state.partition_by and overwrite_mode == "static":
+    def _write(self, rows: DataFrame, path: str, state: _State) -> None:
+        if state.partition_by:
             # Bringing each partition's rows together gives few, large files; Spark splits the big ones again.
-            rows = rows.hint("rebalance", state.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, partitionBy=state.partition_by)
+            rows = state.laid_out(rows).hint("rebalance", state.folder_column)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(path, partitionBy=state.folder_column)
 
     def _settled(self, state: _State) -> _State:
-        """Copy pending rows, if any, into the table. Doing so twice is harmless."""
+        """Switch to the pending files, if any. Either step may be repeated after a stop."""
         if state.pending_rows is None:
             return state
-        pending = self._read(state.pending_rows, state)
-        self._write(pending, self.path, state, "dynamic")
-        if state.partition_by:
-            filled = {row[0] for row in pending.select(state.partition_by).distinct().collect()}
-            for emptied in set(state.pending_partitions) - filled:
-                self._clear_partition(state, emptied)
-        return self._finish(replace(state, pending_rows=None, pending_partitions=()))
-
-    def _clear_partition(self, state: _State, partition: str | None) -> None:
-        """A dynamic overwrite passes over partitions that it has no rows for, so these get their own."""
-        value = "NULL" if partition is None else "{partition}"
-        self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({state.partition_by} = {value}) SELECT * FROM {{nothing}}",
-            table=self.spark.read.schema(state.schema).parquet(self.path),
-            partition=partition,
-            nothing=no_rows(self.spark, state.schema).drop(state.partition_by),
-        )
+        if not state.emptied:
+            self._empty_pending_partitions(state)
+            self._save(state := replace(state, emptied=True))
+        files.move_data_files(self.spark, state.pending_rows, self.path)
+        return self._finish(replace(state, pending_rows=None, pending_partitions=(), emptied=False))
+
+    def _empty_pending_partitions(self, state: _State) -> None:
+        nothing = no_rows(self.spark, state.stored_schema)
+        if not state.partition_by:
+            self._write(nothing, self.path, state)
+            return
+        table, nothing = self._read(self.path, state), nothing.drop(state.folder_column)
+        for partition in state.pending_partitions:
+            value = "NULL" if partition is None else "{partition}"
+            self.spark.sql(
+                f"INSERT OVERWRITE {{table}} PARTITION ({state.folder_column} = {value}) SELECT * FROM {{nothing}}",
+                table=table,
+                partition=partition,
+                nothing=nothing,
+            )
 
     def _finish(self, state: _State) -> _State:
         self._save(state)
@@ -192,18 +229,25 @@ class StoredTable:
         return state
 
     def _declare(self, state: _State) -> None:
-        catalog, name = self.spark.catalog, state.catalog_name
-        if catalog.tableExists(name):
-            # Dropping an external table forgets it; dropping a managed one would delete someone's data.
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {name}")
-        columns = state.schema.toNullable().toDDL()
-        layout = f"PARTITIONED BY ({state.partition_by})" if state.partition_by else ""
+        """Spark lists a partition column last, so a partitioned table goes by a view of ``<name>_files``."""
+        name = state.catalog_name
+        table = f"{name}_files" if state.partition_by else name
+        for entry in {name, table}:
+            self._forget(entry)
+        columns = state.stored_schema.toNullable().toDDL()
+        layout = f"PARTITIONED BY ({state.folder_column})" if state.partition_by else ""
         path = files.qualified(self.spark, self.path)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :path", {"path": path})
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION :path", {"path": path})
         if state.partition_by:
-            catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(table)
+            self.spark.sql(f"CREATE VIEW {name} AS SELECT {', '.join(map(quoted, state.schema.names))} FROM {table}")
+
+    def _forget(self, name: str) -> None:
+        if self.spark.catalog.tableExists(name):
+            # Dropping an external table forgets it; dropping a managed one would delete someone's data.
+            if (kind := self.spark.catalog.getTable(name).tableType) not in ("EXTERNAL", "VIEW"):
+                raise ValueError(f"{name} exists and is not an external table")
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

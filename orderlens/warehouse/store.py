@@ -1,8 +1,9 @@
-"""The stored warehouse: six Parquet tables in one folder."""
+"""The stored warehouse: six Parquet tables in one folder, and the definitions of its views."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import json
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,22 +16,28 @@ DIMENSIONS = ("dim_products", "dim_customers", "dim_sellers", "dim_geography")
 FACTS = ("fact_orders", "order_items_detail")
 TABLES = DIMENSIONS + FACTS
 
-# Below this much input, a month of a fact would be a file of a few megabytes at most.
-BY_MONTH_ABOVE_BYTES = 512 * 1024 * 1024
+CUSTOMER_BUCKETS = 16
 
 
 class Warehouse:
-    """With ``by_month``, loads partition the facts by purchase month, which period filters prune and merges replace."""
+    """The tables in ``location``; without one, in scratch space for a trial run.
 
-    def __init__(self, spark: SparkSession, location: str, by_month: bool = True) -> None:
-        self.spark = spark
-        self.location = str(location)
-        self.by_month = by_month
+    A ``partitioned`` load divides the facts by purchase month and the customers, who are as many as the
+    orders, by a hash of their id. Period filters then skip months, and merges replace only what they touch.
+    """
 
-    @classmethod
-    def sized_for(cls, spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
-        """The warehouse to load ``data_dir`` into. Small facts are better off in a few files than in many tiny ones."""
-        return cls(spark, output_folder(spark, location), files.total_size(spark, data_dir) > BY_MONTH_ABOVE_BYTES)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | None,
+        partitioned: bool = True,
+        customer_buckets: int = CUSTOMER_BUCKETS,
+    ) -> None:
+        self.spark = spark
+        self.location = output_folder(spark, location)
+        layouts = {"dim_customers": ("customer_id", customer_buckets), **dict.fromkeys(FACTS, ("order_month",))}
+        self._layouts = layouts if partitioned else {}
+        self._views_file = files.child(self.location, "_state", "views.json")
 
     def exists(self) -> bool:
         return any(files.exists(self.spark, self.table(name).path) for name in FACTS)
@@ -38,7 +45,7 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         if name not in TABLES:
             raise KeyError(f"Unknown table {name!r}; choose from {', '.join(TABLES)}")
-        return StoredTable(self.spark, self.location, name, "order_month" if self.by_month and name in FACTS else None)
+        return StoredTable(self.spark, self.location, name, *self._layouts.get(name, ()))
 
     def read_all(self) -> dict[str, DataFrame]:
         return dict(zip(TABLES, side_by_side(self.spark, lambda name: self.table(name).read(), TABLES)))
@@ -48,6 +55,22 @@ class Warehouse:
         stored = side_by_side(self.spark, lambda name: self.table(name).replace(build(name)).read(), names)
         return dict(zip(names, stored))
 
+    def store_views(self, queries: Mapping[str, str]) -> None:
+        """Keep SQL queries over the six tables with the warehouse, by the names of their views."""
+        files.write_line(self.spark, self._views_file, json.dumps(queries))
+
+    def open(self) -> dict[str, str]:
+        """Give this session the tables and the stored views by name, and return each name's kind.
+
+        That needs nothing but the location and changes nothing stored. Open again to follow a later write.
+        """
+        queries = json.loads(files.first_line(self.spark, self._views_file))
+        for name, rows in self.read_all().items():
+            rows.createOrReplaceTempView(name)
+        for name, query in queries.items():
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+        return dict.fromkeys(TABLES, "table") | dict.fromkeys(queries, "view")
+
     def register(self, database: str) -> None:
         """List the six tables in a catalog database, so that SQL can name them."""
         home = files.qualified(self.spark, files.child(self.location, "_state", "catalog"))

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.storage import files
 from orderlens.storage.scratch import stage, staged
 from orderlens.storage.table import IncompleteTableError, StoredTable
 from tests.comparing import assert_same_rows, data_files
@@ -27,9 +28,9 @@ def stop(*_):
     raise Stopped
 
 
-@pytest.fixture(params=["month", None], ids=["partitioned", "flat"])
+@pytest.fixture(params=[("month",), (), ("month", 3)], ids=["partitioned", "flat", "bucketed"])
 def table(request, spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), "sales", partition_by=request.param).replace(frame(spark, COLUMNS, ROWS))
+    return StoredTable(spark, str(tmp_path), "sales", *request.param).replace(frame(spark, COLUMNS, ROWS))
 
 
 def test_a_load_replaces_rows_and_schema(spark, table):
@@ -59,9 +60,28 @@ def test_a_merge_leaves_other_partitions_alone(spark, tmp_path):
     assert {path.parent.name for path in after - before} == {"month=01", "month=04"}
 
 
-def test_a_stopped_merge_is_readable_and_completes_later(spark, table, monkeypatch):
+def test_a_small_merge_into_buckets_writes_its_rows_once_and_leaves_most_files_alone(spark, tmp_path, monkeypatch):
+    rows = spark.range(200).selectExpr("id", "string(id) AS month", "id AS amount")
+    table = StoredTable(spark, str(tmp_path), "sales", partition_by="month", buckets=16).replace(rows)
+    before, written, move = data_files(table.path), set(), files.move_data_files
+
+    def noting(spark, origin, destination):
+        written.update(path.name for path in data_files(urlparse(origin).path))
+        move(spark, origin, destination)
+
+    monkeypatch.setattr(files, "move_data_files", noting)
+    table.merge(frame(spark, COLUMNS, [(7, "7", 0)]), ["month"])
+    assert len(before & data_files(table.path)) == 15
+    assert {path.name for path in data_files(table.path) - before} == written
+    assert table.read().count() == 200 and table.read().where("id = 7").first().amount == 0
+
+
+@pytest.mark.parametrize(
+    "step", [(StoredTable, "_empty_pending_partitions"), (files, "move_data_files"), (StoredTable, "_finish")]
+)
+def test_a_stopped_merge_is_readable_and_completes_later(spark, table, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(StoredTable, "_finish", stop)
+        patch.setattr(*step, stop)
         table.merge(frame(spark, COLUMNS, CHANGES), ["id"], batch_id=4)
     assert_same_rows(table.read().collect(), MERGED)
     assert table.holds_batch(4)
@@ -81,7 +101,7 @@ def test_the_catalog_follows_every_write(spark, table):
     table.register("followed_sales")
     assert spark.table("followed_sales").count() == len(ROWS)
     table.merge(frame(spark, COLUMNS, CHANGES), ["id"])
-    assert_same_rows(spark.table("followed_sales").select("id", "month", "amount").collect(), MERGED)
+    assert_same_rows(spark.table("followed_sales").collect(), MERGED)
 
 
 def test_a_managed_table_of_the_same_name_is_kept(spark, tmp_path):
