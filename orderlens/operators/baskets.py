@@ -70,14 +70,15 @@ class Baskets:
     def _graded(self) -> DataFrame:
         """The memberships that can be part of a repeated pair, with the basket's size and the item's baskets."""
         sizes = self.memberships.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        return stage(self.memberships.join(sizes, "basket").join(self.items().where(F.col("baskets") > 1), "item"))
+        sized = look_up(self.memberships, sizes, ["basket"], "inner")
+        return stage(look_up(sized, self.items().where(F.col("baskets") > 1), ["item"], "inner"))
 
     @cached_property
     def _lists(self) -> DataFrame:
         """Each item's oversized baskets. Items with equal lists share one ``list``, named after the lowest."""
         listed = F.sort_array(F.collect_list("basket")).alias("oversized")
         lists = self._graded.where(self._oversized).groupBy("item").agg(listed)
-        return stage(lists.join(lists.groupBy("oversized").agg(F.min("item").alias("list")), "oversized"))
+        return stage(look_up(lists, lists.groupBy("oversized").agg(F.min("item").alias("list")), ["oversized"]))
 
     def _list_overlaps(self) -> DataFrame:
         """Each list with every two of its baskets. Lists that meet here share two baskets."""

@@ -14,7 +14,7 @@ Centre = tuple[float, ...]
 
 _ROWS_PER_PARTITION = 250_000
 _TOLERANCE = 1e-3
-_MAX_STEPS = 100
+_ROUGH_STEPS = 100
 
 
 def find_centres(
@@ -32,7 +32,7 @@ def find_centres(
     # MLlib draws its first centres by partition and position, so both are made to depend on the rows alone.
     arranged = points.repartition(math.ceil(count / _ROWS_PER_PARTITION), key).sortWithinPartitions(key)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(arranged)
-    model = KMeans(k=max(k, 2), seed=seed, weightCol="_weight", maxIter=_MAX_STEPS).fit(vectors)
+    model = KMeans(k=max(k, 2), seed=seed, weightCol="_weight", maxIter=_ROUGH_STEPS).fit(vectors)
     centres = sorted(tuple(round(float(value), 6) for value in centre) for centre in model.clusterCenters())
     return _settled(points, features, centres[:k], k)
 
@@ -47,7 +47,10 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column
 
 
 def _settled(points: DataFrame, features: Sequence[str], centres: list[Centre], k: int) -> list[Centre]:
-    """Take exact steps until the centres rest. One that serves no point is used to split a wide cluster."""
+    """Take exact steps until the centres rest, however many that takes.
+
+    A centre that serves no point is used to split a wide cluster.
+    """
     position = F.array(*features)
     sums = (F.sum((F.col(name) * F.col("_weight")).cast("decimal(38,9)")).cast("double") for name in features)
     summary = [
@@ -55,7 +58,7 @@ def _settled(points: DataFrame, features: Sequence[str], centres: list[Centre],
         F.min(position).alias("low"),
         F.max(position).alias("high"),
     ]
-    for _ in range(_MAX_STEPS):
+    while True:
         clusters = sorted(points.groupBy(nearest_centre(features, centres).alias("number")).agg(*summary).collect())
         means = [tuple(row.low if row.low == row.high else row.mean) for row in clusters]
         widest = max(clusters, key=lambda row: math.dist(row.low, row.high))
@@ -63,6 +66,5 @@ def _settled(points: DataFrame, features: Sequence[str], centres: list[Centre],
             means[clusters.index(widest)] = tuple(widest.low)
             means.append(tuple(widest.high))
         elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= _TOLERANCE:
-            break
+            return centres
         centres = sorted(means)
-    return centres

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlens.functions.times import date_of, elapsed_seconds, month_of
-from orderlens.operators.joins import frequent_keys, matching, salted_join, union_all
+from orderlens.operators.joins import matching, union_all
 from orderlens.plans.incremental import UPDATE_ORDER, latest_updates
 from orderlens.reports.buyers import BUYER
 from orderlens.reports.delivery import LATE_PCT_LIMIT, breaches_limit
@@ -30,14 +30,18 @@ from orderlens.warehouse.facts import (
 BURST_GAP_SECONDS = 30 * 60
 
 
-def _with_state(orders: DataFrame, customers: DataFrame, busy_customers: Collection[str]) -> DataFrame:
-    states = customers.select("customer_id", F.col("customer_state").alias("state"))
-    return salted_join(orders, states, "customer_id", busy_customers, spread_by="order_id")
+def _with_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Within a batch, where Spark splits whichever customer is hot just then; in a stateful stream it could not."""
+    return orders.join(customers.select("customer_id", F.col("customer_state").alias("state")), "customer_id")
 
 
-def _busy_customers(sources: Sources) -> list[str]:
-    """The customer ids that have had so many orders that one task shouldn't look them all up."""
-    return frequent_keys(sources.raw("orders"), "customer_id")
+def _add_counts(table: StoredTable, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Add a batch's ``counts`` to those stored under the same keys, exactly once."""
+    if table.holds_batch(batch_id):
+        return
+    stored = [matching(table.read(), counts, *keys)] if table.exists() else []
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+    table.merge(union_all([counts, *stored]).groupBy(*keys).agg(*sums), keys, batch_id=batch_id)
 
 
 def current_orders_table(spark: SparkSession, location: str) -> StoredTable:
@@ -75,18 +79,21 @@ def stream_order_upsert(
     return current_orders_table(spark, location).read().drop("order_month")
 
 
-def hourly_orders_writer(
-    orders: DataFrame, customers: DataFrame, location: str, busy_customers: Collection[str] = ()
-) -> DataStreamWriter:
-    """Count a stream of raw orders per state and hour, and merge the counts that change into ``hourly_orders``."""
-    table = StoredTable(orders.sparkSession, location, "hourly_orders")
-    counts = (
-        _with_state(ORDERS.typed(orders).where(has_purchase_time()), customers, busy_customers)
-        .groupBy("state", F.window(PURCHASED, "1 hour"))
-        .agg(F.count("*").alias("orders"), F.count_if(F.col("order_status") == "canceled").alias("canceled_orders"))
-        .select("state", F.col("window.start").alias("hour_start"), "orders", "canceled_orders")
-    )
-    return per_batch(counts, location, table.name, lambda changed, _: table.merge(changed, ["state", "hour_start"]))
+def hourly_orders_writer(orders: DataFrame, customers: DataFrame, location: str) -> DataStreamWriter:
+    """Count a stream of raw orders per state and hour, and add each batch to ``hourly_orders``."""
+    table = StoredTable(orders.sparkSession, location, "hourly_orders", partition_by="month")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = (
+            _with_state(ORDERS.typed(batch).where(has_purchase_time()), customers)
+            .groupBy("state", F.window(PURCHASED, "1 hour"))
+            .agg(F.count("*").alias("orders"), F.count_if(F.col("order_status") == "canceled").alias("canceled_orders"))
+            .select("state", F.col("window.start").alias("hour_start"), "orders", "canceled_orders")
+        )
+        with staged(counts.withColumn("month", month_of("hour_start"))) as new:
+            _add_counts(table, new, ["state", "hour_start", "month"], batch_id)
+
+    return per_batch(orders, location, table.name, add)
 
 
 def stream_hourly_orders(
@@ -94,32 +101,30 @@ def stream_hourly_orders(
 ) -> DataFrame:
     """A live count of orders and cancellations per customer state and hour of purchase."""
     sources, location = Sources(spark, data_dir), output_folder(spark, location)
-    orders = sources.stream("orders", files_per_batch)
-    catch_up(hourly_orders_writer(orders, sources["customers"], location, _busy_customers(sources)))
-    return StoredTable(spark, location, "hourly_orders").read()
+    catch_up(hourly_orders_writer(sources.stream("orders", files_per_batch), sources["customers"], location))
+    return StoredTable(spark, location, "hourly_orders").read().drop("month")
 
 
 def sla_alerts_writer(
-    orders: DataFrame,
-    customers: DataFrame,
-    location: str,
-    busy_customers: Collection[str] = (),
-    limit_pct: float = LATE_PCT_LIMIT,
+    orders: DataFrame, customers: DataFrame, location: str, limit_pct: float = LATE_PCT_LIMIT
 ) -> DataStreamWriter:
     """Keep ``sla_alerts`` at the seven-day windows that breach the limit; punctual stragglers can lift an alert."""
-    table = StoredTable(orders.sparkSession, location, "sla_alerts")
-    arrived = with_delivery_spans(ORDERS.typed(orders)).where(is_delivered() & has_delivery_days())
-    weeks = (
-        _with_state(arrived, customers, busy_customers)
-        .groupBy("state", F.window(DELIVERED, "7 days", "1 day"))
-        .agg(F.count("*").alias("delivered_orders"), F.count_if("delivered_late").alias("late_orders"))
-        .select("state", date_of("window.start").alias("window_start"), "delivered_orders", "late_orders")
-    )
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed, ["state", "window_start"], keep=breaches_limit(limit_pct))
+    windows, alerts = (StoredTable(orders.sparkSession, location, name) for name in ("sla_windows", "sla_alerts"))
+    keys = ["state", "window_start"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        arrived = with_delivery_spans(ORDERS.typed(batch)).where(is_delivered() & has_delivery_days())
+        weeks = (
+            _with_state(arrived, customers)
+            .groupBy("state", F.window(DELIVERED, "7 days", "1 day"))
+            .agg(F.count("*").alias("delivered_orders"), F.count_if("delivered_late").alias("late_orders"))
+            .select("state", date_of("window.start").alias("window_start"), "delivered_orders", "late_orders")
+        )
+        with staged(weeks) as new:
+            _add_counts(windows, new, keys, batch_id)
+            alerts.merge(matching(windows.read(), new, *keys), keys, keep=breaches_limit(limit_pct))
 
-    return per_batch(weeks, location, table.name, merge)
+    return per_batch(orders, location, alerts.name, add)
 
 
 def stream_sla_alerts(
@@ -127,8 +132,7 @@ def stream_sla_alerts(
 ) -> DataFrame:
     """The states and seven-day windows of deliveries in which the late rate breaks the service level."""
     sources, location = Sources(spark, data_dir), output_folder(spark, location)
-    orders = sources.stream("orders", files_per_batch)
-    catch_up(sla_alerts_writer(orders, sources["customers"], location, _busy_customers(sources)))
+    catch_up(sla_alerts_writer(sources.stream("orders", files_per_batch), sources["customers"], location))
     return StoredTable(spark, location, "sla_alerts").read()
 
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from orderlens.operators.baskets import Baskets
 from orderlens.operators.clustering import find_centres, nearest_centre
 from orderlens.operators.components import connected_components
-from orderlens.operators.joins import frequent_keys, matching, salted_join
+from orderlens.operators.joins import matching
 from orderlens.operators.percentiles import Percentile, exact_percentiles
 from orderlens.operators.running import running_totals
 from orderlens.operators.spatial import nearest_sites, proximity_links
 from orderlens.operators.summaries import fill_days, latest_per_key, with_margins
+from orderlens.plans.steps import orders_with_positions
 from tests.comparing import assert_same_rows
 from tests.marketplace import frame
 
@@ -194,19 +195,44 @@ def test_matching_takes_null_keys_and_multiplies_nothing(spark):
     assert_same_rows(matching(rows, others, "key").collect(), [("a", 1), ("a", 1), (None, 3)])
 
 
-def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark):
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session whose thresholds are as small against the test's rows as the usual ones are against a cluster's."""
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    keys = ["hot" if number % 3 == 0 else None if number % 50 == 0 else f"k{number}" for number in range(3000)]
-    rows = frame(session, "key string, id bigint", [(key, number) for number, key in enumerate(keys)])
-    lookup = frame(session, "key string, value bigint", [("hot", 1), ("k1", 2), ("k1", 3), (None, 4), ("unused", 5)])
-    hot_keys = frequent_keys(rows, "key")
-    assert "hot" in hot_keys and len(hot_keys) <= 100
-    for chosen in (hot_keys, []):
-        assert_same_rows(salted_join(rows, lookup, "key", chosen, "id").collect(), rows.join(lookup, "key").collect())
-    tasks = salted_join(rows, lookup, "key", hot_keys, "id").groupBy(F.spark_partition_id()).count()
-    assert max(row["count"] for row in tasks.collect()) < 500
+    settings = {
+        "autoBroadcastJoinThreshold": "-1",
+        "shuffle.partitions": "16",
+        "files.maxPartitionBytes": "16k",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
+def largest_share(rows, task):
+    counts = [row["count"] for row in rows.groupBy(task).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_a_product_in_half_the_rows_is_spread_over_tasks(without_broadcasts):
+    rows = without_broadcasts.range(0, 40_000, numPartitions=16).selectExpr(
+        "id DIV 2 AS basket", "if(id % 2 = 0, -1, id % 5001) AS item"
+    )
+    assert largest_share(Baskets(rows, "basket", "item")._graded, "_metadata.file_name") < 0.2
+
+
+def test_a_zip_with_half_the_orders_is_spread_over_tasks(without_broadcasts, large_dir, tmp_path):
+    for name in ("raw_orders", "raw_geolocation"):
+        without_broadcasts.read.parquet(f"{large_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    crowded = without_broadcasts.read.parquet(f"{tmp_path}/raw_geolocation.parquet").dropna().first()[1]
+    zips = F.expr(f"if(hash(customer_id) % 2 = 0, {crowded}, customer_zip_code_prefix)")
+    customers = without_broadcasts.read.parquet(f"{large_dir}/raw_customers.parquet")
+    customers.withColumn("customer_zip_code_prefix", zips).write.parquet(f"{tmp_path}/raw_customers.parquet")
+    assert largest_share(orders_with_positions(without_broadcasts, str(tmp_path)), F.spark_partition_id()) < 0.2
 
 
 def test_latest_per_key_keeps_nulls_of_the_winner(spark):
