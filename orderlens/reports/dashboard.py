@@ -7,19 +7,21 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.measures import money_sum, overall, percent, sum_or_zero
+from orderlens.functions.measures import money_sum, overall, percent, rounded_percent, sum_or_zero
 from orderlens.functions.times import half_year_of, weekday_number
 from orderlens.operators.joins import union_all
 from orderlens.operators.summaries import with_margins
 from orderlens.storage import files
 from orderlens.storage.scratch import output_folder
 from orderlens.warehouse import views
-from orderlens.warehouse.facts import ITEMS, REVIEWS, has_purchase_time, is_delivered
+from orderlens.warehouse.facts import ITEMS, PAYMENTS, REVIEWS, has_purchase_time, is_delivered
 from orderlens.warehouse.slices import EVERYTHING, Slice
 from orderlens.warehouse.star import open_star
 
 MARGIN_FLAGS = {"state": "all_states", "half_year": "all_periods"}
 
+HEATMAP_MONTHS = tuple(f"{month // 12}-{month % 12 + 1:02}" for month in range(2016 * 12 + 8, 2018 * 12 + 9))
+
 
 def additive_measures() -> dict[str, Column]:
     """Sums and counts over orders. They add up across cells, which means and rates would not."""
@@ -56,20 +58,31 @@ def dashboard_dataset(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def state_cross_filter(spark: SparkSession, data_dir: str, states: Collection[str] = ("RJ", "MG")) -> DataFrame:
-    """What a click on the map does: recompute the month, category, payment and status charts for some states."""
+    """What a click on the map does: recompute the month, category, payment and status charts for some states.
+
+    Each fact is cut once, and the three charts over orders come from one pass with a grouping set each.
+    """
     star = open_star(spark, data_dir, Slice(states=states))
-    charts = (
-        (views.MONTHLY_REVENUE, "order_month", "revenue"),
-        (views.TOP_CATEGORIES, "category", "revenue"),
-        (views.PAYMENT_METHODS, "payment_type", "total_paid"),
-        (views.ORDER_FUNNEL, "order_status", "pct"),
+    charts = {"order_month": views.MONTHLY_REVENUE, "payment_type": views.PAYMENT_METHODS}
+    cells = (
+        star.orders(ITEMS, PAYMENTS)
+        .groupingSets([["order_status"], *(["order_status", key] for key in charts)], "order_status", *charts)
+        .agg(
+            F.coalesce(*(F.when(F.grouping(key) == 0, view.name) for key, view in charts.items())).alias("chart"),
+            F.count("*").alias("orders"),
+            F.when(F.grouping("order_month") == 0, money_sum("revenue")).otherwise(money_sum("payment_value")).alias("money"),
+        )
     )
-    return union_all(
-        view.over(star, sort=False)
-        .select(F.lit(view.name), key, view.counted, amount)
-        .toDF("view_name", "group_key", "row_total", "amount")
-        for view, key, amount in charts
+    is_funnel = F.isnull("chart")
+    share = rounded_percent("orders", overall(F.sum(F.when(is_funnel, F.col("orders")))))
+    over_orders = cells.where(is_funnel | is_delivered()).select(
+        F.coalesce("chart", F.lit(views.ORDER_FUNNEL.name)).alias("view_name"),
+        F.when(is_funnel, F.col("order_status")).otherwise(F.coalesce(*charts)).alias("group_key"),
+        F.col("orders").alias("row_total"),
+        F.when(is_funnel, share).otherwise(F.col("money")).alias("amount"),
     )
+    categories = views.TOP_CATEGORIES.over(star, sort=False)
+    return over_orders.union(categories.select(F.lit(views.TOP_CATEGORIES.name), "category", "items_sold", "revenue"))
 
 
 def half_year_filter(
@@ -136,6 +149,25 @@ def state_month_heatmap(spark: SparkSession, data_dir: str, only: Slice = EVERYT
     )
 
 
+def state_month_matrix(
+    spark: SparkSession, data_dir: str, months: Collection[str] = HEATMAP_MONTHS, only: Slice = EVERYTHING
+) -> DataFrame:
+    """The revenue heatmap as it is drawn: a row per state, a column per month, the other months and the total."""
+    months, month, revenue = sorted(set(months)), F.col("order_month"), F.col("revenue")
+    cells = (
+        open_star(spark, data_dir, only)
+        .customer_orders(ITEMS)
+        .where(is_delivered() & has_purchase_time())
+        .groupBy("state", month)
+        .agg(F.sum(revenue).alias("revenue"))
+    )
+    return cells.groupBy("state").agg(
+        *(money_sum(F.when(month == name, revenue)).alias(f"m_{name.replace('-', '_')}") for name in months),
+        money_sum(F.when(~month.isin(months), revenue)).alias("other_months"),
+        money_sum(revenue).alias("total"),
+    )
+
+
 def activity_heatmap(spark: SparkSession, data_dir: str, only: Slice = EVERYTHING) -> DataFrame:
     """Delivered orders per weekday and hour of purchase, Monday first, to show the peak ordering windows."""
     return (

@@ -1,23 +1,26 @@
 """The one JSON document that a standalone dashboard page embeds.
 
 The page filters in the browser, so every series is cut by customer state and half-year and holds
-only sums and counts: any selection is the sum of its rows. The document's size follows the number
-of states, months, categories and so on, never the number of orders.
+only sums and counts: any selection is the sum of its rows. Orders without a customer row are marked
+and have no state, so the national totals equal the views. The seller table can't be summed from its
+parts and is ranked for every selection. The document's size follows the number of states, months,
+categories and so on, never the number of orders or sellers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import overall, rounded_percent, sum_or_zero
 from orderlens.functions.times import half_year_of, weekday_number
-from orderlens.operators.joins import union_all
-from orderlens.reports.dashboard import additive_measures
+from orderlens.operators.joins import look_up, union_all
+from orderlens.reports.dashboard import MARGIN_FLAGS, additive_measures
 from orderlens.reports.delivery import LATE_PCT_LIMIT, breaches_limit
 from orderlens.session import side_by_side
 from orderlens.storage import files
@@ -26,6 +29,7 @@ from orderlens.warehouse.facts import ROLLUPS, is_delivered
 from orderlens.warehouse.star import StarSchema, open_star
 
 FILTERS = ("state", "half_year")
+KNOWN = "known_customer"
 TOP_SELLERS = 20
 
 # More rows than this would not fit a page. Going over it is an error; a series is never cut.
@@ -40,13 +44,22 @@ class Chart:
     series: DataFrame
 
 
-def dashboard_page_data(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Write the page's document, with its filters, series, annotations and source notes; return it as one row."""
+def dashboard_page_data(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    top_sellers: int = TOP_SELLERS,
+    max_rows: int = MAX_PAGE_ROWS,
+) -> DataFrame:
+    """Write the page's document, with its filters, series, annotations and source notes; return it as one row.
+
+    Each selection lists its ``top_sellers`` by name and all others in one more row.
+    """
     star = open_star(spark, data_dir)
-    built = side_by_side(spark, lambda charts: charts(star), [_order_charts, _item_charts])
+    built = side_by_side(spark, lambda charts: charts(star), [_order_charts, partial(_item_charts, top=top_sellers)])
     charts = {chart.name: chart for chart in chain(*built)}
-    if union_all(chart.series.select() for chart in charts.values()).count() > MAX_PAGE_ROWS:
-        raise ValueError(f"The page would embed over {MAX_PAGE_ROWS} rows; look for junk in states or categories")
+    if union_all(chart.series.select() for chart in charts.values()).count() > max_rows:
+        raise ValueError(f"The page would embed over {max_rows} rows; look for junk in states or categories")
 
     parts = union_all(
         [
@@ -64,13 +77,21 @@ def dashboard_page_data(spark: SparkSession, data_dir: str, location: str | None
     return spark.read.text(path).toDF("document")
 
 
+def _with_customer(fact: DataFrame, star: StarSchema) -> DataFrame:
+    customers = star.customers().selectExpr(
+        "customer_id", "customer_state AS state", "customer_zip_code_prefix AS zip_code_prefix", f"true AS {KNOWN}"
+    )
+    joined = fact.join(customers, "customer_id", "left")
+    return joined.withColumns({KNOWN: F.isnotnull(KNOWN), "half_year": half_year_of("order_month")})
+
+
 def _order_charts(star: StarSchema) -> list[Chart]:
     """All charts over orders, from one pass with a grouping set for each."""
     squares = stage(star.placed_zips().withColumns({axis: F.floor(axis) for axis in ("lat", "lng")}))
     orders = (
-        star.customer_orders(*ROLLUPS)
+        _with_customer(star.orders(*ROLLUPS), star)
         .join(squares, "zip_code_prefix", "left")
-        .withColumns({"half_year": half_year_of("order_month"), "dow_number": weekday_number("order_date")})
+        .withColumn("dow_number", weekday_number("order_date"))
     )
     measures = {
         **additive_measures(),
@@ -84,7 +105,7 @@ def _order_charts(star: StarSchema) -> list[Chart]:
         "payments": ["payment_type"],
         "map": ["lat", "lng"],
     }
-    shared = [*FILTERS, "order_status"]
+    shared = [*FILTERS, KNOWN, "order_status"]
     cells = stage(
         orders.groupingSets([shared + keys for keys in groupings.values()], *shared, *chain(*groupings.values())).agg(
             F.coalesce(*(F.when(F.grouping(keys[0]) == 0, name) for name, keys in groupings.items())).alias("chart"),
@@ -93,9 +114,10 @@ def _order_charts(star: StarSchema) -> list[Chart]:
     )
 
     def delivered(name: str, values: Iterable[str]) -> DataFrame:
-        return cells.where((F.col("chart") == name) & is_delivered()).select(*FILTERS, *groupings[name], *values)
+        rows = cells.where((F.col("chart") == name) & is_delivered())
+        return rows.select(*FILTERS, KNOWN, *groupings[name], *values)
 
-    source = "Delivered orders with a known customer (fact_orders, dim_customers)."
+    source = "Delivered orders (fact_orders, dim_customers)."
     return [
         Chart(
             "months",
@@ -124,31 +146,21 @@ def _order_charts(star: StarSchema) -> list[Chart]:
         Chart(
             "statuses",
             "Orders by status",
-            "All orders with a known customer (fact_orders, dim_customers).",
+            "All orders (fact_orders, dim_customers).",
             cells.where(F.col("chart") == "months").groupBy(*shared).agg(F.sum("orders").alias("orders")),
         ),
     ]
 
 
-def _item_charts(star: StarSchema) -> list[Chart]:
+def _item_charts(star: StarSchema, top: int) -> list[Chart]:
+    shared = [*FILTERS, KNOWN]
     cells = stage(
-        star.items()
-        .where(is_delivered())
-        .join(star.customers().select("customer_id", F.col("customer_state").alias("state")), "customer_id")
+        _with_customer(star.items().where(is_delivered()), star)
         .join(star.products().select("product_id", "category"), "product_id", "left")
-        .withColumn("half_year", half_year_of("order_month"))
-        .groupingSets([[*FILTERS, "category"], [*FILTERS, "seller_id"]], *FILTERS, "category", "seller_id")
+        .groupingSets([[*shared, "category"], [*shared, "seller_id"]], *shared, "category", "seller_id")
         .agg(F.count("*").alias("items_sold"), sum_or_zero("price").alias("revenue"))
     )
-    seller = ("seller_id", "seller_city", "seller_state")
-    leaders = (
-        cells.groupBy("seller_id")
-        .agg(F.sum("revenue").alias("total"))
-        .join(star.sellers().select(*seller), "seller_id")
-        .orderBy(F.desc("total"), "seller_id")
-        .limit(TOP_SELLERS)
-    )
-    source = "Items of delivered orders with a known customer (order_items_detail, dim_customers)."
+    source = "Items of delivered orders (order_items_detail, dim_customers)."
     return [
         Chart(
             "categories",
@@ -158,13 +170,31 @@ def _item_charts(star: StarSchema) -> list[Chart]:
         ),
         Chart(
             "sellers",
-            f"The {TOP_SELLERS} largest sellers",
-            f"{source} Sellers from dim_sellers, ranked over all states and periods.",
-            stage(cells.join(F.broadcast(leaders), "seller_id").select(*FILTERS, *seller, "items_sold", "revenue")),
+            f"The {top} largest sellers",
+            f"{source} Sellers from dim_sellers, ranked within each selection; the row without a rank sums the others.",
+            stage(_seller_tables(cells.dropna(subset="seller_id"), star.sellers(), top)),
         ),
     ]
 
 
+def _seller_tables(cells: DataFrame, sellers: DataFrame, top: int) -> DataFrame:
+    """For every state, half-year and all of either, the ``top`` sellers by revenue and one row for the rest."""
+    selection, seller = [*MARGIN_FLAGS.values(), *FILTERS], ["seller_id", "seller_city", "seller_state"]
+    groupings = [[*keys, *seller] for keys in (FILTERS, FILTERS[:1], FILTERS[1:], ())]
+    totals = [F.sum("items_sold").alias("items_sold"), F.sum("revenue").alias("revenue")]
+    sold = stage(
+        cells.join(sellers.select(*seller), "seller_id")
+        .groupingSets(groupings, *FILTERS, *seller)
+        .agg(*((F.grouping(name) == 1).alias(flag) for name, flag in MARGIN_FLAGS.items()), *totals)
+    )
+    # Each task passes on only its own leaders, so no selection is sorted whole.
+    rank = F.row_number().over(Window.partitionBy(*selection).orderBy(F.desc("revenue"), "seller_id"))
+    leaders = sold.withColumn("rank", rank).where(F.col("rank") <= top)
+    rest = look_up(sold, leaders.select(*selection, "seller_id"), [*selection, "seller_id"], "left_anti")
+    table = union_all([leaders, rest.groupBy(*selection).agg(*totals)])
+    return table.select(*selection, "rank", *seller, "items_sold", "revenue")
+
+
 def _section(chart: Chart) -> DataFrame:
     series = F.sort_array(F.collect_list(F.struct(*chart.series.columns))).alias("series")
     section = F.struct(F.lit(chart.title).alias("title"), F.lit(chart.source).alias("source"), series)

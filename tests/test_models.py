@@ -42,6 +42,28 @@ def last_two_columns(rows):
     return np.array([row[-2:] for row in rows], dtype=float).T
 
 
+TRUE_VALUES = {
+    "late_delivery_model": "order_id, delivered_late FROM completed_orders WHERE delivery_delta IS NOT NULL",
+    "delivery_days_model": "order_id, delivery_days FROM completed_orders WHERE delivery_days IS NOT NULL",
+    "low_review_model": """order_id, review_score <= 2 FROM completed_orders
+        WHERE delivery_days IS NOT NULL AND review_score IS NOT NULL""",
+    "freight_model": "DISTINCT order_id, order_item_id, freight_value FROM order_items_detail WHERE freight_value IS NOT NULL",
+}
+
+
+@pytest.mark.parametrize("name", TRUE_VALUES)
+def test_every_later_purchase_comes_with_its_true_value(results, ask, name):
+    expected = ask(f"SELECT {TRUE_VALUES[name]} AND order_purchase_timestamp >= '{DEFAULT_CUTOFF}'")
+    assert_same_rows([row[:-1] for row in results[name]], expected)
+
+
+def test_the_forecast_covers_every_earlier_state_with_its_true_revenue(results, ask):
+    revenue = {row[:2]: row[3] or 0.0 for row in ask("SELECT * FROM state_month_heatmap")}
+    states = {state for state, month in revenue if month < "2018-05"}
+    expected = [(state, f"2018-0{n}", revenue.get((state, f"2018-0{n}"), 0.0)) for state in states for n in (5, 6, 7)]
+    assert_same_rows([row[:-1] for row in results["state_revenue_forecast"]], expected)
+
+
 @pytest.mark.parametrize(("name", "least"), [("late_delivery_model", 0.62), ("low_review_model", 0.65)])
 def test_probabilities_rank_the_true_cases_higher(results, name, least):
     truth, probability = last_two_columns(results[name])
@@ -112,6 +134,10 @@ def test_hubs_lie_amid_their_orders(results, ask):
     hubs, orders = np.array([(row.hub - 1, row.orders) for row in rows]).T
     at_nearest, spread_left = clustering_quality(points, hubs, orders)
     assert len({row[2:] for row in rows}) == 8 and at_nearest > 0.999 and spread_left <= 0.25
+    served = ask("SELECT zip_code_prefix, count() FROM state_orders JOIN placed_zips USING (zip_code_prefix) GROUP BY 1")
+    assert_same_rows([row[:2] for row in rows], served)
+    for hub, *position in {row[2:] for row in rows}:
+        assert math.dist(position, np.average(points[hubs == hub - 1], 0, orders[hubs == hub - 1])) <= 0.05
 
 
 def test_segments_are_tight(results):

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.jobs import all_jobs
 from orderlens.reports import buyers, delivery, geography, page, products, sellers
@@ -16,7 +17,7 @@ from orderlens.specs import specification, with_dependencies
 from orderlens.warehouse import views
 from orderlens.warehouse.slices import Slice
 from orderlens.warehouse.star import build_table
-from orderlens.warehouse.store import Warehouse
+from orderlens.warehouse.store import FACTS, Warehouse
 from tests.comparing import assert_matches, assert_same_rows, connect
 from tests.marketplace import frame
 
@@ -28,7 +29,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def stored_dir(spark, odd_dir, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), by_month=True)
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     warehouse.load(partial(build_table, Sources(spark, odd_dir)))
     return warehouse.location
 
@@ -110,29 +111,58 @@ def test_prior_ratings_by_either_route(spark, few_answers):
     assert_same_rows(found.collect(), [expected(*sale) for sale in sales if sale[0] in bought])
 
 
-def test_the_page_adds_up_to_the_reports(spark, odd_dir):
-    (document,) = page.dashboard_page_data(spark, odd_dir).first()
-    content = json.loads(document)
-
-    def total(chart, key, measure):
-        sums = defaultdict(float)
-        for row in content["charts"][chart]["series"]:
-            sums[row[key]] += row[measure]
-        return dict(sums)
-
-    by_state = ask(odd_dir, "SELECT state, count(), coalesce(sum(revenue), 0)::DOUBLE FROM state_orders GROUP BY 1")
-    for chart in ("months", "payments"):
-        assert total(chart, "state", "orders") == {row[0]: row[1] for row in by_state}
-    assert total("months", "state", "revenue") == pytest.approx({row[0]: row[2] for row in by_state})
-    assert total("activity", "order_hour", "orders") == Counter(
-        hour for (hour,) in ask(odd_dir, "SELECT order_hour FROM state_orders WHERE order_hour IS NOT NULL")
-    )
-    months = {month: revenue for month, revenue in total("months", "order_month", "revenue").items() if month}
+@pytest.fixture(scope="module")
+def page_content(spark, sample_dir):
+    return json.loads(page.dashboard_page_data(spark, sample_dir, top_sellers=3).first().document)
+
+
+@pytest.mark.parametrize("only", [Slice(), Slice(["BA"]), Slice(["SP"], ["2018-H1"])], ids=["all", "state", "both"])
+def test_every_series_of_the_page_adds_up_to_its_view(spark, sample_dir, page_content, only):
+    def assert_adds_up(chart, keys, measures, expected):
+        sums = defaultdict(lambda: [0] * len(measures))
+        for row in page_content["charts"][chart]["series"]:
+            if row["state"] in (only.states or [row["state"]]) and row["half_year"] in (only.half_years or [row["half_year"]]):
+                key = tuple(row[name] for name in keys)
+                sums[key] = [total + row[name] for total, name in zip(sums[key], measures)]
+        expected = {row[: len(keys)]: pytest.approx([float(value or 0) for value in row[len(keys) :]]) for row in expected.collect()}
+        assert expected and sums == expected
+
+    def view(name, *columns):
+        return all_jobs()[name](spark, sample_dir, only).select(*columns)
+
+    assert_adds_up("months", ["order_month"], ["orders", "revenue"], view("v_monthly_revenue", "order_month", "orders", "revenue"))
+    assert_adds_up("statuses", ["order_status"], ["orders"], view("v_order_funnel", "order_status", "orders"))
+    assert_adds_up("payments", ["payment_type"], ["orders", "paid"], view("v_payment_methods", "payment_type", "orders", "total_paid"))
+    assert_adds_up("categories", ["category"], ["items_sold", "revenue"], view("v_top_categories", "category", "items_sold", "revenue"))
+    assert_adds_up("activity", ["dow_number", "order_hour"], ["orders"], view("activity_heatmap", "dow_number", "order_hour", "orders"))
+    squares = view("v_customer_geo", "*").where("abs(lat) <= 90 AND abs(lng) <= 180").groupBy(F.floor("lat"), F.floor("lng"))
+    assert_adds_up("map", ["lat", "lng"], ["orders", "spend"], squares.sum("orders", "total_value"))
+
+    selection = (not only.states, not only.half_years, *((chosen or [None])[0] for chosen in (only.states, only.half_years)))
+    table = [row for row in page_content["charts"]["sellers"]["series"] if tuple(row.values())[:4] == selection]
+    ranked = view("v_seller_performance", "seller_id", "revenue").collect()
+    expected = [(None, sum(row.revenue or 0 for row in ranked[3:])), *ranked[:3]]
+    assert_same_rows([(row["seller_id"], float(row["revenue"])) for row in table], expected, ordered=True)
+
+
+def test_the_page_marks_unknown_customers_and_its_peak(spark, odd_dir):
+    content = json.loads(page.dashboard_page_data(spark, odd_dir).first().document)
+    by_state, months = Counter(), Counter()
+    for row in content["charts"]["months"]["series"]:
+        by_state[row["state"]] += row["orders"] * row["known_customer"]
+        months[row["order_month"]] += row["revenue"] * bool(row["order_month"])
+    assert by_state == Counter(dict(ask(odd_dir, "SELECT state, count() FROM state_orders GROUP BY 1")))
     assert [peak["order_month"] for peak in content["annotations"]["peak_months"]] == [max(months, key=months.get)]
     assert "SP" in content["filters"]["states"] and "2017-H2" in content["filters"]["half_years"]
     assert all(chart["title"] and chart["source"] and chart["series"] for chart in content["charts"].values())
 
 
+def test_the_cross_filter_reads_each_fact_once(spark, stored_dir, capsys):
+    all_jobs()["state_cross_filter"](spark, stored_dir).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Location")]
+    assert [sum(f"/{name}]" in line for line in scans) for name in FACTS] == [1, 1]
+
+
 def test_an_empty_page_is_still_a_document(spark, empty_dir):
     content = json.loads(page.dashboard_page_data(spark, empty_dir).first().document)
     assert not any(chart["series"] for chart in content["charts"].values())
