@@ -1,4 +1,4 @@
-"""The command line: load a warehouse, run any job, or ask the views a question in SQL."""
+"""The command line: load a warehouse, run any job, ask the views a question in SQL, or compare two loads."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs import Job, all_jobs, purpose
 from orderlens.plans import load
+from orderlens.quality.differences import compare_warehouses
 from orderlens.session import build_session
 from orderlens.warehouse import views
 from orderlens.warehouse.slices import Slice
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("exports", help="folder with the nine exports")
     loading.add_argument("warehouse", help="folder for the six tables")
     loading.add_argument("--database", help="also define the tables and views in this catalog database")
+    loading.add_argument("--flat", action="store_true", help="don't partition the tables; enough for small exports")
 
     running = commands.add_parser("run", parents=[result], help="run one job")
     running.add_argument("job")
@@ -60,7 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     asking = commands.add_parser("sql", parents=[result], help="query the tables and views by name")
     asking.add_argument("warehouse")
     asking.add_argument("query")
-    asking.add_argument("--database", default=load.DEFAULT_DATABASE)
+
+    comparing = commands.add_parser("diff", parents=[result], help="list the rows in which two warehouses differ")
+    comparing.add_argument("old")
+    comparing.add_argument("new")
+    comparing.add_argument("--location", help="folder for the table of differences")
     return parser
 
 
@@ -78,18 +84,21 @@ def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse = load.load_all(spark, options.exports, options.warehouse)
+    warehouse = load.load_all(spark, options.exports, options.warehouse, partitioned=not options.flat)
     if options.database:
         views.publish(warehouse, options.database)
     return load.run_report(spark, options.exports, options.warehouse).orderBy("table_name", "metric")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    views.publish(Warehouse(spark, options.warehouse), options.database)
-    spark.catalog.setCurrentDatabase(options.database)
+    Warehouse(spark, options.warehouse).open()
     return spark.sql(options.query)
 
 
+def _diff(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return compare_warehouses(spark, options.old, options.new, options.location)
+
+
 def _print_jobs() -> None:
     for module, jobs in groupby(all_jobs().values(), lambda job: job.__module__):
         print(module)
@@ -113,7 +122,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(error))
         result = job(build_session(options.master), options.data, **job_arguments)
     else:
-        result = {"load": _load, "sql": _sql}[options.command](build_session(options.master), options)
+        command = {"load": _load, "sql": _sql, "diff": _diff}[options.command]
+        result = command(build_session(options.master), options)
 
     if options.output:
         result.write.format(options.format).options(header=True, escape='"').save(options.output)

@@ -1,7 +1,9 @@
 """Keeping stored tables current between full loads.
 
-Each job creates its table from the full export if the ``location`` has none yet, and then applies
-the updates. Running one again, also after a stop, leaves the same table.
+Each job creates its table from the full export if the ``location`` has none yet, and then applies one
+delivery. What a table has absorbed is logged beside it, and the rows that a delivery names are derived
+anew from the exports and that log. Deliveries may therefore come in any order, again, or after a stop,
+and the table always equals a rebuild.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from orderlens.functions.times import month_of
 from orderlens.operators.joins import matching, union_all
 from orderlens.operators.running import with_neighbour
 from orderlens.operators.summaries import large_groups, latest_per_key
-from orderlens.plans.ingest import dropped_payment_totals
 from orderlens.sources.catalog import Sources
-from orderlens.sources.drops import drop_records, read_drops
-from orderlens.sources.schemas import CUSTOMERS, LINE_NO, ORDER_REVIEWS, ORDERS
+from orderlens.sources.drops import drop_records, no_drops, read_drops
+from orderlens.sources.schemas import CUSTOMERS, LINE_NO, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS
+from orderlens.storage.history import History
 from orderlens.storage.scratch import output_folder, stage, staged
 from orderlens.storage.table import StoredTable
 from orderlens.warehouse import facts
@@ -29,6 +31,7 @@ from orderlens.warehouse.star import build_table
 from orderlens.warehouse.store import Warehouse
 
 UPDATE_ORDER = ("exported_at", "update_id")
+DROP_ORDER = ("file_name", "position")
 
 MAX_VERSIONS_PER_TASK = 1_000_000
 
@@ -38,37 +41,79 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates, "order_id", UPDATE_ORDER)
 
 
-def _loaded_table(sources: Sources, location: str | None, name: str) -> StoredTable:
-    table = Warehouse.sized_for(sources.spark, sources.data_dir, location).table(name)
+def loaded_table(sources: Sources, location: str | None, name: str) -> StoredTable:
+    """The warehouse table ``name``, loaded from the exports first if it isn't there."""
+    table = Warehouse(sources.spark, location).table(name)
     return table if table.exists() else table.replace(build_table(sources, name))
 
 
-def merge_order_updates(fact: StoredTable, updates: DataFrame, sources: Mapping[str, DataFrame]) -> None:
-    """Rebuild only the updated orders, and rewrite only the months that they leave or enter.
+def _applied_versions(table: StoredTable, updates: DataFrame) -> DataFrame:
+    """Log the updates that are newer than what ``table`` has absorbed, and give all that it ever has."""
+    history = History(table, "versions", updates.schema)
+    history.add_newer(updates, "order_id", UPDATE_ORDER)
+    return history.read()
 
-    The fact keeps no version, so ``updates`` must not be older than what it has already absorbed.
-    A stored column that the updates don't carry keeps its value.
+
+def merge_into_orders(
+    fact: StoredTable,
+    sources: Mapping[str, DataFrame],
+    updates: DataFrame | None = None,
+    drops: DataFrame | None = None,
+) -> None:
+    """Rebuild only the orders named in ``updates`` or ``drops``, and rewrite only the months that they leave or enter.
+
+    Dropped payments and reviews add to those of the exports, and wait in the log if their order is
+    still unknown. A stored column that the updates don't carry keeps its value.
     """
-    with staged(latest_updates(updates).drop(*UPDATE_ORDER)) as latest:
-        children = {name: matching(sources[name], latest, "order_id") for name in facts.ROLLUPS}
-        rows, stored = facts.order_fact(latest, children), fact.read()
-        extra = [quoted(name) for name in stored.columns if name not in rows.columns]
-        if extra:
-            rows = rows.join(matching(stored, latest, "order_id").select("order_id", *extra), "order_id", "left")
-        fact.merge(rows.select(*map(quoted, stored.columns)), ["order_id"])
+    spark, named, dropped = fact.spark, [], {}
+    for source in (ORDER_PAYMENTS, ORDER_REVIEWS):
+        records = drop_records(no_drops(spark) if drops is None else drops, source)
+        records = records.select(*DROP_ORDER, "order_id", *facts.MEASURED[source.name]).dropna(subset="order_id")
+        history = History(fact, source.name, records.schema)
+        if drops is not None:
+            history.add_unseen(records := stage(records), DROP_ORDER)
+        named.append(records.select("order_id"))
+        dropped[source.name] = history.read()
+    if updates is not None:
+        named.append(updates.select("order_id"))
+
+    with staged(union_all(named).distinct()) as touched:
+        stored = fact.read()
+        orders = matching(stored, touched, "order_id").drop(*facts.DERIVED)
+        if updates is not None:
+            latest = latest_updates(matching(_applied_versions(fact, updates), touched, "order_id"))
+            unchanged = [name for name in orders.columns if name not in latest.columns]
+            updated = latest.join(orders.select("order_id", *map(quoted, unchanged)), "order_id", "left")
+            orders = union_all([updated, orders.join(latest, "order_id", "left_anti")])
+        children = {name: matching(sources[name], touched, "order_id") for name in facts.ROLLUPS}
+        later = {name: matching(rows, touched, "order_id") for name, rows in dropped.items()}
+        # Exported payments have no file name and so sort before all dropped ones.
+        payments = union_all([children[facts.PAYMENTS], later[facts.PAYMENTS]])
+        children[facts.PAYMENTS] = payments.withColumn(LINE_NO, F.struct(*DROP_ORDER, LINE_NO))
+        children[facts.REVIEWS] = union_all([children[facts.REVIEWS], later[facts.REVIEWS]])
+        fact.merge(facts.order_fact(orders, children).select(*map(quoted, stored.columns)), ["order_id"])
 
 
 def fact_orders_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge re-exported orders into the stored order fact, which then equals a rebuild from the latest versions."""
     sources = Sources(spark, data_dir)
-    fact = _loaded_table(sources, location, "fact_orders")
-    merge_order_updates(fact, sources["order_updates"], sources)
+    fact = loaded_table(sources, location, "fact_orders")
+    merge_into_orders(fact, sources, updates=sources["order_updates"])
+    return fact.read()
+
+
+def fact_orders_drop_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Bring the payments and reviews of the drops into the stored order fact, without waiting for a full load."""
+    sources = Sources(spark, data_dir)
+    fact = loaded_table(sources, location, "fact_orders")
+    merge_into_orders(fact, sources, drops=read_drops(spark, data_dir))
     return fact.read()
 
 
 def merge_item_context(fact: StoredTable, updates: DataFrame) -> None:
-    """Give the stored items of updated orders their order's new customer, purchase time, status and month."""
-    with staged(latest_updates(updates).select(*facts.ORDER_CONTEXT)) as latest:
+    """Give the stored items of updated orders their order's newest customer, purchase time, status and month."""
+    updates = updates.select(*facts.ORDER_CONTEXT, *UPDATE_ORDER)
+    with staged(latest_updates(matching(_applied_versions(fact, updates), updates, "order_id"))) as latest:
         stored = fact.read()
         items = stored.drop(*(name for name in facts.ORDER_CONTEXT if name != "order_id"))
         fact.merge(facts.item_fact(items, latest, "inner").select(*map(quoted, stored.columns)), ["order_id"])
@@ -77,42 +122,11 @@ def merge_item_context(fact: StoredTable, updates: DataFrame) -> None:
 def order_items_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Carry re-exported orders over to the stored item fact, so that product and seller views agree with the orders."""
     sources = Sources(spark, data_dir)
-    fact = _loaded_table(sources, location, "order_items_detail")
+    fact = loaded_table(sources, location, "order_items_detail")
     merge_item_context(fact, sources["order_updates"])
     return fact.read()
 
 
-def merge_order_drops(fact: StoredTable, drops: DataFrame, sources: Mapping[str, DataFrame]) -> None:
-    """Recompute payment and score of the orders named in ``drops``, whose records follow those of the exports.
-
-    The figures are derived anew rather than added to, so ``drops`` must be all since the last full export.
-    """
-    later_payments = dropped_payment_totals(drops).drop("payments")
-    later_reviews = drop_records(drops, ORDER_REVIEWS).select("order_id", "review_score")
-    with staged(later_payments.select("order_id").union(later_reviews.select("order_id")).distinct()) as touched:
-        payments, reviews = (matching(sources[name], touched, "order_id") for name in (facts.PAYMENTS, facts.REVIEWS))
-        in_turn = enumerate([facts.payment_totals(payments), later_payments])
-        children = {
-            facts.PAYMENTS: union_all(totals.withColumn(LINE_NO, F.lit(turn)) for turn, totals in in_turn),
-            facts.REVIEWS: union_all([reviews, later_reviews]),
-        }
-        stored = fact.read()
-        outdated = {*later_payments.columns, *later_reviews.columns} - {"order_id"}
-        rows = facts.with_rollups(matching(stored, touched, "order_id").drop(*outdated), children)
-        fact.merge(rows.select(*map(quoted, stored.columns)), ["order_id"])
-
-
-def fact_orders_drop_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Bring the payments and reviews of the drops into the stored order fact, without waiting for a full load.
-
-    Run it after ``fact_orders_upsert``, which rebuilds updated orders from the full exports alone.
-    """
-    sources = Sources(spark, data_dir)
-    fact = _loaded_table(sources, location, "fact_orders")
-    merge_order_drops(fact, read_drops(spark, data_dir), sources)
-    return fact.read()
-
-
 def _summary_month() -> Column:
     return F.coalesce(month_of(facts.PURCHASED), F.lit("unknown"))
 
@@ -132,19 +146,19 @@ def monthly_summary(orders: DataFrame, items: DataFrame, refreshed: bool) -> Dat
 
 
 def refresh_months(summary: StoredTable, orders: DataFrame, updates: DataFrame, items: DataFrame) -> list[str]:
-    """Recompute the months in which an updated order lay before or lies now, and return them.
+    """Recompute the months in which an updated order has ever been counted or now lies, and return them.
 
-    ``orders`` are the versions that the summary was last computed from.
+    ``orders`` is the full export that the summary was first computed from.
     """
     orders = orders.select(*ORDERS.required)
-    with staged(latest_updates(updates).select(*ORDERS.required)) as latest:
-        both_versions = orders.join(latest, "order_id", "left_semi").unionByName(latest)
-        touched = sorted(row[0] for row in both_versions.select(_summary_month()).distinct().collect())
-        if touched:
-            current = orders.join(latest, "order_id", "left_anti").unionByName(latest)
-            months = monthly_summary(current.where(_summary_month().isin(touched)), items, refreshed=True)
-            summary.recover()
-            summary.rewrite(months, touched)
+    applied = _applied_versions(summary, updates.select(*ORDERS.required, *UPDATE_ORDER))
+    versions = matching(union_all([orders, applied]), updates, "order_id")
+    touched = sorted(row[0] for row in versions.select(_summary_month()).distinct().collect())
+    if touched:
+        latest = latest_updates(applied).select(*ORDERS.required)
+        current = orders.join(applied, "order_id", "left_anti").unionByName(latest)
+        summary.recover()
+        summary.rewrite(monthly_summary(current.where(_summary_month().isin(touched)), items, refreshed=True), touched)
     return touched
 
 
@@ -159,11 +173,14 @@ def changed_month_refresh(spark: SparkSession, data_dir: str, location: str | No
 
 
 def merge_customer_drops(dimension: StoredTable, drops: DataFrame) -> DataFrame:
-    """Apply each customer's last dropped record. Returns the ids that were ``inserted`` or ``updated``."""
-    records = drop_records(drops, CUSTOMERS).where(F.col("customer_id").isNotNull())
+    """Apply each customer's last record of all drops so far. Returns the ids that were ``inserted`` or ``updated``."""
+    records = stage(drop_records(drops, CUSTOMERS).where(F.col("customer_id").isNotNull()))
+    history = History(dimension, "records", records.schema)
+    history.add_newer(records, "customer_id", DROP_ORDER)
+    records = matching(history.read(), records, "customer_id")
     whole_row = F.struct(*CUSTOMERS.required)
     change = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != whole_row, "updated")
-    with staged(customer_dimension(latest_per_key(records, "customer_id", ["file_name", "position"]))) as latest:
+    with staged(customer_dimension(latest_per_key(records, "customer_id", DROP_ORDER))) as latest:
         known = matching(dimension.read(), latest, "customer_id").select("customer_id", whole_row.alias("before"))
         compared = latest.join(known, "customer_id", "left").select(*CUSTOMERS.required, change.alias("change"))
         changes = stage(compared.dropna(subset="change"))
@@ -174,7 +191,7 @@ def merge_customer_drops(dimension: StoredTable, drops: DataFrame) -> DataFrame:
 
 def dim_customers_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge customer drops into the stored dimension, and tell for every customer what this run did."""
-    dimension = _loaded_table(Sources(spark, data_dir), location, "dim_customers")
+    dimension = loaded_table(Sources(spark, data_dir), location, "dim_customers")
     changes = merge_customer_drops(dimension, read_drops(spark, data_dir))
     return dimension.read().join(changes, "customer_id", "left").fillna({"change": "unchanged"})
 

@@ -21,7 +21,7 @@ DEFAULT_DATABASE = "orderlens"
 
 
 def _load_one(spark: SparkSession, data_dir: str, location: str | None, name: str) -> DataFrame:
-    table = Warehouse.sized_for(spark, data_dir, location).table(name)
+    table = Warehouse(spark, location).table(name)
     return table.replace(build_table(Sources(spark, data_dir), name)).read()
 
 
@@ -56,19 +56,23 @@ def order_items_detail(spark: SparkSession, data_dir: str, location: str | None
 
 
 def _load_into(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
-    return warehouse.load(partial(build_table, Sources(warehouse.spark, data_dir).open_all()))
+    sources = Sources(warehouse.spark, data_dir).open_all()
+    warehouse.store_views({view.name: view.query_over("") for view in views.VIEWS})
+    return warehouse.load(partial(build_table, sources))
 
 
-def load_all(spark: SparkSession, data_dir: str, location: str | None = None) -> Warehouse:
-    """Build and store all six tables at once. A missing or malformed export fails before any is touched."""
-    warehouse = Warehouse.sized_for(spark, data_dir, location)
+def load_all(spark: SparkSession, data_dir: str, location: str | None = None, partitioned: bool = True) -> Warehouse:
+    """Store all six tables at once, and the views' definitions. A missing export or column fails before any write."""
+    warehouse = Warehouse(spark, location, partitioned)
     _load_into(warehouse, data_dir)
     return warehouse
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, partitioned: bool = True
+) -> DataFrame:
     """The whole batch job: load the warehouse and count each table's rows as read back from storage."""
-    return row_counts(_load_into(Warehouse.sized_for(spark, data_dir, location), data_dir))
+    return row_counts(_load_into(Warehouse(spark, location, partitioned), data_dir))
 
 
 def _row_per_table(
@@ -128,7 +132,7 @@ def load_report(sources: Mapping[str, DataFrame], star: StarSchema) -> DataFrame
         )
         return [F.array(*structs).alias("lines")]
 
-    tables = {**sources, **{name: star.table(name, rollups=()) for name in TABLES}}
+    tables = {**sources, **{name: star.countable(name) for name in TABLES}}
     report = _row_per_table(tables, "table", lines).select(F.inline("lines"))
     return report.groupBy("table_name", "metric").agg(F.sum("value").alias("value"))
 
@@ -153,3 +157,25 @@ def publish_views(
         "view_name",
         lambda name: [F.count("*").alias("row_count"), sum_or_zero(counted[name]).alias("counted")],
     )
+
+
+def describe_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Open the warehouse in ``location`` and list each table's and view's columns with their rows and nulls."""
+    kinds = Warehouse(spark, location).open()
+    objects = {name: spark.table(name) for name in kinds}
+
+    def columns(name: str) -> list[Column]:
+        nulls = (F.struct(F.lit(column), F.count_if(F.isnull(quoted(column)))) for column in objects[name].columns)
+        listed = F.array(*nulls).cast("array<struct<column_name: string, null_count: bigint>>")
+        return [F.lit(kinds[name]).alias("kind"), F.count("*").alias("row_count"), listed.alias("columns")]
+
+    return (
+        _row_per_table(objects, "object_name", columns)
+        .select("*", F.posexplode("columns"))
+        .selectExpr("object_name", "kind", "pos + 1L AS position", "col.column_name", "row_count", "col.null_count")
+    )
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the warehouse, and show what a later session finds there when it is given only the location."""
+    return describe_warehouse(spark.newSession(), load_all(spark, data_dir, location).location)

@@ -1 +1 @@
-SELECT * FROM typed_points WHERE zip_code_prefix IS NOT NULL
+SELECT * FROM typed_points

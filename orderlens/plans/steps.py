@@ -15,9 +15,10 @@ from orderlens.operators.joins import union_all
 from orderlens.plans import load
 from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDER_REVIEWS, ORDERS
+from orderlens.storage.scratch import stage
 from orderlens.warehouse import dimensions, facts, views
 from orderlens.warehouse.facts import ITEMS, PAYMENTS, PURCHASED, REVIEWS
-from orderlens.warehouse.star import StarSchema, build_table, open_star
+from orderlens.warehouse.star import StarSchema, open_star
 from orderlens.warehouse.store import TABLES
 
 
@@ -34,7 +35,7 @@ def coerced_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each source and of each table built from them."""
     sources = Sources(spark, data_dir).open_all()
-    return load.row_counts({**sources, **{name: build_table(sources, name, rollups=()) for name in TABLES}})
+    return load.row_counts({**sources, **{name: StarSchema(sources).countable(name) for name in TABLES}})
 
 
 def stored_row_count(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -56,8 +57,8 @@ def order_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def located_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geocoded points that enter the geography, under its column names."""
-    return dimensions.zip_points(Sources(spark, data_dir)["geolocation"])
+    """All geocoded points under the geography's column names."""
+    return dimensions.renamed_points(Sources(spark, data_dir)["geolocation"])
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +197,8 @@ def items_with_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the map sees: those whose customer's zip prefix is in the geography."""
     star = open_star(spark, data_dir)
-    located = star.customer_orders().join(star.geography().drop("state"), "zip_code_prefix")
+    # Spark can't split a crowded zip while the other side is the aggregate that made the geography.
+    located = star.customer_orders().join(stage(star.geography().drop("state")), "zip_code_prefix")
     return located.select("order_id", "state", "zip_code_prefix", "lat", "lng")
 
 

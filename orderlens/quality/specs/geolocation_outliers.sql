@@ -5,5 +5,5 @@ SELECT line_no, zip_code_prefix,
            + cos(radians(point.lat)) * cos(radians(centre.lat)) * pow(sin(radians(centre.lng - point.lng) / 2),
                2)) END))
        END AS distance_km
-FROM located_points AS point LEFT JOIN placed_zips AS centre USING (zip_code_prefix)
+FROM zip_points AS point LEFT JOIN placed_zips AS centre USING (zip_code_prefix)
 WHERE point.lat IS NOT NULL AND point.lng IS NOT NULL AND (reason = 'out_of_range' OR distance_km > 50)

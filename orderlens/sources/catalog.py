@@ -12,6 +12,7 @@ from orderlens.session import side_by_side
 from orderlens.sources.csv_exports import read_export
 from orderlens.sources.schemas import LINE_NO, WAREHOUSE_SOURCES, source_named
 from orderlens.storage import files
+from orderlens.storage.scratch import stage
 
 
 class Sources(Mapping[str, DataFrame]):
@@ -36,9 +37,14 @@ class Sources(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(WAREHOUSE_SOURCES)
 
-    def open_all(self) -> dict[str, DataFrame]:
-        """All nine sources, opened at once. Fails if one is missing or lacks a column."""
-        return dict(zip(self, side_by_side(self.spark, self.__getitem__, self)))
+    def open_all(self) -> Sources:
+        """Open all nine sources at once. Fails if one is missing or lacks a column."""
+        side_by_side(self.spark, self.raw, self)
+        return self
+
+    def rereadable(self, name: str) -> DataFrame:
+        """A typed source for several passes: its Parquet table, or a staged copy of its CSV export, parsed once."""
+        return self[name] if files.exists(self.spark, self._table(name)) else stage(self[name])
 
     def raw(self, name: str) -> DataFrame:
         """A source as exported, with its times still text."""

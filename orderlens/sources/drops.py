@@ -28,6 +28,14 @@ def read_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_row_per_file(spark.read.text(files.child(data_dir, "drops"), wholetext=True))
 
 
+def has_drops(spark: SparkSession, data_dir: str) -> bool:
+    return any(files.exists(spark, files.child(data_dir, name)) for name in ("export_files.parquet", "drops"))
+
+
+def no_drops(spark: SparkSession) -> DataFrame:
+    return spark.sql("SELECT '' AS file_name, '' AS source_name, '' AS csv_text LIMIT 0")
+
+
 def watch_drops(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """One row per file in ``folder``, as a stream that takes up files as they arrive."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream

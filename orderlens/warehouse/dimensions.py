@@ -36,10 +36,14 @@ def seller_dimension(sellers: DataFrame) -> DataFrame:
     return sellers.select(*SELLERS.required).withColumn("seller_city", title_case("seller_city"))
 
 
+def renamed_points(geolocation: DataFrame) -> DataFrame:
+    """The geocoded points under the geography's column names."""
+    return geolocation.withColumnsRenamed({name: name.removeprefix("geolocation_") for name in geolocation.columns})
+
+
 def zip_points(geolocation: DataFrame) -> DataFrame:
-    """The geocoded points that have a zip prefix, under the geography's column names."""
-    short_names = {name: name.removeprefix("geolocation_") for name in geolocation.columns}
-    return geolocation.withColumnsRenamed(short_names).where(F.col("zip_code_prefix").isNotNull())
+    """Those of :func:`renamed_points` that have a zip prefix."""
+    return renamed_points(geolocation).where(F.col("zip_code_prefix").isNotNull())
 
 
 def first_place_names() -> list[Column]:

@@ -24,6 +24,16 @@ ITEMS = "order_items"
 PAYMENTS = "order_payments"
 REVIEWS = "order_reviews"
 
+# The columns of payments and reviews that their rollups read.
+MEASURED = {PAYMENTS: ("payment_type", "payment_installments", "payment_value"), REVIEWS: ("review_score",)}
+
+# The columns that the order fact adds to an order's own.
+DERIVED = (
+    *("total_items", "revenue", "freight", "total_value", *MEASURED[PAYMENTS], *MEASURED[REVIEWS]),
+    *("delivery_days", "estimated_days", "delivery_delta", "delivered_late"),
+    *("order_date", "order_month", "order_dow", "order_hour"),
+)
+
 # Review scores run from 1 to 5; this one and lower count as bad.
 LOW_SCORE = 2
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from orderlens.warehouse.slices import EVERYTHING, Slice
 from orderlens.warehouse.store import FACTS, TABLES, Warehouse
 
 
-def build_table(sources: Mapping[str, DataFrame], name: str, rollups: Collection[str] = facts.ROLLUPS) -> DataFrame:
+def build_table(sources: Sources, name: str, rollups: Collection[str] = facts.ROLLUPS) -> DataFrame:
     """Derive one warehouse table from typed sources. The order fact gets only the named ``rollups``."""
     match name:
         case "dim_products":
@@ -24,7 +24,7 @@ def build_table(sources: Mapping[str, DataFrame], name: str, rollups: Collection
         case "dim_sellers":
             return dimensions.seller_dimension(sources["sellers"])
         case "dim_geography":
-            return dimensions.geography_dimension(sources["geolocation"])
+            return dimensions.geography_dimension(sources.rereadable("geolocation"))
         case "fact_orders":
             return facts.order_fact(sources["orders"], {child: sources[child] for child in rollups})
         case "order_items_detail":
@@ -35,7 +35,7 @@ def build_table(sources: Mapping[str, DataFrame], name: str, rollups: Collection
 class StarSchema:
     """The six tables of a stored warehouse or of a set of sources, with both facts cut to ``only``."""
 
-    def __init__(self, origin: Warehouse | Mapping[str, DataFrame], only: Slice = EVERYTHING) -> None:
+    def __init__(self, origin: Warehouse | Sources, only: Slice = EVERYTHING) -> None:
         self.origin = origin
         self.only = only
 
@@ -49,6 +49,12 @@ class StarSchema:
         chosen = self.only.of_states(self.customers()).select("customer_id")
         return rows.join(chosen, "customer_id", "left_semi")
 
+    def countable(self, name: str) -> DataFrame:
+        """A table with all its rows, but without the rollups and medians that counting them doesn't need."""
+        if name == "dim_geography" and not isinstance(self.origin, Warehouse):
+            return dimensions.zip_points(self.origin["geolocation"]).select("zip_code_prefix").distinct()
+        return self.table(name, rollups=())
+
     def products(self) -> DataFrame:
         return self.table("dim_products")
 

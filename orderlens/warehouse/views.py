@@ -40,9 +40,12 @@ class View:
         tables = {name: star.table(name, self.rollups) for name in self.tables}
         return next(iter(tables.values())).sparkSession.sql(self.sorted_query if sort else self.query, **tables)
 
+    def query_over(self, prefix: str) -> str:
+        """The sorted query over tables whose names begin with ``prefix``."""
+        return self.sorted_query.format(**{name: f"{prefix}{name}" for name in self.tables})
+
     def definition(self, database: str) -> str:
-        query = self.sorted_query.format(**{name: f"{database}.{name}" for name in self.tables})
-        return f"CREATE OR REPLACE VIEW {database}.{self.name} AS {query}"
+        return f"CREATE OR REPLACE VIEW {database}.{self.name} AS {self.query_over(f'{database}.')}"
 
 
 MONTHLY_REVENUE = View(

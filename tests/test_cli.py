@@ -25,9 +25,12 @@ def test_load_then_report_then_sql(spark, tmp_path, capsys):
     cli.main(["run", "sla_breaches", warehouse, "--states", "SP", "--set", "limit_pct=50", "--output", output])
     assert [tuple(row) for row in spark.read.parquet(output).collect()] == [("2017-11", 2, 1, 50.0, False)]
 
-    cli.main(["sql", warehouse, "SELECT max(category) FROM v_top_categories", "--database", "from_the_shell"])
+    cli.main(["sql", warehouse, "SELECT max(category) FROM v_top_categories"])
     assert "Unknown" in capsys.readouterr().out
 
+    cli.main(["diff", warehouse, warehouse, "--output", output + "-differences"])
+    assert spark.read.parquet(output + "-differences").isEmpty()
+
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])

@@ -20,7 +20,7 @@ from tests.marketplace import money, rows_of, write_tables
 
 
 def test_partitioned_facts_take_updates_twice_and_the_views_follow(spark, odd_dir, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), by_month=True)
+    warehouse = Warehouse(spark, str(tmp_path))
     warehouse.load(partial(build_table, Sources(spark, odd_dir)))
     views.publish(warehouse, "merged")
     for job in (incremental.fact_orders_upsert, incremental.order_items_upsert) * 2:
@@ -35,7 +35,7 @@ def test_drops_reach_the_order_fact_once_and_the_control_totals_notice(spark, sa
         totals = load_control_totals(spark, sample_dir, str(tmp_path)).where("NOT balanced")
         return [(row.table_name, row.measure) for row in totals.collect()]
 
-    Warehouse(spark, str(tmp_path), by_month=True).load(partial(build_table, Sources(spark, sample_dir)))
+    Warehouse(spark, str(tmp_path)).load(partial(build_table, Sources(spark, sample_dir)))
     assert unbalanced() == []
     for _ in range(2):
         merged = incremental.fact_orders_drop_merge(spark, sample_dir, str(tmp_path))
