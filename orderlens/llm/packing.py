@@ -25,7 +25,7 @@ PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binar
 
 
 class Placement(NamedTuple):
-    """``pieces`` pieces of one length, from ``first_rank`` on, go ``per_sequence`` at a time into consecutive sequences."""
+    """``pieces`` of one length, from ``first_rank`` on, go ``per_sequence`` at a time into consecutive sequences."""
 
     length: int
     first_rank: int
@@ -47,20 +47,26 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Placement]
     for length in sorted(histogram, reverse=True):
         if not 0 < length <= capacity:
             raise ValueError(f"A piece of {length} tokens doesn't fit sequences of {capacity}")
-        rank = 0
-        while left := histogram[length] - rank:
+        left, gains = histogram[length], {}
+        while left:
             if patterns and patterns[0][0] + length <= capacity:
                 used, first, count = heapq.heappop(patterns)
-                filled, each = min(count, left), 1
+                _, offset, each = gains.get(first, (count, used, 0))
+                filled, more = min(count, left), 1
                 if filled < count:
                     heapq.heappush(patterns, (used, first + filled, count - filled))
+                    gains[first + filled] = count - filled, offset, each
             else:
-                used, first, each = 0, opened, min(capacity // length, left)
-                filled = left // each
-                opened += filled
-            placements.append(Placement(length, rank, filled * each, first, used, each))
-            heapq.heappush(patterns, (used + each * length, first, filled))
-            rank += filled * each
+                used, first, offset, each, more = 0, opened, 0, 0, min(capacity // length, left)
+                opened += (filled := left // more)
+            gains[first] = filled, offset, each + more
+            heapq.heappush(patterns, (used + more * length, first, filled))
+            left -= filled * more
+        rank = 0
+        for first, (count, offset, each) in gains.items():
+            if each:
+                placements.append(Placement(length, rank, count * each, first, offset, each))
+                rank += count * each
     return placements
 
 
@@ -108,12 +114,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     sizes = stored.select("row", "piece.doc_id", "piece.start", "piece.length")
     plan = plan_packing(dict(sizes.groupBy("length").count().collect()), capacity)
     columns = {name: pa.array([step[i] for step in plan], pa.int64()) for i, name in enumerate(Placement._fields)}
-    # The plan has at most a row per piece of each pattern, which depends on the capacity alone.
-    placements = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(columns)))
+    # Joined by stretches of ranks, a piece meets two placements on average, however many its length has.
+    stretch = sum(step.pieces for step in plan) // max(len(plan), 1) + 1
+    stretches = f"explode(sequence(first_rank DIV {stretch}, (first_rank + pieces - 1) DIV {stretch})) AS stretch"
+    placements = pieces.sparkSession.createDataFrame(pa.table(columns)).selectExpr("*", stretches)
 
     ranked = running_totals(sizes, ["doc_id", "start", "row"], {"number": F.lit(1)}, keys=["length"])
     placed = (
-        ranked.join(placements, "length")
+        ranked.selectExpr("*", f"(number - 1) DIV {stretch} AS stretch")
+        .join(placements, ["length", "stretch"])
         .withColumn("place", F.col("number") - 1 - F.col("first_rank"))
         .where("place >= 0 AND place < pieces")
         .selectExpr(

@@ -68,7 +68,9 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
 def test_a_vocabulary_string_that_merges_never_reach_is_no_whole_token():
     vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
     model = tokenizers.models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")])
-    assert Tokenizer(tokenizers.Tokenizer(model).to_str().encode(), ".json").whole_tokens() == ["a", "ab", "b", "bc", "c"]
+    assert Tokenizer(
+        tokenizers.Tokenizer(model).to_str().encode(), ".json"
+    ).whole_tokens() == ["a", "ab", "b", "bc", "c"]
 
 
 def test_token_counts_of_the_sample(spark, sample_dir):
@@ -103,7 +105,11 @@ def test_a_plan_places_every_rank_once(seed):
     ranks = [(step.length, step.first_rank + i) for step in plan for i in range(step.pieces)]
     assert sorted(ranks) == [(length, rank) for length in sorted(histogram) for rank in range(histogram[length])]
     places = [
-        (step.first_sequence + i // step.per_sequence, step.first_offset + i % step.per_sequence * step.length, step.length)
+        (
+            step.first_sequence + i // step.per_sequence,
+            step.first_offset + i % step.per_sequence * step.length,
+            step.length,
+        )
         for step in plan
         for i in range(step.pieces)
     ]
@@ -112,7 +118,7 @@ def test_a_plan_places_every_rank_once(seed):
 
 
 def test_a_plan_does_not_grow_with_the_corpus():
-    assert len(plan_packing({100: 10**12 + 1, 1: 10**12}, 4096)) < 5_000
+    assert len(plan_packing({100: 10**12 + 1, 1: 10**12}, 4096)) < 10
     with pytest.raises(ValueError):
         plan_packing({65: 1}, 64)
 
