@@ -82,7 +82,8 @@ def index_captures(archives: DataFrame, range_captures: int = RANGE_CAPTURES) ->
     """
     runs = written(spread(archives).mapInArrow(_sorted_runs, f"{CAPTURE_SCHEMA}, url_key string, place long"))
     ranges = max(math.ceil(runs.count() / range_captures), shuffle_partitions(runs))
-    merged = written(runs.repartitionByRange(ranges, *ORDER).mapInArrow(_merged_range, f"{runs.schema.toDDL()}, part int"))
+    divided = runs.repartitionByRange(ranges, *ORDER)
+    merged = written(divided.mapInArrow(_merged_range, f"{runs.schema.toDDL()}, part int"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = merged.groupBy("part").count().select("part", F.sum("count").over(earlier).alias("first"))
     position = F.coalesce("first", F.lit(0)) + F.col("place")

@@ -80,8 +80,8 @@ class DigestIndex:
         texts = one_per_id(documents).select(F.col("doc_id").cast("long"), "text")
         signed = written(texts.select("doc_id", self.digest_of(normalised("text")).alias("digest")))
         hits = written(self._hits(signed))
-        suspects = written(matching(signed, hits, "digest"))
-        suspects = written(texts.join(suspects, "doc_id").select("doc_id", "digest", normalised("text").alias("content")))
+        suspects = texts.join(written(matching(signed, hits, "digest")), "doc_id")
+        suspects = written(suspects.select("doc_id", "digest", normalised("text").alias("content")))
         decisions = signed.join(self._verified(suspects, hits), "doc_id", "left").select(
             "doc_id",
             F.coalesce("keep_id", "doc_id").alias("keep_id"),

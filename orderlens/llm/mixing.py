@@ -69,7 +69,8 @@ def plan_mix(
         settled.append(flown.where("copies = floor(copies)"))
         if most_blocks == 1:
             break
-        flying = flown.where("copies != floor(copies)").withColumn("blocks", F.ceil(2 * F.col("blocks") / block_documents))
+        fewer_blocks = F.ceil(2 * F.col("blocks") / block_documents)
+        flying = flown.where("copies != floor(copies)").withColumn("blocks", fewer_blocks)
         most_blocks = math.ceil(2 * most_blocks / block_documents)
     plan = union_all(settled).drop("blocks").withColumn("copies", F.col("copies").cast("long"))
     return plan.withColumn("taken", F.col("copies") * F.col("size"))
@@ -80,7 +81,8 @@ def mix_sources(
 ) -> DataFrame:
     """The documents with all their columns, each as often as :func:`plan_mix` takes it."""
     documents = one_per_id(documents)
-    taken = written(plan_mix(documents, weights, budget, max_repeats, seed).where("copies > 0").select("doc_id", "copies"))
+    plan = plan_mix(documents, weights, budget, max_repeats, seed)
+    taken = written(plan.where("copies > 0").select("doc_id", "copies"))
     wrapped = documents.select("doc_id", F.struct(*map(quoted, documents.columns)).alias("document"))
     repeated = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
     return wrapped.join(taken, "doc_id").select("document", repeated).select("document.*")

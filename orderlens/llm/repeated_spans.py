@@ -106,8 +106,8 @@ def _each_text(batch: pa.RecordBatch) -> list[np.ndarray]:
 def _anchor_keys(texts: DataFrame, min_length: int) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "data", BATCH_BYTES):
-            blocks = [(row, found[0]) for row, data in enumerate(_each_text(batch)) for found in _anchors(data, min_length)]
-            if blocks:
+            numbered = enumerate(_each_text(batch))
+            if blocks := [(row, found) for row, data in numbered for found, *_ in _anchors(data, min_length)]:
                 rows, found = zip(*blocks)
                 yield pa.record_batch({"doc_id": batch["doc_id"].take(list(rows)), "keys": as_lists(found)})
 
@@ -178,7 +178,8 @@ def _compare_shard(shard: pa.Table, min_length: int) -> pa.Table:
             windows = cut_bytes(windows.ravel(), np.arange(len(rows) + 1) * min_length).cast(pa.binary())
             undecided.append(_findings(ids[rows], positions[rows] - lead, positions[rows], lead, windows))
     rows = np.flatnonzero(ends)
-    return pa.concat_tables([_findings(ids[rows], starts[rows], ends[rows], 0, pa.nulls(len(rows), pa.binary())), *undecided])
+    repeats = _findings(ids[rows], starts[rows], ends[rows], 0, pa.nulls(len(rows), pa.binary()))
+    return pa.concat_tables([repeats, *undecided])
 
 
 def _findings(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, lead: int, windows: pa.Array) -> pa.Table:
@@ -225,9 +226,9 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         borders = np.column_stack([starts - owners, ends - owners]).ravel()
         run_lengths = np.diff(borders, prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(run_lengths)) % 2 == 0, run_lengths)]
-        span_offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
+        span_offsets = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
         removed_before = np.concatenate([[0], np.cumsum(ends - starts)])[span_offsets]
         in_text = [(values - offsets[owners] - owners).astype(np.int32) for values in (starts, ends)]
-        spans = pa.ListArray.from_arrays(span_offsets.astype(np.int32), pa.StructArray.from_arrays(in_text, ["start", "end"]))
-        columns = [batch["doc_id"], np.diff(offsets), spans, cut_bytes(kept, offsets - removed_before).cast(pa.binary())]
-        yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
+        spans = pa.ListArray.from_arrays(span_offsets, pa.StructArray.from_arrays(in_text, ["start", "end"]))
+        kept = cut_bytes(kept, offsets - removed_before).cast(pa.binary())
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "spans": spans, "kept": kept})

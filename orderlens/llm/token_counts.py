@@ -45,7 +45,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = 4096) -
         tokenizer_input("text").alias("text"),
     )
     counted = texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, n_shortcut long")
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "n_shortcut")
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_shortcut")
 
 
 def _counts(tokenizer: Tokenizer, whole_tokens: pa.Array, texts: pa.Array) -> tuple[pa.Array, pa.Array]:

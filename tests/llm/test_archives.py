@@ -44,7 +44,9 @@ def expected_records(payloads: dict[int, str | None], min_bytes: int = 0) -> lis
 def test_the_loser_tree_merges_stably(runs):
     chance = random.Random(runs)
     # 1 and 1.0 tie, and their types show which run they came from.
-    sorted_runs = [sorted(map((int, float)[run % 2], chance.choices(range(9), k=chance.randrange(12)))) for run in range(runs)]
+    sorted_runs = [
+        sorted(map((int, float)[run % 2], chance.choices(range(9), k=chance.randrange(12)))) for run in range(runs)
+    ]
     assert list(map(repr, loser_tree_merge(sorted_runs))) == list(map(repr, sorted(sum(sorted_runs, []))))
 
 
@@ -56,7 +58,9 @@ def test_url_keys():
 
 def test_archiving_the_sample(spark, sample_dir):
     payloads = {page["page_id"]: page["html"] for page in table_rows(sample_dir, "pages")}
-    assert sorted(row[:5] for row in queries.archived_captures(spark, sample_dir).collect()) == expected_records(payloads)
+    assert sorted(
+        row[:5] for row in queries.archived_captures(spark, sample_dir).collect()
+    ) == expected_records(payloads)
 
 
 @pytest.mark.parametrize("min_bytes", [0, 5])
@@ -80,7 +84,9 @@ def test_histories_are_in_global_order_across_many_runs(spark, tmp_path):
     index = index_captures(archives, range_captures=30)
     expected = sorted(rows, key=lambda row: (url_key(row[1]), row[0] * 7919 % 100, row[0]))
     assert archives.count() > 10
-    assert sorted((row.position, row.page_id) for row in index.collect()) == [(i, row[0]) for i, row in enumerate(expected)]
+    assert sorted(
+        (row.position, row.page_id) for row in index.collect()
+    ) == [(i, row[0]) for i, row in enumerate(expected)]
     hot = capture_histories(index).where("url_key = 'org,example)/0'").first()
     assert (hot.first_position, hot.captures, hot.versions) == (0, sum(row[1].endswith("/0") for row in rows), 5)
 

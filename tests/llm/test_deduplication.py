@@ -117,7 +117,9 @@ def test_suffixes_sort_right_even_when_hashes_collide(modulus):
     chance = np.random.default_rng(0)
     for _ in range(20):
         data = chance.integers(0, 2, 300, np.uint8)
-        starts, lengths, groups = chance.integers(0, 260, 30), chance.integers(0, 40, 30), np.sort(chance.integers(0, 3, 30))
+        starts, lengths, groups = chance.integers(0, 260, 30), chance.integers(0, 40, 30), np.sort(
+            chance.integers(0, 3, 30)
+        )
         order, common = sort_suffixes(data, starts, lengths, groups, modulus)
         strings = [(groups[i], data[starts[i] : starts[i] + lengths[i]].tobytes()) for i in order]
         assert sorted(order) == list(range(30)) and strings == sorted(strings)
@@ -160,7 +162,10 @@ def test_repeated_spans_of_odd_rows(odd_documents):
 @pytest.mark.parametrize(("length", "hot_anchor"), [(100, 5), (100, 20_000), (12, 7), (1, 50)])
 def test_repeated_spans_at_the_length_limit_and_with_divided_anchors(spark, length, hot_anchor):
     chance, passage = random.Random(0), prose(1, 60)
-    texts = [f"{prose(seed, 9, 3)}{passage[chance.randrange(40) :][: 97 + seed % 9]}{prose(-seed, 9, 3)}" for seed in range(60)]
+    texts = [
+        f"{prose(seed, 9, 3)}{passage[chance.randrange(40) :][: 97 + seed % 9]}{prose(-seed, 9, 3)}"
+        for seed in range(60)
+    ]
     texts += ["".join(chance.choices("ab", k=400)), "ab" * 200, "é" * 99, "x" + "é" * 50, passage[:99], passage[:100]]
     found = removed_spans(documents(spark, enumerate(texts)), min_length=length, hot_anchor=hot_anchor)
     assert found == spans_by_brute_force(dict(enumerate(texts)), length)

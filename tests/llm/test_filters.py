@@ -83,9 +83,13 @@ def test_url_verdicts_of_the_sample(spark, sample_dir):
     found = {row.page_id: row for row in queries.url_verdicts(spark, sample_dir).collect()}
     for page in table_rows(sample_dir, "pages"):
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
-        fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        fitting = [
+            rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
         rule = max(fitting, key=lambda rule: len(rule.name), default=None)
-        assert found.pop(page["page_id"])[1:5] == (host, path, *((rule.name, rule.verdict) if rule else (None, "allow")))
+        assert found.pop(page["page_id"])[1:5] == (
+            host, path, *((rule.name, rule.verdict) if rule else (None, "allow"))
+        )
     assert not found
 
 
@@ -100,7 +104,9 @@ def measures(text: str) -> tuple:
 
 def test_quality_of_the_sample(spark, sample_dir):
     found = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_dir).collect()}
-    assert {i: row[1:7] for i, row in found.items()} == {i: measures(text) for i, text in sample_texts(sample_dir).items()}
+    assert {i: row[1:7] for i, row in found.items()} == {
+        i: measures(text) for i, text in sample_texts(sample_dir).items()
+    }
     assert not any(row.base_failed and row.kept for row in found.values())
     labelled = [(label["quality"], found[label["doc_id"]]) for label in table_rows(sample_dir, "labels")]
     assert all(row.kept or row.base_failed for quality, row in labelled if quality)
@@ -109,7 +115,9 @@ def test_quality_of_the_sample(spark, sample_dir):
 
 def test_quality_of_odd_rows_needs_no_python(odd_documents, no_documents):
     judged = judge_quality(odd_documents)
-    assert Counter(row[:7] for row in judged.collect()) == Counter((i, *measures(text or "")) for i, text, _ in ODD_ROWS)
+    assert Counter(row[:7] for row in judged.collect()) == Counter(
+        (i, *measures(text or "")) for i, text, _ in ODD_ROWS
+    )
     assert not re.search("Python|Arrow|Pandas", judged._jdf.queryExecution().executedPlan().toString())
     assert judge_quality(no_documents).collect() == []
 
@@ -145,14 +153,16 @@ def test_a_line_goes_only_where_it_is_frequent(spark, no_documents):
 
 
 def test_visible_text(spark):
-    html = '<!DOCTYPE html><style>p{}</style><SCRIPT>t="</p>"</script><ul><li><a href="/">Home</a></li></ul><!-- <p> -->'
-    html += "<p>1 < 2 &amp;lt; <b>3</b><br>next</p><script>never closed"
+    html = '<!DOCTYPE html><style>p{}</style><SCRIPT>t="</p>"</script><ul><li><a href="/">Home</a></li></ul>'
+    html += "<!-- <p> --><p>1 < 2 &amp;lt; <b>3</b><br>next</p><script>never closed"
     texts = pages(spark, [(1, None, html), (2, None, None), (3, None, "<p>" * 50_000)]).select(visible_text("html"))
     assert [re.sub("\n+", "\n", row[0]) for row in texts.collect()] == ["Home\n1 < 2 &lt; 3\nnext", "", ""]
 
 
 def test_boilerplate_of_the_sample(spark, sample_dir):
-    texts = spark.read.parquet(f"{sample_dir}/pages.parquet").select("page_id", visible_text("html"), urls.host_of("url"))
+    texts = spark.read.parquet(f"{sample_dir}/pages.parquet").select(
+        "page_id", visible_text("html"), urls.host_of("url")
+    )
     found = queries.pages_without_boilerplate(spark, sample_dir).collect()
     assert Counter(map(tuple, found)) == without_boilerplate(texts.collect(), 0.1, 3)
     assert 0 < sum(row.n_dropped for row in found) < sum(row.n_lines for row in found) / 2

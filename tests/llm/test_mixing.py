@@ -17,7 +17,11 @@ def targets_by_resharing(sizes: dict, weights: dict, budget: float, max_repeats:
     full: dict = {}
     while rest := [source for source in sizes if source not in full]:
         share = (budget * sum(sizes.values()) - sum(full.values())) / sum(weights[source] for source in rest)
-        above = {source: max_repeats * sizes[source] for source in rest if share * weights[source] > max_repeats * sizes[source]}
+        above = {
+            source: max_repeats * sizes[source]
+            for source in rest
+            if share * weights[source] > max_repeats * sizes[source]
+        }
         if not above:
             return full | {source: share * weights[source] for source in rest}
         full |= above
@@ -25,7 +29,9 @@ def targets_by_resharing(sizes: dict, weights: dict, budget: float, max_repeats:
 
 
 def assert_balanced(plan: list, texts: dict[int, str]) -> None:
-    assert sorted((row.doc_id, row.size) for row in plan) == sorted((i, len(text.encode().split())) for i, text in texts.items())
+    assert sorted((row.doc_id, row.size) for row in plan) == sorted(
+        (i, len(text.encode().split())) for i, text in texts.items()
+    )
     sources = defaultdict(list)
     for row in plan:
         sources[row.source].append(row)
@@ -62,7 +68,9 @@ def test_mixing_odd_rows(odd_documents, no_documents):
 
 def test_many_levels_of_blocks_balance_and_reruns_agree(spark):
     chance = random.Random(0)
-    rows = [(i, "word " * chance.randrange(60), chance.choice(["hot", "hot", "hot", "b", "c", None])) for i in range(600)]
+    rows = [
+        (i, "word " * chance.randrange(60), chance.choice(["hot", "hot", "hot", "b", "c", None])) for i in range(600)
+    ]
     rows += [(600, None, "wordless")]
     plans = [
         sorted(plan_mix(documents(spark, rows).repartition(parts), (3, 1, 2), 1.5, block_documents=16).collect())
