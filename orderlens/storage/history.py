@@ -1,4 +1,4 @@
-"""What a stored table has absorbed since its last full load, kept beside it so that its own columns stay as they are."""
+"""What a stored table has absorbed since its last full load, kept beside it and out of its columns."""
 
 from __future__ import annotations
 

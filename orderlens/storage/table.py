@@ -93,6 +93,11 @@ class StoredTable:
         """Whether the latest write came from this micro-batch, which a restarted stream will offer again."""
         return self._settled(self._state()).batch_id == batch_id
 
+    def last_batch(self) -> int:
+        """The micro-batch that the latest write came from, or -1."""
+        batch_id = self._loaded_state().batch_id
+        return -1 if batch_id is None else batch_id
+
     def history_folder(self, name: str) -> str:
         """A place for what the table has absorbed since its last full load. The next load starts a new one."""
         return files.child(self._side_folder, f"since-{self._loaded_state().load_id}", name)

@@ -17,7 +17,7 @@ from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDER_UPDATES, ORDERS
 from orderlens.storage.scratch import output_folder, staged
 from orderlens.storage.table import StoredTable
-from orderlens.streaming.sinks import catch_up, days_covered, per_batch
+from orderlens.streaming.sinks import BATCH, BatchLog, Lookup, catch_up, days_covered, per_batch
 from orderlens.warehouse.facts import (
     DELIVERED,
     PURCHASED,
@@ -28,11 +28,11 @@ from orderlens.warehouse.facts import (
 )
 
 BURST_GAP_SECONDS = 30 * 60
+COMPACT_EVERY = 20
 
 
-def _with_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Within a batch, where Spark splits whichever customer is hot just then; in a stateful stream it could not."""
-    return orders.join(customers.select("customer_id", F.col("customer_state").alias("state")), "customer_id")
+def _states(customers: DataFrame) -> Lookup:
+    return Lookup(customers.select("customer_id", F.col("customer_state").alias("state")), "customer_id")
 
 
 def _add_counts(table: StoredTable, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
@@ -44,48 +44,80 @@ def _add_counts(table: StoredTable, counts: DataFrame, keys: Sequence[str], batc
     table.merge(union_all([counts, *stored]).groupBy(*keys).agg(*sums), keys, batch_id=batch_id)
 
 
-def current_orders_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, "current_orders", partition_by="order_month")
+class CurrentOrders:
+    """Every order's newest version: a stored table, and a log of the batches that it has not absorbed yet.
 
+    A batch only appends to the log, so its cost doesn't follow the history. Each row keeps the version
+    that wrote it, so an older or repeated update changes nothing.
+    """
 
-def order_upsert_writer(updates: DataFrame, orders: DataFrame, location: str) -> DataStreamWriter:
-    """Merge a stream of raw updates into a table that starts as ``orders``.
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.table = StoredTable(spark, location, "current_orders", partition_by="order_month")
+        columns = ", ".join(f"{name} {kind}" for name, kind in ORDER_UPDATES.types.items())
+        self.log = BatchLog(spark, location, "order_changes", columns)
 
-    Each row keeps the version that wrote it, so an older or repeated update changes nothing.
-    """
-    table = current_orders_table(orders.sparkSession, location)
-    columns = [*ORDERS.required, "update_id", "exported_at", month_of(PURCHASED).alias("order_month")]
-    if not table.exists():
+    def start_from(self, orders: DataFrame) -> None:
         unversioned = {name: F.lit(None).cast(ORDER_UPDATES.types[name]) for name in UPDATE_ORDER}
-        table.replace(orders.withColumns(unversioned).select(*columns))
+        self.table.replace(self._laid_out(orders.withColumns(unversioned)))
+
+    def read(self) -> DataFrame:
+        newer = self._newer()
+        return self.table.read().join(newer, "order_id", "left_anti").unionByName(newer).drop("order_month")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = F.struct(*UPDATE_ORDER)
-        updated_before = matching(table.read().dropna(subset="update_id"), batch, "order_id")
+    def compact(self, batch_id: int) -> None:
+        """Merge the log, which ends with ``batch_id``, into the table."""
+        self.table.recover()
+        self.table.merge(self._newer(), ["order_id"], batch_id=batch_id)
+
+    def _laid_out(self, versions: DataFrame) -> DataFrame:
+        return versions.select(*ORDERS.required, "update_id", "exported_at", month_of(PURCHASED).alias("order_month"))
+
+    def _newer(self) -> DataFrame:
+        logged, version = self.log.read(F.col(BATCH) > self.table.last_batch()), F.struct(*UPDATE_ORDER)
+        updated_before = matching(self.table.read().dropna(subset="update_id"), logged, "order_id")
         known = updated_before.select("order_id", version).toDF("known_id", "known")
         outdated = (F.col("order_id") == F.col("known_id")) & (version <= F.col("known"))
-        newer = latest_updates(ORDER_UPDATES.typed(batch)).join(known, outdated, "left_anti")
-        table.merge(newer.select(*columns), ["order_id"])
+        return self._laid_out(latest_updates(logged).join(known, outdated, "left_anti"))
 
-    return per_batch(updates, location, table.name, merge)
+
+def order_upsert_writer(
+    updates: DataFrame, orders: DataFrame, location: str, compact_every: int = COMPACT_EVERY
+) -> DataStreamWriter:
+    """Add a stream of raw updates to the :class:`CurrentOrders` that start as ``orders``."""
+    current = CurrentOrders(orders.sparkSession, location)
+    if not current.table.exists():
+        current.start_from(orders)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        current.log.append(latest_updates(ORDER_UPDATES.typed(batch)), batch_id)
+        if batch_id - current.table.last_batch() >= compact_every:
+            current.compact(batch_id)
+
+    return per_batch(updates, location, current.table.name, add)
 
 
 def stream_order_upsert(
-    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Keep a table of every order's current version up to date from the stream of re-exported orders."""
     sources, location = Sources(spark, data_dir), output_folder(spark, location)
-    catch_up(order_upsert_writer(sources.stream("order_updates", files_per_batch), sources["orders"], location))
-    return current_orders_table(spark, location).read().drop("order_month")
+    updates = sources.stream("order_updates", files_per_batch)
+    catch_up(order_upsert_writer(updates, sources["orders"], location, compact_every))
+    return CurrentOrders(spark, location).read()
 
 
 def hourly_orders_writer(orders: DataFrame, customers: DataFrame, location: str) -> DataStreamWriter:
     """Count a stream of raw orders per state and hour, and add each batch to ``hourly_orders``."""
     table = StoredTable(orders.sparkSession, location, "hourly_orders", partition_by="month")
+    states = _states(customers)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         counts = (
-            _with_state(ORDERS.typed(batch).where(has_purchase_time()), customers)
+            states.joined(ORDERS.typed(batch).where(has_purchase_time()))
             .groupBy("state", F.window(PURCHASED, "1 hour"))
             .agg(F.count("*").alias("orders"), F.count_if(F.col("order_status") == "canceled").alias("canceled_orders"))
             .select("state", F.col("window.start").alias("hour_start"), "orders", "canceled_orders")
@@ -110,12 +142,12 @@ def sla_alerts_writer(
 ) -> DataStreamWriter:
     """Keep ``sla_alerts`` at the seven-day windows that breach the limit; punctual stragglers can lift an alert."""
     windows, alerts = (StoredTable(orders.sparkSession, location, name) for name in ("sla_windows", "sla_alerts"))
-    keys = ["state", "window_start"]
+    keys, states = ["state", "window_start"], _states(customers)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         arrived = with_delivery_spans(ORDERS.typed(batch)).where(is_delivered() & has_delivery_days())
         weeks = (
-            _with_state(arrived, customers)
+            states.joined(arrived)
             .groupBy("state", F.window(DELIVERED, "7 days", "1 day"))
             .agg(F.count("*").alias("delivered_orders"), F.count_if("delivered_late").alias("late_orders"))
             .select("state", date_of("window.start").alias("window_start"), "delivered_orders", "late_orders")
@@ -162,15 +194,13 @@ def purchase_bursts_writer(orders: DataFrame, customers: DataFrame, location: st
     with a third of all orders thus brings at most 48 rows per day to the window.
     """
     table = bursts_table(orders.sparkSession, location)
-    buyers = customers.select("customer_id", BUYER).dropna()
+    buyers = Lookup(customers.select("customer_id", BUYER).dropna(), "customer_id")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         if table.holds_batch(batch_id):
             return
         slots = (
-            ORDERS.typed(batch)
-            .where(has_purchase_time())
-            .join(buyers, "customer_id")
+            buyers.joined(ORDERS.typed(batch).where(has_purchase_time()))
             .groupBy(BUYER, F.window(PURCHASED, f"{BURST_GAP_SECONDS} seconds"))
             .agg(
                 F.min(PURCHASED).alias("burst_start"), F.max(PURCHASED).alias("burst_end"), F.count("*").alias("orders")
@@ -185,7 +215,7 @@ def purchase_bursts_writer(orders: DataFrame, customers: DataFrame, location: st
             near = table.read().where(days_covered(new, "end_day", before=1, after=None)).join(new, BUYER, "left_semi")
             # The old bursts come along with no orders, which deletes those that a longer one has absorbed.
             rows = union_all([_joined_up(union_all([near, new])), near.withColumn("orders", F.lit(0))])
-            table.merge(rows, [BUYER, "burst_start"], keep=F.col("orders") > 0, batch_id=batch_id)
+            table.merge(rows, [BUYER, "burst_start", "start_month"], keep=F.col("orders") > 0, batch_id=batch_id)
 
     return per_batch(orders, location, table.name, fold)
 

@@ -13,7 +13,7 @@ from orderlens.sources.schemas import ORDER_ITEMS, ORDER_PAYMENTS
 from orderlens.storage import files
 from orderlens.storage.scratch import output_folder
 from orderlens.storage.table import StoredTable
-from orderlens.streaming.sinks import catch_up, checkpointed, per_batch
+from orderlens.streaming.sinks import Lookup, catch_up, checkpointed, per_batch
 from orderlens.warehouse.facts import ITEMS, is_delivered
 from orderlens.warehouse.star import StarSchema
 
@@ -25,8 +25,8 @@ def category_revenue_writer(items: DataFrame, star: StarSchema, location: str) -
     inside a stateful stream it could not.
     """
     table = StoredTable(items.sparkSession, location, "category_revenue")
-    orders = star.orders().where(is_delivered()).select("order_id", "order_month")
-    categories = star.products().select("product_id", "category")
+    orders = Lookup(star.orders().where(is_delivered()).select("order_id", "order_month"), "order_id")
+    categories = Lookup(star.products().select("product_id", "category"), "product_id")
 
     def totals(rows: DataFrame) -> DataFrame:
         sums = F.sum("items_sold").alias("items_sold"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")
@@ -35,7 +35,7 @@ def category_revenue_writer(items: DataFrame, star: StarSchema, location: str) -
     def add(batch: DataFrame, batch_id: int) -> None:
         if table.holds_batch(batch_id):
             return
-        sold = ORDER_ITEMS.typed(batch).join(orders, "order_id").join(categories, "product_id")
+        sold = categories.joined(orders.joined(ORDER_ITEMS.typed(batch)))
         rows = sold.select("order_month", "category", F.lit(1).alias("items_sold"), F.col("price").alias("revenue"))
         if table.exists():
             table.rewrite(totals(rows.unionByName(table.read())), batch_id=batch_id)

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their checkpointed writer and a table that takes each batch once."""
+"""What the streaming jobs share: their checkpointed writer, a table that takes each batch once, and lookups."""
 
 from __future__ import annotations
 
@@ -10,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
 from orderlens.storage import files
+from orderlens.storage.scratch import stage
 from orderlens.storage.table import no_rows
 
 BATCH = "batch_id"
+POINT_LOOKUP_KEYS = 1_000
 
 
 def checkpointed(stream: DataFrame, location: str, name: str) -> DataStreamWriter:
@@ -65,3 +67,20 @@ class BatchLog:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(StructType(list(self.schema)).add(BATCH, LongType())).parquet(self.path)
         return (rows if batches is None else rows.where(batches)).drop(BATCH)
+
+
+class Lookup:
+    """A large, fixed table that every batch joins on ``key``. It is stored once, narrow and sorted by that key."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._key = key
+        self._rows = stage(rows.orderBy(key))
+
+    def joined(self, batch: DataFrame) -> DataFrame:
+        """An inner join within the batch, where Spark splits whichever key is hot just then.
+
+        The keys of a small batch go to the Parquet reader, which skips the pages that hold none of them.
+        """
+        keys = [row[0] for row in batch.select(self._key).dropna().distinct().take(POINT_LOOKUP_KEYS + 1)]
+        rows = self._rows if len(keys) > POINT_LOOKUP_KEYS else self._rows.where(F.col(self._key).isin(keys))
+        return batch.join(rows, self._key)

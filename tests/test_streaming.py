@@ -9,8 +9,9 @@ import pytest
 
 from orderlens.jobs import all_jobs
 from orderlens.specs import specification
+from orderlens.streaming.orders import stream_order_upsert
 from orderlens.streaming.sales import stream_payment_drops
-from tests.comparing import assert_matches
+from tests.comparing import assert_matches, data_files
 from tests.marketplace import add_part, write_tables
 from tests.running import started_ahead
 
@@ -61,6 +62,19 @@ def test_shuffled_waves_with_repeated_batches(deliveries, name):
     deliveries[name,].result()
 
 
+def test_order_batches_only_append_until_they_are_compacted(spark, odd_tables, tmp_path):
+    updates, location = odd_tables["raw_order_updates"][::-1], tmp_path / "stored"
+    data_dir = write_tables(tmp_path / "data", {**odd_tables, "raw_order_updates": updates[::4]})
+    stored = []
+    for wave in range(4):
+        if wave:
+            add_part(data_dir, "raw_order_updates", updates[wave::4])
+        found = stream_order_upsert(spark, data_dir, str(location), compact_every=3)
+        assert_matches(found, specification("stream_order_upsert"), data_dir)
+        stored.append(data_files(location / "current_orders"))
+    assert stored[0] == stored[1] != stored[2] == stored[3]
+
+
 def test_each_payment_file_is_loaded_once(spark, odd_tables, odd_dir, tmp_path):
     (tmp_path / "drops").mkdir()
     location = tmp_path / "stored"
