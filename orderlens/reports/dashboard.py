@@ -64,13 +64,14 @@ def state_cross_filter(spark: SparkSession, data_dir: str, states: Collection[st
     """
     star = open_star(spark, data_dir, Slice(states=states))
     charts = {"order_month": views.MONTHLY_REVENUE, "payment_type": views.PAYMENT_METHODS}
+    money = F.when(F.grouping("order_month") == 0, money_sum("revenue")).otherwise(money_sum("payment_value"))
     cells = (
         star.orders(ITEMS, PAYMENTS)
         .groupingSets([["order_status"], *(["order_status", key] for key in charts)], "order_status", *charts)
         .agg(
             F.coalesce(*(F.when(F.grouping(key) == 0, view.name) for key, view in charts.items())).alias("chart"),
             F.count("*").alias("orders"),
-            F.when(F.grouping("order_month") == 0, money_sum("revenue")).otherwise(money_sum("payment_value")).alias("money"),
+            money.alias("money"),
         )
     )
     is_funnel = F.isnull("chart")

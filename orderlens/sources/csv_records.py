@@ -17,6 +17,9 @@ POSITION = ("file_path", "file_block_start", "row_id")
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _OPEN_AT_END = rf'\A\uFEFF?+(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 
+# Whether a split begins inside quotes.
+_WAYS = ("true", "false")
+
 
 def _opens(line: str) -> str:
     return f"""({line} LIKE '%"%' AND {line} RLIKE r'{_OPEN_AT_END}')"""
@@ -61,14 +64,14 @@ def _mended(lines: DataFrame) -> DataFrame:
     )
     in_block = "OVER (PARTITION BY file_path, file_block_start ORDER BY row_id)"
     scanned = _scanned(steps, block, "row_id").selectExpr(
-        "*", *(f"lag(coalesce(fixes, {way}) != flips, 1, {way}) {in_block} AS inside_if_{way}" for way in ("true", "false"))
+        "*", *(f"lag(coalesce(fixes, {way}) != flips, 1, {way}) {in_block} AS inside_if_{way}" for way in _WAYS)
     )
     scanned = scanned.selectExpr(
         *POSITION,
         "line",
         "fixes",
         "flips",
-        *(f"max(if(inside_if_{way}, NULL, row_id)) {in_block} AS start_if_{way}" for way in ("true", "false")),
+        *(f"max(if(inside_if_{way}, NULL, row_id)) {in_block} AS start_if_{way}" for way in _WAYS),
     )
     last_lines = scanned.groupBy(*block).agg(F.max_by(F.struct(*scanned.columns[-4:]), "row_id").alias("last"))
 
@@ -77,7 +80,8 @@ def _mended(lines: DataFrame) -> DataFrame:
     begun = (
         _scanned(last_lines.select(*block, "last.*"), block[:1], "file_block_start")
         .selectExpr("*", "coalesce(fixes, false) != flips AS ends_inside")
-        .selectExpr("*", f"lag(ends_inside, 1, false) {in_file} AS inside", f"lead(false, 1, true) {in_file} AS is_last")
+        .selectExpr("*", f"lag(ends_inside, 1, false) {in_file} AS inside")
+        .selectExpr("*", f"lead(false, 1, true) {in_file} AS is_last")
         .selectExpr("*", "if(inside, start_if_true, start_if_false) AS row_id")
         .selectExpr(
             *block,

@@ -47,7 +47,8 @@ TRUE_VALUES = {
     "delivery_days_model": "order_id, delivery_days FROM completed_orders WHERE delivery_days IS NOT NULL",
     "low_review_model": """order_id, review_score <= 2 FROM completed_orders
         WHERE delivery_days IS NOT NULL AND review_score IS NOT NULL""",
-    "freight_model": "DISTINCT order_id, order_item_id, freight_value FROM order_items_detail WHERE freight_value IS NOT NULL",
+    "freight_model": """DISTINCT order_id, order_item_id, freight_value FROM order_items_detail
+        WHERE freight_value IS NOT NULL""",
 }
 
 
@@ -134,7 +135,9 @@ def test_hubs_lie_amid_their_orders(results, ask):
     hubs, orders = np.array([(row.hub - 1, row.orders) for row in rows]).T
     at_nearest, spread_left = clustering_quality(points, hubs, orders)
     assert len({row[2:] for row in rows}) == 8 and at_nearest > 0.999 and spread_left <= 0.25
-    served = ask("SELECT zip_code_prefix, count() FROM state_orders JOIN placed_zips USING (zip_code_prefix) GROUP BY 1")
+    served = ask(
+        "SELECT zip_code_prefix, count() FROM state_orders JOIN placed_zips USING (zip_code_prefix) GROUP BY 1"
+    )
     assert_same_rows([row[:2] for row in rows], served)
     for hub, *position in {row[2:] for row in rows}:
         assert math.dist(position, np.average(points[hubs == hub - 1], 0, orders[hubs == hub - 1])) <= 0.05

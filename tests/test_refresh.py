@@ -52,7 +52,11 @@ def test_an_order_that_moves_twice_and_a_late_older_update(spark, tmp_path):
         "raw_order_items": rows_of("raw_order_items", *((f"o{n}", 1, "p", "s", None, money(5)) for n in (1, 2))),
         "export_files": rows_of(
             "export_files",
-            ("p1.csv", "order_payments", "order_id,payment_type,payment_installments,payment_value\no2,pix,1,4\no3,pix,1,9"),
+            (
+                "p1.csv",
+                "order_payments",
+                "order_id,payment_type,payment_installments,payment_value\no2,pix,1,4\no3,pix,1,9",
+            ),
         ),
     }
     moves = [(1, 2, "delivered", "2018-03"), (2, 3, "canceled", "2018-04"), (3, 1, "delivered", "2018-05")]
@@ -60,7 +64,9 @@ def test_an_order_that_moves_twice_and_a_late_older_update(spark, tmp_path):
     for update_id, day, status, month in moves:
         updates = [(update_id, datetime(2018, 9, day), "o2", "c", status, f"{month}-01 00:00:00")]
         updates += [(9, datetime(2018, 9, 9), "o3", "c", "created", "2018-04-02 00:00:00")] * (update_id == 3)
-        data_dir = write_tables(tmp_path / str(update_id), {**tables, "raw_order_updates": rows_of("raw_order_updates", *updates)})
+        data_dir = write_tables(
+            tmp_path / str(update_id), {**tables, "raw_order_updates": rows_of("raw_order_updates", *updates)}
+        )
         summary = incremental.changed_month_refresh(spark, data_dir, location)
         orders = incremental.fact_orders_upsert(spark, data_dir, location)
         items = incremental.order_items_upsert(spark, data_dir, location)
@@ -70,7 +76,9 @@ def test_an_order_that_moves_twice_and_a_late_older_update(spark, tmp_path):
     assert_same_rows(summary.collect(), [("2018-01", 1, 1, 5.0, False), ("2018-04", 2, 0, 0.0, True)])
     expected = [("o1", "delivered", "2018-01", None), ("o2", "canceled", "2018-04", 4), ("o3", "created", "2018-04", 9)]
     assert_same_rows(orders.select("order_id", "order_status", "order_month", "payment_value").collect(), expected)
-    assert_same_rows(items.select("order_id", "order_status", "order_month").collect(), [row[:3] for row in expected[:2]])
+    assert_same_rows(
+        items.select("order_id", "order_status", "order_month").collect(), [row[:3] for row in expected[:2]]
+    )
 
     # A full load forgets what the table before it had absorbed.
     load.fact_orders(spark, data_dir, location)
@@ -100,13 +108,17 @@ def test_a_load_over_stale_tables_stops_is_repeated_and_reopens(spark, odd_dir,
     views.publish(warehouse, "reloaded")
     assert all(spark.table(f"reloaded.{name}").columns == rows.column_names for name, rows in clean.items())
     stored = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
-    assert_matches(load.describe_warehouse(spark.newSession(), str(tmp_path)), specification("warehouse_reopen"), odd_dir)
+    assert_matches(
+        load.describe_warehouse(spark.newSession(), str(tmp_path)), specification("warehouse_reopen"), odd_dir
+    )
     assert stored == {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
 
 
 def test_differences_are_symmetric_and_pass_over_repeats_and_rounding(spark):
     columns = "id long, part long, score double, note string"
-    one = frame(spark, columns, [(1, 1, 0.1, None), (1, 1, 0.1, None), (1, 2, 1.0, "a"), (2, 1, None, None), (3, 1, 1.0, "a")])
+    one = frame(
+        spark, columns, [(1, 1, 0.1, None), (1, 1, 0.1, None), (1, 2, 1.0, "a"), (2, 1, None, None), (3, 1, 1.0, "a")]
+    )
     other = frame(spark, columns, [(1, 1, 0.1 + 1e-12, None), (1, 2, None, "A"), (3, 1, 1.0, "a"), (4, 1, None, None)])
     for old, new, lost, gained in ((one, other, "2:1", "4:1"), (other, one, "4:1", "2:1")):
         expected = [("1:2", "updated", "score,note"), (lost, "deleted", None), (gained, "inserted", None)]

@@ -121,24 +121,49 @@ def test_every_series_of_the_page_adds_up_to_its_view(spark, sample_dir, page_co
     def assert_adds_up(chart, keys, measures, expected):
         sums = defaultdict(lambda: [0] * len(measures))
         for row in page_content["charts"][chart]["series"]:
-            if row["state"] in (only.states or [row["state"]]) and row["half_year"] in (only.half_years or [row["half_year"]]):
+            chosen = {"state": only.states, "half_year": only.half_years}
+            if all(values is None or row[name] in values for name, values in chosen.items()):
                 key = tuple(row[name] for name in keys)
                 sums[key] = [total + row[name] for total, name in zip(sums[key], measures)]
-        expected = {row[: len(keys)]: pytest.approx([float(value or 0) for value in row[len(keys) :]]) for row in expected.collect()}
+        expected = {
+            row[: len(keys)]: pytest.approx([float(value or 0) for value in row[len(keys) :]])
+            for row in expected.collect()
+        }
         assert expected and sums == expected
 
     def view(name, *columns):
         return all_jobs()[name](spark, sample_dir, only).select(*columns)
 
-    assert_adds_up("months", ["order_month"], ["orders", "revenue"], view("v_monthly_revenue", "order_month", "orders", "revenue"))
+    assert_adds_up(
+        "months", ["order_month"], ["orders", "revenue"], view("v_monthly_revenue", "order_month", "orders", "revenue")
+    )
     assert_adds_up("statuses", ["order_status"], ["orders"], view("v_order_funnel", "order_status", "orders"))
-    assert_adds_up("payments", ["payment_type"], ["orders", "paid"], view("v_payment_methods", "payment_type", "orders", "total_paid"))
-    assert_adds_up("categories", ["category"], ["items_sold", "revenue"], view("v_top_categories", "category", "items_sold", "revenue"))
-    assert_adds_up("activity", ["dow_number", "order_hour"], ["orders"], view("activity_heatmap", "dow_number", "order_hour", "orders"))
-    squares = view("v_customer_geo", "*").where("abs(lat) <= 90 AND abs(lng) <= 180").groupBy(F.floor("lat"), F.floor("lng"))
+    assert_adds_up(
+        "payments",
+        ["payment_type"],
+        ["orders", "paid"],
+        view("v_payment_methods", "payment_type", "orders", "total_paid"),
+    )
+    assert_adds_up(
+        "categories",
+        ["category"],
+        ["items_sold", "revenue"],
+        view("v_top_categories", "category", "items_sold", "revenue"),
+    )
+    assert_adds_up(
+        "activity",
+        ["dow_number", "order_hour"],
+        ["orders"],
+        view("activity_heatmap", "dow_number", "order_hour", "orders"),
+    )
+    squares = view("v_customer_geo", "*").where(
+        "abs(lat) <= 90 AND abs(lng) <= 180"
+    ).groupBy(F.floor("lat"), F.floor("lng"))
     assert_adds_up("map", ["lat", "lng"], ["orders", "spend"], squares.sum("orders", "total_value"))
 
-    selection = (not only.states, not only.half_years, *((chosen or [None])[0] for chosen in (only.states, only.half_years)))
+    selection = (
+        not only.states, not only.half_years, *((chosen or [None])[0] for chosen in (only.states, only.half_years))
+    )
     table = [row for row in page_content["charts"]["sellers"]["series"] if tuple(row.values())[:4] == selection]
     ranked = view("v_seller_performance", "seller_id", "revenue").collect()
     expected = [(None, sum(row.revenue or 0 for row in ranked[3:])), *ranked[:3]]

@@ -109,7 +109,9 @@ def read_in_pieces(spark, folder, text, split="4k"):
 def test_one_rule_ends_records_at_every_size(spark, tmp_path, split, quoted_breaks):
     notes = {"plain": "plain", '"a ""b"", c"': 'a "b", c', "lone\rCR": "lone\rCR", '5" disk': '5" disk', '"\r"': "\r"}
     if quoted_breaks:
-        notes |= {'"a\r\nb\n\n""c"",\n"': 'a\r\nb\n\n"c",\n', '"\no9,x,1,1,""y"""': '\no9,x,1,1,"y"', '6" disk': '6" disk'}
+        notes |= {
+            '"a\r\nb\n\n""c"",\n"': 'a\r\nb\n\n"c",\n', '"\no9,x,1,1,""y"""': '\no9,x,1,1,"y"', '6" disk': '6" disk'
+        }
     text, expected = ",".join(ORDER_PAYMENTS.required) + ",note\r\n", []
     for number, (ending, (written, note)) in enumerate(product(["\n", "\r\n", "\n\n\r\n"], notes.items())):
         text += f"o{number},card,1,1.00,{written}{ending}"
@@ -152,7 +154,9 @@ def test_a_huge_file_with_quoted_line_breaks_is_shared_among_tasks(spark, tmp_pa
 
 
 def among_broken_lines(note):
-    return "\n".join([",".join(ORDER_PAYMENTS.required) + ",note", *['o1,card,1,1.00,"a\nb"'] * 900, f"o2,card,1,1.00,{note}"])
+    return "\n".join(
+        [",".join(ORDER_PAYMENTS.required) + ",note", *['o1,card,1,1.00,"a\nb"'] * 900, f"o2,card,1,1.00,{note}"]
+    )
 
 
 def test_a_huge_file_with_a_stray_quote_is_still_read_whole(spark, tmp_path):
