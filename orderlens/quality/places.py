@@ -23,7 +23,7 @@ def geolocation_outliers(spark: SparkSession, data_dir: str, max_km: float = 50)
     possible = on_globe("lat", "lng")
     reason = F.when(possible, "far").otherwise("out_of_range")
     return (
-        zip_points(with_line_numbers(sources["geolocation"]))
+        zip_points(with_line_numbers(sources.rereadable("geolocation")))
         .dropna(subset=["lat", "lng"])
         .join(centres, "zip_code_prefix", "left")
         .withColumn("distance_km", F.when(possible, distance_km("lat", "lng", "zip_lat", "zip_lng")))

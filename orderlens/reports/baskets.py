@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.baskets import Baskets
 from orderlens.operators.components import connected_components, with_component_totals
+from orderlens.operators.joins import look_up
 from orderlens.storage.scratch import stage
 from orderlens.warehouse.facts import is_delivered
 from orderlens.warehouse.slices import EVERYTHING, Slice
@@ -26,7 +27,7 @@ def products_bought_together(spark: SparkSession, data_dir: str, only: Slice = E
     baskets = _product_baskets(spark, data_dir, only)
     pairs = baskets.repeated_pairs().toDF("product_a", "product_b", "orders_together")
     for side in ("a", "b"):
-        pairs = pairs.join(baskets.items().toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        pairs = look_up(pairs, baskets.items().toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"], "inner")
     lift = F.col("orders_together") * float(baskets.count()) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import percent
 from orderlens.functions.times import parse_time
-from orderlens.operators.joins import union_all
+from orderlens.operators.joins import look_up, matching, union_all
 from orderlens.operators.running import running_totals
 from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
@@ -85,11 +85,12 @@ def prior_ratings(
     sale = ["order_id", "seller_id"]
     crowded = answers.groupBy("order_id").agg(F.count("*").alias("answers")).where(F.col("answers") > few_answers)
     volumes = sales.groupBy("seller_id").agg(F.count("*").alias("sales"))
-    visits = stage(sales.join(crowded, "order_id").join(volumes, "seller_id").where("answers > sales").select(*sale))
+    weighed = look_up(look_up(sales, crowded, ["order_id"], "inner"), volumes, ["seller_id"], "inner")
+    visits = stage(weighed.where("answers > sales").select(*sale))
     timed = sales.join(purchases, "order_id")
     copied = sales.join(visits, sale, "left_anti").join(answers, "order_id")
     visitors = timed.join(visits.toDF("visited", "seller_id"), "seller_id")
-    visited = answers.join(visits.select("order_id").distinct(), "order_id")
+    visited = matching(answers, visits, "order_id")
     events = [
         timed.select(_timeline_of("seller", "seller_id"), "time", *sale),
         copied.select(_timeline_of("seller", "seller_id"), "time", "reviews", "points"),

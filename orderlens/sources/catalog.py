@@ -26,6 +26,7 @@ class Sources(Mapping[str, DataFrame]):
         self.spark = spark
         self.data_dir = str(data_dir)
         self._opened: dict[str, DataFrame] = {}
+        self._parsed: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -44,7 +45,11 @@ class Sources(Mapping[str, DataFrame]):
 
     def rereadable(self, name: str) -> DataFrame:
         """A typed source for several passes: its Parquet table, or a staged copy of its CSV export, parsed once."""
-        return self[name] if files.exists(self.spark, self._table(name)) else stage(self[name])
+        rows = self[name]
+        with self._locks[name]:
+            if name not in self._parsed:
+                self._parsed[name] = rows if files.exists(self.spark, self._table(name)) else stage(rows)
+            return self._parsed[name]
 
     def raw(self, name: str) -> DataFrame:
         """A source as exported, with its times still text."""
