@@ -13,6 +13,7 @@ import random
 from collections.abc import Mapping, Sequence
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from orderlens.operators.joins import look_up, union_all
 from orderlens.operators.running import running_totals
 
 BLOCK_DOCUMENTS = 1024
+LANDING_TRADES = 2
 _SETTLED = 1e-9
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -112,12 +114,12 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: float) -> Data
 
 def _flown(rows: DataFrame, seed: int, level: int) -> DataFrame:
     def fly_block(block: pa.Table) -> pa.Table:
-        # Long documents go first, so that short ones are more likely to be left for the landing.
+        # Neighbours of similar size settle each other in the fewest steps.
         block = block.drop_columns("block").sort_by([("size", "descending"), ("doc_id", "ascending")])
         sizes, copies = block["size"].to_pylist(), block["copies"].to_pylist()
         left = fly(sizes, copies, random.Random(f"{seed} {level} {block['doc_id'][0]}"))
         if block["blocks"][0].as_py() == 1:
-            land(sizes, copies, left)
+            land(sizes, block["copies"].to_pylist(), copies, left)
         return block.set_column(block.column_names.index("copies"), "copies", pa.array(copies, pa.float64()))
 
     blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(level)), "blocks"))
@@ -151,8 +153,12 @@ def _settles(copies: list[float], unit: int) -> bool:
     return copies[unit].is_integer()
 
 
-def land(sizes: Sequence[int], copies: list[float], left: Sequence[int]) -> None:
-    """Round the fractions ``left`` so that the words change least, and then the number of documents."""
+def land(sizes: Sequence[int], expected: Sequence[float], copies: list[float], left: Sequence[int]) -> None:
+    """Round the fractions ``left`` so that the words change least, and then the number of documents.
+
+    The flight tends to leave the longest document, and half of that can be much for a small source. A few
+    trades of a document that was rounded up for one that was rounded down close most of that gap.
+    """
 
     def errors(rounded: Sequence[int]) -> tuple[float, float]:
         changes = [whole - copies[unit] for unit, whole in zip(left, rounded)]
@@ -161,3 +167,12 @@ def land(sizes: Sequence[int], copies: list[float], left: Sequence[int]) -> None
     best = min(product(*((math.floor(copies[unit]), math.ceil(copies[unit])) for unit in left)), key=errors)
     for unit, whole in zip(left, best):
         copies[unit] = float(whole)
+    for _ in range(LANDING_TRADES):
+        words, surplus = np.array(sizes), np.subtract(copies, expected)
+        up, down, gap = np.flatnonzero(surplus > _SETTLED), np.flatnonzero(surplus < -_SETTLED), surplus @ words
+        gaps = np.abs(gap - words[up, None] + words[down])
+        if gaps.min(initial=math.inf) >= abs(gap):
+            break
+        given, taken = np.unravel_index(gaps.argmin(), gaps.shape)
+        copies[up[given]] -= 1
+        copies[down[taken]] += 1

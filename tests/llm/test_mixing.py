@@ -58,7 +58,11 @@ def test_the_flight_keeps_both_totals_and_every_expectation():
 
 
 def test_mixing_the_sample(spark, sample_dir):
-    assert_balanced(queries.source_mix(spark, sample_dir).collect(), sample_texts(sample_dir))
+    plan, taken = queries.source_mix(spark, sample_dir).collect(), Counter()
+    assert_balanced(plan, sample_texts(sample_dir))
+    for row in plan:
+        taken[row.source, row.target] += row.taken
+    assert all(words == pytest.approx(target, rel=0.005) for (_, target), words in taken.items())
 
 
 def test_mixing_odd_rows(odd_documents, no_documents):
