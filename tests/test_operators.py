@@ -21,6 +21,7 @@ from orderlens.operators.running import running_totals
 from orderlens.operators.spatial import nearest_sites, proximity_links
 from orderlens.operators.summaries import fill_days, latest_per_key, with_margins
 from orderlens.plans.steps import orders_with_positions
+from orderlens.storage.scratch import stage
 from tests.comparing import assert_same_rows
 from tests.marketplace import frame
 
@@ -213,8 +214,9 @@ def without_broadcasts(spark):
     return session
 
 
-def largest_share(rows, task):
-    counts = [row["count"] for row in rows.groupBy(task).count().collect()]
+def largest_share(written_rows):
+    """Of the rows, in the file of a single task."""
+    counts = [row["count"] for row in written_rows.groupBy("_metadata.file_name").count().collect()]
     return max(counts) / sum(counts)
 
 
@@ -222,7 +224,7 @@ def test_a_product_in_half_the_rows_is_spread_over_tasks(without_broadcasts):
     rows = without_broadcasts.range(0, 40_000, numPartitions=16).selectExpr(
         "id DIV 2 AS basket", "if(id % 2 = 0, -1, id % 5001) AS item"
     )
-    assert largest_share(Baskets(rows, "basket", "item")._graded, "_metadata.file_name") < 0.2
+    assert largest_share(Baskets(rows, "basket", "item")._graded) < 0.2
 
 
 def test_a_zip_with_half_the_orders_is_spread_over_tasks(without_broadcasts, large_dir, tmp_path):
@@ -232,7 +234,7 @@ def test_a_zip_with_half_the_orders_is_spread_over_tasks(without_broadcasts, lar
     zips = F.expr(f"if(hash(customer_id) % 2 = 0, {crowded}, customer_zip_code_prefix)")
     customers = without_broadcasts.read.parquet(f"{large_dir}/raw_customers.parquet")
     customers.withColumn("customer_zip_code_prefix", zips).write.parquet(f"{tmp_path}/raw_customers.parquet")
-    assert largest_share(orders_with_positions(without_broadcasts, str(tmp_path)), F.spark_partition_id()) < 0.2
+    assert largest_share(stage(orders_with_positions(without_broadcasts, str(tmp_path)))) < 0.2
 
 
 def test_latest_per_key_keeps_nulls_of_the_winner(spark):
