@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import look_up
-from orderlens.storage.scratch import stage
+from orderlens.storage.scratch import Iterations, stage
 
 
 def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataF
     The links have two columns of node ids; their direction and any repeats don't matter.
     """
     one, other = (F.col(name) for name in links.columns)
-    edges = stage(_edges(links.where(one != other), F.greatest(one, other), F.least(one, other)))
+    iterations = Iterations()
+    edges = iterations.stage(_edges(links.where(one != other), F.greatest(one, other), F.least(one, other)))
     while not _only_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = iterations.stage(_small_star(_large_star(edges)))
     roots = edges.select(F.col("high").alias(node), F.col("low").alias("component"))
     return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
 

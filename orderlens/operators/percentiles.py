@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.joins import look_up, union_all
 from orderlens.operators.summaries import large_groups
-from orderlens.storage.scratch import stage
+from orderlens.storage.scratch import Iterations
 
 MAX_VALUES_PER_TASK = 1_000_000
 HISTOGRAM_BINS = 4096
@@ -91,14 +91,15 @@ def _brackets(
 
     position = (F.sum("size").over(Window.partitionBy(*group)) - 1) * F.col("fraction")
     ranks = {"first": F.floor(position), "last": F.ceil(position)}
-    brackets = stage(_bins_holding(_histogram(values, [*group, "fraction"], _log_bin(bins)).withColumns(ranks), group))
+    histogram, iterations = _histogram(values, [*group, "fraction"], _log_bin(bins)), Iterations()
+    brackets = iterations.stage(_bins_holding(histogram.withColumns(ranks), group))
 
     closed = (F.col("size") == 0) | (F.col("low") == F.col("high"))
     too_wide = (F.col("size") > max_values) & ~closed
     while not brackets.where(too_wide).isEmpty():
         inside = look_up(values, brackets.where(too_wide), group, "inner").where("value BETWEEN low AND high")
         narrowed = _bins_holding(_histogram(inside, [*group, *ranks], _even_bin(bins)), group)
-        brackets = stage(union_all([brackets.where(~too_wide), narrowed]))
+        brackets = iterations.stage(union_all([brackets.where(~too_wide), narrowed]))
 
     ends = {"low": F.col("low"), "high": F.col("high"), "closed": closed}
     return brackets.groupBy(*keys).agg(

@@ -56,3 +56,19 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder.path)
     finally:
         folder.remove()
+
+
+class Iterations:
+    """Staging for a loop in which each result derives from the one before: only the latest copy is kept."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "orderlens-stage")
+        folder.remove_on_exit()
+        copy = _written(rows, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return copy

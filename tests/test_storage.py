@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.storage import files
-from orderlens.storage.scratch import stage, staged
+from orderlens.storage.scratch import Iterations, stage, staged
 from orderlens.storage.table import IncompleteTableError, StoredTable
 from tests.comparing import assert_same_rows, data_files
 from tests.marketplace import frame
@@ -118,3 +118,10 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
         paths = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (lasting, passing)]
     assert all(path.is_relative_to(shared) for path in paths)
     assert [path.exists() for path in paths] == [True, False]
+
+
+def test_a_loop_keeps_only_its_latest_copy(spark):
+    iterations = Iterations()
+    first = iterations.stage(spark.range(5))
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    assert iterations.stage(first.where("id > 1")).count() == 3 and not first_file.exists()
