@@ -25,8 +25,11 @@ from orderlens.storage.scratch import stage
 # Up to so many files, opening each is a faster way to learn their headers than a pass of the executors.
 FEW_FILES = 64
 
+# A plain file of this size is no burden for one task to hold.
+SMALL_FILE_BYTES = 32 * 1024 * 1024
 
-def read_export(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+
+def read_export(spark: SparkSession, folder: str, source: Source, small_file: int = SMALL_FILE_BYTES) -> DataFrame:
     """An export's fields as text, bound by each file's own header, with missing markers as null.
 
     The export is named like ``orders.csv`` or ``<prefix>_orders_dataset.csv``, or is a folder
@@ -40,9 +43,10 @@ def read_export(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     found = list(islice(files.data_files(spark, pattern), FEW_FILES + 1))
     if not found:
         raise FileNotFoundError(f"No export of {source.name} in {folder}")
-    records = read_records(spark, pattern)
-    headers = set()
-    if len(found) <= FEW_FILES:
+    are_few = len(found) <= FEW_FILES
+    are_small = are_few and all(file.path.endswith(".csv") and file.size <= small_file for file in found)
+    records, headers = read_records(spark, pattern, are_small), set()
+    if are_few:
         headers = set(side_by_side(spark, lambda file: files.first_line(spark, file.path), found)) - {None}
     if len(headers) == 1:
         layouts = {headers.pop(): records}

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 POSITION = ("file_path", "file_block_start", "row_id")
 
 # A quote opens a field only at its start; elsewhere it is text.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
 _OPEN_AT_END = rf'\A\uFEFF?+(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
+_RECORD_OR_REST = rf"\G(\uFEFF?+{_FIELD}(?:,{_FIELD})*+(?=\n|\z)|(?s:.+))\n?"
+_UNCLOSED = "raise_error(concat('A quoted field is never closed in ', file_path))"
 
 # Whether a split begins inside quotes.
 _WAYS = ("true", "false")
@@ -37,14 +39,26 @@ def unterminated(line: str) -> str:
     return f"if(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})"
 
 
-def read_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """Each ``record`` of the files, headers included, with its ``POSITION``. An unclosed quote is an error."""
+def read_records(spark: SparkSession, pattern: str, small_files: bool) -> DataFrame:
+    """Each ``record`` of the files, headers included, with its ``POSITION``. An unclosed quote is an error.
+
+    Where records span lines, ``small_files`` are each cut up by one task. That only spares the shuffles.
+    """
     lines = read_lines(spark, pattern)
-    if not lines.select("line").where(_opens("line")).isEmpty():
-        lines = _mended(lines)
+    if not lines.where(_opens("line")).isEmpty():
+        lines = _cut_whole(spark, pattern) if small_files else _mended(lines)
     return lines.where("line NOT IN ('', '\\r')").selectExpr(*POSITION, f"{unterminated('line')} AS record")
 
 
+def _cut_whole(spark: SparkSession, pattern: str) -> DataFrame:
+    records = f"posexplode(regexp_extract_all(value, r'{_RECORD_OR_REST}')) AS (row_id, line)"
+    return (
+        spark.read.text(pattern, wholetext=True, recursiveFileLookup=True)
+        .selectExpr("_metadata.file_path", "_metadata.file_block_start", records)
+        .selectExpr(*POSITION, f"if({_opens('line')}, {_UNCLOSED}, line) AS line")
+    )
+
+
 def _scanned(steps: DataFrame, within: list[str], order: str) -> DataFrame:
     """Replace what each step does by what all steps up to it do.
 
@@ -76,7 +90,6 @@ def _mended(lines: DataFrame) -> DataFrame:
     last_lines = scanned.groupBy(*block).agg(F.max_by(F.struct(*scanned.columns[-4:]), "row_id").alias("last"))
 
     in_file = "OVER (PARTITION BY file_path ORDER BY file_block_start)"
-    unclosed = "raise_error(concat('A quoted field is never closed in ', file_path))"
     begun = (
         _scanned(last_lines.select(*block, "last.*"), block[:1], "file_block_start")
         .selectExpr("*", "coalesce(fixes, false) != flips AS ends_inside")
@@ -85,7 +98,7 @@ def _mended(lines: DataFrame) -> DataFrame:
         .selectExpr("*", "if(inside, start_if_true, start_if_false) AS row_id")
         .selectExpr(
             *block,
-            f"if(is_last AND ends_inside, {unclosed}, inside) AS inside",
+            f"if(is_last AND ends_inside, {_UNCLOSED}, inside) AS inside",
             f"lag(if(row_id IS NULL, NULL, struct(file_block_start, row_id))) IGNORE NULLS {in_file} AS carried",
         )
     )

@@ -76,7 +76,7 @@ def test_parts_bind_by_their_own_header(spark, tmp_path):
 def test_large_files_are_split_only_between_records_and_keep_their_order(spark, tmp_path, note):
     lines = (f"o{number % 7},type{number},1,1.00,{note}\n" for number in range(3000))
     (tmp_path / "order_payments.csv").write_text(",".join(ORDER_PAYMENTS.required) + ",note\n" + "".join(lines))
-    payments = ORDER_PAYMENTS.typed(read_export(splitting(spark, "8k"), str(tmp_path), ORDER_PAYMENTS))
+    payments = ORDER_PAYMENTS.typed(read_export(splitting(spark, "8k"), str(tmp_path), ORDER_PAYMENTS, small_file=1000))
     assert payments.rdd.getNumPartitions() > 1
     expected = [(f"o{first}", len(range(first, 3000, 7)), 1, f"type{first}") for first in range(7)]
     assert_same_rows(payment_totals(payments).collect(), expected)
@@ -97,16 +97,16 @@ def test_many_parts_are_grouped_by_the_executors(spark, tmp_path):
     assert_same_rows(read_export(spark, str(parts.parent), SELLERS).select(*SELLERS.required).collect(), expected)
 
 
-def read_in_pieces(spark, folder, text, split="4k"):
-    """Read ``text`` as a payments export that is split many times, with each note in file order."""
+def read_in_pieces(spark, folder, text, split="4k", small_file=0):
+    """Read ``text`` as a payments export that counts as large and is split many times, with each note in file order."""
     (folder / "order_payments.csv").write_bytes(text.encode())
-    payments = read_export(splitting(spark, split), str(folder), ORDER_PAYMENTS)
+    payments = read_export(splitting(spark, split), str(folder), ORDER_PAYMENTS, small_file)
     return payments.rdd.getNumPartitions(), payments.orderBy("line_no").select("order_id", "note").collect()
 
 
-@pytest.mark.parametrize("split", ["128m", "17"], ids=["whole", "split within every line"])
+@pytest.mark.parametrize("size", [("128m", 10**6), ("128m", 0), ("17", 0)], ids=["small", "one split", "many splits"])
 @pytest.mark.parametrize("quoted_breaks", [False, True])
-def test_one_rule_ends_records_at_every_size(spark, tmp_path, split, quoted_breaks):
+def test_one_rule_ends_records_at_every_size(spark, tmp_path, size, quoted_breaks):
     notes = {"plain": "plain", '"a ""b"", c"': 'a "b", c', "lone\rCR": "lone\rCR", '5" disk': '5" disk', '"\r"': "\r"}
     if quoted_breaks:
         notes |= {
@@ -116,7 +116,7 @@ def test_one_rule_ends_records_at_every_size(spark, tmp_path, split, quoted_brea
     for number, (ending, (written, note)) in enumerate(product(["\n", "\r\n", "\n\n\r\n"], notes.items())):
         text += f"o{number},card,1,1.00,{written}{ending}"
         expected.append((f"o{number}", note))
-    _, found = read_in_pieces(spark, tmp_path, text + "   \nshort,card", split)
+    _, found = read_in_pieces(spark, tmp_path, text + "   \nshort,card", *size)
     assert_same_rows(found, [*expected, ("   ", None), ("short", None)], ordered=True)
 
 
@@ -165,9 +165,10 @@ def test_a_huge_file_with_a_stray_quote_is_still_read_whole(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("note", "error"), [('"swallows\no3,card,1,1.00,x', "never closed"), ("a,b", "More fields")])
-def test_what_would_lose_data_is_refused(spark, tmp_path, note, error):
+@pytest.mark.parametrize("small_file", [0, 10**6])
+def test_what_would_lose_data_is_refused(spark, tmp_path, note, error, small_file):
     with pytest.raises(Exception, match=error):
-        read_in_pieces(spark, tmp_path, among_broken_lines(note))
+        read_in_pieces(spark, tmp_path, among_broken_lines(note), small_file=small_file)
 
 
 def test_unknown_missing_and_incomplete_sources_fail(spark, tmp_path):
