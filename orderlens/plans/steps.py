@@ -143,9 +143,8 @@ def zip_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first city and the first state that the export gives for each zip prefix, as written."""
-    return dimensions.zip_points(
-        Sources(spark, data_dir)["geolocation"]
-    ).groupBy("zip_code_prefix").agg(*dimensions.first_place_names())
+    points = dimensions.zip_points(Sources(spark, data_dir)["geolocation"])
+    return points.groupBy("zip_code_prefix").agg(*dimensions.first_place_names())
 
 
 def item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
