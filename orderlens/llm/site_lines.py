@@ -44,7 +44,8 @@ def drop_site_boilerplate(
     lines = F.when(F.col("text") == "", F.array()).otherwise(F.split("text", "\n"))
     lined = texts.select("id", "site", lines.alias("lines"))
     common = written(_boilerplate(lined, max_share, min_pages))
-    kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("boilerplate", _line_key(line)), F.lit(False)))
+    keyed = F.transform("lines", lambda line: F.struct(line.alias("text"), _line_key(line).alias("key")))
+    kept = F.filter(keyed, lambda line: ~_is_boilerplate(line["key"]))["text"]
     return (
         look_up(lined, common, ["site"])
         .select("id", "site", F.size("lines").cast("long").alias("n_lines"), kept.alias("kept"))
@@ -63,8 +64,17 @@ def _line_key(line: Column) -> Column:
     return F.when(line.rlike(WORD), F.xxhash64(F.btrim(line, F.lit(" \t\v\f\r"))))
 
 
+def _is_boilerplate(key: Column) -> Column:
+    """A binary search in the site's keys. Scanning them for every line would be quadratic on very long pages."""
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get("boilerplate", place + step) <= key, place + step).otherwise(place)
+
+    return F.coalesce(F.get("boilerplate", F.aggregate("steps", F.lit(0), advance)) == key, F.lit(False))
+
+
 def _boilerplate(lined: DataFrame, max_share: float, min_pages: int) -> DataFrame:
-    """Per site, the keys of its frequent lines.
+    """Per site, the sorted keys of its frequent lines, and the halving ``steps`` that search them.
 
     However large a site is, it has at most ``1 / max_share`` times as many as its mean page has lines.
     """
@@ -80,5 +90,6 @@ def _boilerplate(lined: DataFrame, max_share: float, min_pages: int) -> DataFram
         look_up(frequent, totals, ["site"], "inner")
         .where(F.col("holders") / F.col("pages") > max_share)
         .groupBy("site")
-        .agg(F.collect_list("line").alias("boilerplate"))
+        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"), F.count("*").alias("keys"))
+        .selectExpr("site", "boilerplate", "transform(sequence(length(bin(keys)) - 1, 0), bit -> 1 << bit) AS steps")
     )

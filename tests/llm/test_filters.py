@@ -152,6 +152,16 @@ def test_a_line_goes_only_where_it_is_frequent(spark, no_documents):
     assert drop_site_boilerplate(no_documents, "doc_id", "source").collect() == []
 
 
+def test_boilerplate_lists_of_every_length_are_searched_whole(spark):
+    lengths = [*range(1, 18), 63, 64, 65, 150_000]
+    shared = {length: "\n".join(f"line {number}" for number in range(length)) for length in lengths}
+    rows = [(i, f"own {i}\n{text}\n\nend {i}", f"site{length}") for length, text in shared.items() for i in range(3)]
+    found = drop_site_boilerplate(documents(spark, rows), "doc_id", "source").collect()
+    assert Counter((row.text, row.n_dropped) for row in found) == Counter(
+        (f"own {i}\n\nend {i}", length) for length in lengths for i in range(3)
+    )
+
+
 def test_visible_text(spark):
     html = '<!DOCTYPE html><style>p{}</style><SCRIPT>t="</p>"</script><ul><li><a href="/">Home</a></li></ul>'
     html += "<!-- <p> --><p>1 < 2 &amp;lt; <b>3</b><br>next</p><script>never closed"
