@@ -17,7 +17,7 @@ from orderlens.llm.repeated_spans import remove_repeated_spans
 from orderlens.llm.site_lines import drop_site_boilerplate, visible_text
 from orderlens.llm.token_counts import count_tokens
 from orderlens.llm.tokenizing import tokenizer_path
-from orderlens.llm.url_reputation import Rule, judge_urls
+from orderlens.llm.url_reputation import Rule, judge_urls, quality_outcomes
 from orderlens.llm.warc import write_archives
 from orderlens.storage.scratch import output_folder
 
@@ -34,10 +34,9 @@ MIX_WEIGHTS, MIX_BUDGET, MIX_MAX_REPEATS = (3, 1, 2), 1.5, 2
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. Its outcome is the label with its id: bad if of low quality or toxic."""
-    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    outcomes = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
-    return judge_urls(read_table(spark, data_dir, "pages"), outcomes, URL_RULES)
+    """Allow or block every page by its URL. A host's reputation comes from the quality of the crawled pages."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, quality_outcomes(pages), URL_RULES)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

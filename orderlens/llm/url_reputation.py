@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import priors, urls
 from orderlens.llm.corpus import written
+from orderlens.llm.host_quality import QualityRules, measure
+from orderlens.llm.site_lines import visible_text
 from orderlens.operators.joins import look_up
 
+# A sound page repeats its headline as its title, so it may hold more repeats than a document.
+PAGE_RULES = QualityRules(max_repeat_percent=50)
+
 
 class Rule(NamedTuple):
     """``allow`` or ``block`` for a host and all its subdomains, where the path starts with ``path``."""
@@ -34,6 +39,16 @@ class Rule(NamedTuple):
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
 
+def quality_outcomes(pages: DataFrame, rules: QualityRules = PAGE_RULES) -> DataFrame:
+    """Outcomes (page_id, bad) for ``pages`` (page_id, html) that nobody has labelled: bad if the text breaks a rule.
+
+    A null or empty page is bad, and long pages are measured whole. Repeated rows are labelled each time,
+    and ids may be null. Other columns are ignored, and no pages give no rows.
+    """
+    measured = measure(pages.select("page_id", visible_text("html").alias("text")))
+    return measured.select("page_id", rules.failure().isNotNull().alias("bad"))
+
+
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,

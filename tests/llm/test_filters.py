@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.llm import priors, queries, urls
 from orderlens.llm.host_quality import drop_low_quality, judge_quality
 from orderlens.llm.site_lines import drop_site_boilerplate, visible_text
-from orderlens.llm.url_reputation import judge_urls
+from orderlens.llm.url_reputation import judge_urls, quality_outcomes
 from tests.llm.samples import ODD_ROWS, documents, pages, prose, sample_texts, table_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,6 +79,28 @@ def test_reputation_is_borrowed_from_the_domain(spark):
     assert blocked == {host for host, rate in rates.items() if rate > 0.5} | {"new.site0.example"}
 
 
+def test_outcomes_of_odd_pages(spark):
+    headline = prose(0, 12)
+    sound = f"<title>{headline}</title><script>{'#' * 500}</script><h1>{headline}</h1><p>{prose(1, 60)}</p>"
+    expected = [(1, None, True), (2, "", True), (3, sound, False), (3, sound, False), (None, sound, False)]
+    expected += [(4, f"<p>{prose(2, 60_000)}</p>", False), (5, "<p>buy it now</p>" * 40, True)]
+    found = quality_outcomes(pages(spark, [(page_id, None, html) for page_id, html, _ in expected])).collect()
+    assert Counter(map(tuple, found)) == Counter((page_id, bad) for page_id, _, bad in expected)
+    assert quality_outcomes(pages(spark, [])).collect() == []
+
+
+def test_a_crawl_alone_reveals_its_junk_domain(spark, tmp_path):
+    sites = [(site, host, number) for site in range(12) for host in range(4) for number in range(15)]
+    is_junk = lambda site, number: (number > 0) == (site == 0)
+    rows = [
+        (i, f"http://h{host}.site{site}.example/", "buy it now " * 30 if is_junk(site, number) else prose(i, 40))
+        for i, (site, host, number) in enumerate(sites)
+    ]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    blocked = queries.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'").collect()
+    assert {row.page_id for row in blocked} == {i for i, (site, _, _) in enumerate(sites) if site == 0}
+
+
 def test_url_verdicts_of_the_sample(spark, sample_dir):
     found = {row.page_id: row for row in queries.url_verdicts(spark, sample_dir).collect()}
     for page in table_rows(sample_dir, "pages"):
