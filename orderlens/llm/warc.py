@@ -13,7 +13,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import batched, chain, count
+from itertools import chain, count
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -29,6 +29,7 @@ from orderlens.operators.joins import look_up
 from orderlens.storage.files import OwnFolder
 
 ARCHIVE_BYTES, ARCHIVE_RECORDS = 256 << 20, 100_000
+BATCH_BYTES = 4 << 20
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 _RECORD_ID = "<urn:page:{}>"
@@ -195,13 +196,28 @@ def spread(archives: DataFrame) -> DataFrame:
     return archives.select("archive").repartition(max(min(archives.count(), shuffle_partitions(archives)), 1))
 
 
+def record_batches(archive: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """In a task: an archive's records in batches that end once they hold ``max_bytes``, however long the pages are."""
+
+    def batch() -> pa.RecordBatch:
+        return capture_batch(captures, payload=pa.array(payloads, pa.binary()))
+
+    captures, payloads, held = [], [], 0
+    for capture, payload in archive_records(archive):
+        captures.append(capture)
+        payloads.append(payload)
+        if (held := held + capture.length + len(payload or b"")) >= max_bytes:
+            yield batch()
+            captures, payloads, held = [], [], 0
+    if captures:
+        yield batch()
+
+
 def read_archives(archives: DataFrame) -> DataFrame:
     """The records of the listed archives: the columns of :class:`Capture`, and the payload of each response."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (archive,) in rows_of(batches):
-            for records in batched(archive_records(archive), 256):
-                captures, payloads = zip(*records)
-                yield capture_batch(captures, payload=pa.array(payloads, pa.binary()))
+            yield from record_batches(archive)
 
     return spread(archives).mapInArrow(read, f"{CAPTURE_SCHEMA}, payload binary")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import queries
 from orderlens.llm.capture_index import capture_histories, index_captures, loser_tree_merge, url_key
-from orderlens.llm.warc import archive_records, read_archives, write_archives
+from orderlens.llm.warc import archive_records, read_archives, record_batches, write_archives
 from tests.llm.samples import pages, prose, table_rows
 
 # The third page imitates a record border and the fourth URL a header line; both are made up for the test.
@@ -100,3 +100,12 @@ def test_a_cut_archive_is_refused(spark, tmp_path):
 
 def test_no_pages_give_no_captures(spark, tmp_path):
     assert index_captures(write_archives(pages(spark, []), str(tmp_path))).collect() == []
+
+
+def test_long_pages_are_read_back_in_small_batches(spark, tmp_path):
+    rows = [(i, None, f"{i:02}" * 50_000) for i in range(21)]
+    (archive,) = write_archives(pages(spark, rows).coalesce(1), str(tmp_path)).collect()
+    batches = list(record_batches(archive.archive, max_bytes=150_000))
+    assert [len(batch) for batch in batches] == [2] * 10 + [1]
+    found = {row["page_id"]: row["payload"] for batch in batches for row in batch.to_pylist()}
+    assert found == {page_id: html.encode() for page_id, _, html in rows}
