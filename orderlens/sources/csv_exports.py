@@ -1,7 +1,8 @@
 """Full CSV exports: one file, or a folder of parts whose columns may come in different orders.
 
-Every export is cut into records by the same rule and parsed by Spark's ``from_csv``, so the same
-bytes give the same rows at any size. Columns are bound by the header of each record's own file.
+Every export is cut into records by the same rule, so the same bytes give the same rows at any size.
+Spark's ``from_csv`` parses the records that hold a quote; the others are just split at their commas,
+which is faster. Columns are bound by the header of each record's own file.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from orderlens.functions import quoted
 from orderlens.operators.joins import union_all
 from orderlens.operators.running import running_totals
 from orderlens.session import side_by_side
-from orderlens.sources.csv_records import POSITION, read_lines, read_records, unterminated
+from orderlens.sources.csv_records import POSITION, exceeds, read_lines, read_records, unterminated
 from orderlens.sources.schemas import LINE_NO, Source, unless_missing
 from orderlens.storage import files
 from orderlens.storage.scratch import stage
@@ -74,13 +75,18 @@ def _headers_by_file(spark: SparkSession, pattern: str) -> DataFrame:
 def _parsed(records: DataFrame, header: str, names: Sequence[str], numbered: bool) -> DataFrame:
     names = [name or f"unnamed_{position}" for position, name in enumerate(names)]
     schema = ", ".join(f"{quoted(name)} string" for name in [*names, "_unfit"])
-    fields = F.from_csv("record", schema, {"escape": '"', "columnNameOfCorruptRecord": "_unfit"})
-    surplus = f"fields._unfit IS NOT NULL AND fields.{quoted(names[-1])} IS NOT NULL"
-    error = "raise_error(concat('More fields than the header names: ', left(fields._unfit, 200)))"
+    parsed = F.from_csv("record", schema, {"escape": '"', "columnNameOfCorruptRecord": "_unfit"})
+    has_quote = F.col("record").contains('"')
+    cut = [F.when(has_quote, parsed).alias("parsed"), F.when(~has_quote, F.split("record", ",")).alias("plain")]
+    fields = (f"coalesce(get(plain, {i}), parsed.{name}) AS {name}" for i, name in enumerate(map(quoted, names)))
+    surplus = f"size(plain) > {len(names)} OR parsed._unfit IS NOT NULL AND {exceeds('record', len(names))}"
+    error = "raise_error(concat('More fields than the header names: ', left(record, 200)))"
+    # The generator keeps later filters from being pushed below the parse, which would repeat it.
     rows = (
         records.where(~F.col("record").isin(header, f"\ufeff{header}", "\ufeff"))
-        .select(F.struct(*POSITION).alias("_position"), fields.alias("fields"))
-        .selectExpr("_position", f"inline(array(if({surplus}, {error}, fields)))")
+        .select(F.struct(*POSITION).alias("_position"), "record", *cut)
+        .selectExpr("_position", f"if({surplus}, {error}, struct({', '.join(fields)})) AS fields")
+        .selectExpr("_position", "inline(array(fields))")
     )
     if not numbered:
         return rows.selectExpr(*map(unless_missing, names))

@@ -27,6 +27,11 @@ def _opens(line: str) -> str:
     return f"""({line} LIKE '%"%' AND {line} RLIKE r'{_OPEN_AT_END}')"""
 
 
+def exceeds(record: str, fields: int) -> str:
+    """SQL for whether a record has more than so many fields."""
+    return rf"{record} RLIKE r'\A(?:{_FIELD},){{{fields}}}'"
+
+
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Each ``line`` of the files with its ``POSITION``, which must be taken before any shuffle."""
     return spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True).selectExpr(

@@ -171,6 +171,26 @@ def test_what_would_lose_data_is_refused(spark, tmp_path, note, error, small_fil
         read_in_pieces(spark, tmp_path, among_broken_lines(note), small_file=small_file)
 
 
+@pytest.mark.parametrize("record", ["s1,1,vila,,lost", 's1,1,"vila",,lost', 's1,1,"a,b",SP,lost'])
+def test_surplus_fields_are_refused_even_after_an_empty_one(spark, tmp_path, record):
+    (tmp_path / "sellers.csv").write_text(SELLER_HEADER + record)
+    with pytest.raises(Exception, match="More fields"):
+        read_export(spark, str(tmp_path), SELLERS).collect()
+
+
+def test_a_quoted_field_does_not_change_how_its_neighbours_are_read(spark, tmp_path):
+    # Made up: padded, missing and odd fields, in full and in short records.
+    values = ["", " ", " a ", "NA", "#x", "a\\", "a\rb", "\t", "é😀", "'", "\x00"]
+    tails = [fields for count in range(4) for fields in product(values, repeat=count)]
+    lines = (",".join([first.format(i), *tail]) for i, tail in enumerate(tails) for first in ("{}", '"{}"'))
+    (tmp_path / "sellers.csv").write_bytes((SELLER_HEADER + "\n".join(lines)).encode())
+    expected = [
+        (str(i), *(None if field in MISSING_MARKERS else field for field in tail), *[None] * (3 - len(tail)))
+        for i, tail in enumerate(tails)
+    ]
+    assert_same_rows(read_export(spark, str(tmp_path), SELLERS).collect(), expected * 2)
+
+
 def test_unknown_missing_and_incomplete_sources_fail(spark, tmp_path):
     (tmp_path / "sellers.csv").write_text("seller_id,seller_city\ns1,vila\n")
     sources = Sources(spark, str(tmp_path))
