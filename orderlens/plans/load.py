@@ -19,6 +19,9 @@ from orderlens.warehouse.store import TABLES, Warehouse
 
 DEFAULT_DATABASE = "orderlens"
 
+# Both facts read these sources, so a full load parses their exports once for the two.
+SHARED_SOURCES = ("orders", "order_items")
+
 
 def _load_one(spark: SparkSession, data_dir: str, location: str | None, name: str) -> DataFrame:
     table = Warehouse(spark, location).table(name)
@@ -56,7 +59,7 @@ def order_items_detail(spark: SparkSession, data_dir: str, location: str | None
 
 
 def _load_into(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
-    sources = Sources(warehouse.spark, data_dir).open_all()
+    sources = Sources(warehouse.spark, data_dir, reread=SHARED_SOURCES).open_all()
     warehouse.store_views({view.name: view.query_over("") for view in views.VIEWS})
     return warehouse.load(partial(build_table, sources))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +19,20 @@ class Sources(Mapping[str, DataFrame]):
     """Typed, lazy DataFrames for the exports in ``data_dir``. Iterating gives the warehouse's nine.
 
     A source is the Parquet table ``raw_<name>.parquet`` if there is one, else its CSV export. It is
-    opened on first use, so a job needs only the files that it reads.
+    opened on first use, so a job needs only the files that it reads. The sources named in ``reread``
+    are always given as by :meth:`rereadable`.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, reread: Collection[str] = ()) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
+        self._reread = reread
         self._opened: dict[str, DataFrame] = {}
         self._parsed: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return source_named(name).typed(self.raw(name))
+        return self.rereadable(name) if name in self._reread else self._typed(name)
 
     def __iter__(self) -> Iterator[str]:
         return (source.name for source in WAREHOUSE_SOURCES)
@@ -45,7 +47,7 @@ class Sources(Mapping[str, DataFrame]):
 
     def rereadable(self, name: str) -> DataFrame:
         """A typed source for several passes: its Parquet table, or a staged copy of its CSV export, parsed once."""
-        rows = self[name]
+        rows = self._typed(name)
         with self._locks[name]:
             if name not in self._parsed:
                 self._parsed[name] = rows if files.exists(self.spark, self._table(name)) else stage(rows)
@@ -68,6 +70,9 @@ class Sources(Mapping[str, DataFrame]):
         # A stream must start from a folder or a pattern, and the table may be a single file.
         return reader.parquet(files.child(self.data_dir, f"{{raw_{name}.parquet}}"))
 
+    def _typed(self, name: str) -> DataFrame:
+        return source_named(name).typed(self.raw(name))
+
     def _table(self, name: str) -> str:
         return files.child(self.data_dir, f"raw_{name}.parquet")
 

@@ -19,6 +19,7 @@ from orderlens.sources.catalog import Sources
 from orderlens.sources.csv_exports import FEW_FILES, read_export, write_export
 from orderlens.sources.drops import drop_records, read_drops
 from orderlens.sources.schemas import GEOLOCATION, MISSING_MARKERS, ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS
+from orderlens.storage.table import StoredTable
 from orderlens.warehouse.facts import payment_totals
 from tests.comparing import assert_same_rows
 from tests.test_golden import write_exports
@@ -127,6 +128,18 @@ def test_a_load_keeps_orders_that_another_tool_appended(spark, tmp_path):
     assert dict(load_warehouse(spark, exports).collect())["fact_orders"] == 5
 
 
+def test_a_load_parses_no_export_for_two_tables(spark, tmp_path, monkeypatch):
+    inputs, replace = [], StoredTable.replace
+
+    def noting_inputs(table, rows):
+        inputs.extend(path for path in rows.inputFiles() if path.endswith(".csv"))
+        return replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", noting_inputs)
+    load_warehouse(spark, write_exports(tmp_path))
+    assert inputs and len(inputs) == len(set(inputs))
+
+
 def test_outliers_from_csv_are_numbered_by_their_row(spark, tmp_path):
     points = ["1,-23.5,-46.6,a,SP"] * 3 + ["1,95.0,0.0,a,SP", ",0,0,a,SP", "1,-10.0,-46.6,a,SP"]
     (tmp_path / "geolocation.csv").write_text("\n".join([",".join(GEOLOCATION.required), *points]))
