@@ -76,10 +76,10 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible text of every page, without the lines on more than a tenth of its host's pages."""
+    """The visible text of every page, without the lines on more than 1% of its host's pages, and on 3 or more."""
     pages = read_table(spark, data_dir, "pages")
     texts = pages.select("page_id", urls.host_of("url").alias("host"), visible_text("html").alias("text"))
-    return drop_site_boilerplate(written(texts), max_share=0.1, min_pages=3)
+    return drop_site_boilerplate(written(texts), max_share=0.01, min_pages=3)
 
 
 def archived_captures(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

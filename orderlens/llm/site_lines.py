@@ -28,13 +28,14 @@ def visible_text(html: Column | str) -> Column:
 
 
 def drop_site_boilerplate(
-    pages: DataFrame, id_column: str = "page_id", site: str = "host", max_share: float = 0.1, min_pages: int = 3
+    pages: DataFrame, id_column: str = "page_id", site: str = "host", max_share: float = 0.01, min_pages: int = 3
 ) -> DataFrame:
     """Remove from each ``text`` the lines that more than ``max_share`` of its site's pages hold.
 
     Returns the id, the site, the cleaned text, n_lines and n_dropped. Lines end at line feeds and are
     equal if they agree but for white space at their ends. A line counts once per page, and must be on
-    ``min_pages`` pages, so that a small site keeps its content. Blank lines always stay.
+    ``min_pages`` pages, so that a small site keeps its content. Blank lines always stay. The share
+    is low because a site rotates its menus, ads and footers, which leaves each on few of its pages.
 
     A null text is empty and has no lines; it still counts as a page. Pages with a null site count as
     one site. Repeated rows are cleaned and counted each time, and ids may be null. Long texts are

@@ -174,6 +174,20 @@ def test_a_line_goes_only_where_it_is_frequent(spark, no_documents):
     assert drop_site_boilerplate(no_documents, "doc_id", "source").collect() == []
 
 
+def test_rotating_menus_and_footers_go_and_articles_stay(spark, tmp_path):
+    # Made up: a large site whose menus and footers are each on 2 to 3% of its pages, and a site of two pages.
+    articles = [prose(i, 12) + "\na rare quotation" * (i < 3) for i in range(400)]
+    rows = [(i, f"menu {i % 40}\n{text}\nfooter {i % 50}", "large.example") for i, text in enumerate(articles)]
+    rows += [(i, "menu 0\nour story", "small.example") for i in (400, 401)]
+    expected = dict(enumerate([*articles, "menu 0\nour story", "menu 0\nour story"]))
+    crawl = pages(spark, [(i, f"http://{host}/{i}", text.replace("\n", "<br>")) for i, text, host in rows])
+    crawl.write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.pages_without_boilerplate(spark, str(tmp_path)).collect()
+    assert {row.page_id: row.text for row in found} == expected
+    by_default = drop_site_boilerplate(documents(spark, rows), "doc_id", "source").collect()
+    assert {row.doc_id: row.text for row in by_default} == expected
+
+
 def test_boilerplate_lists_of_every_length_are_searched_whole(spark):
     lengths = [*range(1, 18), 63, 64, 65, 150_000]
     shared = {length: "\n".join(f"line {number}" for number in range(length)) for length in lengths}
@@ -196,5 +210,5 @@ def test_boilerplate_of_the_sample(spark, sample_dir):
         "page_id", visible_text("html"), urls.host_of("url")
     )
     found = queries.pages_without_boilerplate(spark, sample_dir).collect()
-    assert Counter(map(tuple, found)) == without_boilerplate(texts.collect(), 0.1, 3)
+    assert Counter(map(tuple, found)) == without_boilerplate(texts.collect(), 0.01, 3)
     assert 0 < sum(row.n_dropped for row in found) < sum(row.n_lines for row in found) / 2
