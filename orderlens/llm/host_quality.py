@@ -26,7 +26,7 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_symbols_per_word: float = 0.4
+    max_symbols_per_word: float = 0.1
     max_mean_word_length: float = 40.0
     max_dup_line_share: float = 0.5
     max_host_failure_rate: float = 0.5

@@ -144,6 +144,14 @@ def test_quality_of_odd_rows_needs_no_python(odd_documents, no_documents):
     assert judge_quality(no_documents).collect() == []
 
 
+def test_link_lists_go_and_prose_with_a_few_symbols_stays(spark):
+    # Made up: link lists with a bar after every three or eight words, and prose with one symbol in ten words.
+    lists = [" | ".join(prose(link, words) for link in range(12)) for words in (3, 8)]
+    texts = [*lists, f"{prose(20, 18)} 5% R&D", prose(21, 40)]
+    found = judge_quality(documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.reason for row in found} == {0: "symbols", 1: "symbols", 2: None, 3: None}
+
+
 def test_a_bad_host_loses_its_good_documents_and_an_unlucky_one_does_not(spark):
     hosts = {f"good{number}": (40, 3) for number in range(8)} | {"bad": (4, 60), None: (3, 60), "unlucky": (1, 2)}
     texts = [(host, good) for host, (clean, junk) in hosts.items() for good in [True] * clean + [False] * junk]
