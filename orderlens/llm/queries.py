@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,16 @@ SEQUENCE_TOKENS, END_ID = 4096, 2
 MIX_WEIGHTS, MIX_BUDGET, MIX_MAX_REPEATS = (3, 1, 2), 1.5, 2
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL. A host's reputation comes from the quality of the crawled pages."""
+def url_verdicts(spark: SparkSession, data_dir: str, suffix_list: str | None = None) -> DataFrame:
+    """Allow or block every page by its URL. A host's reputation comes from the quality of the crawled pages.
+
+    Registered domains follow the Public Suffix List in the file ``suffix_list``, or in the one that the
+    variable PUBLIC_SUFFIX_LIST names. Without either, only the few ``urls.LONG_SUFFIXES`` are known.
+    """
+    suffix_list = suffix_list or os.environ.get("PUBLIC_SUFFIX_LIST")
+    suffixes = urls.read_suffix_list(spark, suffix_list) if suffix_list else urls.LONG_SUFFIXES
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, quality_outcomes(pages), URL_RULES)
+    return judge_urls(pages, quality_outcomes(pages), URL_RULES, long_suffixes=suffixes)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

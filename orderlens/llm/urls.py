@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import re
 import string
+from collections import defaultdict
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import or_empty
 
-# Common public suffixes of two labels. Every other suffix is taken to be a host's last label.
+# Common public suffixes of two labels, for want of a full list. Every other suffix is taken to be a host's last label.
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "org.uk")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -34,11 +34,36 @@ def _bare(host: Column) -> Column:
     return F.regexp_replace(host, r"(?s)\A.*@|\.?(?::[0-9]*)?\z", "")
 
 
+def read_suffix_list(spark: SparkSession, path: str) -> frozenset[str]:
+    """The rules of a file in the format of the Public Suffix List, international ones in Unicode and in Punycode."""
+    lines = (row.value.removeprefix("\ufeff").lower().split() for row in spark.read.text(path).collect())
+    rules = {words[0] for words in lines if words and not words[0].startswith("//")}
+    if not rules:
+        raise ValueError(f"No public suffixes in {path}")
+    return frozenset(rules | set(map(_punycode, rules)))
+
+
+def _punycode(rule: str) -> str:
+    labels = rule.removeprefix("!").split(".")
+    encoded = (label if label.isascii() else f"xn--{label.encode('punycode').decode()}" for label in labels)
+    return "!" * rule.startswith("!") + ".".join(encoded)
+
+
 def _last_labels(host: Column, more: int, long_suffixes: Collection[str]) -> Column:
-    is_long = _bare(host).rlike(rf"(?:\A|\.)(?:{'|'.join(map(re.escape, long_suffixes)) or '(?!)'})\z")
-    return F.when(is_long, F.substring_index(_bare(host), ".", -2 - more)).otherwise(
-        F.substring_index(_bare(host), ".", -1 - more)
-    )
+    """The suffix and ``more`` labels. An exception (``!www.ck``) prevails, then the longest rule (``co.uk``, ``*.ck``).
+
+    Rules of one form and length reach Spark as one text, since thousands of single literals take seconds to send.
+    """
+    forms = defaultdict(list)
+    for rule in long_suffixes:
+        if "." in rule:
+            forms[rule.startswith("!"), rule.count(".") + 1, rule.startswith("*.")].append(rule.lstrip("!*."))
+    bare, fitting = _bare(host), []
+    for (exception, labels, wildcard), names in sorted(forms.items(), reverse=True):
+        listed = F.array_contains(F.split(F.lit(" ".join(names)), " "), F.substring_index(bare, ".", wildcard - labels))
+        fits = (F.size(F.split(bare, r"\.")) >= labels) & listed
+        fitting.append(F.when(fits, F.substring_index(bare, ".", exception - labels - more)))
+    return F.coalesce(*fitting, F.substring_index(bare, ".", -1 - more))
 
 
 def suffix_of(host: Column, long_suffixes: Collection[str] = LONG_SUFFIXES) -> Column:

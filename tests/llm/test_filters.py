@@ -49,6 +49,41 @@ def test_domains_and_suffixes(spark):
     assert {row[0]: row[1:] for row in found} == expected
 
 
+def test_domains_follow_a_suffix_list(spark, tmp_path):
+    path = tmp_path / "suffixes.dat"
+    path.write_text("// a.example\n\nuk\ngov.uk x\nma.us\nk12.ma.us\n*.kobe.jp\n!city.kobe.jp\n公司.cn\n", "utf-8")
+    expected = {
+        "www.a.gov.uk:80": ("a.gov.uk", "gov.uk"),
+        "www.notgov.uk": ("notgov.uk", "uk"),
+        "www.a.k12.ma.us": ("a.k12.ma.us", "k12.ma.us"),
+        "www.a.b.kobe.jp": ("a.b.kobe.jp", "b.kobe.jp"),
+        "www.city.kobe.jp": ("city.kobe.jp", "kobe.jp"),
+        "kobe.jp": ("kobe.jp", "jp"),
+        "www.a.公司.cn": ("a.公司.cn", "公司.cn"),
+        "www.a.xn--55qx5d.cn": ("a.xn--55qx5d.cn", "xn--55qx5d.cn"),
+        "www.a.example": ("a.example", "example"),
+    }
+    host, rules = F.col("host"), urls.read_suffix_list(spark, str(path))
+    hosts = spark.createDataFrame([(name,) for name in expected], "host string")
+    found = hosts.select(host, urls.domain_of(host, rules), urls.suffix_of(host, rules)).collect()
+    assert {row[0]: row[1:] for row in found} == expected
+
+
+def test_an_unseen_host_borrows_from_its_domain_under_a_listed_suffix(spark, tmp_path, monkeypatch):
+    # Made up: twelve sites under one suffix. The first is junk, and has a host with just one, sound, page.
+    sites = [(site, host) for site in range(12) for host in range(4) for _ in range(15)]
+    rows = [
+        (i, f"http://h{host}.site{site}.com.mx/", "buy it now " * 30 if (i % 15 > 0) == (site == 0) else prose(i, 40))
+        for i, (site, host) in enumerate(sites)
+    ]
+    crawl = pages(spark, [*rows, (-1, "http://new.site0.com.mx/", prose(0, 40))])
+    crawl.write.parquet(str(tmp_path / "pages.parquet"))
+    (tmp_path / "suffixes.dat").write_text("mx\ncom.mx\n")
+    monkeypatch.setenv("PUBLIC_SUFFIX_LIST", str(tmp_path / "suffixes.dat"))
+    blocked = queries.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'").collect()
+    assert {row.page_id for row in blocked} == {-1, *range(60)}
+
+
 def test_rules_on_odd_urls(spark):
     expected = {
         None: ("", "", None, "allow"),
