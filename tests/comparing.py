@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 SPARK_TYPES = {
     "VARCHAR": "string",
+    "INTEGER": "int",
     "BIGINT": "bigint",
     "DOUBLE": "double",
     "BOOLEAN": "boolean",
