@@ -64,7 +64,8 @@ def without_ids(rows: DataFrame, dropped: DataFrame, id_column: str = "doc_id")
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a job's shuffle files are freed as soon as it ends."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -75,7 +76,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def written(rows: DataFrame) -> DataFrame:
     """Continue from a copy in the shared folder, and free the shuffle files that led to it at once."""
-    with _releasing_shuffles(rows.sparkSession):
+    with releasing_shuffles(rows.sparkSession):
         return stage(rows)
 
 
@@ -83,7 +84,7 @@ def written(rows: DataFrame) -> DataFrame:
 def written_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`written`, for large intermediate results: the copy is removed when the block ends."""
     with ExitStack() as stack:
-        with _releasing_shuffles(rows.sparkSession):
+        with releasing_shuffles(rows.sparkSession):
             copy = stack.enter_context(staged(rows))
         yield copy
 

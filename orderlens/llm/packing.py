@@ -88,17 +88,9 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
 
 
 def _pieces(tokenizer: Tokenizer, batch: pa.RecordBatch, end_id: int, capacity: int) -> pa.RecordBatch:
-    distinct, occurrences, ends = tokenizer.pre_tokens(batch["text"])
-    data, offsets = flat_bytes(tokenizer.encode(distinct).take(occurrences))
-    text_ends = offsets[ends] // ID_BYTES
-    ids = np.insert(data.view("<u4"), text_ends[1:], end_id)
-    doc_tokens = np.diff(text_ends) + 1
-    counts = -(-doc_tokens // capacity)
-    owners = np.repeat(np.arange(len(batch)), counts)
-    starts = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * capacity
-    lengths = np.minimum(doc_tokens[owners] - starts, capacity)
-    pieces = cut_bytes(ids.view(np.uint8), np.concatenate([[0], np.cumsum(lengths)]) * ID_BYTES).cast(pa.binary())
-    columns = [batch["doc_id"].take(owners), starts, lengths, doc_tokens[owners], pieces]
+    cut = tokenizer.pieces(batch["text"], end_id, capacity)
+    ids = cut_bytes(cut.ids.view(np.uint8), cut.borders * ID_BYTES).cast(pa.binary())
+    columns = [batch["doc_id"].take(cut.owners), cut.starts, np.diff(cut.borders), cut.text_tokens, ids]
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
 

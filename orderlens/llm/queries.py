@@ -13,11 +13,13 @@ from orderlens.llm.corpus import read_table, written
 from orderlens.llm.exact_dedup import find_exact_copies
 from orderlens.llm.host_quality import judge_quality
 from orderlens.llm.jaccard_join import find_near_copies
+from orderlens.llm.lexical_search import LexicalIndex, Scoring
 from orderlens.llm.mixing import plan_mix
 from orderlens.llm.packing import cut_into_pieces, pack_pieces
 from orderlens.llm.repeated_spans import remove_repeated_spans
 from orderlens.llm.site_lines import drop_site_boilerplate, visible_text
 from orderlens.llm.token_counts import count_tokens
+from orderlens.llm.token_store import TokenStore, checksums
 from orderlens.llm.tokenizing import tokenizer_path
 from orderlens.llm.url_reputation import Rule, judge_urls, quality_outcomes
 from orderlens.llm.warc import write_archives
@@ -32,6 +34,7 @@ URL_RULES = (
 )
 COUNTING_TOKENIZER, PACKING_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
 SEQUENCE_TOKENS, END_ID = 4096, 2
+STORE_END_ID = 1
 MIX_WEIGHTS, MIX_BUDGET, MIX_MAX_REPEATS = (3, 1, 2), 1.5, 2
 
 
@@ -106,3 +109,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, linked by 90% of their three-word shingles."""
     return find_near_copies(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 with k1 = 0.8 and b = 0.9."""
+    index = LexicalIndex.build(read_table(spark, data_dir, "documents"))
+    return index.search(read_table(spark, data_dir, "benchmark"), k=10, scoring=Scoring(8, 90))
+
+
+def stored_tokens(
+    spark: SparkSession, data_dir: str, location: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Store every document's token ids as ORC in ``location``, and read back its place, length and checksum."""
+    tokenizer, folder = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), output_folder(spark, location)
+    store = TokenStore.write(read_table(spark, data_dir, "documents"), tokenizer, STORE_END_ID, folder)
+    return checksums(store.chunks())

@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what two of the queries return, written for clarity and with no regard for scale."""
+"""Plain DuckDB statements of what three of the queries return, written for clarity and with no regard for scale."""
 
 EXACT_COPIES = r"""
 SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -34,3 +34,30 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
 """
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark
+), terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), counted AS (
+    SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL
+), weighted AS (
+    SELECT doc_id, term, tf,
+        floor(1000 * ln((2 * count(DISTINCT doc_id) OVER () + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS w,
+        10 + 90 * sum(tf) OVER (PARTITION BY doc_id) * count(DISTINCT doc_id) OVER () // sum(tf) OVER () AS m
+    FROM counted
+), scored AS (
+    SELECT item_id, doc_id, sum(w::BIGINT * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM weighted JOIN (SELECT DISTINCT item_id, term FROM terms WHERE item_id IS NOT NULL) USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 10
+"""

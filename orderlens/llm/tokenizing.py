@@ -13,6 +13,7 @@ from collections.abc import Callable
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +124,19 @@ def _cuts(data: np.ndarray, marks: str) -> np.ndarray:
     return places[np.where(data[places] == 0x20, visible, letter)]
 
 
+class Pieces(NamedTuple):
+    """The ``ids`` of some texts end to end, and the ``borders`` of their pieces.
+
+    Per piece, ``owners`` is the row of its text, ``starts`` its place there and ``text_tokens`` that text's length.
+    """
+
+    ids: np.ndarray
+    borders: np.ndarray
+    owners: np.ndarray
+    starts: np.ndarray
+    text_tokens: np.ndarray
+
+
 class Tokenizer:
     """A tokenizer file, ready for batches. No begin or end ids are added, and nothing is truncated."""
 
@@ -174,6 +188,18 @@ class Tokenizer:
                 self._memo[strings[place]] = encoded[place]
         return pa.array(encoded, pa.large_binary())
 
+    def pieces(self, texts: pa.Array, end_id: int, capacity: int) -> Pieces:
+        """Encode the texts, end each with ``end_id`` and cut it after every ``capacity`` ids."""
+        distinct, occurrences, ends = self.pre_tokens(texts)
+        data, offsets = flat_bytes(self.encode(distinct).take(occurrences))
+        text_ends = offsets[ends] // ID_BYTES
+        text_tokens = np.diff(text_ends) + 1
+        counts = -(-text_tokens // capacity)
+        owners = np.repeat(np.arange(len(texts)), counts)
+        starts = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * capacity
+        borders = np.concatenate([[0], np.cumsum(np.minimum(text_tokens[owners] - starts, capacity))])
+        return Pieces(np.insert(data.view("<u4"), text_ends[1:], end_id), borders, owners, starts, text_tokens[owners])
+
     def whole_tokens(self) -> list[str]:
         """The vocabulary's strings that encode alone as one token.
 
