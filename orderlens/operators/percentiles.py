@@ -7,6 +7,7 @@ only the values inside it are gathered; those below are merely counted.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -36,13 +37,14 @@ def exact_percentiles(
     also: Sequence[Column] = (),
     max_values: int = MAX_VALUES_PER_TASK,
     bins: int = HISTOGRAM_BINS,
+    most_rows: float = math.inf,
 ) -> DataFrame:
     """One row per group with the ``wanted`` percentiles, interpolated linearly, and the aggregates ``also``.
 
     No task holds more than ``max_values`` values of a group for a percentile. Group sizes are checked
-    when this is called. The values must be free of NaN.
+    when this is called, unless ``most_rows`` rules out a large group. The values must be free of NaN.
     """
-    hot = large_groups(rows, keys, max_values)
+    hot = large_groups(rows, keys, max_values) if most_rows > max_values else None
     if hot is None:
         parts = [_gathered(name, percentile.column) for name, percentile in wanted.items()]
     else:

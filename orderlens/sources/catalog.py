@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from threading import Lock
@@ -9,8 +10,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import side_by_side
-from orderlens.sources.csv_exports import read_export
-from orderlens.sources.schemas import LINE_NO, WAREHOUSE_SOURCES, source_named
+from orderlens.sources.csv_exports import CsvExport
+from orderlens.sources.schemas import LINE_NO, WAREHOUSE_SOURCES, ExportError, source_named
 from orderlens.storage import files
 from orderlens.storage.scratch import stage
 
@@ -26,6 +27,7 @@ class Sources(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, data_dir: str, reread: Collection[str] = ()) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
+        self.exports: dict[str, CsvExport] = {}
         self._reread = reread
         self._opened: dict[str, DataFrame] = {}
         self._parsed: dict[str, DataFrame] = {}
@@ -41,7 +43,7 @@ class Sources(Mapping[str, DataFrame]):
         return len(WAREHOUSE_SOURCES)
 
     def open_all(self) -> Sources:
-        """Open all nine sources at once. Fails if one is missing or lacks a column."""
+        """Open all nine sources at once. Fails if one is missing, lacks a column or has an unclosed quote."""
         side_by_side(self.spark, self.raw, self)
         return self
 
@@ -50,7 +52,7 @@ class Sources(Mapping[str, DataFrame]):
         rows = self._typed(name)
         with self._locks[name]:
             if name not in self._parsed:
-                self._parsed[name] = rows if files.exists(self.spark, self._table(name)) else stage(rows)
+                self._parsed[name] = stage(rows) if name in self.exports else rows
             return self._parsed[name]
 
     def raw(self, name: str) -> DataFrame:
@@ -60,6 +62,17 @@ class Sources(Mapping[str, DataFrame]):
                 self._opened[name] = self._open(name)
             return self._opened[name]
 
+    def size(self, name: str) -> int:
+        """The bytes of a source's files."""
+        self.raw(name)
+        export = self.exports.get(name)
+        return sum(file.size for file in export.files) if export else files.size(self.spark, self._table(name))
+
+    def most_rows(self, name: str) -> float:
+        """A bound on a source's rows that takes no further pass: the lines of its CSV export."""
+        self.raw(name)
+        return sum(file.lines for file in self.exports[name].files) if name in self.exports else math.inf
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a source as a stream of raw rows, including files that arrive later."""
         if not files.exists(self.spark, self._table(name)):
@@ -79,9 +92,10 @@ class Sources(Mapping[str, DataFrame]):
     def _open(self, name: str) -> DataFrame:
         source, table = source_named(name), self._table(name)
         if not files.exists(self.spark, table):
-            return read_export(self.spark, self.data_dir, source)
+            self.exports[name] = CsvExport(self.spark, self.data_dir, source)
+            return self.exports[name].read()
         rows = self.spark.read.parquet(table)
         source.check(rows.columns, table)
         if source.ordered and LINE_NO not in rows.columns:
-            raise ValueError(f"{table} lacks {LINE_NO}, the position of each row in the export")
+            raise ExportError(name, f"lacks {LINE_NO}, the position of each row, in {table}")
         return rows

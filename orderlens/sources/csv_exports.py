@@ -1,96 +1,126 @@
-"""Full CSV exports: one file, or a folder of parts whose columns may come in different orders.
+"""Full CSV exports, read by Spark's CSV source: one file, or a folder of parts whose columns may differ in order.
 
-Every export is cut into records by the same rule, so the same bytes give the same rows at any size.
-Spark's ``from_csv`` parses the records that hold a quote; the others are just split at their commas,
-which is faster. Columns are bound by the header of each record's own file.
+LF or CRLF ends a record unless it lies in a quoted field, and empty lines are no records. Files with the same
+header share a scan. A file whose lines are all records is split over tasks, and any other is streamed through
+one; that depends on its content alone, never on the size or the number of the files.
 """
 
 from __future__ import annotations
 
 import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import islice
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import quoted
 from orderlens.operators.joins import union_all
 from orderlens.operators.running import running_totals
-from orderlens.session import side_by_side
-from orderlens.sources.csv_records import POSITION, exceeds, read_lines, read_records, unterminated
-from orderlens.sources.schemas import LINE_NO, Source, unless_missing
+from orderlens.sources.csv_check import CsvFile, check_files
+from orderlens.sources.schemas import LINE_NO, ExportError, MissingExportError, Source, unless_missing
 from orderlens.storage import files
-from orderlens.storage.scratch import stage
 
-# Up to so many files, opening each is a faster way to learn their headers than a pass of the executors.
-FEW_FILES = 64
+_BY_LINE = {"escape": '"', "unescapedQuoteHandling": "RAISE_ERROR", "columnNameOfCorruptRecord": "_unfit"}
+# Left to guess, the multi-line reader takes a file's first line ending for all. Told LF, it leaves the CR of a CRLF.
+_BY_FILE = {**_BY_LINE, "multiLine": True, "lineSep": "\n"}
 
-# A plain file of this size is no burden for one task to hold.
-SMALL_FILE_BYTES = 32 * 1024 * 1024
 
+class CsvExport:
+    """The export of ``source`` in ``folder``: ``orders.csv``, ``<prefix>_orders_dataset.csv`` or a folder ``orders``.
 
-def read_export(spark: SparkSession, folder: str, source: Source, small_file: int = SMALL_FILE_BYTES) -> DataFrame:
-    """An export's fields as text, bound by each file's own header, with missing markers as null.
-
-    The export is named like ``orders.csv`` or ``<prefix>_orders_dataset.csv``, or is a folder
-    ``orders``. An ordered source without ``line_no`` gets a sortable position from file order.
-    A repeat of the header, as appending one export to another leaves it, is no record. A short record
-    is filled up with nulls, and one with surplus fields is an error.
+    Opening it refuses an export that is missing or has a quote that never closes.
     """
-    names = (source.name, *source.other_names)
-    forms = [form for name in names for form in (name, f"{name}.csv*", f"*_{name}_dataset.csv*")]
-    pattern = files.child(folder, "{" + ",".join(forms) + "}")
-    found = list(islice(files.data_files(spark, pattern), FEW_FILES + 1))
-    if not found:
-        raise FileNotFoundError(f"No export of {source.name} in {folder}")
-    are_few = len(found) <= FEW_FILES
-    are_small = are_few and all(file.path.endswith(".csv") and file.size <= small_file for file in found)
-    records, headers = read_records(spark, pattern, are_small), set()
-    if are_few:
-        headers = set(side_by_side(spark, lambda file: files.first_line(spark, file.path), found)) - {None}
-    if len(headers) == 1:
-        layouts = {headers.pop(): records}
-    else:
-        by_file = stage(_headers_by_file(spark, pattern))
-        layouts = {
-            header: records.join(by_file.where(F.col("header") == header), "file_path", "left_semi")
-            for (header,) in sorted(by_file.select("header").distinct().collect())
-        }
-    if not layouts:
-        raise ValueError(f"The export of {source.name} in {folder} has no header")
-    columns = {header: next(csv.reader([header])) for header in layouts}
-    for names in columns.values():
-        source.check(names, f"A file of {pattern}")
-    numbered = source.ordered and not all(LINE_NO in names for names in columns.values())
-    return union_all(_parsed(rows, header, columns[header], numbered) for header, rows in layouts.items())
-
-
-def _headers_by_file(spark: SparkSession, pattern: str) -> DataFrame:
-    lines = read_lines(spark, pattern).withColumn("line", F.expr(f"ltrim('\ufeff', {unterminated('line')})"))
-    first = F.min_by("line", F.struct(*POSITION[1:]))
-    return lines.where("line != ''").groupBy("file_path").agg(first.alias("header"))
-
-
-def _parsed(records: DataFrame, header: str, names: Sequence[str], numbered: bool) -> DataFrame:
-    names = [name or f"unnamed_{position}" for position, name in enumerate(names)]
-    schema = ", ".join(f"{quoted(name)} string" for name in [*names, "_unfit"])
-    parsed = F.from_csv("record", schema, {"escape": '"', "columnNameOfCorruptRecord": "_unfit"})
-    has_quote = F.col("record").contains('"')
-    cut = [F.when(has_quote, parsed).alias("parsed"), F.when(~has_quote, F.split("record", ",")).alias("plain")]
-    fields = (f"coalesce(get(plain, {i}), parsed.{name}) AS {name}" for i, name in enumerate(map(quoted, names)))
-    surplus = f"size(plain) > {len(names)} OR parsed._unfit IS NOT NULL AND {exceeds('record', len(names))}"
-    error = "raise_error(concat('More fields than the header names: ', left(record, 200)))"
-    # The generator keeps later filters from being pushed below the parse, which would repeat it.
-    rows = (
-        records.where(~F.col("record").isin(header, f"\ufeff{header}", "\ufeff"))
-        .select(F.struct(*POSITION).alias("_position"), "record", *cut)
-        .selectExpr("_position", f"if({surplus}, {error}, struct({', '.join(fields)})) AS fields")
-        .selectExpr("_position", "inline(array(fields))")
-    )
-    if not numbered:
-        return rows.selectExpr(*map(unless_missing, names))
-    return rows.selectExpr(*(unless_missing(name) for name in names if name != LINE_NO), f"_position AS {LINE_NO}")
+
+    def __init__(self, spark: SparkSession, folder: str, source: Source) -> None:
+        names = (source.name, *source.other_names)
+        forms = [form for name in names for form in (name, f"{name}.csv*", f"*_{name}_dataset.csv*")]
+        self._spark, self._source, self._pattern = spark, source, files.child(folder, "{" + ",".join(forms) + "}")
+        try:
+            self.files = check_files(spark, self._pattern)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise MissingExportError(source.name, f"is not in {folder}") from None
+            raise
+        if not self.files:
+            raise ExportError(source.name, f"in {folder} has no header")
+        for file in self.files:
+            if file.has_unclosed_quote:
+                raise ExportError(source.name, f"has a quoted field that is never closed in {file.path}")
+
+    def read(self) -> DataFrame:
+        """The fields as text, bound by each file's own header, with missing markers as null.
+
+        An ordered source without ``line_no`` gets a sortable position from file order. A repeat of the header,
+        as appending one export to another leaves it, is no record, and a short record is filled up with nulls.
+        A surplus field or text after a closing quote fails the job that meets it.
+        """
+        scans = defaultdict(list)
+        for file in self.files:
+            scans[self._header(file), file.is_splittable, file.ends_field_with_cr].append(file)
+        for (header, *_), (file, *_) in scans.items():
+            self._source.check(header, file.path)
+        numbered = self._source.ordered and not all(LINE_NO in header for header, *_ in scans)
+        return union_all(self._scan(group, header, numbered) for (header, *_), group in scans.items())
+
+    def _header(self, file: CsvFile) -> tuple[str, ...]:
+        try:
+            return tuple(next(csv.reader([file.first_line], strict=True)))
+        except csv.Error:
+            # The header goes on in the next line.
+            first = self._spark.read.csv(_as_glob(file.path), **_BY_FILE).first()
+            return tuple((name or "").removeprefix("\ufeff").removesuffix("\r") for name in first)
+
+    def _scan(self, group: Sequence[CsvFile], header: Sequence[str], numbered: bool) -> DataFrame:
+        """The reader gives the text of a record that doesn't fit its columns. With a spare column, none does."""
+        paths = self._pattern if len(group) == len(self.files) else [_as_glob(file.path) for file in group]
+        names, kind = _distinct_names(header), group[0]
+        columns = [*names, *["_spare"] * kind.ends_field_with_cr, "_unfit"]
+        reader = self._spark.read.schema(", ".join(f"{quoted(name)} string" for name in columns))
+        rows = reader.csv(paths, header=True, recursiveFileLookup=True, **_BY_LINE if kind.is_splittable else _BY_FILE)
+
+        # The commas of a record that none of its fields holds are separators.
+        separators = f"regexp_count(_unfit, ',') - regexp_count(concat_ws('', {', '.join(map(quoted, names))}), ',')"
+        fields = {name: _field(quoted(name), kind, f"{separators} = {place}") for place, name in enumerate(names)}
+        has_surplus = f"coalesce({separators} >= {len(names)}, {kind.ends_field_with_cr})"
+        surplus = "concat_ws(' ', 'More fields than the header names in', _metadata.file_path, left(_unfit, 200))"
+        no_record = " AND ".join(f"{fields[name]} <=> '{name}'" for name in names[1:] if name in self._source.required)
+        no_record += r" OR btrim(_unfit, '\r\n') <=> ''"
+        values = {name: unless_missing(name, field) for name, field in fields.items()}
+        if numbered:
+            position = "_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row_id"
+            values[LINE_NO] = f"struct({position}) AS {LINE_NO}"
+        return rows.where(f"if({has_surplus}, raise_error({surplus}), NOT ({no_record}))").selectExpr(*values.values())
+
+
+def _field(column: str, file: CsvFile, is_last: str) -> str:
+    """SQL for a field without the CR of its record's CRLF. Only where a value may end with one is a closer look due."""
+    if file.is_splittable:
+        return column
+    ends_record = rf"endswith({column}, '\r')"
+    if file.ends_field_with_cr:
+        ends_record += rf" AND {is_last} AND endswith(',' || btrim(_unfit, '\n') || '\r', ',' || {column})"
+    return f"if({ends_record}, left({column}, length({column}) - 1), {column})"
+
+
+def _as_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    """A column without a name, or with that of an earlier one, goes by its position too."""
+    lowered = [name.lower() for name in header]
+    return [
+        name if name and lowered.index(name.lower()) == position else f"{name or 'unnamed'}_{position}"
+        for position, name in enumerate(header)
+    ]
+
+
+def read_export(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    """Open and read the :class:`CsvExport` of ``source`` in ``folder``."""
+    return CsvExport(spark, folder, source).read()
 
 
 def with_line_numbers(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,18 @@ MISSING_MARKERS = (
 )
 
 
+class ExportError(ValueError):
+    """An export that can't be loaded as it is. ``source`` is its name."""
+
+    def __init__(self, source: str, problem: str) -> None:
+        super().__init__(f"The export of {source} {problem}")
+        self.source = source
+
+
+class MissingExportError(ExportError, FileNotFoundError):
+    """The data folder has no export of a source."""
+
+
 @dataclass(frozen=True)
 class Source:
     """One export. Columns beyond ``required`` and ``optional`` pass through as they are.
@@ -45,7 +57,7 @@ class Source:
     def check(self, columns: Collection[str], where: str) -> None:
         missing = [name for name in self.required if name not in columns]
         if missing:
-            raise ValueError(f"{where} lacks the {self.name} columns {', '.join(missing)}")
+            raise ExportError(self.name, f"lacks the columns {', '.join(missing)} in {where}")
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Give the declared columns their types. Unreadable values and NaN become null."""
@@ -67,9 +79,10 @@ def _converted(column: str, found: str, declared: str | None) -> str:
     return f"{value} AS {column}"
 
 
-def unless_missing(name: str) -> str:
-    """SQL for the CSV field ``name``, or null if it holds a missing marker."""
-    return f"if({quoted(name)} IN {MISSING_MARKERS}, NULL, {quoted(name)}) AS {quoted(name)}"
+def unless_missing(name: str, text: str | None = None) -> str:
+    """SQL for the CSV field ``name``, or for the ``text`` given in its place; null if that is a missing marker."""
+    text = text or quoted(name)
+    return f"if({text} IN {MISSING_MARKERS}, NULL, {text}) AS {quoted(name)}"
 
 
 _ORDER_COLUMNS = {

@@ -3,18 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class DataFile(NamedTuple):
-    path: str
-    size: int
-
-
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -44,46 +38,46 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
-def data_files(spark: SparkSession, pattern: str) -> Iterator[DataFile]:
-    """The files that match a glob or lie below a folder that does, without hidden and marker files."""
-    system, located = _locate(spark, pattern)
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
 
-    def below(statuses: Iterable[Any]) -> Iterator[DataFile]:
-        for status in statuses:
-            path = status.getPath()
-            if path.getName().startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from below(system.listStatus(path))
-            else:
-                yield DataFile(path.toString(), status.getLen())
 
-    return below(system.globStatus(located) or [])
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything but hidden and marker files."""
+    system, located = _locate(spark, folder)
+    return any(not status.getPath().getName().startswith(("_", ".")) for status in system.listStatus(located))
 
 
 def move_data_files(spark: SparkSession, origin: str, destination: str) -> None:
-    """Move the data files below ``origin`` to the same places below ``destination``, replacing none."""
+    """Move the data files below ``origin`` to the same places below ``destination``, replacing none.
+
+    A folder that the destination lacks moves as a whole, and what has been moved before is passed over.
+    """
     system, located = _locate(spark, origin)
-    top = system.makeQualified(located).toString()
-    for file in list(data_files(spark, origin)):
-        source = _hadoop(spark, "org.apache.hadoop.fs.Path")(file.path)
-        target = _hadoop(spark, "org.apache.hadoop.fs.Path")(child(destination, file.path[len(top) + 1 :]))
-        if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
-            raise OSError(f"Could not move {file.path} into {destination}")
+
+    def move(source: Any, target: Any) -> None:
+        if not system.exists(target):
+            if not system.rename(source, target):
+                raise OSError(f"Could not move {source.toString()} into {destination}")
+            return
+        for below in _hadoop(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(source)):
+            if not (name := below.getName()).startswith(("_", ".")):
+                move(below, target.suffix(f"/{name}"))
+
+    if system.exists(located):
+        move(located, _locate(spark, destination)[1])
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first non-empty line of a UTF-8 file, which may be compressed; None if there is none."""
+    """The line of a one-line UTF-8 file, or None if there is no such file."""
     system, located = _locate(spark, path)
+    if not system.exists(located):
+        return None
     stream = system.open(located)
     try:
-        if not path.endswith((".csv", ".json")):
-            codecs = _hadoop(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
-            codec = codecs.getCodec(located)
-            stream = stream if codec is None else codec.createInputStream(stream)
-        reader = _hadoop(spark, "java.io.BufferedReader")(_hadoop(spark, "java.io.InputStreamReader")(stream, "UTF-8"))
-        lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-        return next(filter(None, lines), None)
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 

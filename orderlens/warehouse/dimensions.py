@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def first_place_names() -> list[Column]:
     return [first_non_null(name, LINE_NO) for name in ("city", "state")]
 
 
-def geography_dimension(geolocation: DataFrame) -> DataFrame:
+def geography_dimension(geolocation: DataFrame, most_points: float = math.inf) -> DataFrame:
     """One row per zip prefix: its exact median position, and the first city and state given for it.
 
     The median ignores the stray points that would drag a mean away. Cities get their title case
@@ -62,5 +64,6 @@ def geography_dimension(geolocation: DataFrame) -> DataFrame:
         ["zip_code_prefix"],
         {"lat": Percentile("lat", 0.5), "lng": Percentile("lng", 0.5)},
         also=first_place_names(),
+        most_rows=most_points,
     )
     return zips.withColumn("city", title_case("city"))

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.geo import on_globe
+from orderlens.operators.percentiles import MAX_VALUES_PER_TASK
 from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDER_ITEMS
 from orderlens.warehouse import dimensions, facts
@@ -24,7 +25,9 @@ def build_table(sources: Sources, name: str, rollups: Collection[str] = facts.RO
         case "dim_sellers":
             return dimensions.seller_dimension(sources["sellers"])
         case "dim_geography":
-            return dimensions.geography_dimension(sources.rereadable("geolocation"))
+            most = sources.most_rows("geolocation")
+            points = sources["geolocation"] if most <= MAX_VALUES_PER_TASK else sources.rereadable("geolocation")
+            return dimensions.geography_dimension(points, most)
         case "fact_orders":
             return facts.order_fact(sources["orders"], {child: sources[child] for child in rollups})
         case "order_items_detail":
