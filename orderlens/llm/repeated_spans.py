@@ -10,19 +10,21 @@ Sorting a suffix per byte of the corpus is out of reach, and not needed:
    Two windows are equal exactly if both arrays show a long enough common extension between them.
 
 A very frequent anchor is divided among shards. The windows that are first in their part then meet once
-more, spread by their own hash.
+more, spread by their own hash. Periodic text has an anchor per period, down to one per byte; its segments
+are compared with the bytes one period further up where they are read, and never travel.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import as_lists, by_size, cut_bytes, flat_bytes, mixed
@@ -32,11 +34,24 @@ from orderlens.llm.suffix_sort import sort_suffixes
 BATCH_BYTES = 4 << 20
 BLOCK_WINDOWS = 1 << 16
 SHARD_SEGMENTS = 40_000
+# A period is worth a pass over its block if this many anchors recur at it.
+PERIODIC_ANCHORS = 16
 
 _SEGMENTS = "doc_id long, position int, lead int, key long, parts int, segment binary"
 _FINDINGS = "doc_id long, start int, end int, lead int, segment binary"
 
 
+class _Block(NamedTuple):
+    """Each anchor's hash and position and its segment's start and end; and the periodic spans, which have none."""
+
+    keys: np.ndarray
+    positions: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    periodic_starts: np.ndarray
+    periodic_ends: np.ndarray
+
+
 def remove_repeated_spans(documents: DataFrame, min_length: int = 100, hot_anchor: int = 20_000) -> DataFrame:
     """Remove from ``documents`` (doc_id, text) each byte within ``min_length`` bytes that also start earlier.
 
@@ -59,6 +74,7 @@ def remove_repeated_spans(documents: DataFrame, min_length: int = 100, hot_ancho
                 F.count_if(parts > 1).alias("hot_segments"),
             )
         )
+        periodic = written(anchored.select("doc_id", F.inline(F.arrays_zip("start", "end"))))
     segments, hot_segments = wanted.agg(F.sum("segments"), F.sum("hot_segments")).first()
     cut = _segments(texts.join(wanted, "doc_id").select("doc_id", "data", "anchors"), min_length)
     found = written(_compared(cut, segments or 0, min_length))
@@ -68,21 +84,36 @@ def remove_repeated_spans(documents: DataFrame, min_length: int = 100, hot_ancho
             "doc_id", "start + lead AS position", "lead", "xxhash64(segment) AS key", "1 AS parts", "segment"
         )
         repeats = repeats.union(written(_compared(undecided, undecided.count(), min_length)))
-    spans = written(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = written(_gathered(repeats.select(*periodic.columns).union(periodic)))
     schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
     return texts.join(spans, "doc_id", "left").mapInArrow(_without_spans, schema)
 
 
+def _gathered(spans: DataFrame) -> DataFrame:
+    """Each document's ``spans``. Those that overlap are first joined block by block, so a long run is a few."""
+    in_block = Window.partitionBy("doc_id", "block").orderBy("start", "end")
+    reached = F.max("end").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("block", F.expr(f"start DIV {BLOCK_WINDOWS}"))
+        .withColumn("opens", F.col("start") > reached)
+        .withColumn("run", F.count_if("opens").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "block", "run")
+        .agg(F.expr("struct(int(min(start)) AS start, int(max(end)) AS end) AS span"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("span").alias("spans"))
+    )
+
+
 def _anchor_length(min_length: int) -> int:
     return 1 << max(min_length // 3, 1).bit_length() - 1
 
 
-def _anchors(data: np.ndarray, min_length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Block by block, each anchor's hash and position, and the start and end of its segment."""
+def _anchors(data: np.ndarray, min_length: int) -> Iterator[_Block]:
     anchor_length = _anchor_length(min_length)
     choices, low_half = min_length - anchor_length + 1, np.uint64(0xFFFFFFFF)
     for block in range(0, len(data) - min_length + 1, BLOCK_WINDOWS):
-        hashes, width = data[block : block + BLOCK_WINDOWS + min_length - 1].astype(np.uint64), 1
+        text = data[block : block + BLOCK_WINDOWS + min_length - 1]
+        hashes, width = text.astype(np.uint64), 1
         while width < anchor_length:
             hashes = hashes[:-width] * np.uint64(pow(0xD6E8FEB86659FD93, width, 2**64)) + hashes[width:]
             width *= 2
@@ -94,8 +125,33 @@ def _anchors(data: np.ndarray, min_length: int) -> Iterator[tuple[np.ndarray, ..
             width += step
         borders = np.concatenate([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, [len(lowest)]])
         positions = (lowest[borders[:-1]] & low_half).astype(np.int64)
-        keys = hashes[positions].view(np.int64)
-        yield keys, block + positions, block + borders[:-1], block + borders[1:] + min_length - 1
+        keys, starts, ends = hashes[positions].view(np.int64), borders[:-1], borders[1:] + min_length - 1
+        periodic = _is_periodic(text, keys, positions, starts, ends)
+        places = (*(each[~periodic] for each in (positions, starts, ends)), *_runs(starts[periodic], ends[periodic]))
+        yield _Block(keys[~periodic], *(block + each for each in places))
+
+
+def _is_periodic(
+    text: np.ndarray, keys: np.ndarray, positions: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Which segments equal the bytes one period earlier. All their windows go, and none is first of its kind."""
+    found, order = np.zeros(len(keys), bool), np.argsort(keys, kind="stable")
+    again = np.flatnonzero(np.diff(keys[order]) == 0)
+    if len(again) >= PERIODIC_ANCHORS:
+        later, distances = order[again + 1], np.diff(positions[order])[again]
+        periods, counts = np.unique(distances, return_counts=True)
+        for period in periods[counts >= PERIODIC_ANCHORS]:
+            chosen = later[(distances == period) & (starts[later] >= period)]
+            differences = np.concatenate([[0], np.cumsum(text[period:] != text[:-period])])
+            found[chosen] = differences[starts[chosen] - period] == differences[ends[chosen] - period]
+    return found
+
+
+def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the ascending spans that touch."""
+    opens, closes = np.ones((2, len(starts)), bool)
+    opens[1:] = closes[:-1] = starts[1:] > ends[:-1]
+    return starts[opens], ends[closes]
 
 
 def _each_text(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -107,11 +163,12 @@ def _anchor_keys(texts: DataFrame, min_length: int) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "data", BATCH_BYTES):
             numbered = enumerate(_each_text(batch))
-            if blocks := [(row, found) for row, data in numbered for found, *_ in _anchors(data, min_length)]:
-                rows, found = zip(*blocks)
-                yield pa.record_batch({"doc_id": batch["doc_id"].take(list(rows)), "keys": as_lists(found)})
+            if blocks := [(row, *block) for row, data in numbered for block in _anchors(data, min_length)]:
+                rows, found, *_, starts, ends = zip(*blocks)
+                columns = [batch["doc_id"].take(list(rows)), *map(as_lists, (found, starts, ends))]
+                yield pa.record_batch(columns, ["doc_id", "keys", "start", "end"])
 
-    return texts.mapInArrow(keys, "doc_id long, keys array<long>")
+    return texts.mapInArrow(keys, "doc_id long, keys array<long>, start array<long>, end array<long>")
 
 
 def _segments(texts: DataFrame, min_length: int) -> DataFrame:
@@ -120,7 +177,7 @@ def _segments(texts: DataFrame, min_length: int) -> DataFrame:
     def of_document(doc_id: int, data: np.ndarray, anchors: pa.StructArray) -> Iterator[tuple[np.ndarray, ...]]:
         wanted, parts = (anchors.field(name).to_numpy() for name in ("key", "parts"))
         ascending = np.argsort(wanted)
-        for keys, positions, starts, ends in _anchors(data, min_length):
+        for keys, positions, starts, ends, *_ in _anchors(data, min_length):
             listed = ascending[np.searchsorted(wanted, keys, sorter=ascending) % len(wanted)]
             chosen = np.flatnonzero(wanted[listed] == keys)
             starts, lengths = starts[chosen], (ends - starts)[chosen]
