@@ -3,8 +3,8 @@
 1. Each document is sketched for its size bands, and documents with equal shingle sets become one.
 2. Pigeonhole join: similar documents share all but a known number of blocks, so they also share one
    of their rarest. Documents with too many blocks of their own drop out, and boilerplate is passed over.
-3. All buckets with the same lowest document form a neighbourhood. A task compares its sketches,
-   verifies the close ones on their words and reports only how they connect, never all pairs.
+3. All buckets with the same lowest document form a neighbourhood. A task compares its sketches.
+   Only close ones have their texts fetched and are verified, which tells how they connect, never all pairs.
 4. A neighbourhood too large for a task is first linked in random parts. Its parts then meet only
    where they still belong to different groups, so a huge group of near copies costs linear work.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import batched, groupby
+from itertools import batched, compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ BATCH_BYTES = 4 << 20
 PART_DOCUMENTS, PART_SHINGLES = 1_000, 400_000
 
 _HOOD = ["band", "leader"]
+_TILE = [*_HOOD, "tile"]
 _SKETCHED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -63,10 +64,15 @@ def find_near_copies(
         members = written(_neighbourhoods(sketched, sets, part_documents))
     with written_briefly(texts.join(members, "doc_id", "left_semi")) as candidates:
         involved = candidates.select("doc_id")
-        links = written(_linked(_random_parts(members), candidates, similarity))
+        sketches = written(_sketches(candidates, similarity))
+
+        def links_in(tiles: DataFrame) -> DataFrame:
+            return written(_linked(written(_suspects(tiles, sketches, similarity)), candidates, similarity))
+
+        links = links_in(_random_parts(members))
         groups = written(connected_components(involved, "doc_id", links))
         if not (divided := members.where("parts > 1")).isEmpty():
-            more = written(_linked(_unsettled_pairs_of_parts(divided, groups, part_documents), candidates, similarity))
+            more = links_in(_unsettled_pairs_of_parts(divided, groups, part_documents))
             if not more.isEmpty():
                 groups = written(connected_components(involved, "doc_id", groups.union(more)))
     joined = look_up(sets, groups.toDF("representative", "component"), ["representative"])
@@ -165,6 +171,48 @@ def _unsettled_pairs_of_parts(members: DataFrame, groups: DataFrame, part_docume
     )
 
 
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per document and band, with the bits of its sketch."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "data", BATCH_BYTES):
+            rows = [
+                (doc_id, band, len(hashes), similarity.sketch(hashes, band).tobytes())
+                for doc_id, hashes in ((doc_id, similarity.hashes(text)) for doc_id, text in rows_of([batch]))
+                for band in similarity.bands(len(hashes))
+            ]
+            yield pa.record_batch(list(map(list, zip(*rows))), ["doc_id", "band", "size", "sketch"])
+
+    return texts.mapInArrow(sketch, "doc_id long, band long, size long, sketch binary")
+
+
+def _suspects(tiles: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of each tile that pass the Hamming test with a member of another component."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiled = (list(rows) for _, rows in groupby(rows_of(batches), key=lambda row: row[:3]))
+        found = (row[:5] for rows in tiled for row in compress(rows, _has_partner([r[4:] for r in rows], similarity)))
+        for rows in batched(found, 10_000):
+            yield pa.record_batch(list(map(list, zip(*rows))), columns)
+
+    columns = [*_TILE, "doc_id", "component"]
+    rows = tiles.join(sketches, ["doc_id", "band"]).select(*columns, "size", "sketch")
+    schema = "band long, leader long, tile array<long>, doc_id long, component long"
+    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(compare, schema)
+
+
+def _has_partner(members: Sequence[tuple[int, int, bytes]], similarity: Similarity) -> np.ndarray:
+    components, sizes, sketches = zip(*members)
+    components, sizes, found = np.array(components), np.array(sizes), np.zeros(len(members), bool)
+    sketches = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(members), -1)
+    for member in range(1, len(members)):
+        others = np.flatnonzero(components[:member] != components[member])
+        distances = np.bitwise_count(sketches[others] ^ sketches[member]).sum(axis=1, dtype=np.int64)
+        partners = others[distances <= similarity.max_differences(sizes[others] + sizes[member])]
+        found[partners], found[member] = True, len(partners) > 0
+    return found
+
+
 def _linked(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect the known components of each tile as its similar pairs do."""
 
@@ -174,9 +222,8 @@ def _linked(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         for pairs in batched(found, 10_000):
             yield pa.record_batch([pa.array(end, pa.int64()) for end in zip(*pairs)], ["one", "other"])
 
-    tile = [*_HOOD, "tile"]
-    rows = tiles.join(texts, "doc_id").select(*tile, "component", "data")
-    return rows.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(link, "one long, other long")
+    rows = tiles.join(texts, "doc_id").select(*_TILE, "component", "data")
+    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(link, "one long, other long")
 
 
 def _link_tile(members: Sequence[tuple[int, bytes]], band: int, similarity: Similarity) -> set[tuple[int, int]]:

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import queries, statements
+from orderlens.llm import jaccard_join, queries, repeated_spans, statements
 from orderlens.llm.cuckoo import CuckooFilter
 from orderlens.llm.exact_dedup import DigestIndex, find_exact_copies
 from orderlens.llm.jaccard_join import find_near_copies
@@ -100,6 +100,26 @@ def test_no_link_is_lost_near_the_threshold_or_in_divided_neighbourhoods(spark,
     assert sorted(map(tuple, found.collect())) == near_copies_by_brute_force(dict(enumerate(texts)), width, threshold)
 
 
+def counting_rows(monkeypatch, module, name: str) -> list[int]:
+    """From now on, note how many rows each call of a step is given."""
+    counts, step = [], getattr(module, name)
+
+    def counted(rows, *rest):
+        counts.append(rows.count())
+        return step(rows, *rest)
+
+    monkeypatch.setattr(module, name, counted)
+    return counts
+
+
+def test_texts_just_below_the_threshold_stay_where_they_are(spark, monkeypatch):
+    texts = [*(edited(prose(1, 300), seed, 6) for seed in range(150)), edited(edited(prose(1, 300), 7, 6), 999, 1)]
+    compared, fetched = (counting_rows(monkeypatch, jaccard_join, name) for name in ("_suspects", "_linked"))
+    found = find_near_copies(documents(spark, enumerate(texts)), 3, 0.9, part_documents=40)
+    assert sorted(map(tuple, found.collect())) == near_copies_by_brute_force(dict(enumerate(texts)), 3, "0.9")
+    assert 0 < sum(fetched) < len(texts) < sum(compared)
+
+
 def test_sketch_distance_bounds_the_difference_and_similar_sets_share_blocks():
     similarity = Similarity(1, 0.8)
     for size in range(1, 200):
@@ -171,6 +191,19 @@ def test_repeated_spans_at_the_length_limit_and_with_divided_anchors(spark, leng
     assert found == spans_by_brute_force(dict(enumerate(texts)), length)
 
 
+def test_periodic_text_is_settled_where_it_is_read(spark, monkeypatch):
+    phrase, broken = "a short phrase, ", ("=" * 333 + "|") * 40 + "-=" * 700
+    texts = ["=" * 200_000, phrase * 9_000, broken, prose(1, 30) + phrase * 50 + prose(2, 30), prose(3, 400) * 40]
+    sent = counting_rows(monkeypatch, repeated_spans, "_compared")
+    assert removed_spans(documents(spark, enumerate(texts))) == spans_by_brute_force(dict(enumerate(texts)), 100)
+    assert sum(sent) < sum(map(len, texts)) / 100
+
+
 @pytest.mark.parametrize("operator", [find_exact_copies, find_near_copies, remove_repeated_spans])
 def test_no_documents_give_no_rows(no_documents, operator):
     assert operator(no_documents).collect() == []
+
+
+def test_removing_no_ids_or_from_an_empty_index_changes_nothing(spark, odd_documents, no_documents):
+    _, index = DigestIndex.empty(spark, 10).remove(odd_documents).add(documents(spark, [(1, "a")]))
+    assert [row.doc_id for row in index.remove(no_documents).contents.collect()] == [1]
