@@ -3,7 +3,8 @@
 A source's target fixes how often its documents are expected to appear. The whole part of that is
 taken for sure. The fractions fly to 0 or 1 in random steps that change neither the source's words nor
 its number of documents. The flight runs in blocks, each of which leaves two fractions at most; those
-fly again, until two per source remain to be landed by rounding.
+fly again, until two per source remain. The landing gives up the number of documents and then the words.
+Every step is a fair gamble, so each document is taken as often on average as its source's target says.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from orderlens.operators.joins import look_up, union_all
 from orderlens.operators.running import running_totals
 
 BLOCK_DOCUMENTS = 1024
-LANDING_TRADES = 2
 _SETTLED = 1e-9
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -44,7 +43,8 @@ def plan_mix(
     source weighs 0, or a sequence that repeats over the sources in order, null last. No target exceeds
     ``max_repeats`` times its source's words, and the excess goes to the other sources. Returns doc_id,
     source, size (words), source_size, target, copies and taken (copies times size). A source's taken
-    words miss its target by half of one document at most, and reruns with one ``seed`` agree.
+    words miss its target by less than one document, as a rule one of its shortest. Documents of equal size
+    fly in the order of their ids, so reruns with one ``seed`` agree.
 
     A null text has no words, a null source is a source like any other, and a source without words has
     the target 0. Long texts are taken whole. Rows without an id are left out and a repeated id counts
@@ -114,12 +114,12 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: float) -> Data
 
 def _flown(rows: DataFrame, seed: int, level: int) -> DataFrame:
     def fly_block(block: pa.Table) -> pa.Table:
-        # Neighbours of similar size settle each other in the fewest steps.
-        block = block.drop_columns("block").sort_by([("size", "descending"), ("doc_id", "ascending")])
+        block = block.drop_columns("block").sort_by("doc_id")
         sizes, copies = block["size"].to_pylist(), block["copies"].to_pylist()
-        left = fly(sizes, copies, random.Random(f"{seed} {level} {block['doc_id'][0]}"))
+        chance = random.Random(f"{seed} {level} {block['doc_id'][0]}")
+        left = fly(sizes, copies, chance)
         if block["blocks"][0].as_py() == 1:
-            land(sizes, block["copies"].to_pylist(), copies, left)
+            land(sizes, copies, left, chance)
         return block.set_column(block.column_names.index("copies"), "copies", pa.array(copies, pa.float64()))
 
     blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(level)), "blocks"))
@@ -129,50 +129,47 @@ def _flown(rows: DataFrame, seed: int, level: int) -> DataFrame:
 def fly(sizes: Sequence[int], copies: list[float], chance: random.Random) -> list[int]:
     """Round ``copies`` at random, keeping each one's expectation, their sum and their sum weighted by ``sizes``.
 
-    Returns the places, two at most, that are still fractions.
+    Returns the places, two at most, that are still fractions. The longest open document always leads, so
+    those are short ones, unless one is so long that all the others can't make up for it.
     """
-    moving: list[int] = []
-    for place in range(len(sizes)):
-        moving.append(place)
-        while len(moving := [unit for unit in moving if not _settles(copies, unit)]) == 3:
-            a, b, c = (sizes[unit] for unit in moving)
-            # The cross product of the two constraints' rows spans their null space.
-            direction = (b - c, c - a, a - b) if not a == b == c else (1, -1, 0)
-            steps = [(copies[unit] % 1, rate) for unit, rate in zip(moving, direction) if rate]
-            forward = min((1 - part) / rate if rate > 0 else part / -rate for part, rate in steps)
-            backward = min(part / rate if rate > 0 else (1 - part) / -rate for part, rate in steps)
-            step = forward if chance.random() * (forward + backward) < backward else -backward
-            for unit, rate in zip(moving, direction):
-                copies[unit] += step * rate
-    return moving
-
-
-def _settles(copies: list[float], unit: int) -> bool:
-    if abs(copies[unit] - round(copies[unit])) < _SETTLED:
-        copies[unit] = float(round(copies[unit]))
-    return copies[unit].is_integer()
-
-
-def land(sizes: Sequence[int], expected: Sequence[float], copies: list[float], left: Sequence[int]) -> None:
-    """Round the fractions ``left`` so that the words change least, and then the number of documents.
-
-    The flight tends to leave the longest document, and half of that can be much for a small source. A few
-    trades of a document that was rounded up for one that was rounded down close most of that gap.
-    """
-
-    def errors(rounded: Sequence[int]) -> tuple[float, float]:
-        changes = [whole - copies[unit] for unit, whole in zip(left, rounded)]
-        return abs(sum(change * sizes[unit] for unit, change in zip(left, changes))), abs(sum(changes))
-
-    best = min(product(*((math.floor(copies[unit]), math.ceil(copies[unit])) for unit in left)), key=errors)
-    for unit, whole in zip(left, best):
-        copies[unit] = float(whole)
-    for _ in range(LANDING_TRADES):
-        words, surplus = np.array(sizes), np.subtract(copies, expected)
-        up, down, gap = np.flatnonzero(surplus > _SETTLED), np.flatnonzero(surplus < -_SETTLED), surplus @ words
-        gaps = np.abs(gap - words[up, None] + words[down])
-        if gaps.min(initial=math.inf) >= abs(gap):
-            break
-        given, taken = np.unravel_index(gaps.argmin(), gaps.shape)
-        copies[up[given]] -= 1
-        copies[down[taken]] += 1
+    words, values = np.array(sizes, float), np.array(copies)
+    moving = np.argsort(-words, kind="stable")
+    while len(moving := _unsettled(values, moving)) > 2:
+        _gamble(values, moving, _balanced_direction(words[moving], values[moving] % 1), chance)
+    copies[:] = values.tolist()
+    return sorted(moving.tolist())
+
+
+def land(sizes: Sequence[int], copies: list[float], left: Sequence[int], chance: random.Random) -> None:
+    """Round the fractions ``left`` at random, keeping their expectations: two trade words, and the last is drawn."""
+    values, moving = np.array(copies), np.array(left, int)
+    while len(moving := _unsettled(values, moving)):
+        first, last = sizes[moving[0]], sizes[moving[-1]]
+        direction = [1] if len(moving) == 1 else [last, -first] if first or last else [1, -1]
+        _gamble(values, moving, np.array(direction, float), chance)
+    copies[:] = values.tolist()
+
+
+def _balanced_direction(words: np.ndarray, fractions: np.ndarray) -> np.ndarray:
+    """A direction in the null space of both constraints. The first document leads, and all others give way a little."""
+    lead, others, room = words[0], words[1:], np.minimum(fractions, 1 - fractions)[1:]
+    if others[0] == others[-1]:
+        return np.concatenate([[0, 1, -1], np.zeros(len(words) - 3)])
+    mean = room @ others / room.sum()
+    slope = (lead - mean) / (room @ (others - mean) ** 2)
+    return np.concatenate([[1], -room * (1 / room.sum() + slope * (others - mean))])
+
+
+def _gamble(values: np.ndarray, moving: np.ndarray, direction: np.ndarray, chance: random.Random) -> None:
+    """Go forward or back until a value is whole, at odds that leave every expectation as it is."""
+    moving, direction = moving[direction != 0], direction[direction != 0]
+    ahead, speed = -np.sign(direction) * values[moving] % 1, np.abs(direction)
+    forward, backward = (ahead / speed).min(), ((1 - ahead) / speed).min()
+    values[moving] += direction * (forward if chance.random() * (forward + backward) < backward else -backward)
+
+
+def _unsettled(values: np.ndarray, moving: np.ndarray) -> np.ndarray:
+    whole = np.rint(values[moving])
+    settles = np.abs(values[moving] - whole) < _SETTLED
+    values[moving[settles]] = whole[settles]
+    return moving[~settles]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from orderlens.llm import queries
-from orderlens.llm.mixing import fly, mix_sources, plan_mix
+from orderlens.llm.mixing import fly, land, mix_sources, plan_mix
 from tests.llm.samples import ODD_TEXTS, documents, sample_texts
 
 
@@ -41,7 +41,7 @@ def assert_balanced(plan: list, texts: dict[int, str]) -> None:
     for source, rows in sources.items():
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(targets[source]) for row in rows)
         assert all(row.copies in (0, 1, 2) and row.taken == row.copies * row.size for row in rows)
-        assert abs(sum(row.taken for row in rows) - targets[source]) <= max(row.size for row in rows) / 2 + 1e-6
+        assert abs(sum(row.taken for row in rows) - targets[source]) <= max(row.size for row in rows)
         assert abs(sum(row.copies for row in rows) - len(rows) * targets[source] / (sizes[source] or 1)) < 2
 
 
@@ -57,12 +57,35 @@ def test_the_flight_keeps_both_totals_and_every_expectation():
     assert np.mean(flights, axis=0) == pytest.approx(start, abs=0.03)
 
 
+def landings(sizes: list[int], rate: float, seeds: int) -> np.ndarray:
+    outcomes = [[rate] * len(sizes) for _ in range(seeds)]
+    for seed, copies in enumerate(outcomes):
+        chance = random.Random(seed)
+        land(sizes, copies, fly(sizes, copies, chance), chance)
+    return np.array(outcomes)
+
+
+@pytest.mark.parametrize(
+    ("sizes", "rate"),
+    [([9_000, 700, 300, 120, 120, 45, 8, 0], 0.3), ([900, 850, 400, 90, 60, 7], 1.77), ([5, 5, 5], 0.5), ([8], 0.1)],
+)
+def test_the_landing_keeps_every_chance_even_beside_a_dominant_document(sizes, rate):
+    outcomes = landings(sizes, rate, 3_000)
+    assert set(outcomes.flat) == {rate // 1, rate // 1 + 1}
+    assert outcomes.mean(axis=0) == pytest.approx([rate] * len(sizes), abs=0.03)
+
+
+def test_short_documents_are_left_to_land():
+    sizes = np.random.default_rng(0).lognormal(5.5, 1, 500).astype(int).tolist()
+    assert np.abs((landings(sizes, 0.3, 20) - 0.3) @ sizes).max() < np.median(sizes)
+
+
 def test_mixing_the_sample(spark, sample_dir):
     plan, taken = queries.source_mix(spark, sample_dir).collect(), Counter()
     assert_balanced(plan, sample_texts(sample_dir))
     for row in plan:
         taken[row.source, row.target] += row.taken
-    assert all(words == pytest.approx(target, rel=0.005) for (_, target), words in taken.items())
+    assert np.median([abs(words / target - 1) for (_, target), words in taken.items()]) < 0.005
 
 
 def test_mixing_odd_rows(odd_documents, no_documents):
