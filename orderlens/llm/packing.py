@@ -2,72 +2,105 @@
 
 The method is that of Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021).
 The plan sees only how many pieces have each length, so its size doesn't grow with the corpus. Pieces
-then find their place in it by their rank among those of equal length.
+then find their place in it by their rank among those of equal length. Where lengths don't combine well,
+the plan opens no more sequences than the tokens need, and splits the pieces that then fit nowhere.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import by_size, cut_bytes, flat_bytes
+from orderlens.llm.batches import by_size, cut_bytes
 from orderlens.llm.corpus import written
 from orderlens.llm.tokenizing import BATCH_BYTES, ID_BYTES, Tokenizer, shipped_tokenizer, tokenizer_input
 from orderlens.operators.running import running_totals
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
+MIN_FILL = 0.99
+
 
 class Placement(NamedTuple):
-    """``pieces`` of one length, from ``first_rank`` on, go ``per_sequence`` at a time into consecutive sequences."""
+    """``pieces`` of one length, from ``first_rank`` on, go ``per_sequence`` at a time into consecutive sequences.
+
+    Of each, that concerns the ``size`` tokens that follow the first ``skipped``: as a rule, all.
+    """
 
     length: int
     first_rank: int
     pieces: int
+    skipped: int
+    size: int
     first_sequence: int
     first_offset: int
     per_sequence: int
 
 
-def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
+def plan_packing(histogram: Mapping[int, int], capacity: int, min_fill: float = MIN_FILL) -> list[Placement]:
     """Place the lengths longest first, each into the sequences that are shortest so far.
 
-    Sequences with the same content form a pattern, which is only a count and a range of ids. A length
-    splits at most one pattern and opens at most two, so there are never more than ``3 * capacity``.
-    New sequences take as many pieces of a length as fit, or a corpus of equal lengths would stay unpacked.
+    Sequences with the same content form a pattern, which is only a count and a range of ids. New sequences take
+    as many pieces of a length as fit, or a corpus of equal lengths would stay unpacked. No more are opened than
+    the tokens fill to ``min_fill``, rounded up. A piece that then fits nowhere fills the shortest sequence up,
+    and its rest returns to the histogram.
     """
-    patterns: list[tuple[int, int, int]] = []
-    placements, opened = [], 0
-    for length in sorted(histogram, reverse=True):
-        if not 0 < length <= capacity:
-            raise ValueError(f"A piece of {length} tokens doesn't fit sequences of {capacity}")
-        left, gains = histogram[length], {}
+    if misfits := [length for length in histogram if not 0 < length <= capacity]:
+        raise ValueError(f"A piece of {misfits[0]} tokens doesn't fit sequences of {capacity}")
+    tokens = sum(length * count for length, count in histogram.items())
+    patterns = _Patterns(capacity, -(-tokens // max(int(capacity * min(min_fill, 1)), 1)))
+    waiting, placements = sorted((-length, length, 0, count) for length, count in histogram.items()), []
+    while waiting:
+        size, length, rank, left = map(abs, heapq.heappop(waiting))
+        for first, (count, offset, each) in patterns.take_whole(size, left).items():
+            placements.append(Placement(length, rank, count * each, length - size, size, first, offset, each))
+            rank, left = rank + count * each, left - count * each
         while left:
-            if patterns and patterns[0][0] + length <= capacity:
-                used, first, count = heapq.heappop(patterns)
+            used, first, count = patterns.pop_shortest(left)
+            placements.append(Placement(length, rank, count, length - size, capacity - used, first, used, 1))
+            heapq.heappush(waiting, (capacity - used - size, length, rank, count))
+            rank, left = rank + count, left - count
+    return placements
+
+
+class _Patterns:
+    """The sequences opened so far, as a heap of (tokens in each, first id, count)."""
+
+    def __init__(self, capacity: int, most_sequences: int) -> None:
+        self._capacity, self._most, self._opened = capacity, most_sequences, 0
+        self._heap: list[tuple[int, int, int]] = []
+
+    def pop_shortest(self, most: int) -> tuple[int, int, int]:
+        used, first, count = heapq.heappop(self._heap)
+        if count > most:
+            heapq.heappush(self._heap, (used, first + most, count - most))
+        return used, first, min(count, most)
+
+    def take_whole(self, size: int, left: int) -> dict[int, tuple[int, int, int]]:
+        """Place as many of ``left`` pieces as fit. By their first id: how many sequences took how many, and where."""
+        gains = {}
+        while left:
+            if self._heap and self._heap[0][0] + size <= self._capacity:
+                count, more = self._heap[0][2], 1
+                used, first, filled = self.pop_shortest(left)
                 _, offset, each = gains.get(first, (count, used, 0))
-                filled, more = min(count, left), 1
-                if filled < count:
-                    heapq.heappush(patterns, (used, first + filled, count - filled))
+                if filled < count and each:
                     gains[first + filled] = count - filled, offset, each
+            elif self._opened < self._most:
+                used, first, offset, each, more = 0, self._opened, 0, 0, min(self._capacity // size, left)
+                self._opened += (filled := min(left // more, self._most - self._opened))
             else:
-                used, first, offset, each, more = 0, opened, 0, 0, min(capacity // length, left)
-                opened += (filled := left // more)
+                break
             gains[first] = filled, offset, each + more
-            heapq.heappush(patterns, (used + more * length, first, filled))
+            heapq.heappush(self._heap, (used + more * size, first, filled))
             left -= filled * more
-        rank = 0
-        for first, (count, offset, each) in gains.items():
-            if each:
-                placements.append(Placement(length, rank, count * each, first, offset, each))
-                rank += count * each
-    return placements
+        return gains
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -94,40 +127,81 @@ def _pieces(tokenizer: Tokenizer, batch: pa.RecordBatch, end_id: int, capacity:
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = 4096,
+    copies: int = 1,
+    min_fill: float = MIN_FILL,
+    summary: Callable[[Column], Column] = lambda piece: piece,
+) -> DataFrame:
     """Add sequence_id and offset to ``pieces`` (doc_id, start, length, and any columns to carry along).
 
-    Sequences hold at most ``capacity`` tokens, without gaps, and are numbered from 0. Pieces of equal
-    length are placed in the order of doc_id and start, so reruns agree; repeated rows each get a place.
-    Columns named like the two added ones are replaced.
+    Sequences hold at most ``capacity`` tokens, without gaps, and are numbered from 0. A piece that is split for
+    the sake of ``min_fill`` comes back as several, each with its own start, length and ids. Up to so many
+    ``copies`` of a piece never share a sequence. ``summary`` may shrink each final piece, given as a struct,
+    before it is shuffled to its place.
+
+    Pieces of equal length are placed in the order of doc_id, null first, and start, so reruns agree; repeated
+    rows each get a place. Pieces without a length are left out, columns named like the two added ones are
+    replaced, and no pieces give no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces = pieces.drop("sequence_id", "offset").dropna(subset="length")
     stored = written(pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")))
     sizes = stored.select("row", "piece.doc_id", "piece.start", "piece.length")
-    plan = plan_packing(dict(sizes.groupBy("length").count().collect()), capacity)
-    columns = {name: pa.array([step[i] for step in plan], pa.int64()) for i, name in enumerate(Placement._fields)}
+    plans = _plan_lanes(dict(sizes.groupBy("length").count().collect()), capacity, min_fill, copies)
+    placed, piece = written(_placed(sizes, plans)), F.col("piece")
+
+    whole = stored.select("row", summary(piece).alias("piece")).join(placed.where("is_whole"), "row")
+    part = piece.withField("start", piece.start + F.col("skipped")).withField("length", F.col("size"))
+    if "ids" in pieces.columns:
+        part = part.withField("ids", F.expr(f"substring(piece.ids, skipped * {ID_BYTES} + 1, size * {ID_BYTES})"))
+    split_lengths = {step.length for plan in plans for step in plan if step.skipped}
+    parts = stored.where(piece["length"].isin(split_lengths)).join(written(placed.where("NOT is_whole")), "row")
+    return whole.unionByName(parts.withColumn("piece", summary(part))).select("piece.*", "sequence_id", "offset")
+
+
+def _plan_lanes(histogram: Mapping[int, int], capacity: int, min_fill: float, lanes: int) -> list[list[Placement]]:
+    """Copies have neighbouring ranks. Dealing the ranks out to lanes with sequences of their own parts them."""
+    plans, opened = [], 0
+    for lane in range(lanes):
+        dealt = {length: len(range(lane, count, lanes)) for length, count in histogram.items()}
+        plan = plan_packing(dealt, capacity, min_fill)
+        plans.append([step._replace(first_sequence=opened + step.first_sequence) for step in plan])
+        opened += max((step.first_sequence + step.pieces // step.per_sequence for step in plan), default=0)
+    return plans
+
+
+def _placed(sizes: DataFrame, plans: list[list[Placement]]) -> DataFrame:
+    """Join the plans of the lanes back to the pieces, by their rank among those of equal length."""
+    names, steps = ["lane", *Placement._fields], [(lane, *step) for lane, plan in enumerate(plans) for step in plan]
+    columns = pa.table(list(np.array(steps, np.int64).reshape(-1, len(names)).T), names)
     # Joined by stretches of ranks, a piece meets two placements on average, however many its length has.
-    stretch = sum(step.pieces for step in plan) // max(len(plan), 1) + 1
+    stretch = sum(step.pieces for plan in plans for step in plan) // max(len(steps), 1) + 1
     stretches = f"explode(sequence(first_rank DIV {stretch}, (first_rank + pieces - 1) DIV {stretch})) AS stretch"
-    placements = pieces.sparkSession.createDataFrame(pa.table(columns)).selectExpr("*", stretches)
-
-    ranked = running_totals(sizes, ["doc_id", "start", "row"], {"number": F.lit(1)}, keys=["length"])
-    placed = (
-        ranked.selectExpr("*", f"(number - 1) DIV {stretch} AS stretch")
-        .join(placements, ["length", "stretch"])
-        .withColumn("place", F.col("number") - 1 - F.col("first_rank"))
+    placements = sizes.sparkSession.createDataFrame(columns).selectExpr("*", stretches)
+    return (
+        running_totals(sizes, ["doc_id", "start", "row"], {"number": F.lit(1)}, keys=["length"])
+        .selectExpr("row", "length", f"(number - 1) % {len(plans)} AS lane", f"(number - 1) DIV {len(plans)} AS rank")
+        .selectExpr("*", f"rank DIV {stretch} AS stretch")
+        .join(placements, ["lane", "length", "stretch"])
+        .withColumn("place", F.col("rank") - F.col("first_rank"))
         .where("place >= 0 AND place < pieces")
         .selectExpr(
             "row",
+            "size = length AS is_whole",
+            "skipped",
+            "size",
             "first_sequence + place DIV per_sequence AS sequence_id",
-            "first_offset + place % per_sequence * length AS offset",
+            "first_offset + place % per_sequence * size AS offset",
         )
     )
-    return stored.join(written(placed), "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
-    """One row per sequence of packed pieces: its ids padded to ``capacity``, n_tokens, and its doc_ids and offsets."""
+    """One row per sequence of packed pieces: its ids padded to ``capacity``, n_tokens, and its doc_ids and offsets.
+
+    A piece without a doc_id is listed with null. Other columns are ignored, and no pieces give no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("n_tokens"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))

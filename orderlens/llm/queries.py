@@ -54,8 +54,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """The place of every piece of every document in the training sequences, with a checksum of its ids."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), tokenizer, END_ID, SEQUENCE_TOKENS)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digested, SEQUENCE_TOKENS)
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS, summary=lambda piece: piece.withField("ids", F.crc32(piece.ids)))
+    return packed.selectExpr("doc_id", "start", "length", "ids AS ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:

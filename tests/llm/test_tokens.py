@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import struct
 import zlib
+from bisect import insort
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
@@ -17,10 +19,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlens.llm import queries
-from orderlens.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, plan_packing
+from orderlens.llm.packing import MIN_FILL, assemble_sequences, cut_into_pieces, pack_pieces, plan_packing
 from orderlens.llm.token_counts import count_tokens
 from orderlens.llm.tokenizing import Tokenizer, tokenizer_path
-from tests.llm.samples import ODD_ROWS, sample_texts
+from tests.llm.samples import ODD_ROWS, documents, prose, sample_texts
 
 FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -97,54 +99,99 @@ def filled_sequences(pieces, capacity: int) -> dict[int, int]:
     return filled
 
 
+def filled_by_plan(lengths: list[int], capacity: int, min_fill: float = MIN_FILL) -> list[int]:
+    """The tokens in each sequence, once it is clear that the plan places every token of every rank once."""
+    parts, places = defaultdict(list), []
+    for step in plan_packing(Counter(lengths), capacity, min_fill):
+        for i in range(step.pieces):
+            sequence, place = divmod(i, step.per_sequence)
+            parts[step.length, step.first_rank + i] += range(step.skipped, step.skipped + step.size)
+            places.append((step.first_sequence + sequence, step.first_offset + place * step.size, step.size))
+    assert parts == {(n, rank): list(range(n)) for n, count in Counter(lengths).items() for rank in range(count)}
+    return sorted(filled_sequences(places, capacity).values())
+
+
+def filled_piece_by_piece(lengths: list[int], capacity: int, most_sequences: int) -> list[int]:
+    """Longest piece first into the shortest sequence; a new one takes all that fit of that length."""
+    waiting, filled = sorted(lengths), []
+    while waiting:
+        size = waiting.pop()
+        if filled and filled[0] + size <= capacity:
+            filled[0] += size
+        elif len(filled) < most_sequences:
+            filled.append(size)
+            while waiting[-1:] == [size] and filled[-1] + size <= capacity:
+                filled[-1] += waiting.pop()
+        else:
+            insort(waiting, filled[0] + size - capacity)
+            filled[0] = capacity
+        filled.sort()
+    return filled
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_a_plan_places_every_rank_once(seed):
     chance = random.Random(seed)
-    histogram = Counter(chance.randint(1, chance.choice([8, 64])) for _ in range(2_000))
-    plan = plan_packing(histogram, 64)
-    ranks = [(step.length, step.first_rank + i) for step in plan for i in range(step.pieces)]
-    assert sorted(ranks) == [(length, rank) for length in sorted(histogram) for rank in range(histogram[length])]
-    places = [
-        (
-            step.first_sequence + i // step.per_sequence,
-            step.first_offset + i % step.per_sequence * step.length,
-            step.length,
-        )
-        for step in plan
-        for i in range(step.pieces)
-    ]
-    filled = filled_sequences(places, 64)
-    assert sum(filled.values()) > 0.98 * 64 * len(filled)
+    filled = filled_by_plan([chance.randint(1, chance.choice([8, 64])) for _ in range(2_000)], 64)
+    assert sum(filled) > 0.98 * 64 * len(filled)
+
+
+@pytest.mark.parametrize("min_fill", [0.25, 0.9375, 1])
+def test_a_plan_fills_its_sequences_like_packing_piece_by_piece(min_fill):
+    for seed in range(200):
+        chance = random.Random(seed)
+        lengths = chance.choices(chance.sample(range(1, 65), chance.randint(1, 9)), k=chance.randint(1, 90))
+        most = math.ceil(sum(lengths) / (64 * min_fill))
+        assert filled_by_plan(lengths, 64, min_fill) == filled_piece_by_piece(lengths, 64, most)
+
+
+def test_lengths_that_never_pair_up_are_split_to_fill_their_sequences():
+    filled = filled_by_plan(random.Random(0).choices(range(2_100, 2_601), k=600), 4096)
+    assert sum(filled) > 0.98 * 4096 * len(filled)
 
 
 def test_a_plan_does_not_grow_with_the_corpus():
     assert len(plan_packing({100: 10**12 + 1, 1: 10**12}, 4096)) < 10
+    assert len(plan_packing({length: 10**12 + length for length in range(2_100, 2_601)}, 4096)) < 10_000
     with pytest.raises(ValueError):
         plan_packing({65: 1}, 64)
 
 
 def test_packing_the_sample(spark, sample_dir):
     pieces = queries.packed_pieces(spark, sample_dir).collect()
-    expected = []
-    for doc_id, text in sample_texts(sample_dir).items():
-        ids = [*library(FILES[1])(text), 2]
-        for start in range(0, len(ids), 4096):
-            piece = ids[start : start + 4096]
-            expected.append((doc_id, start, len(piece), zlib.crc32(struct.pack(f"<{len(piece)}I", *piece)), len(ids)))
-    assert sorted(piece[:5] for piece in pieces) == sorted(expected)
+    encoded, covered = {i: [*library(FILES[1])(text), 2] for i, text in sample_texts(sample_dir).items()}, Counter()
+    for doc_id, start, length, crc, doc_tokens, *_ in sorted(pieces):
+        ids = encoded[doc_id]
+        assert (start, doc_tokens) == (covered[doc_id], len(ids))
+        assert crc == zlib.crc32(struct.pack(f"<{length}I", *ids[start : start + length]))
+        covered[doc_id] += length
+    assert covered == {doc_id: len(ids) for doc_id, ids in encoded.items()}
     filled = filled_sequences([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 4096)
     assert sum(filled.values()) > 0.98 * 4096 * len(filled)
 
 
-def test_odd_rows_come_back_out_of_the_sequences(odd_documents, no_documents):
-    tokenizer = tokenizer_path(FILES[1])
-    packed = pack_pieces(cut_into_pieces(odd_documents, tokenizer, end_id=2, capacity=128), 128)
+def assert_round_trip(rows, texts, copies):
+    pieces = cut_into_pieces(rows, tokenizer_path(FILES[1]), end_id=2, capacity=128)
+    packed = pack_pieces(pieces, 128, copies)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 128, pad_id=7).collect()}
     assert all(numbers(row.ids)[row.n_tokens :] == [7] * (128 - row.n_tokens) for row in sequences.values())
-    found = Counter(
-        (row.doc_id, row.start, *numbers(sequences[row.sequence_id].ids)[row.offset : row.offset + row.length])
+    found = [
+        (row.sequence_id, row.doc_id, *token)
         for row in packed.collect()
-    )
-    encoded = [(doc_id, [*library(FILES[1])(text or ""), 2]) for doc_id, text, _ in ODD_ROWS]
-    assert found == Counter((i, at, *ids[at : at + 128]) for i, ids in encoded for at in range(0, len(ids), 128))
-    assert pack_pieces(cut_into_pieces(no_documents, tokenizer, end_id=2)).collect() == []
+        for token in enumerate(numbers(sequences[row.sequence_id].ids)[row.offset : row.offset + row.length], row.start)
+    ]
+    expected = ((i, *token) for i, text, *_ in texts for token in enumerate([*library(FILES[1])(text or ""), 2]))
+    assert Counter(token[1:] for token in found) == Counter(expected)
+    return found
+
+
+def test_odd_rows_come_back_out_of_the_sequences(odd_documents, no_documents):
+    assert_round_trip(odd_documents, ODD_ROWS, copies=1)
+    nothing = pack_pieces(cut_into_pieces(no_documents, tokenizer_path(FILES[1]), end_id=2))
+    assert nothing.collect() == assemble_sequences(nothing).collect() == []
+
+
+def test_split_pieces_come_back_and_copies_never_share_a_sequence(spark):
+    texts = [(i, prose(i, 17 if i < 100 else 2)) for i in range(110)] * 2
+    found = assert_round_trip(documents(spark, texts), texts, copies=2)
+    assert len(set(found)) == len(found) > 0.95 * 128 * len({token[0] for token in found})
