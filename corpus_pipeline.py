@@ -21,30 +21,43 @@ from orderlens.llm.tokenizing import tokenizer_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, and those of sources that mostly do."""
+    """Drop the documents that break a quality rule, and those of sources that mostly do.
+
+    A null or empty text is too short, and documents without a source count as one source.
+    """
     return drop_low_quality(docs, host="source")
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of texts that are equal but for runs of white space."""
+    """Keep the lowest doc_id of texts that are equal but for runs of white space. Null equals the empty text."""
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of each group that shares 80% or more of its five-word shingles, link by link."""
+    """Keep the lowest doc_id of each group that shares 80% or more of its five-word shingles, link by link.
+
+    A text without words is like no other and stays; one of fewer than five is a single shingle.
+    """
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document that is taken twice appears twice."""
+    """Bring the sources to their target weights. A document that is taken twice appears twice.
+
+    Documents without a source count as the last source, and a null or empty text weighs nothing.
+    """
     return mix_sources(docs, queries.MIX_WEIGHTS, queries.MIX_BUDGET, queries.MIX_MAX_REPEATS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and give each piece of its ids a place in a training sequence."""
+    """Tokenize every row and give each piece of its ids a place in a training sequence.
+
+    The two copies of a document never share a sequence. A null or empty text is the end id alone, and every
+    row is packed, also one without a doc_id.
+    """
     tokenizer = tokenizer_path(queries.PACKING_TOKENIZER)
     pieces = cut_into_pieces(docs, tokenizer, queries.END_ID, queries.SEQUENCE_TOKENS)
-    return pack_pieces(pieces, queries.SEQUENCE_TOKENS)
+    return pack_pieces(pieces, queries.SEQUENCE_TOKENS, copies=queries.MIX_MAX_REPEATS)
 
 
 STAGES = [
