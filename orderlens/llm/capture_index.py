@@ -91,7 +91,10 @@ def index_captures(archives: DataFrame, range_captures: int = RANGE_CAPTURES) ->
 
 
 def capture_histories(index: DataFrame) -> DataFrame:
-    """Per url_key, where its history begins in the index, its length, its time span and its distinct payloads."""
+    """Per url_key, where its history begins in the index, its length, its time span and its distinct payloads.
+
+    Pages without a URL share the history of the empty key, and an empty index gives no rows.
+    """
     return index.groupBy("url_key").agg(
         F.min("position").alias("first_position"),
         F.count("*").alias("captures"),

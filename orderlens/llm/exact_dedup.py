@@ -96,7 +96,7 @@ class DigestIndex:
         return decisions, self._changed(self.contents.unionByName(self._sharded(entries)), inserted, insert=True)
 
     def remove(self, doc_ids: DataFrame) -> DigestIndex:
-        """The index without the texts of these documents. Ids that it doesn't hold are ignored."""
+        """The index without the texts of these documents. Null, repeated and unknown ids, or none, do no harm."""
         leaving, staying = (self.contents.join(doc_ids, "doc_id", how) for how in ("left_semi", "left_anti"))
         return self._changed(staying, leaving.select("digest").join(staying, "digest", "left_anti"), insert=False)
 

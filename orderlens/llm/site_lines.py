@@ -5,6 +5,8 @@ The same line stays on a site where it is rare, so a quotation survives while a
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from orderlens.operators.joins import look_up
 
 # Elements that begin or end a line of text.
 _BLOCKS = "address article aside blockquote br dd div dt footer h[1-6] header hr li main nav p pre section td title tr"
-# The entities that HTML needs for escaping; the ampersand comes last so that nothing is decoded twice.
-_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
+# SQL for the code point of each named character reference. A no-break space is read as a plain one.
+_NAMED = "map({})".format(", ".join(f"'{name}', {code}" for name, code in (name2codepoint | {"nbsp": 32}).items()))
 
 
 def visible_text(html: Column | str) -> Column:
@@ -22,9 +24,24 @@ def visible_text(html: Column | str) -> Column:
     text = F.regexp_replace(or_empty(html), r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))", "")
     text = F.regexp_replace(text, rf"(?i)(?:</?(?:{'|'.join(_BLOCKS.split())})\b[^<>]*+>)++", "\n")
     text = F.regexp_replace(text, r"<[/!?a-zA-Z][^<>]*+>", "")
-    for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.btrim(text, F.lit("\n"))
+    return F.btrim(F.array_join(F.transform(F.split(text, "&"), _decoded), ""), F.lit("\n"))
+
+
+def _decoded(part: Column, place: Column) -> Column:
+    """A part of a text that was split at its ampersands, with the character reference at its start, if any, read."""
+    head = F.substring(part, 1, 12)
+    name, decimal, hexadecimal = (
+        F.nullif(F.regexp_extract(head, rf"\A{form};", 1), F.lit(""))
+        for form in (r"(\w+)", r"#(\d+)", r"#[xX](\p{XDigit}+)")
+    )
+    code = F.coalesce(F.expr(_NAMED)[name], decimal.cast("long"), F.conv(hexadecimal, 16, 10).cast("long"))
+
+    def replaced(code: Column) -> Column:
+        is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.when(is_character, F.concat(character, F.substr(part, F.instr(head, ";") + 1)))
+
+    return F.coalesce(F.when(place == 0, part), F.transform(F.array(code), replaced)[0], F.concat(F.lit("&"), part))
 
 
 def drop_site_boilerplate(

@@ -66,7 +66,7 @@ def judge_urls(
     A URL that is null or lacks ``://`` has the empty host, which is judged like any other. A repeated
     page is judged each time and counted once; it is bad if any of its outcomes is. Null outcomes and
     those of null or unknown ids are ignored, and without any the reputation blocks nothing. Other
-    columns are ignored, and no pages give no rows.
+    columns are ignored, long URLs are read whole, and no pages give no rows.
     """
     located = pages.select("page_id", urls.host_of("url").alias("host"), urls.path_of("url").alias("path"))
     reputation = written(host_reputation(located, outcomes, confidence, long_suffixes))

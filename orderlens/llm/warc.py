@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -161,26 +162,34 @@ def _members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
 
 def _split_head(data: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = data.partition(_BLANK_LINE)
-    fields = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in fields}, rest
 
 
 def _page_id(record_id: str | None) -> int | None:
-    return None if record_id is None else int(record_id.rstrip(">").rpartition(":")[2])
+    """The id in one of this module's record ids. Another writer's, such as a UUID, is hashed to one."""
+    if record_id is None:
+        return None
+    if own := re.fullmatch(_RECORD_ID.format(r"(-?\d+)"), record_id):
+        return int(own[1])
+    return int.from_bytes(hashlib.sha1(record_id.encode()).digest()[:8], signed=True)
 
 
 def archive_records(archive: str) -> Iterator[tuple[Capture, bytes | None]]:
-    """In a task: each record of an archive and its payload, which a revisit lacks. Damage raises an error."""
+    """In a task: each capture of an archive and its payload, which a revisit lacks. Damage raises an error."""
     system, path = _located(archive)
     with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
         for offset, length, record in _members(stream):
             fields, rest = _split_head(record)
+            if (kind := fields["warc-type"]) not in ("response", "revisit"):
+                continue
             response, payload = _split_head(rest[: int(fields["content-length"])])
-            kind, digest = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha1:")
+            digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or _digest(payload)
             if kind == "response" and _digest(payload) != digest:
                 raise ValueError(f"The payload at offset {offset} of {archive} doesn't match its digest")
             page_id, refers_to = _page_id(fields["warc-record-id"]), _page_id(fields.get("warc-refers-to"))
-            url, time, size = fields["warc-target-uri"], fields["warc-date"], int(response["content-length"])
+            size = len(payload) if kind == "response" else int(response.get("content-length", 0))
+            url, time = fields["warc-target-uri"], fields["warc-date"]
             capture = Capture(page_id, url, time, kind, refers_to, size, digest, archive, offset, length)
             yield capture, payload if kind == "response" else None
 
@@ -193,7 +202,7 @@ def capture_batch(captures: list[Capture], **more: pa.Array) -> pa.RecordBatch:
 
 def spread(archives: DataFrame) -> DataFrame:
     """The paths of the archives, dealt evenly over the tasks that will read them."""
-    return archives.select("archive").repartition(max(min(archives.count(), shuffle_partitions(archives)), 1))
+    return archives.select("archive").dropna().repartition(max(min(archives.count(), shuffle_partitions(archives)), 1))
 
 
 def record_batches(archive: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -214,7 +223,11 @@ def record_batches(archive: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.Re
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """The records of the listed archives: the columns of :class:`Capture`, and the payload of each response."""
+    """The captures of the listed archives: the columns of :class:`Capture`, and the payload of each response.
+
+    Requests and other records that capture nothing are passed over. A null path is left out, a repeated one is
+    read each time, and no archives give no rows.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (archive,) in rows_of(batches):

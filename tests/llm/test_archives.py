@@ -109,3 +109,25 @@ def test_long_pages_are_read_back_in_small_batches(spark, tmp_path):
     assert [len(batch) for batch in batches] == [2] * 10 + [1]
     found = {row["page_id"]: row["payload"] for batch in batches for row in batch.to_pylist()}
     assert found == {page_id: html.encode() for page_id, _, html in rows}
+
+
+def test_another_writers_archive_is_indexed(spark, tmp_path):
+    # Made up: a crawler's own description, a request, a response without a digest, and a revisit of it.
+    def record(number, kind, more, block):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:0000-{number}>\r\n{more}"
+        head += f"WARC-Date: 2020-01-0{number}T00:00:00Z\r\nWARC-Target-URI: http://example.org/\r\n"
+        return gzip.compress(f"{head}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode())
+
+    digest = expected_records({0: "hello"})[0][2]
+    again = f"WARC-Refers-To: <urn:uuid:0000-3>\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+    records = [("warcinfo", "", "a: b"), ("request", "", "GET /"), ("response", "", "HTTP/1.1 200 OK\r\n\r\nhello")]
+    members = (record(number, *fields) for number, fields in enumerate([*records, ("revisit", again, "")], 1))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    archives = spark.createDataFrame([(f"file:{tmp_path}/a.warc.gz", 4)], "archive string, records long")
+    response, revisit = index_captures(archives).orderBy("position").collect()
+    assert (response.payload_bytes, response.payload_digest) == (5, digest) and revisit.refers_to == response.page_id
+
+
+def test_no_archives_have_no_records_and_no_histories(spark, tmp_path):
+    archives = write_archives(pages(spark, []), str(tmp_path))
+    assert read_archives(archives).collect() == capture_histories(index_captures(archives)).collect() == []

@@ -248,6 +248,12 @@ def test_visible_text(spark):
     assert [re.sub("\n+", "\n", row[0]) for row in texts.collect()] == ["Home\n1 < 2 &lt; 3\nnext", "", ""]
 
 
+def test_character_references_are_read_once(spark):
+    html = "&copy; a &middot;&nbsp;&#233;&#x1F600; &amp;copy; AT&T &unknown; &#0; &#xD800; &#9999999999; &&lt"
+    expected = "© a · é😀 &copy; AT&T &unknown; &#0; &#xD800; &#9999999999; &&lt"
+    assert pages(spark, [(1, None, html)]).select(visible_text("html")).first()[0] == expected
+
+
 def test_boilerplate_of_the_sample(spark, sample_dir):
     texts = spark.read.parquet(f"{sample_dir}/pages.parquet").select(
         "page_id", visible_text("html"), urls.host_of("url")

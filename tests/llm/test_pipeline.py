@@ -7,18 +7,46 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import documents, edited, prose
+from orderlens.llm.mixing import plan_mix
+from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, edited, prose
+from tests.llm.test_tokens import FILES, library, numbers
 
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-@pytest.mark.parametrize("name", STAGES)
-def test_each_stage_takes_odd_rows_and_no_rows(spark, odd_documents, no_documents, name):
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_rules", {1, 2, 3, 7, 9, 10, 11}),
+        ("exact_dedup", {2, 5, 2**40}),
+        ("near_dedup", {5, 6, 11, 2**40}),
+    ],
+)
+def test_each_filter_drops_exactly_its_odd_rows(spark, odd_documents, name, dropped):
     result = STAGES[name](spark, odd_documents, "")
     rows = result.collect()
-    if name != "packing":
-        assert result.dtypes == odd_documents.dtypes and set(rows) <= set(odd_documents.collect())
-    assert rows and STAGES[name](spark, no_documents, "").collect() == []
+    assert result.dtypes == odd_documents.dtypes and set(rows) <= set(odd_documents.collect())
+    kept = sorted((doc_id, text) for doc_id, text in ODD_TEXTS.items() if doc_id not in dropped)
+    assert sorted((row.doc_id, row.text or "") for row in rows) == kept
+
+
+def test_the_mix_takes_each_odd_row_as_often_as_planned(spark, odd_documents):
+    rows = STAGES["source_mix"](spark, odd_documents, "").collect()
+    plan = plan_mix(odd_documents, (3, 1, 2), 1.5).collect()
+    assert set(rows) <= set(odd_documents.collect())
+    assert Counter(row.doc_id for row in rows) == Counter({row.doc_id: row.copies for row in plan})
+
+
+def test_packing_places_every_token_of_every_odd_row(spark, odd_documents):
+    pieces = STAGES["packing"](spark, odd_documents, "").collect()
+    expected = ((i, *token) for i, text, _ in ODD_ROWS for token in enumerate([*library(FILES[1])(text or ""), 2]))
+    found = ((piece.doc_id, *token) for piece in pieces for token in enumerate(numbers(piece.ids), piece.start))
+    assert Counter(found) == Counter(expected)
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_no_documents_give_no_rows(spark, no_documents, name):
+    assert STAGES[name](spark, no_documents, "").collect() == []
 
 
 def test_junk_and_copies_go_and_clean_documents_are_packed(spark, tmp_path):
@@ -28,5 +56,6 @@ def test_junk_and_copies_go_and_clean_documents_are_packed(spark, tmp_path):
     documents(spark, clean + junk + copies).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     # Source a is wanted more than twice over, which leaves b exactly its own size.
-    assert Counter(piece.doc_id for piece in pieces) == {i: 2 - i % 2 for i in range(40)}
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == {i: 2 - i % 2 for i in range(40)}
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
