@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("warehouse", help="folder for the six tables")
     loading.add_argument("--database", help="also define the tables and views in this catalog database")
     loading.add_argument("--flat", action="store_true", help="don't partition the tables; enough for small exports")
+    loading.add_argument("--buckets", type=int, help="parts per month of the facts; by default sized from the exports")
 
     running = commands.add_parser("run", parents=[result], help="run one job")
     running.add_argument("job")
@@ -84,7 +85,7 @@ def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse = load.load_all(spark, options.exports, options.warehouse, partitioned=not options.flat)
+    warehouse = load.load_all(spark, options.exports, options.warehouse, not options.flat, options.buckets)
     if options.database:
         views.publish(warehouse, options.database)
     return load.run_report(spark, options.exports, options.warehouse).orderBy("table_name", "metric")

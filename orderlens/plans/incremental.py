@@ -2,13 +2,14 @@
 
 Each job creates its table from the full export if the ``location`` has none yet, and then applies one
 delivery. What a table has absorbed is logged beside it, and the rows that a delivery names are derived
-anew from the exports and that log. Deliveries may therefore come in any order, again, or after a stop,
+anew with that log. Deliveries may therefore come in any order, again, or after a stop,
 and the table always equals a rebuild.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from orderlens.functions.times import month_of
 from orderlens.operators.joins import matching, union_all
 from orderlens.operators.running import with_neighbour
 from orderlens.operators.summaries import large_groups, latest_per_key
+from orderlens.plans.load import load_table
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import drop_records, no_drops, read_drops
 from orderlens.sources.schemas import CUSTOMERS, LINE_NO, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS
@@ -27,7 +29,6 @@ from orderlens.storage.scratch import output_folder, stage, staged
 from orderlens.storage.table import StoredTable
 from orderlens.warehouse import facts
 from orderlens.warehouse.dimensions import customer_dimension
-from orderlens.warehouse.star import build_table
 from orderlens.warehouse.store import Warehouse
 
 UPDATE_ORDER = ("exported_at", "update_id")
@@ -43,8 +44,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def loaded_table(sources: Sources, location: str | None, name: str) -> StoredTable:
     """The warehouse table ``name``, loaded from the exports first if it isn't there."""
-    table = Warehouse(sources.spark, location).table(name)
-    return table if table.exists() else table.replace(build_table(sources, name))
+    warehouse = Warehouse(sources.spark, location)
+    return table if (table := warehouse.table(name)).exists() else load_table(sources, warehouse.location, name)
 
 
 def _applied_versions(table: StoredTable, updates: DataFrame) -> DataFrame:
@@ -60,38 +61,51 @@ def merge_into_orders(
     updates: DataFrame | None = None,
     drops: DataFrame | None = None,
 ) -> None:
-    """Rebuild only the orders named in ``updates`` or ``drops``, and rewrite only the months that they leave or enter.
+    """Rebuild only the orders named in ``updates`` or ``drops``, and rewrite only the parts that they leave or enter.
 
-    Dropped payments and reviews add to those of the exports, and wait in the log if their order is
-    still unknown. A stored column that the updates don't carry keeps its value.
+    The orders are found by their ids and keep their stored rollups. A child export is read only if there is a
+    new order, or one with drops of that source. Dropped payments and reviews add to the exported ones, and wait
+    in the log if their order is still unknown. A stored column that the updates don't carry keeps its value.
     """
-    spark, named, dropped = fact.spark, [], {}
+    named, dropped = {} if updates is None else {ORDERS.name: updates.select("order_id")}, {}
     for source in (ORDER_PAYMENTS, ORDER_REVIEWS):
-        records = drop_records(no_drops(spark) if drops is None else drops, source)
+        records = drop_records(no_drops(fact.spark) if drops is None else drops, source)
         records = records.select(*DROP_ORDER, "order_id", *facts.MEASURED[source.name]).dropna(subset="order_id")
         history = History(fact, source.name, records.schema)
         if drops is not None:
             history.add_unseen(records := stage(records), DROP_ORDER)
-        named.append(records.select("order_id"))
-        dropped[source.name] = history.read()
-    if updates is not None:
-        named.append(updates.select("order_id"))
-
-    with staged(union_all(named).distinct()) as touched:
-        stored = fact.read()
-        orders = matching(stored, touched, "order_id").drop(*facts.DERIVED)
+        named[source.name], dropped[source.name] = records.select("order_id"), history.read()
+
+    with ExitStack() as stack:
+        touched = stack.enter_context(staged(union_all(named.values()).distinct()))
+        orders = stored = stack.enter_context(staged(fact.find(touched)))
         if updates is not None:
             latest = latest_updates(matching(_applied_versions(fact, updates), touched, "order_id"))
-            unchanged = [name for name in orders.columns if name not in latest.columns]
-            updated = latest.join(orders.select("order_id", *map(quoted, unchanged)), "order_id", "left")
-            orders = union_all([updated, orders.join(latest, "order_id", "left_anti")])
-        children = {name: matching(sources[name], touched, "order_id") for name in facts.ROLLUPS}
-        later = {name: matching(rows, touched, "order_id") for name, rows in dropped.items()}
+            unchanged = [name for name in stored.columns if name not in latest.columns]
+            updated = latest.join(stored.select("order_id", *map(quoted, unchanged)), "order_id", "left")
+            orders = stack.enter_context(staged(union_all([updated, stored.join(latest, "order_id", "left_anti")])))
+        ids = orders.select("order_id")
+        new = ids.join(stored, "order_id", "left_anti")
+        for child in facts.ROLLUPS:
+            outdated = new.union(matching(ids, named[child], "order_id")) if child in named else new
+            if not outdated.isEmpty():
+                orders = _rolled_up_anew(orders, child, outdated, sources[child], dropped.get(child))
+        timed = facts.order_fact(orders.drop(*facts.TIMED), {})
+        fact.merge(timed.select(*map(quoted, stored.columns)), ["order_id"])
+
+
+def _rolled_up_anew(
+    orders: DataFrame, child: str, outdated: DataFrame, exported: DataFrame, dropped: DataFrame | None
+) -> DataFrame:
+    """Give the ``outdated`` orders a new rollup of one child source. Rows only ever add, so no value turns null."""
+    rows = matching(exported if dropped is None else union_all([exported, dropped]), outdated, "order_id")
+    if child == facts.PAYMENTS:
         # Exported payments have no file name and so sort before all dropped ones.
-        payments = union_all([children[facts.PAYMENTS], later[facts.PAYMENTS]])
-        children[facts.PAYMENTS] = payments.withColumn(LINE_NO, F.struct(*DROP_ORDER, LINE_NO))
-        children[facts.REVIEWS] = union_all([children[facts.REVIEWS], later[facts.REVIEWS]])
-        fact.merge(facts.order_fact(orders, children).select(*map(quoted, stored.columns)), ["order_id"])
+        rows = rows.withColumn(LINE_NO, F.struct(*DROP_ORDER, LINE_NO))
+    columns = facts.ROLLED_UP[child]
+    rollups = facts.ROLLUPS[child](rows).select("order_id", F.struct(*columns).alias("_anew"))
+    renewed = {name: F.coalesce(f"_anew.{name}", name) for name in columns}
+    return orders.join(rollups, "order_id", "left").withColumns(renewed).drop("_anew")
 
 
 def fact_orders_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -114,7 +128,7 @@ def merge_item_context(fact: StoredTable, updates: DataFrame) -> None:
     """Give the stored items of updated orders their order's newest customer, purchase time, status and month."""
     updates = updates.select(*facts.ORDER_CONTEXT, *UPDATE_ORDER)
     with staged(latest_updates(matching(_applied_versions(fact, updates), updates, "order_id"))) as latest:
-        stored = fact.read()
+        stored = fact.find(latest.select("order_id"))
         items = stored.drop(*(name for name in facts.ORDER_CONTEXT if name != "order_id"))
         fact.merge(facts.item_fact(items, latest, "inner").select(*map(quoted, stored.columns)), ["order_id"])
 
@@ -158,7 +172,8 @@ def refresh_months(summary: StoredTable, orders: DataFrame, updates: DataFrame,
         latest = latest_updates(applied).select(*ORDERS.required)
         current = orders.join(applied, "order_id", "left_anti").unionByName(latest)
         summary.recover()
-        summary.rewrite(monthly_summary(current.where(_summary_month().isin(touched)), items, refreshed=True), touched)
+        months = monthly_summary(current.where(_summary_month().isin(touched)), items, refreshed=True)
+        summary.rewrite(months, [(month,) for month in touched])
     return touched
 
 
@@ -181,7 +196,7 @@ def merge_customer_drops(dimension: StoredTable, drops: DataFrame) -> DataFrame:
     whole_row = F.struct(*CUSTOMERS.required)
     change = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != whole_row, "updated")
     with staged(customer_dimension(latest_per_key(records, "customer_id", DROP_ORDER))) as latest:
-        known = matching(dimension.read(), latest, "customer_id").select("customer_id", whole_row.alias("before"))
+        known = dimension.find(latest.select("customer_id")).select("customer_id", whole_row.alias("before"))
         compared = latest.join(known, "customer_id", "left").select(*CUSTOMERS.required, change.alias("change"))
         changes = stage(compared.dropna(subset="change"))
     if not changes.isEmpty():

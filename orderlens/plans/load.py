@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,21 +13,36 @@ from pyspark.sql import functions as F
 from orderlens.functions import quoted
 from orderlens.functions.measures import percent, sum_or_zero
 from orderlens.operators.joins import union_all
+from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
+from orderlens.sources.extract import Extract
+from orderlens.sources.schemas import ExportError, MissingExportError
+from orderlens.storage.table import StoredTable
 from orderlens.warehouse import views
-from orderlens.warehouse.facts import has_delivery_days
+from orderlens.warehouse.facts import has_delivery_days, is_delivered
 from orderlens.warehouse.star import StarSchema, build_table
-from orderlens.warehouse.store import TABLES, Warehouse
+from orderlens.warehouse.store import FACTS, TABLES, Warehouse, buckets_per_month
 
 DEFAULT_DATABASE = "orderlens"
 
-# Both facts read these sources, so a full load parses their exports once for the two.
-SHARED_SOURCES = ("orders", "order_items")
+
+def warehouse_for(
+    sources: Sources, location: str | None, partitioned: bool = True, buckets: int | None = None
+) -> Warehouse:
+    """The warehouse in ``location``, to be loaded with ``buckets`` per month, or as many as suit the order export."""
+    if partitioned and not buckets:
+        with suppress(MissingExportError):
+            buckets = buckets_per_month(sources.size("orders"))
+    return Warehouse(sources.spark, location, partitioned, buckets or 1)
+
+
+def load_table(sources: Sources, location: str | None, name: str) -> StoredTable:
+    """Replace one table of the warehouse. If one of its exports is damaged, it stays as it was."""
+    return warehouse_for(sources, location).table(name).replace(build_table(sources, name))
 
 
 def _load_one(spark: SparkSession, data_dir: str, location: str | None, name: str) -> DataFrame:
-    table = Warehouse(spark, location).table(name)
-    return table.replace(build_table(Sources(spark, data_dir), name)).read()
+    return load_table(Sources(spark, data_dir), location, name).read()
 
 
 def dim_products(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -58,24 +75,57 @@ def order_items_detail(spark: SparkSession, data_dir: str, location: str | None
     return _load_one(spark, data_dir, location, "order_items_detail")
 
 
-def _load_into(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
-    sources = Sources(warehouse.spark, data_dir, reread=SHARED_SOURCES).open_all()
-    warehouse.store_views({view.name: view.query_over("") for view in views.VIEWS})
-    return warehouse.load(partial(build_table, sources))
+def load_all(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    partitioned: bool = True,
+    buckets: int | None = None,
+) -> Warehouse:
+    """Store all six tables and the views' definitions, laid out as by :func:`warehouse_for`.
 
-
-def load_all(spark: SparkSession, data_dir: str, location: str | None = None, partitioned: bool = True) -> Warehouse:
-    """Store all six tables at once, and the views' definitions. A missing export or column fails before any write."""
-    warehouse = Warehouse(spark, location, partitioned)
-    _load_into(warehouse, data_dir)
+    No table is replaced until all nine exports have been read to their end and all six tables are built. A missing
+    or damaged export raises an ``ExportError`` that names it, and leaves the last good warehouse as it was.
+    """
+    sources = Extract(spark, data_dir)
+    with sources.naming_the_damaged():
+        warehouse = warehouse_for(sources.open_all(), location, partitioned, buckets)
+        warehouse.load(partial(build_table, sources), check=sources.rows_read)
+    warehouse.store_views({view.name: view.sorted_query for view in views.VIEWS})
     return warehouse
 
 
 def load_warehouse(
-    spark: SparkSession, data_dir: str, location: str | None = None, partitioned: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    partitioned: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The whole batch job: load the warehouse and count each table's rows as read back from storage."""
-    return row_counts(_load_into(Warehouse(spark, location, partitioned), data_dir))
+    return row_counts(load_all(spark, data_dir, location, partitioned, buckets).read_all())
+
+
+def scheduled_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Try a full load, and tell what the warehouse holds afterwards and which export, if any, failed the load.
+
+    Without an earlier warehouse to go on with, a faulty export is an error.
+    """
+    warehouse, failed_source = Warehouse(spark, location), None
+    try:
+        load_all(spark, data_dir, warehouse.location)
+    except ExportError as error:
+        if not warehouse.exists():
+            raise
+        logging.getLogger(__name__).error("%s. The warehouse keeps its last good load.", error)
+        failed_source = error.source
+
+    def counts(name: str) -> list[Column]:
+        delivered = F.count_if(is_delivered()) if name in FACTS else F.lit(None).cast("long")
+        source = F.lit(failed_source).cast("string")
+        return [source.alias("failed_source"), F.count("*").alias("row_count"), delivered.alias("delivered_rows")]
+
+    return _row_per_table(warehouse.read_all(), "table_name", counts)
 
 
 def _row_per_table(
@@ -114,8 +164,8 @@ def delivery_figures() -> dict[str, Column]:
     }
 
 
-def load_report(sources: Mapping[str, DataFrame], star: StarSchema) -> DataFrame:
-    """The figures that describe a load, one row per ``table_name`` and ``metric``."""
+def load_report(rows_read: DataFrame, star: StarSchema) -> DataFrame:
+    """The figures that describe a load, one row per ``table_name`` and ``metric``, given the sources' row counts."""
     special = {
         "dim_products": {"categories": F.count_distinct("category")},
         "dim_customers": {"states": F.count_distinct("customer_state")},
@@ -135,8 +185,8 @@ def load_report(sources: Mapping[str, DataFrame], star: StarSchema) -> DataFrame
         )
         return [F.array(*structs).alias("lines")]
 
-    tables = {**sources, **{name: star.countable(name) for name in TABLES}}
-    report = _row_per_table(tables, "table", lines).select(F.inline("lines"))
+    built = _row_per_table({name: star.countable(name) for name in TABLES}, "table", lines).select(F.inline("lines"))
+    report = built.union(rows_read.selectExpr("table_name", "'rows'", "double(row_count)"))
     return report.groupBy("table_name", "metric").agg(F.sum("value").alias("value"))
 
 
@@ -144,9 +194,16 @@ def run_report(spark: SparkSession, data_dir: str, location: str | None = None)
     """Rows read and built, categories, states, delivery time and late share of a load.
 
     With a ``location`` it describes the warehouse stored there, else the one that the exports would give.
+    A full load notes the rows that it read, so the report on it opens no export.
     """
-    sources = Sources(spark, data_dir).open_all()
-    return load_report(sources, StarSchema(Warehouse(spark, location) if location else sources))
+    sources = Sources(spark, data_dir)
+    origin = Warehouse(spark, location) if location else sources
+    if location and (noted := origin.table("fact_orders").load_notes()):
+        counts = F.map_from_arrays(F.lit(list(noted)), F.lit(list(noted.values())))
+        rows_read = spark.tvf.explode(counts).toDF("table_name", "row_count")
+    else:
+        rows_read = row_counts(sources.open_all())
+    return load_report(rows_read, StarSchema(origin))
 
 
 def publish_views(
@@ -182,3 +239,21 @@ def describe_warehouse(spark: SparkSession, location: str) -> DataFrame:
 def warehouse_reopen(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the warehouse, and show what a later session finds there when it is given only the location."""
     return describe_warehouse(spark.newSession(), load_all(spark, data_dir, location).location)
+
+
+def view_totals(spark: SparkSession) -> DataFrame:
+    """Query each view of the warehouse that this session has opened, and total it by its first column.
+
+    ``counted`` sums its counting column, and ``amount`` the first of revenue, total value and amount paid that it has.
+    """
+
+    def totals(view: views.View) -> DataFrame:
+        rows = spark.table(view.name)
+        amount = next((name for name in ("revenue", "total_value", "total_paid") if name in rows.columns), "NULL")
+        return rows.groupBy(F.lit(view.name).alias("view_name"), rows[0].alias("group_key")).agg(
+            F.count("*").alias("row_count"),
+            F.sum(view.counted).alias("counted"),
+            F.expr(f"sum(double({amount})) AS amount"),
+        )
+
+    return union_all(side_by_side(spark, totals, views.VIEWS))

@@ -1,16 +1,16 @@
-"""A plain Parquet table that can be replaced or merged into, and that a stop cannot corrupt.
+"""A plain Parquet table that can be replaced or merged into, and that neither a failure nor a stop can corrupt.
 
-Parquet folders have no transactions, and Spark's overwrite deletes before it writes. A merge
-therefore writes the new content of the partitions it touches to a side folder and notes that in a
-one-line state file. Only then are the partitions emptied and the new files moved in, so each row is
-written once. Whoever comes after a stop finds the note and carries on. A table has one writer at a time.
+Parquet folders have no transactions, and Spark's overwrite deletes before it writes. New content is therefore
+written to a side folder first, and noted in a one-line state file. Only then is the old content emptied and are
+the new files moved in, so each row is written once. Whoever comes after a stop finds the note and carries on.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,70 +18,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.functions import quoted
-from orderlens.operators.joins import look_up, matching
+from orderlens.operators.joins import look_up, matching, union_all
+from orderlens.session import side_by_side
 from orderlens.storage import files
+from orderlens.storage.key_index import KeyIndex
+from orderlens.storage.layout import Layout, Partition, Wanted
 from orderlens.storage.scratch import staged
 
-BUCKET = "key_bucket"
+# Every merge adds files to a table's key index, so it is written anew after this many.
+MERGES_PER_INDEX = 200
 
 
 class IncompleteTableError(RuntimeError):
-    """The table was never written, or its last full load stopped halfway."""
+    """The table was never loaded, or a write that stopped halfway must be completed first."""
 
 
 @dataclass(frozen=True)
 class _State:
     schema_json: str | None = None
-    partition_by: str | None = None
-    buckets: int | None = None
+    layout: Layout = Layout()
     load_id: str = "first"
+    load_notes: dict | None = None
     pending_rows: str | None = None
-    pending_partitions: Sequence[str | None] = ()
+    # None stands for the whole table.
+    pending_partitions: Sequence[Partition] | None = None
     emptied: bool = False
+    # None while the key index doesn't describe this content.
+    merges_since_indexed: int | None = None
     batch_id: int | None = None
     catalog_name: str | None = None
+    # The state that a load of several tables has prepared. It holds as soon as the file ``go_ahead`` exists.
+    successor: dict | None = None
+    go_ahead: str | None = None
+
+    @classmethod
+    def parse(cls, fields: dict) -> _State:
+        return cls(**{**fields, "layout": Layout(**fields["layout"])})
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
     @property
-    def folder_column(self) -> str | None:
-        """The column that names the partitions' folders."""
-        return BUCKET if self.buckets else self.partition_by
+    def columns(self) -> list[str]:
+        return list(map(quoted, self.schema.names))
 
     @property
-    def stored_schema(self) -> StructType:
-        return self.schema.add(BUCKET, "string") if self.buckets else self.schema
-
-    def laid_out(self, rows: DataFrame) -> DataFrame:
-        """Add the bucket, if the table has any."""
-        if not self.buckets:
-            return rows
-        return rows.selectExpr("*", f"string(pmod(xxhash64({self.partition_by}), {self.buckets})) AS {BUCKET}")
-
-    def within(self, partitions: Collection[str | None]) -> Column:
-        """A filter for the given partitions, which Spark turns into skipped folders."""
-        value = F.col(self.folder_column)
-        named = value.isNotNull() & value.isin([name for name in partitions if name is not None])
-        return named | value.isNull() if None in partitions else named
+    def is_indexed(self) -> bool:
+        return bool(self.layout.partition_by and self.layout.key)
 
 
 class StoredTable:
     """The table ``name`` in the folder ``location``.
 
-    A full load partitions it by the string column ``partition_by``, if any, or into so many ``buckets``
-    by that column's hash. Reads and merges follow the layout that the last load chose, and no layout
-    changes the columns or their order.
+    A full load gives it the :class:`Layout` of ``partition_by``, ``key`` and ``buckets``. Reads and merges
+    follow the layout that the last load chose, and no layout changes the columns or their order.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, name: str, partition_by: str | None = None, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str,
+        partition_by: str | None = None,
+        key: str | None = None,
+        buckets: int = 1,
     ) -> None:
         self.spark = spark
         self.name = name
         self.path = files.child(location, name)
-        self._layout = _State(partition_by=partition_by, buckets=buckets)
+        self._layout = Layout(partition_by, key, buckets)
         self._side_folder = files.child(location, "_state", name)
         self._state_file = files.child(self._side_folder, "state.json")
 
@@ -93,83 +99,111 @@ class StoredTable:
         """Whether the latest write came from this micro-batch, which a restarted stream will offer again."""
         return self._settled(self._state()).batch_id == batch_id
 
-    def last_batch(self) -> int:
-        """The micro-batch that the latest write came from, or -1."""
-        batch_id = self._loaded_state().batch_id
-        return -1 if batch_id is None else batch_id
+    def load_notes(self) -> dict | None:
+        """What the check of the last full load returned."""
+        return self._loaded_state().load_notes
 
     def history_folder(self, name: str) -> str:
         """A place for what the table has absorbed since its last full load. The next load starts a new one."""
         return files.child(self._side_folder, f"since-{self._loaded_state().load_id}", name)
 
     def read(self) -> DataFrame:
-        """The current rows, also when the last merge stopped halfway."""
+        """The current rows, also when the last write stopped halfway."""
         state = self._loaded_state()
-        if state.pending_rows is None:
-            rows = self._read(self.path, state)
-        elif state.emptied:
-            rows = self._read(self.path, state).unionByName(self._read(state.pending_rows, state))
-        elif state.partition_by is None:
-            rows = self._read(state.pending_rows, state)
-        else:
-            untouched = self._read(self.path, state).where(~state.within(state.pending_partitions))
-            rows = untouched.unionByName(self._read(state.pending_rows, state))
-        return rows.selectExpr(*map(quoted, state.schema.names)) if state.partition_by else rows
+        rows = self._current(state)
+        return rows.selectExpr(*state.columns) if state.layout.folders else rows
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The rows that share a value with the one column of ``keys``.
+
+        By the table's key, that reads only the partitions which hold them, and for a few keys only their pages.
+        """
+        state, (key,) = self._loaded_state(), keys.columns
+        if key != state.layout.key:
+            return matching(self.read(), keys, key)
+        wanted = Wanted(keys, key)
+        places = self._index().places(wanted) if state.is_indexed else wanted.keys
+        return state.layout.find(self._current(state), wanted, places).selectExpr(*state.columns)
+
+    def live_query(self, is_wanted: Callable[[str], object] = bool) -> str:
+        """SQL for the wanted columns that lists the files whenever it is run, and so follows every later write.
+
+        Between the emptying of old content and the arrival of the new, it fails rather than give too few rows.
+        """
+        fields = (field for field in self._loaded_state().schema if is_wanted(field.name))
+        columns = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in fields)
+        refusal = f"raise_error('New content is being moved into {self.name}; ask again, or rerun the stopped job')"
+        is_whole = f"bool_and(if(get_json_object(value, '$.pending_rows') IS NULL, true, {refusal}))"
+        path, state = (quoted(files.qualified(self.spark, each)) for each in (self.path, self._state_file))
+        return f"SELECT {', '.join(columns)} FROM parquet.{path} WHERE (SELECT {is_whole} FROM text.{state})"
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
-        """Replace the schema and all rows."""
-        before = self._state()
-        state = replace(self._layout, load_id=uuid.uuid4().hex, catalog_name=before.catalog_name)
-        if before.schema_json is not None:
-            self._save(state)
-        state = replace(state, schema_json=rows.schema.json(), batch_id=batch_id)
-        self._write(rows, self.path, state)
-        self._finish(state)
+        """Replace the schema and all rows. If computing them fails, the table stays as it was."""
+        self.replace_together([self], lambda name: rows, batch_id=batch_id)
         return self
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str | None] = (), batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole content of ``partitions``, or of an unpartitioned table.
+    @staticmethod
+    def replace_together(
+        tables: Sequence[StoredTable],
+        build: Callable[[str], DataFrame],
+        check: Callable[[], dict | None] = lambda: None,
+        batch_id: int | None = None,
+    ) -> None:
+        """Replace every table with ``build(name)``, or none: write all, ``check``, and only then publish.
+
+        One new file publishes them all, so after a stop at any point they are either all old or all new.
+        """
+        spark = tables[0].spark
+        side = files.OwnFolder(spark, tables[0]._side_folder, "pending")
+        try:
+            drafts = side_by_side(spark, lambda table: table._draft(build(table.name), side.path), tables)
+            notes = check()
+        except BaseException:
+            side.remove()
+            raise
+        states = {table: replace(draft, load_notes=notes, batch_id=batch_id) for table, draft in zip(tables, drafts)}
+        if len(tables) > 1:
+            go_ahead = files.child(side.path, "go-ahead")
+            side_by_side(spark, lambda table: table._announce(states[table], go_ahead), tables)
+            files.write_line(spark, go_ahead, "")
+        side_by_side(spark, lambda table: table._publish(states[table]), tables)
+        side.remove()
+
+    def rewrite(
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, batch_id: int | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of ``partitions``, or of the table.
 
         The rows may derive from the table itself. A listed partition without rows disappears, and
         the files of all other partitions stay untouched.
         """
         state = self._loaded_state()
         if state.pending_rows is not None:
-            raise IncompleteTableError(f"A merge into {self.path} stopped halfway; call recover() first")
-        side = files.OwnFolder(self.spark, self._side_folder, "pending")
-        pending = files.child(side.path, "rows")
-        self._write(rows.select(*map(quoted, state.schema.names)), pending, state)
-        state = replace(state, pending_rows=pending, pending_partitions=list(partitions), batch_id=batch_id)
-        self._save(state)
-        self._settled(state)
-        side.remove()
+            raise IncompleteTableError(f"A write to {self.path} stopped halfway; call recover() first")
+        self._rewrite(rows, partitions, replace(state, batch_id=batch_id, merges_since_indexed=None))
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None, batch_id: int | None = None
     ) -> None:
         """Put ``rows`` in place of the stored rows with the same ``keys``, and insert the others.
 
-        A row that fails ``keep`` only deletes. Only partitions that gain or lose a row are rewritten, and
-        where the keys fix the partition, no other is read. The first merge into a new table creates it.
+        A row that fails ``keep`` only deletes. Only partitions that gain or lose a row are rewritten, and where
+        the keys include the table's key or fix the partition, no other is read. The first merge creates a table.
         """
         keep = F.lit(True) if keep is None else keep
         if not self.exists():
             self.replace(rows.where(keep), batch_id)
             return
         with staged(rows) as incoming:
-            state = self._settled(self._state())
-            stored, partitions = self._read(self.path, state), []
-            if state.partition_by:
-                touched = state.laid_out(incoming).select(state.folder_column)
-                if state.partition_by not in keys:
-                    touched = touched.union(matching(stored, incoming, *keys).select(state.folder_column))
-                partitions = [row[0] for row in touched.distinct().collect()]
-                stored = stored.where(state.within(partitions)).select(*map(quoted, state.schema.names))
+            self.recover()
+            partitions = self._touched(incoming, keys)
+            state = replace(self._state(), batch_id=batch_id)
+            stored = self._current(state).where(state.layout.within(partitions)).selectExpr(*state.columns)
             kept = look_up(stored, incoming.select(*keys).distinct(), keys, "left_anti")
-            self.rewrite(kept.unionByName(incoming.where(keep)), partitions, batch_id)
+            self._rewrite(kept.unionByName(incoming.where(keep)), partitions, state)
 
     def recover(self) -> None:
-        """Complete a merge that stopped halfway, if there is one."""
+        """Complete a write that stopped halfway, if there is one."""
         self._settled(self._state())
 
     def register(self, catalog_name: str) -> None:
@@ -179,9 +213,9 @@ class StoredTable:
         self._save(state)
 
     def _state(self) -> _State:
-        if not files.exists(self.spark, self._state_file):
-            return _State()
-        return _State(**json.loads(files.first_line(self.spark, self._state_file)))
+        line = files.first_line(self.spark, self._state_file)
+        state = _State.parse(json.loads(line)) if line else _State()
+        return _State.parse(state.successor) if state.successor and files.exists(self.spark, state.go_ahead) else state
 
     def _loaded_state(self) -> _State:
         state = self._state()
@@ -189,18 +223,72 @@ class StoredTable:
             raise IncompleteTableError(f"{self.path} has no complete load; run the load (again)")
         return state
 
-    def _save(self, state: _State) -> None:
+    def _save(self, state: _State) -> _State:
         files.write_line(self.spark, self._state_file, json.dumps(asdict(state)))
+        return state
 
-    def _read(self, path: str, state: _State) -> DataFrame:
-        return self.spark.read.schema(state.stored_schema).parquet(path)
+    def _current(self, state: _State) -> DataFrame:
+        def rows_in(path: str) -> DataFrame:
+            if state.pending_rows and not files.exists(self.spark, path):
+                return no_rows(self.spark, state.layout.stored_schema(state.schema))
+            return state.layout.read(self.spark, path, state.schema)
 
-    def _write(self, rows: DataFrame, path: str, state: _State) -> None:
-        if state.partition_by:
-            # Bringing each partition's rows together gives few, large files; Spark splits the big ones again.
-            rows = state.laid_out(rows).hint("rebalance", state.folder_column)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(path, partitionBy=state.folder_column)
+        if state.pending_rows is None:
+            return rows_in(self.path)
+        if state.emptied:
+            return rows_in(self.path).unionByName(rows_in(state.pending_rows))
+        if state.pending_partitions is None:
+            return rows_in(state.pending_rows)
+        untouched = rows_in(self.path).where(~state.layout.within(state.pending_partitions))
+        return untouched.unionByName(rows_in(state.pending_rows))
+
+    def _index(self) -> KeyIndex:
+        state = self._state()
+        index = KeyIndex(self.spark, files.child(self._side_folder, "keys"), state.layout, state.schema)
+        if state.merges_since_indexed is None:
+            index.rebuild(self._current(state))
+            self._save(replace(state, merges_since_indexed=0))
+        return index
+
+    def _touched(self, incoming: DataFrame, keys: Sequence[str]) -> list[Partition]:
+        """The partitions that the incoming rows enter or leave. The index learns of those that they enter."""
+        layout = self._state().layout
+        if {layout.partition_by, layout.key} <= {None, *keys}:
+            return layout.partitions(incoming)
+        if layout.key not in keys:
+            return layout.partitions(union_all([incoming, matching(self.read(), incoming, *keys)]))
+        index = self._index()
+        with staged(index.places(Wanted(incoming, layout.key))) as known:
+            index.add(incoming, known)
+            state = self._state()
+            merges = state.merges_since_indexed + 1
+            self._save(replace(state, merges_since_indexed=merges if merges < MERGES_PER_INDEX else None))
+            return layout.partitions(union_all([incoming, known]))
+
+    def _draft(self, rows: DataFrame, folder: str) -> _State:
+        pending, layout = files.child(folder, self.name), self._layout
+        layout.write(rows, pending)
+        if layout.folders and not files.has_data(self.spark, pending):
+            # Without any file, a reader that takes the columns from the files would find none.
+            partition = files.child(pending, *layout.folder_names([None] * len(layout.folders)))
+            no_rows(self.spark, rows.schema).drop(*layout.folders).write.parquet(partition)
+        state = _State(rows.schema.json(), layout, uuid.uuid4().hex, catalog_name=self._state().catalog_name)
+        return replace(state, pending_rows=pending, emptied=not files.exists(self.spark, self.path))
+
+    def _announce(self, state: _State, go_ahead: str) -> None:
+        self._save(replace(self._state(), successor=asdict(state), go_ahead=go_ahead))
+
+    def _publish(self, state: _State) -> None:
+        self._settled(self._save(state))
+        if state.is_indexed:
+            self._index()
+
+    def _rewrite(self, rows: DataFrame, partitions: Collection[Partition] | None, state: _State) -> None:
+        side = files.OwnFolder(self.spark, self._side_folder, "pending")
+        pending = files.child(side.path, self.name)
+        state.layout.write(rows.selectExpr(*state.columns), pending)
+        self._publish(replace(state, pending_rows=pending, pending_partitions=partitions and list(partitions)))
+        side.remove()
 
     def _settled(self, state: _State) -> _State:
         """Switch to the pending files, if any. Either step may be repeated after a stop."""
@@ -208,24 +296,20 @@ class StoredTable:
             return state
         if not state.emptied:
             self._empty_pending_partitions(state)
-            self._save(state := replace(state, emptied=True))
+            state = self._save(replace(state, emptied=True))
         files.move_data_files(self.spark, state.pending_rows, self.path)
-        return self._finish(replace(state, pending_rows=None, pending_partitions=(), emptied=False))
+        return self._finish(replace(state, pending_rows=None, pending_partitions=None, emptied=False))
 
     def _empty_pending_partitions(self, state: _State) -> None:
-        nothing = no_rows(self.spark, state.stored_schema)
-        if not state.partition_by:
-            self._write(nothing, self.path, state)
-            return
-        table, nothing = self._read(self.path, state), nothing.drop(state.folder_column)
-        for partition in state.pending_partitions:
-            value = "NULL" if partition is None else "{partition}"
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION ({state.folder_column} = {value}) SELECT * FROM {{nothing}}",
-                table=table,
-                partition=partition,
-                nothing=nothing,
-            )
+        # Overwriting with no rows leaves no data file, provided that they are partitioned.
+        nothing = self.spark.sql("SELECT 0 AS value, 0 AS part LIMIT 0")
+
+        def empty(partition: Partition) -> None:
+            folder = files.child(self.path, *state.layout.folder_names(partition))
+            if files.exists(self.spark, folder):
+                nothing.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "part")
+
+        side_by_side(self.spark, empty, [()] if state.pending_partitions is None else state.pending_partitions)
 
     def _finish(self, state: _State) -> _State:
         self._save(state)
@@ -234,18 +318,18 @@ class StoredTable:
         return state
 
     def _declare(self, state: _State) -> None:
-        """Spark lists a partition column last, so a partitioned table goes by a view of ``<name>_files``."""
-        name = state.catalog_name
-        table = f"{name}_files" if state.partition_by else name
+        """Spark lists partition columns last, so a partitioned table goes by a view of ``<name>_files``."""
+        name, folders = state.catalog_name, state.layout.folders
+        table = f"{name}_files" if folders else name
         for entry in {name, table}:
             self._forget(entry)
-        columns = state.stored_schema.toNullable().toDDL()
-        layout = f"PARTITIONED BY ({state.folder_column})" if state.partition_by else ""
+        columns = state.layout.stored_schema(state.schema).toNullable().toDDL()
+        layout = f"PARTITIONED BY ({', '.join(folders)})" if folders else ""
         path = files.qualified(self.spark, self.path)
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION :path", {"path": path})
-        if state.partition_by:
+        if folders:
             self.spark.catalog.recoverPartitions(table)
-            self.spark.sql(f"CREATE VIEW {name} AS SELECT {', '.join(map(quoted, state.schema.names))} FROM {table}")
+            self.spark.sql(f"CREATE VIEW {name} AS SELECT {', '.join(state.columns)} FROM {table}")
 
     def _forget(self, name: str) -> None:
         if self.spark.catalog.tableExists(name):

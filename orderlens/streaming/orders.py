@@ -17,7 +17,7 @@ from orderlens.sources.catalog import Sources
 from orderlens.sources.schemas import ORDER_UPDATES, ORDERS
 from orderlens.storage.scratch import output_folder, staged
 from orderlens.storage.table import StoredTable
-from orderlens.streaming.sinks import BATCH, BatchLog, Lookup, catch_up, days_covered, per_batch
+from orderlens.streaming.sinks import Lookup, catch_up, days_covered, per_batch
 from orderlens.warehouse.facts import (
     DELIVERED,
     PURCHASED,
@@ -26,9 +26,9 @@ from orderlens.warehouse.facts import (
     is_delivered,
     with_delivery_spans,
 )
+from orderlens.warehouse.store import buckets_per_month
 
 BURST_GAP_SECONDS = 30 * 60
-COMPACT_EVERY = 20
 
 
 def _states(customers: DataFrame) -> Lookup:
@@ -44,70 +44,44 @@ def _add_counts(table: StoredTable, counts: DataFrame, keys: Sequence[str], batc
     table.merge(union_all([counts, *stored]).groupBy(*keys).agg(*sums), keys, batch_id=batch_id)
 
 
-class CurrentOrders:
-    """Every order's newest version: a stored table, and a log of the batches that it has not absorbed yet.
+def current_orders_table(spark: SparkSession, location: str, buckets: int = 1) -> StoredTable:
+    return StoredTable(spark, location, "current_orders", "order_month", "order_id", buckets)
 
-    A batch only appends to the log, so its cost doesn't follow the history. Each row keeps the version
-    that wrote it, so an older or repeated update changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.table = StoredTable(spark, location, "current_orders", partition_by="order_month")
-        columns = ", ".join(f"{name} {kind}" for name, kind in ORDER_UPDATES.types.items())
-        self.log = BatchLog(spark, location, "order_changes", columns)
-
-    def start_from(self, orders: DataFrame) -> None:
-        unversioned = {name: F.lit(None).cast(ORDER_UPDATES.types[name]) for name in UPDATE_ORDER}
-        self.table.replace(self._laid_out(orders.withColumns(unversioned)))
 
-    def read(self) -> DataFrame:
-        newer = self._newer()
-        return self.table.read().join(newer, "order_id", "left_anti").unionByName(newer).drop("order_month")
+def _as_current(versions: DataFrame) -> DataFrame:
+    return versions.select(*ORDERS.required, "update_id", "exported_at", month_of(PURCHASED).alias("order_month"))
 
-    def compact(self, batch_id: int) -> None:
-        """Merge the log, which ends with ``batch_id``, into the table."""
-        self.table.recover()
-        self.table.merge(self._newer(), ["order_id"], batch_id=batch_id)
 
-    def _laid_out(self, versions: DataFrame) -> DataFrame:
-        return versions.select(*ORDERS.required, "update_id", "exported_at", month_of(PURCHASED).alias("order_month"))
+def order_upsert_writer(updates: DataFrame, orders: DataFrame, location: str, buckets: int = 1) -> DataStreamWriter:
+    """Merge each batch of a stream of raw updates into ``current_orders``, which starts as ``orders``.
 
-    def _newer(self) -> DataFrame:
-        logged, version = self.log.read(F.col(BATCH) > self.table.last_batch()), F.struct(*UPDATE_ORDER)
-        updated_before = matching(self.table.read().dropna(subset="update_id"), logged, "order_id")
-        known = updated_before.select("order_id", version).toDF("known_id", "known")
-        outdated = (F.col("order_id") == F.col("known_id")) & (version <= F.col("known"))
-        return self._laid_out(latest_updates(logged).join(known, outdated, "left_anti"))
-
-
-def order_upsert_writer(
-    updates: DataFrame, orders: DataFrame, location: str, compact_every: int = COMPACT_EVERY
-) -> DataStreamWriter:
-    """Add a stream of raw updates to the :class:`CurrentOrders` that start as ``orders``."""
-    current = CurrentOrders(orders.sparkSession, location)
-    if not current.table.exists():
-        current.start_from(orders)
+    A batch finds its orders by their ids and rewrites only the parts that it changes, of which a month has
+    ``buckets``. Each row keeps the version that wrote it, so an older or repeated update changes nothing.
+    """
+    table, version = current_orders_table(orders.sparkSession, location, buckets), F.struct(*UPDATE_ORDER)
+    if not table.exists():
+        unversioned = {name: F.lit(None).cast(ORDER_UPDATES.types[name]) for name in UPDATE_ORDER}
+        table.replace(_as_current(orders.withColumns(unversioned)))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        current.log.append(latest_updates(ORDER_UPDATES.typed(batch)), batch_id)
-        if batch_id - current.table.last_batch() >= compact_every:
-            current.compact(batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.holds_batch(batch_id):
+            return
+        with staged(latest_updates(ORDER_UPDATES.typed(batch))) as latest:
+            known = table.find(latest.select("order_id")).select("order_id", version).toDF("known_id", "known")
+            outdated = (F.col("order_id") == F.col("known_id")) & (version <= F.col("known"))
+            table.merge(_as_current(latest.join(known, outdated, "left_anti")), ["order_id"], batch_id=batch_id)
 
-    return per_batch(updates, location, current.table.name, add)
+    return per_batch(updates, location, table.name, merge)
 
 
 def stream_order_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    location: str | None = None,
-    files_per_batch: int | None = None,
-    compact_every: int = COMPACT_EVERY,
+    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep a table of every order's current version up to date from the stream of re-exported orders."""
     sources, location = Sources(spark, data_dir), output_folder(spark, location)
-    updates = sources.stream("order_updates", files_per_batch)
-    catch_up(order_upsert_writer(updates, sources["orders"], location, compact_every))
-    return CurrentOrders(spark, location).read()
+    updates, buckets = sources.stream("order_updates", files_per_batch), buckets_per_month(sources.size("orders"))
+    catch_up(order_upsert_writer(updates, sources["orders"], location, buckets))
+    return current_orders_table(spark, location).read().drop("order_month")
 
 
 def hourly_orders_writer(orders: DataFrame, customers: DataFrame, location: str) -> DataStreamWriter:

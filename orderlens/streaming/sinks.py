@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
 from orderlens.storage import files
-from orderlens.storage.scratch import stage
+from orderlens.storage.layout import BUCKET, NARROW_PAGE_ROWS, Layout, Wanted, buckets_for
+from orderlens.storage.scratch import scratch_folder
 from orderlens.storage.table import no_rows
 
 BATCH = "batch_id"
-POINT_LOOKUP_KEYS = 1_000
+LOOKUP_ROW_BYTES = 64
 
 
 def checkpointed(stream: DataFrame, location: str, name: str) -> DataStreamWriter:
@@ -70,17 +71,19 @@ class BatchLog:
 
 
 class Lookup:
-    """A large, fixed table that every batch joins on ``key``. It is stored once, narrow and sorted by that key."""
+    """A large, fixed table that every batch joins on ``key``. It is stored once, narrow and divided by that key."""
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        self._key = key
-        self._rows = stage(rows.orderBy(key))
+        spark, self._key = rows.sparkSession, key
+        path = files.child(scratch_folder(spark, "lookup"), "rows")
+        self._layout = Layout(None, key, buckets_for(rows.count() * LOOKUP_ROW_BYTES), NARROW_PAGE_ROWS)
+        self._layout.write(rows, path)
+        self._rows = self._layout.read(spark, path, rows.schema)
 
     def joined(self, batch: DataFrame) -> DataFrame:
         """An inner join within the batch, where Spark splits whichever key is hot just then.
 
-        The keys of a small batch go to the Parquet reader, which skips the pages that hold none of them.
+        A batch reads only the buckets of its keys, and a small one only their pages.
         """
-        keys = [row[0] for row in batch.select(self._key).dropna().distinct().take(POINT_LOOKUP_KEYS + 1)]
-        rows = self._rows if len(keys) > POINT_LOOKUP_KEYS else self._rows.where(F.col(self._key).isin(keys))
-        return batch.join(rows, self._key)
+        wanted = Wanted(batch, self._key)
+        return batch.join(self._layout.find(self._rows, wanted, wanted.keys).drop(BUCKET), self._key)

@@ -27,9 +27,11 @@ REVIEWS = "order_reviews"
 # The columns of payments and reviews that their rollups read.
 MEASURED = {PAYMENTS: ("payment_type", "payment_installments", "payment_value"), REVIEWS: ("review_score",)}
 
-# The columns that the order fact adds to an order's own.
-DERIVED = (
-    *("total_items", "revenue", "freight", "total_value", *MEASURED[PAYMENTS], *MEASURED[REVIEWS]),
+# The columns that each child source gives an order.
+ROLLED_UP = {ITEMS: ("total_items", "revenue", "freight", "total_value"), **MEASURED}
+
+# The columns that follow from an order's own times.
+TIMED = (
     *("delivery_days", "estimated_days", "delivery_delta", "delivered_late"),
     *("order_date", "order_month", "order_dow", "order_hour"),
 )

@@ -3,44 +3,48 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import side_by_side
 from orderlens.storage import files
+from orderlens.storage.layout import MAX_BUCKETS, buckets_for
 from orderlens.storage.scratch import output_folder
-from orderlens.storage.table import StoredTable
+from orderlens.storage.table import IncompleteTableError, StoredTable
 
 DIMENSIONS = ("dim_products", "dim_customers", "dim_sellers", "dim_geography")
 FACTS = ("fact_orders", "order_items_detail")
 TABLES = DIMENSIONS + FACTS
 
-CUSTOMER_BUCKETS = 16
+# A busy month has about this part of all orders, and there are as many customers as orders.
+MONTHS = 16
+
+
+def buckets_per_month(order_bytes: int) -> int:
+    """Enough buckets to keep each part of a busy month at one file, given the size of the order export."""
+    return buckets_for(order_bytes / MONTHS)
 
 
 class Warehouse:
     """The tables in ``location``; without one, in scratch space for a trial run.
 
-    A ``partitioned`` load divides the facts by purchase month and the customers, who are as many as the
-    orders, by a hash of their id. Period filters then skip months, and merges replace only what they touch.
+    A ``partitioned`` load divides the facts by purchase month, each month into so many ``buckets`` by a hash of
+    the order id, and the customers into 16 times as many by theirs. Period filters then skip months, lookups by
+    id read single pages, and a merge replaces only the parts that it touches.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str | None,
-        partitioned: bool = True,
-        customer_buckets: int = CUSTOMER_BUCKETS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str | None, partitioned: bool = True, buckets: int = 1) -> None:
         self.spark = spark
         self.location = output_folder(spark, location)
-        layouts = {"dim_customers": ("customer_id", customer_buckets), **dict.fromkeys(FACTS, ("order_month",))}
+        layouts = dict.fromkeys(FACTS, ("order_month", "order_id", buckets))
+        layouts["dim_customers"] = (None, "customer_id", min(MONTHS * buckets, MAX_BUCKETS))
         self._layouts = layouts if partitioned else {}
         self._views_file = files.child(self.location, "_state", "views.json")
 
     def exists(self) -> bool:
-        return any(files.exists(self.spark, self.table(name).path) for name in FACTS)
+        return any(files.exists(self.spark, table.path) or table.exists() for table in map(self.table, FACTS))
 
     def table(self, name: str) -> StoredTable:
         if name not in TABLES:
@@ -50,26 +54,36 @@ class Warehouse:
     def read_all(self) -> dict[str, DataFrame]:
         return dict(zip(TABLES, side_by_side(self.spark, lambda name: self.table(name).read(), TABLES)))
 
-    def load(self, build: Callable[[str], DataFrame], names: Collection[str] = TABLES) -> dict[str, DataFrame]:
-        """Replace each named table with ``build(name)`` and open it again. After a stop, a rerun repairs everything."""
-        stored = side_by_side(self.spark, lambda name: self.table(name).replace(build(name)).read(), names)
-        return dict(zip(names, stored))
+    def load(
+        self,
+        build: Callable[[str], DataFrame],
+        names: Collection[str] = TABLES,
+        check: Callable[[], dict | None] = lambda: None,
+    ) -> None:
+        """Replace each named table with ``build(name)``. Unless all are built and ``check`` passes, none changes."""
+        StoredTable.replace_together(list(map(self.table, names)), build, check)
 
     def store_views(self, queries: Mapping[str, str]) -> None:
-        """Keep SQL queries over the six tables with the warehouse, by the names of their views."""
+        """Keep SQL queries with the warehouse, by the names of their views. They name the tables in braces."""
         files.write_line(self.spark, self._views_file, json.dumps(queries))
 
     def open(self) -> dict[str, str]:
         """Give this session the tables and the stored views by name, and return each name's kind.
 
-        That needs nothing but the location and changes nothing stored. Open again to follow a later write.
+        That needs nothing but the location and changes nothing stored. Every query lists the files anew, so the
+        session follows the loads and merges of any other. Only a new column takes another ``open`` to show.
         """
-        queries = json.loads(files.first_line(self.spark, self._views_file))
-        for name, rows in self.read_all().items():
-            rows.createOrReplaceTempView(name)
-        for name, query in queries.items():
-            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
-        return dict.fromkeys(TABLES, "table") | dict.fromkeys(queries, "view")
+        if not (stored := files.first_line(self.spark, self._views_file)):
+            raise IncompleteTableError(f"{self.location} holds no warehouse; run the load")
+        definitions, views = {name: self.table(name).live_query() for name in TABLES}, json.loads(stored)
+        for name, query in views.items():
+            # A view asks only for the columns that it names, so it outlasts the exports' optional ones.
+            words = set(re.findall(r"\w+", query))
+            used = {table: f"({self.table(table).live_query(words.__contains__)})" for table in words & set(TABLES)}
+            definitions[name] = query.format(**used)
+        statements = [f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}" for name, query in definitions.items()]
+        side_by_side(self.spark, self.spark.sql, statements)
+        return dict.fromkeys(TABLES, "table") | dict.fromkeys(views, "view")
 
     def register(self, database: str) -> None:
         """List the six tables in a catalog database, so that SQL can name them."""

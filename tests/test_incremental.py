@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from orderlens.plans import incremental
+from orderlens.plans.load import warehouse_for
 from orderlens.quality.balances import load_control_totals
 from orderlens.quality.exports import export_header_check
 from orderlens.quality.orders import order_quarantine
@@ -14,7 +15,7 @@ from orderlens.specs import specification
 from orderlens.storage.table import StoredTable
 from orderlens.warehouse import views
 from orderlens.warehouse.star import build_table
-from orderlens.warehouse.store import Warehouse
+from orderlens.warehouse.store import Warehouse, buckets_per_month
 from tests.comparing import assert_matches, assert_same_rows, data_files
 from tests.marketplace import money, rows_of, write_tables
 
@@ -43,6 +44,25 @@ def test_drops_reach_the_order_fact_once_and_the_control_totals_notice(spark, sa
     assert unbalanced() == [("fact_orders", "payment_value")]
 
 
+def test_an_update_of_a_known_order_opens_no_export_and_rewrites_one_bucket(spark, tmp_path):
+    orders = [(f"o{number}", "c", "shipped", "2018-01-15 10:00:00") for number in range(40)]
+    tables = {
+        "raw_orders": rows_of("raw_orders", *orders),
+        "raw_order_items": rows_of("raw_order_items", ("o7", 1, "p", "s", None, money(5))),
+        "raw_order_updates": rows_of("raw_order_updates", (1, datetime(2018, 9, 1), "o7", "c", "lost", orders[7][3])),
+    }
+    sources = Sources(spark, write_tables(tmp_path / "exports", tables))
+    fact = warehouse_for(sources, str(tmp_path), buckets=4).table("fact_orders")
+    before = data_files(fact.replace(build_table(sources, fact.name)).path)
+    incremental.merge_into_orders(fact, {}, sources["order_updates"])
+    assert (len(before), len(before & data_files(fact.path))) == (4, 3)
+    assert_same_rows(fact.read().where("order_status = 'lost'").select("order_id", "revenue").collect(), [("o7", 5)])
+
+
+def test_buckets_grow_with_the_exports():
+    assert [buckets_per_month(size) for size in (0, 10**9, 10**11, 10**14)] == [1, 1, 64, 4096]
+
+
 def test_only_touched_months_are_refreshed(spark, tmp_path):
     orders = [(f"o{month}", "c", "delivered", f"2018-0{month}-15 10:00:00") for month in (1, 2, 3)]
     tables = {

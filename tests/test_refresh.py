@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from orderlens.plans import incremental, load, refresh
 from orderlens.quality.differences import compare_warehouses, table_differences
 from orderlens.sources.catalog import Sources
 from orderlens.specs import specification
-from orderlens.storage.table import IncompleteTableError, StoredTable
+from orderlens.storage import files
+from orderlens.storage.table import StoredTable
 from orderlens.warehouse import views
 from orderlens.warehouse.star import build_table
 from orderlens.warehouse.store import TABLES, Warehouse
@@ -86,9 +88,9 @@ def test_an_order_that_moves_twice_and_a_late_older_update(spark, tmp_path):
     assert (reloaded.order_month, reloaded.payment_value) == ("2018-05", None)
 
 
-def test_a_load_over_stale_tables_stops_is_repeated_and_reopens(spark, odd_dir, tmp_path):
+def test_a_load_over_stale_tables_stops_is_repeated_and_reopens(spark, odd_dir, tmp_path, monkeypatch):
     sources, warehouse = Sources(spark, odd_dir), Warehouse(spark, str(tmp_path))
-    stale = frame(spark, "old_id long, customer_id string, order_month string", [(1, "c", "1999-12")])
+    stale = frame(spark, "order_id long, customer_id string, order_month string", [(1, "c", "1999-12")])
     warehouse.load(lambda name: stale)
 
     def failing_halfway(name):
@@ -97,8 +99,10 @@ def test_a_load_over_stale_tables_stops_is_repeated_and_reopens(spark, odd_dir,
 
     with pytest.raises(Exception, match="stopped"):
         warehouse.load(failing_halfway)
-    with pytest.raises(IncompleteTableError):
-        warehouse.read_all()
+    assert all(rows.collect() == stale.collect() for rows in warehouse.read_all().values())
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move_data_files", stop)
+        warehouse.load(partial(build_table, sources))
     shapes = load.table_shapes(load.load_all(spark, odd_dir, warehouse.location)).collect()
     clean = {name: build_table(sources, name).toArrow() for name in TABLES}
     assert_same_rows(

@@ -6,7 +6,7 @@ import csv
 import gzip
 import io
 import random
-from itertools import product
+from itertools import chain, product
 from pathlib import Path
 
 import pytest
@@ -16,10 +16,11 @@ from orderlens.quality.exports import profile_sources
 from orderlens.quality.places import geolocation_outliers
 from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
-from orderlens.sources.csv_exports import FEW_FILES, read_export, write_export
+from orderlens.sources.csv_check import check_files
+from orderlens.sources.csv_exports import read_export, write_export
 from orderlens.sources.drops import drop_records, read_drops
-from orderlens.sources.schemas import GEOLOCATION, MISSING_MARKERS, ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS
-from orderlens.storage.table import StoredTable
+from orderlens.sources.schemas import GEOLOCATION, MISSING_MARKERS, ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS, ExportError
+from orderlens.storage.layout import Layout
 from orderlens.warehouse.facts import payment_totals
 from tests.comparing import assert_same_rows
 from tests.test_golden import write_exports
@@ -77,8 +78,8 @@ def test_parts_bind_by_their_own_header(spark, tmp_path):
 def test_large_files_are_split_only_between_records_and_keep_their_order(spark, tmp_path, note):
     lines = (f"o{number % 7},type{number},1,1.00,{note}\n" for number in range(3000))
     (tmp_path / "order_payments.csv").write_text(",".join(ORDER_PAYMENTS.required) + ",note\n" + "".join(lines))
-    payments = ORDER_PAYMENTS.typed(read_export(splitting(spark, "8k"), str(tmp_path), ORDER_PAYMENTS, small_file=1000))
-    assert payments.rdd.getNumPartitions() > 1
+    payments = ORDER_PAYMENTS.typed(read_export(splitting(spark, "8k"), str(tmp_path), ORDER_PAYMENTS))
+    assert (payments.rdd.getNumPartitions() > 1) == ("\n" not in note)
     expected = [(f"o{first}", len(range(first, 3000, 7)), 1, f"type{first}") for first in range(7)]
     assert_same_rows(payment_totals(payments).collect(), expected)
 
@@ -88,9 +89,9 @@ def test_many_parts_are_grouped_by_the_executors(spark, tmp_path):
     (parts / "later").mkdir(parents=True)
     (parts / "empty.csv").write_text("")
     (parts / "_SUCCESS").write_text("done")
-    for number in range(FEW_FILES + 6):
+    for number in range(70):
         seller = dict(zip(SELLERS.required, (f"s{number}", str(number), "a,\nb" if number % 5 else 'a "b"', "SP")))
-        with open(parts / ("later" if number % 7 else "") / f"{number}.csv", "w", newline="") as part:
+        with open(parts / ("later" if number % 7 else "") / f"[{number}].csv", "w", newline="") as part:
             writer = csv.DictWriter(part, sorted(seller, reverse=number % 2 == 0), lineterminator="\n")
             writer.writeheader()
             writer.writerow(seller)
@@ -98,17 +99,20 @@ def test_many_parts_are_grouped_by_the_executors(spark, tmp_path):
     assert_same_rows(read_export(spark, str(parts.parent), SELLERS).select(*SELLERS.required).collect(), expected)
 
 
-def read_in_pieces(spark, folder, text, split="4k", small_file=0):
-    """Read ``text`` as a payments export that counts as large and is split many times, with each note in file order."""
+def read_in_pieces(spark, folder, text, split="4k"):
+    """Read ``text`` as a payments export that is split as often as it can be, with each note in file order."""
     (folder / "order_payments.csv").write_bytes(text.encode())
-    payments = read_export(splitting(spark, split), str(folder), ORDER_PAYMENTS, small_file)
-    return payments.rdd.getNumPartitions(), payments.orderBy("line_no").select("order_id", "note").collect()
+    payments = read_export(splitting(spark, split), str(folder), ORDER_PAYMENTS)
+    return payments.orderBy("line_no").select("order_id", "note").collect()
 
 
-@pytest.mark.parametrize("size", [("128m", 10**6), ("128m", 0), ("17", 0)], ids=["small", "one split", "many splits"])
+@pytest.mark.parametrize("split", ["128m", "17"])
+@pytest.mark.parametrize("lone_crs", [False, True])
 @pytest.mark.parametrize("quoted_breaks", [False, True])
-def test_one_rule_ends_records_at_every_size(spark, tmp_path, size, quoted_breaks):
-    notes = {"plain": "plain", '"a ""b"", c"': 'a "b", c', "lone\rCR": "lone\rCR", '5" disk': '5" disk', '"\r"': "\r"}
+def test_one_rule_ends_records_at_every_size(spark, tmp_path, split, lone_crs, quoted_breaks):
+    notes = {"plain": "plain", '"a ""b"", c"': 'a "b", c', '5" disk': '5" disk', "": None}
+    if lone_crs:
+        notes |= {"lone\rCR": "lone\rCR", '"\r"': "\r"}
     if quoted_breaks:
         notes |= {
             '"a\r\nb\n\n""c"",\n"': 'a\r\nb\n\n"c",\n', '"\no9,x,1,1,""y"""': '\no9,x,1,1,"y"', '6" disk': '6" disk'
@@ -117,8 +121,56 @@ def test_one_rule_ends_records_at_every_size(spark, tmp_path, size, quoted_break
     for number, (ending, (written, note)) in enumerate(product(["\n", "\r\n", "\n\n\r\n"], notes.items())):
         text += f"o{number},card,1,1.00,{written}{ending}"
         expected.append((f"o{number}", note))
-    _, found = read_in_pieces(spark, tmp_path, text + "   \nshort,card", *size)
-    assert_same_rows(found, [*expected, ("   ", None), ("short", None)], ordered=True)
+    blanks = ["   "] * quoted_breaks
+    found = read_in_pieces(spark, tmp_path, "\n".join([text, *blanks, "short,card"]), split)
+    assert_same_rows(found, [*expected, *((first, None) for first in [*blanks, "short"])], ordered=True)
+
+
+@pytest.mark.parametrize("name", ["plain", "a\rb", "a\nb", "a\r\nb"])
+def test_one_file_and_many_agree_whatever_the_header_holds(spark, tmp_path, name):
+    expected = [(f"x{number}", f"s{number}", "1", "vila", "SP") for number in range(65)]
+    for parts in (1, 65 if "\n" not in name else 2):
+        (folder := tmp_path / str(parts) / "sellers").mkdir(parents=True)
+        for part in range(parts):
+            records = "".join(",".join(row) + "\n" for row in expected[part::parts])
+            (folder / f"{part}.csv").write_bytes(f'"{name}",{SELLER_HEADER}{records}'.encode())
+        found = read_export(spark, str(folder.parent), SELLERS)
+        assert found.columns == [name, *SELLERS.required]
+        assert_same_rows(found.collect(), expected)
+
+
+def awkward_file(seed):
+    """Made up: the text and rows of a few sellers of commas, quotes and line breaks, with either line ending."""
+    chance = random.Random(seed)
+    pieces = chance.sample(["\n", "\r\n", "\r", '"', '""', ",", "\\", " ", "x", "é😀", "#"], 4)
+    fields = ("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(99))
+    rows = [(f"{seed}-{number}", next(fields), next(fields), next(fields)) for number in range(6)]
+    text = io.StringIO("\ufeff" * (seed % 2))
+    text.read()
+    for row in [SELLERS.required, *rows]:
+        csv.writer(text, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(row)
+        text.seek(text.tell() - 2)
+        text.write(chance.choice(["\n", "\r\n", "\r\n\n"]))
+        text.truncate()
+    return text.getvalue(), [tuple(field or None for field in row) for row in rows]
+
+
+def test_awkward_files_come_back_as_they_were_written(spark, tmp_path):
+    (tmp_path / "sellers").mkdir()
+    texts, rows = zip(*map(awkward_file, range(300)))
+    for number, text in enumerate(texts):
+        (tmp_path / "sellers" / f"{number}.csv").write_bytes(text.encode())
+    assert_same_rows(read_export(spark, str(tmp_path), SELLERS).collect(), chain(*rows))
+
+
+def test_a_file_cut_off_anywhere_is_refused_exactly_if_it_ends_inside_quotes(spark, tmp_path):
+    expected = {}
+    for seed in range(600):
+        text = awkward_file(seed)[0]
+        text = text[: random.Random(seed).randrange(len(SELLER_HEADER), len(text))]
+        (tmp_path / f"{seed}.csv").write_bytes(text.encode())
+        expected[f"{seed}.csv"] = text.count('"') % 2 == 1
+    assert {Path(file.path).name: file.has_unclosed_quote for file in check_files(spark, str(tmp_path))} == expected
 
 
 def test_a_load_keeps_orders_that_another_tool_appended(spark, tmp_path):
@@ -129,13 +181,13 @@ def test_a_load_keeps_orders_that_another_tool_appended(spark, tmp_path):
 
 
 def test_a_load_parses_no_export_for_two_tables(spark, tmp_path, monkeypatch):
-    inputs, replace = [], StoredTable.replace
+    inputs, write = [], Layout.write
 
-    def noting_inputs(table, rows):
+    def noting_inputs(layout, rows, path):
         inputs.extend(path for path in rows.inputFiles() if path.endswith(".csv"))
-        return replace(table, rows)
+        write(layout, rows, path)
 
-    monkeypatch.setattr(StoredTable, "replace", noting_inputs)
+    monkeypatch.setattr(Layout, "write", noting_inputs)
     load_warehouse(spark, write_exports(tmp_path))
     assert inputs and len(inputs) == len(set(inputs))
 
@@ -149,7 +201,7 @@ def test_outliers_from_csv_are_numbered_by_their_row(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_a_huge_file_with_quoted_line_breaks_is_shared_among_tasks(spark, tmp_path, line_end):
+def test_a_huge_file_with_quoted_line_breaks_is_never_split_inside_a_record(spark, tmp_path, line_end):
     # Made up: notes that look like records, headers or blank lines, and one that is longer than a split.
     header, shuffler = [*ORDER_PAYMENTS.required, "note"], random.Random(5)
     pieces = ["\n", "\n\n", "\r\n", '"', '""', ",", "\\", " x ", "é", "\no9,card,1,1.00,x\n", ",".join(header)]
@@ -161,8 +213,7 @@ def test_a_huge_file_with_quoted_line_breaks_is_shared_among_tasks(spark, tmp_pa
     for number, note in enumerate(notes):
         writer.writerow([f"o{number}", "two\nlines" if number % 9 == 0 else "card", 1, "1.00", note])
         text.write(line_end * (number % 100 == 0))
-    tasks, found = read_in_pieces(spark, tmp_path, "\ufeff" + text.getvalue().removesuffix(line_end))
-    assert tasks > 1
+    found = read_in_pieces(spark, tmp_path, "\ufeff" + text.getvalue().removesuffix(line_end))
     assert_same_rows(found, [(f"o{number}", note or None) for number, note in enumerate(notes)], ordered=True)
 
 
@@ -173,18 +224,26 @@ def among_broken_lines(note):
 
 
 def test_a_huge_file_with_a_stray_quote_is_still_read_whole(spark, tmp_path):
-    _, found = read_in_pieces(spark, tmp_path, among_broken_lines('5" disk'))
+    found = read_in_pieces(spark, tmp_path, among_broken_lines('5" disk'))
     assert_same_rows(found, [*[("o1", "a\nb")] * 900, ("o2", '5" disk')], ordered=True)
 
 
-@pytest.mark.parametrize(("note", "error"), [('"swallows\no3,card,1,1.00,x', "never closed"), ("a,b", "More fields")])
-@pytest.mark.parametrize("small_file", [0, 10**6])
-def test_what_would_lose_data_is_refused(spark, tmp_path, note, error, small_file):
+@pytest.mark.parametrize(
+    ("note", "error"),
+    [
+        ('"swallows\no3,card,1,1.00,x', "never closed"),
+        ('"swallows\no3,card,1,1.00,"x"', "never closed"),
+        ('disk 5"\no3,card,1,1.00,"cut off', "never closed"),
+        ('"swallows\no3,card,1,1.00,"and again\no4,card,1,1.00,"x"', "Unescaped quote"),
+        ("a,b", "More fields"),
+    ],
+)
+def test_what_would_lose_data_is_refused(spark, tmp_path, note, error):
     with pytest.raises(Exception, match=error):
-        read_in_pieces(spark, tmp_path, among_broken_lines(note), small_file=small_file)
+        read_in_pieces(spark, tmp_path, among_broken_lines(note))
 
 
-@pytest.mark.parametrize("record", ["s1,1,vila,,lost", 's1,1,"vila",,lost', 's1,1,"a,b",SP,lost'])
+@pytest.mark.parametrize("record", ["s1,1,vila,,lost", 's1,1,"vila",,lost', 's1,1,"a,b",SP,lost', "s1,1,a,SP,"])
 def test_surplus_fields_are_refused_even_after_an_empty_one(spark, tmp_path, record):
     (tmp_path / "sellers.csv").write_text(SELLER_HEADER + record)
     with pytest.raises(Exception, match="More fields"):
@@ -211,7 +270,7 @@ def test_unknown_missing_and_incomplete_sources_fail(spark, tmp_path):
         sources["wishlists"]
     with pytest.raises(FileNotFoundError, match="customers"):
         sources["customers"]
-    with pytest.raises(ValueError, match="seller_zip_code_prefix, seller_state"):
+    with pytest.raises(ExportError, match="seller_zip_code_prefix, seller_state"):
         sources["sellers"]
     with pytest.raises(FileNotFoundError, match="needs Parquet"):
         sources.stream("sellers")

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.storage import files
+from orderlens.storage.layout import PAGE_ROWS, POINT_LOOKUP_KEYS
 from orderlens.storage.scratch import Iterations, stage, staged
-from orderlens.storage.table import IncompleteTableError, StoredTable
+from orderlens.storage.table import StoredTable
 from tests.comparing import assert_same_rows, data_files
 from tests.marketplace import frame
+from tests.plans import rows_scanned
 
 COLUMNS = "id long, month string, amount long"
 ROWS = [(1, "01", 10), (2, "01", 20), (3, "02", 30), (4, None, 40), (5, "a/b=c", 50), (6, "03", 60)]
@@ -28,16 +30,19 @@ def stop(*_):
     raise Stopped
 
 
-@pytest.fixture(params=[("month",), (), ("month", 3)], ids=["partitioned", "flat", "bucketed"])
+LAYOUTS = {"partitioned": ("month",), "flat": (), "bucketed": (None, "id", 3), "indexed": ("month", "id", 2)}
+
+
+@pytest.fixture(params=LAYOUTS.values(), ids=LAYOUTS)
 def table(request, spark, tmp_path):
     return StoredTable(spark, str(tmp_path), "sales", *request.param).replace(frame(spark, COLUMNS, ROWS))
 
 
 def test_a_load_replaces_rows_and_schema(spark, table):
     assert_same_rows(table.read().collect(), ROWS)
-    table.replace(frame(spark, "month string, note string", [("09", "new")]))
-    assert table.read().columns == ["month", "note"]
-    assert_same_rows(table.read().collect(), [("09", "new")])
+    table.replace(frame(spark, "month string, note string, id string", [("09", "new", "x")]))
+    assert table.read().columns == ["month", "note", "id"]
+    assert_same_rows(table.read().collect(), [("09", "new", "x")])
 
 
 def test_a_merge_updates_moves_and_inserts_rows_once(spark, table):
@@ -62,7 +67,7 @@ def test_a_merge_leaves_other_partitions_alone(spark, tmp_path):
 
 def test_a_small_merge_into_buckets_writes_its_rows_once_and_leaves_most_files_alone(spark, tmp_path, monkeypatch):
     rows = spark.range(200).selectExpr("id", "string(id) AS month", "id AS amount")
-    table = StoredTable(spark, str(tmp_path), "sales", partition_by="month", buckets=16).replace(rows)
+    table = StoredTable(spark, str(tmp_path), "sales", key="month", buckets=16).replace(rows)
     before, written, move = data_files(table.path), set(), files.move_data_files
 
     def noting(spark, origin, destination):
@@ -88,13 +93,60 @@ def test_a_stopped_merge_is_readable_and_completes_later(spark, table, monkeypat
     assert_same_rows(spark.read.schema(COLUMNS).parquet(table.path).select("id", "month", "amount").collect(), MERGED)
 
 
-def test_a_stopped_load_is_refused_until_it_is_repeated(spark, table, monkeypatch):
+def test_a_failed_load_changes_nothing(spark, table):
+    before = data_files(Path(table.path).parent)
+    with pytest.raises(Exception, match="damaged"):
+        table.replace(frame(spark, COLUMNS, CHANGES).where("assert_true(id < 7, 'damaged') IS NULL"))
+    assert data_files(Path(table.path).parent) == before
+    assert_same_rows(table.read().collect(), ROWS)
+
+
+@pytest.mark.parametrize(("step", "expected"), [("_announce", ROWS), ("_publish", CHANGES), ("_finish", CHANGES)])
+def test_tables_loaded_together_are_all_old_or_all_new_after_a_stop(spark, tmp_path, monkeypatch, step, expected):
+    tables = [StoredTable(spark, str(tmp_path), name, *LAYOUTS[name]) for name in ("flat", "indexed")]
+    StoredTable.replace_together(tables, lambda name: frame(spark, COLUMNS, ROWS))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables[1], step, stop)
+        StoredTable.replace_together(tables, lambda name: frame(spark, COLUMNS, CHANGES))
+    for table in tables:
+        assert_same_rows(table.read().collect(), expected)
+    tables[1].merge(frame(spark, COLUMNS, [(3, "09", 0)]), ["id"])
+    assert_same_rows(tables[1].read().collect(), [(3, "09", 0), *(row for row in expected if row[0] != 3)])
+
+
+def test_a_live_query_follows_every_write_and_refuses_half_a_table(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), "sales", key="id", buckets=2).replace(frame(spark, COLUMNS, []))
+    query = table.live_query()
+    assert spark.sql(query).collect() == []
+    table.replace(frame(spark, COLUMNS, ROWS))
+    assert_same_rows(spark.sql(query).collect(), ROWS)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(StoredTable, "_finish", stop)
-        table.replace(frame(spark, COLUMNS, CHANGES))
-    with pytest.raises(IncompleteTableError):
-        table.read()
-    assert_same_rows(table.replace(frame(spark, COLUMNS, CHANGES)).read().collect(), CHANGES)
+        table.merge(frame(spark, COLUMNS, CHANGES), ["id"])
+    with pytest.raises(Exception, match="being moved into sales"):
+        spark.sql(query).collect()
+    table.recover()
+    assert_same_rows(spark.sql(query).collect(), MERGED)
+
+
+def test_keys_are_found_wherever_merges_have_moved_them(spark, table, monkeypatch):
+    monkeypatch.setattr("orderlens.storage.table.MERGES_PER_INDEX", 2)
+    moves = [(3, "07", 1), (None, "02", 2)], [(3, None, 3), (3, "02", 4)], [(7, "a/b=c", 5)]
+    for rows in moves:
+        table.merge(frame(spark, COLUMNS, rows), ["id"])
+    few = frame(spark, "id long", [(1,), (3,), (3,), (7,), (None,), (99,)])
+    for keys in (few, few.union(spark.range(100, 101 + POINT_LOOKUP_KEYS))):
+        assert_same_rows(table.find(keys).collect(), [ROWS[0], moves[0][1], *moves[1], *moves[2]])
+    assert table.find(few.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("layout", [("month", "id"), (None, "id", 16)], ids=["by month", "by hash"])
+def test_a_few_keys_cost_a_page_each(spark, tmp_path, layout):
+    rows = spark.range(300_000).selectExpr("md5(string(id)) AS id", "string(id % 12) AS month", "id AS amount")
+    table = StoredTable(spark, str(tmp_path), "sales", *layout).replace(rows)
+    found = table.find(rows.where("amount < 40").select("id"))
+    assert sorted(row.amount for row in found.collect()) == list(range(40))
+    assert rows_scanned(found) <= 40 * PAGE_ROWS
 
 
 def test_the_catalog_follows_every_write(spark, table):

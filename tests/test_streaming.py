@@ -9,10 +9,13 @@ import pytest
 
 from orderlens.jobs import all_jobs
 from orderlens.specs import specification
+from orderlens.storage.layout import NARROW_PAGE_ROWS
 from orderlens.streaming.orders import stream_order_upsert
 from orderlens.streaming.sales import stream_payment_drops
-from tests.comparing import assert_matches, data_files
+from orderlens.streaming.sinks import Lookup
+from tests.comparing import assert_matches
 from tests.marketplace import add_part, write_tables
+from tests.plans import rows_scanned
 from tests.running import started_ahead
 
 STREAMED_TABLES = {
@@ -62,17 +65,22 @@ def test_shuffled_waves_with_repeated_batches(deliveries, name):
     deliveries[name,].result()
 
 
-def test_order_batches_only_append_until_they_are_compacted(spark, odd_tables, tmp_path):
+def test_every_order_batch_is_merged_into_the_stored_table(spark, odd_tables, tmp_path):
     updates, location = odd_tables["raw_order_updates"][::-1], tmp_path / "stored"
     data_dir = write_tables(tmp_path / "data", {**odd_tables, "raw_order_updates": updates[::4]})
-    stored = []
     for wave in range(4):
         if wave:
             add_part(data_dir, "raw_order_updates", updates[wave::4])
-        found = stream_order_upsert(spark, data_dir, str(location), compact_every=3)
-        assert_matches(found, specification("stream_order_upsert"), data_dir)
-        stored.append(data_files(location / "current_orders"))
-    assert stored[0] == stored[1] != stored[2] == stored[3]
+        stream_order_upsert(spark, data_dir, str(location))
+        plainly_read = spark.read.parquet(str(location / "current_orders")).drop("order_month")
+        assert_matches(plainly_read, specification("stream_order_upsert"), data_dir)
+
+
+def test_a_small_batch_reads_a_page_of_the_lookup_per_key(spark):
+    rows = spark.range(400_000).selectExpr("md5(string(id)) AS key", "id")
+    joined = Lookup(rows, "key").joined(rows.where("id < 200").select("key"))
+    assert sorted(row.id for row in joined.collect()) == list(range(200))
+    assert rows_scanned(joined) <= 200 * NARROW_PAGE_ROWS
 
 
 def test_each_payment_file_is_loaded_once(spark, odd_tables, odd_dir, tmp_path):
