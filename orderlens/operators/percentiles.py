@@ -1,8 +1,9 @@
 """Exact percentiles per group, however large one group is.
 
 Sorting a group's values, as Spark's own ``percentile`` does too, needs them all in one task. For a
-group that is too large for that, histograms first narrow the answer down to a short bracket, and
-only the values inside it are gathered; those below are merely counted.
+group that is too large for that, the answer is first narrowed down to a short bracket, and only the
+values inside it are gathered; the others are merely counted. A mergeable quantile sketch gives both
+the sizes and the brackets in one pass. Beyond a billion values or so in a group, histograms take over.
 """
 
 from __future__ import annotations
@@ -10,17 +11,19 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import look_up, union_all
-from orderlens.operators.summaries import large_groups
-from orderlens.storage.scratch import Iterations
+from orderlens.storage.scratch import Iterations, stage
 
 MAX_VALUES_PER_TASK = 1_000_000
 HISTOGRAM_BINS = 4096
+# A rank that the sketch gives is off by one part in this many at most.
+SKETCH_ACCURACY = 10_000
 
 
 class Percentile(NamedTuple):
@@ -44,13 +47,12 @@ def exact_percentiles(
     No task holds more than ``max_values`` values of a group for a percentile. Group sizes are checked
     when this is called, unless ``most_rows`` rules out a large group. The values must be free of NaN.
     """
-    hot = large_groups(rows, keys, max_values) if most_rows > max_values else None
-    if hot is None:
+    brackets = _sketched_brackets(rows, keys, wanted, max_values, bins) if most_rows > max_values else None
+    if brackets is None:
         parts = [_gathered(name, percentile.column) for name, percentile in wanted.items()]
     else:
-        hot_rows = look_up(rows, hot, keys, "left_semi")
-        rows = look_up(rows, _brackets(hot_rows, keys, wanted, max_values, bins), keys)
-        parts = [_gathered_in_bracket(name, percentile.column) for name, percentile in wanted.items()]
+        rows = look_up(rows, brackets, keys)
+        parts = [_gathered_in_bracket(name, *percentile) for name, percentile in wanted.items()]
     groups = rows.groupBy(*keys).agg(*parts, *also)
     return groups.withColumns({name: _interpolated(name, percentile.fraction) for name, percentile in wanted.items()})
 
@@ -62,24 +64,50 @@ def _gathered(name: str, column: str) -> Column:
     )
 
 
-def _gathered_in_bracket(name: str, column: str) -> Column:
-    """A small group has no bracket and gathers everything. A ``closed`` bracket's ends are the answer."""
-    wanted = f"{name}_low IS NULL OR (NOT {name}_closed AND {column} BETWEEN {name}_low AND {name}_high)"
+def _gathered_in_bracket(name: str, column: str, fraction: float) -> Column:
+    """A small group has no bracket and gathers everything. The ends are left out, since any number may tie there."""
+    low, high, position = f"{name}_low", f"{name}_high", f"(count({column}) - 1) * {float(fraction)}D"
+    wanted = f"{low} IS NULL OR {column} > {low} AND {column} < {high}"
+    first, last = f"count_if({column} < {low})", f"count({column}) - count_if({column} > {high}) - 1"
+    missed = f"count({column}) > 0 AND ({position} < {first} OR {position} > {last})"
     return F.expr(
         f"""struct(sort_array(collect_list(double({column})) FILTER (WHERE {wanted})) AS sorted,
-                   count({column}) AS size, count_if({column} < {name}_low) AS below,
-                   min({name}_low) AS low, max({name}_high) AS high) AS {name}"""
+                   if({missed}, raise_error('A bracket misses its percentile'), count({column})) AS size,
+                   count_if({column} <= {low}) AS below, min({low}) AS low, max({high}) AS high) AS {name}"""
     )
 
 
 def _interpolated(name: str, fraction: float) -> Column:
     position = f"({name}.size - 1) * {float(fraction)}D"
-    lower = f"coalesce(get({name}.sorted, int(floor({position}) - {name}.below)), {name}.low)"
-    upper = f"coalesce(get({name}.sorted, int(ceil({position}) - {name}.below)), {name}.high)"
+    lower, upper = (
+        f"if({place} < 0, {name}.low, coalesce(get({name}.sorted, try_cast({place} AS int)), {name}.high))"
+        for place in (f"{rounded}({position}) - {name}.below" for rounded in ("floor", "ceil"))
+    )
     weight = f"({position} - floor({position}))"
     return F.expr(f"if({lower} = {upper}, {lower}, (1 - {weight}) * {lower} + {weight} * {upper})")
 
 
+def _sketched_brackets(
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Percentile], max_values: int, bins: int
+) -> DataFrame | None:
+    """As :func:`_brackets`, for the groups with more than ``max_values`` values; None if there are none."""
+    margin, ends = 2 / SKETCH_ACCURACY + 2 / max_values, []
+    for name, (column, fraction) in wanted.items():
+        around = f"array({max(fraction - margin, 0)}D, {min(fraction + margin, 1)}D)"
+        sketch = f"percentile_approx(double({column}), {around}, {SKETCH_ACCURACY})"
+        bracket = f"if(count({column}) > {max_values}, {sketch}, NULL)"
+        ends += [F.expr(f"{bracket}[0] AS {name}_low"), F.expr(f"{bracket}[1] AS {name}_high")]
+    hot = stage(rows.groupBy(*keys).agg(F.count("*").alias("_size"), *ends).where(F.col("_size") > max_values))
+    if (largest := hot.agg(F.max("_size")).first()[0]) is None:
+        return None
+    most = max_values / (2 * margin + 2 / SKETCH_ACCURACY)
+    brackets = hot.where(F.col("_size") <= most).drop("_size")
+    if largest <= most:
+        return brackets
+    huge = look_up(rows, hot.where(F.col("_size") > most).select(*keys), keys, "left_semi")
+    return brackets.unionByName(_brackets(huge, keys, wanted, max_values, bins))
+
+
 def _brackets(
     rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Percentile], max_values: int, bins: int
 ) -> DataFrame:
@@ -103,9 +131,9 @@ def _brackets(
         narrowed = _bins_holding(_histogram(inside, [*group, *ranks], _even_bin(bins)), group)
         brackets = iterations.stage(union_all([brackets.where(~too_wide), narrowed]))
 
-    ends = {"low": F.col("low"), "high": F.col("high"), "closed": closed}
+    ends = product(wanted, ("low", "high"))
     return brackets.groupBy(*keys).agg(
-        *(F.max(F.when(F.col("target") == name, ends[end])).alias(f"{name}_{end}") for name in wanted for end in ends)
+        *(F.max(F.when(F.col("target") == name, F.col(end))).alias(f"{name}_{end}") for name, end in ends)
     )
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,3 +256,16 @@ def test_filled_days_share_one_span(spark):
     days = [date(2018, 2, 27), date(2018, 2, 28), date(2018, 3, 1)]
     expected = [*zip(["a"] * 3, days, (1, 0, 0)), *zip([None] * 3, days, (0, 0, 2))]
     assert_same_rows(fill_days(daily, "key", "day", ["n"]).collect(), expected)
+
+
+def test_a_sketch_brackets_hot_groups_so_that_two_scans_give_exact_percentiles(spark, monkeypatch):
+    monkeypatch.delattr("orderlens.operators.percentiles._brackets")
+    chance = np.random.default_rng(0)
+    groups = {"spread": chance.normal(size=60_000), "tied": chance.integers(0, 3, 30_001), "small": np.arange(9)}
+    groups |= {"halves": np.arange(20_000) % 2, "mostly null": np.where(np.arange(9_000) < 4, np.arange(9_000), np.nan)}
+    names = np.repeat(list(groups), list(map(len, groups.values())))
+    values = pa.array(np.hstack(list(groups.values())), from_pandas=True)
+    rows = spark.createDataFrame(pa.table({"g": names, "v": values}))
+    wanted = {f"p{percent}": Percentile("v", percent / 100) for percent in (0, 50, 90, 100)}
+    expected = [(name, *np.nanpercentile(values, [0, 50, 90, 100]).tolist()) for name, values in groups.items()]
+    assert_same_rows(exact_percentiles(rows.repartition(5), ["g"], wanted, max_values=2_000).collect(), expected)
