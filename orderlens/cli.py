@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.jobs import Job, all_jobs, purpose
 from orderlens.plans import load
 from orderlens.quality.differences import compare_warehouses
-from orderlens.session import build_session
+from orderlens.session import SLICE_SETTINGS, build_session
+from orderlens.sources.schemas import ExportError
 from orderlens.warehouse import views
 from orderlens.warehouse.slices import Slice
 from orderlens.warehouse.store import Warehouse
@@ -85,7 +86,10 @@ def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse = load.load_all(spark, options.exports, options.warehouse, not options.flat, options.buckets)
+    try:
+        warehouse = load.load_all(spark, options.exports, options.warehouse, not options.flat, options.buckets)
+    except ExportError as error:
+        raise SystemExit(f"{error}. No table was changed.") from None
     if options.database:
         views.publish(warehouse, options.database)
     return load.run_report(spark, options.exports, options.warehouse).orderBy("table_name", "metric")
@@ -121,7 +125,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             job_arguments = _job_arguments(job, options)
         except ValueError as error:
             parser.error(str(error))
-        result = job(build_session(options.master), options.data, **job_arguments)
+        result = job(build_session(options.master, options.states and SLICE_SETTINGS), options.data, **job_arguments)
     else:
         command = {"load": _load, "sql": _sql, "diff": _diff}[options.command]
         result = command(build_session(options.master), options)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import quoted
 from orderlens.functions.measures import percent, sum_or_zero
 from orderlens.operators.joins import union_all
+from orderlens.operators.summaries import large_groups
 from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
 from orderlens.sources.extract import Extract
@@ -25,20 +26,31 @@ from orderlens.warehouse.store import FACTS, TABLES, Warehouse, buckets_per_mont
 
 DEFAULT_DATABASE = "orderlens"
 
+# A customer with more orders is hot, which this share of the orders is enough to tell.
+HOT_CUSTOMER_ORDERS, SAMPLED_ORDERS = 1_000_000, 0.001
+
 
 def warehouse_for(
     sources: Sources, location: str | None, partitioned: bool = True, buckets: int | None = None
 ) -> Warehouse:
-    """The warehouse in ``location``, to be loaded with ``buckets`` per month, or as many as suit the order export."""
-    if partitioned and not buckets:
+    """The warehouse in ``location``, to be loaded with ``buckets`` per month, or as many as suit the order export.
+
+    The customers are clustered unless one of them has too many orders for a task, whose join must stay divisible.
+    """
+    is_even = False
+    if partitioned:
         with suppress(MissingExportError):
-            buckets = buckets_per_month(sources.size("orders"))
-    return Warehouse(sources.spark, location, partitioned, buckets or 1)
+            buckets = buckets or buckets_per_month(sources.size("orders"))
+            sample = sources["orders"].select("customer_id").sample(SAMPLED_ORDERS, seed=0)
+            is_even = large_groups(sample, ["customer_id"], int(HOT_CUSTOMER_ORDERS * SAMPLED_ORDERS)) is None
+    return Warehouse(sources.spark, location, partitioned, buckets or 1, clustered=is_even)
 
 
 def load_table(sources: Sources, location: str | None, name: str) -> StoredTable:
     """Replace one table of the warehouse. If one of its exports is damaged, it stays as it was."""
-    return warehouse_for(sources, location).table(name).replace(build_table(sources, name))
+    with sources.naming_the_damaged():
+        warehouse = warehouse_for(sources, location, partitioned=name in (*FACTS, "dim_customers"))
+        return warehouse.table(name).replace(build_table(sources, name))
 
 
 def _load_one(spark: SparkSession, data_dir: str, location: str | None, name: str) -> DataFrame:

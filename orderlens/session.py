@@ -25,6 +25,17 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For jobs on a slice of customer states. Spark then builds a Bloom filter of 16 MB from the chosen customers and
+# cuts both facts with it before their shuffle. By default it does so only for customers few enough to broadcast.
+SLICE_SETTINGS = {
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(1 << 24),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(1 << 24),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 27),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(1 << 27),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master``, the cluster is whatever ``spark-submit`` chose."""

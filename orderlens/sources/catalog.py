@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from threading import Lock
+from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import side_by_side
@@ -68,10 +71,12 @@ class Sources(Mapping[str, DataFrame]):
         export = self.exports.get(name)
         return sum(file.size for file in export.files) if export else files.size(self.spark, self._table(name))
 
-    def most_rows(self, name: str) -> float:
-        """A bound on a source's rows that takes no further pass: the lines of its CSV export."""
+    def most_rows(self, name: str) -> int:
+        """A bound on a source's rows that takes no pass: the lines of its CSV export, or what Parquet's footers say."""
         self.raw(name)
-        return sum(file.lines for file in self.exports[name].files) if name in self.exports else math.inf
+        if name in self.exports:
+            return sum(file.lines for file in self.exports[name].files)
+        return self.spark.read.parquet(self._table(name)).count()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a source as a stream of raw rows, including files that arrive later."""
@@ -83,6 +88,20 @@ class Sources(Mapping[str, DataFrame]):
         # A stream must start from a folder or a pattern, and the table may be a single file.
         return reader.parquet(files.child(self.data_dir, f"{{raw_{name}.parquet}}"))
 
+    @contextmanager
+    def naming_the_damaged(self) -> Iterator[None]:
+        """Turn the failure of a job on some file into an :class:`ExportError` for the source of that file."""
+        try:
+            yield
+        except (PySparkException, Py4JJavaError) as error:
+            lines = str(error).splitlines()
+            for name in self:
+                export = self.exports.get(name)
+                marks = [urlparse(file.uri).path for file in export.files] if export else [f"/raw_{name}.parquet"]
+                if reason := next((line for line in lines if any(mark in line for mark in marks)), None):
+                    raise ExportError(name, f"is damaged: {reason.lstrip(': ')}") from error
+            raise
+
     def _typed(self, name: str) -> DataFrame:
         return source_named(name).typed(self.raw(name))
 

@@ -1,19 +1,15 @@
-"""The sources as a full load reads them: counted on the way, and named if one turns out to be damaged."""
+"""The sources as a full load reads them: each to its end, and counted on the way."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from urllib.parse import urlparse
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
-from orderlens.sources.schemas import ExportError
 
 # Both facts read these sources, so a full load parses their exports once for the two.
 SHARED_SOURCES = ("orders", "order_items")
@@ -38,20 +34,6 @@ class Extract(Sources):
         """
         return dict(zip(self, side_by_side(self.spark, self._rows, self)))
 
-    @contextmanager
-    def naming_the_damaged(self) -> Iterator[None]:
-        """Turn the failure of a job on some file into an :class:`ExportError` for the source of that file."""
-        try:
-            yield
-        except (PySparkException, Py4JJavaError) as error:
-            lines = str(error).splitlines()
-            for name in self:
-                export = self.exports.get(name)
-                marks = [urlparse(file.uri).path for file in export.files] if export else [f"/raw_{name}.parquet"]
-                if reason := next((line for line in lines if any(mark in line for mark in marks)), None):
-                    raise ExportError(name, f"is damaged: {reason.lstrip(': ')}") from error
-            raise
-
     def _open(self, name: str) -> DataFrame:
         numbered = super()._open(name).selectExpr("*", "monotonically_increasing_id() AS _row")
         return numbered.observe(self._tallies[name], F.expr(_TALLY)).drop("_row")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.operators.joins import matching, union_all
+from orderlens.storage.files import qualified
 
 BUCKET = "key_bucket"
 BUCKET_BYTES = 128 << 20
@@ -41,20 +44,26 @@ class Wanted:
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         self.keys = rows.select(key).distinct()
-        self.are_few = len(self.keys.take(POINT_LOOKUP_KEYS + 1)) <= POINT_LOOKUP_KEYS
+        first = self.keys.limit(POINT_LOOKUP_KEYS + 1).toArrow()
+        self.are_few = len(first) <= POINT_LOOKUP_KEYS
+        if self.are_few:
+            self.keys = rows.sparkSession.createDataFrame(first, self.keys.schema)
 
 
 @dataclass(frozen=True)
 class Layout:
     """A folder per value of the string column ``partition_by``, divided into ``buckets`` by a hash of ``key``.
 
-    Either level may be left out. With a ``key``, the files are sorted by it and have small pages.
+    Either level may be left out. With a ``key``, the files are sorted by it and have small pages. Buckets alone may
+    be ``clustered``: Spark's planner then knows them, and a join on the key shuffles only its other side. It can't
+    split a hot key of such a join.
     """
 
     partition_by: str | None = None
     key: str | None = None
     buckets: int = 1
     page_rows: int = PAGE_ROWS
+    clustered: bool = False
 
     @property
     def folders(self) -> list[str]:
@@ -65,8 +74,8 @@ class Layout:
         return StructType(list(schema)).add(BUCKET, "string") if self.buckets > 1 else schema
 
     def placed(self, rows: DataFrame) -> DataFrame:
-        """Add the bucket, if there are any."""
-        bucket = f"string(pmod(xxhash64({self.key}), {self.buckets})) AS {BUCKET}"
+        """Add the bucket, if there are any. Clustered ones go by the hash of Spark's own buckets and shuffles."""
+        bucket = f"string(pmod({'hash' if self.clustered else 'xxhash64'}({self.key}), {self.buckets})) AS {BUCKET}"
         return rows.selectExpr("*", bucket) if self.buckets > 1 else rows
 
     def partitions(self, rows: DataFrame) -> list[Partition]:
@@ -90,7 +99,32 @@ class Layout:
         if self.key:
             rows = rows.sortWithinPartitions(*self.folders, self.key)
             options |= {"parquet.page.row.count.limit": self.page_rows, "parquet.dictionary.page.size": 64 << 10}
-        rows.write.options(**options).parquet(path, mode, self.folders)
+        writer = rows.write.format("parquet").mode(mode).partitionBy(self.folders).options(**options)
+        if not self.clustered:
+            writer.save(path)
+            return
+        with _passing_entry(rows.sparkSession) as name:
+            writer.bucketBy(self.buckets, self.key).sortBy(self.key)
+            writer.saveAsTable(name, path=qualified(rows.sparkSession, path))
+
+    def declare(self, spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+        """Enter the files in Spark's catalog as the external table ``name``."""
+        if self.clustered:
+            # Only a file that holds rows has its bucket, after an underscore, in its name.
+            layout = "OPTIONS (recursiveFileLookup true, pathGlobFilter '*_*')"
+            layout += f" CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS"
+        else:
+            schema = self.stored_schema(schema)
+            layout = f"PARTITIONED BY ({', '.join(self.folders)})" if self.folders else ""
+        statement = f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION :path"
+        spark.sql(statement, {"path": qualified(spark, path)})
+        if self.folders and not self.clustered:
+            spark.catalog.recoverPartitions(name)
+
+    def read_clustered(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        with _passing_entry(spark) as name:
+            self.declare(spark, name, path, schema)
+            return spark.table(name)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.read.schema(self.stored_schema(schema)).parquet(path)
@@ -112,6 +146,16 @@ class Layout:
         )
 
 
+@contextmanager
+def _passing_entry(spark: SparkSession) -> Iterator[str]:
+    """A name in the catalog, through which alone Spark writes and reads buckets. Dropping it leaves the files."""
+    name = f"orderlens_buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _is_one_of(column: str, values: Sequence) -> Column:
     if None in values:
         return F.isnull(column) | _is_one_of(column, [value for value in values if value is not None])

@@ -11,8 +11,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,7 +73,7 @@ class _State:
 class StoredTable:
     """The table ``name`` in the folder ``location``.
 
-    A full load gives it the :class:`Layout` of ``partition_by``, ``key`` and ``buckets``. Reads and merges
+    A full load gives it the :class:`Layout` that the further arguments describe. Reads and merges
     follow the layout that the last load chose, and no layout changes the columns or their order.
     """
 
@@ -83,11 +85,12 @@ class StoredTable:
         partition_by: str | None = None,
         key: str | None = None,
         buckets: int = 1,
+        clustered: bool = False,
     ) -> None:
         self.spark = spark
         self.name = name
         self.path = files.child(location, name)
-        self._layout = Layout(partition_by, key, buckets)
+        self._layout = Layout(partition_by, key, buckets, clustered=clustered)
         self._side_folder = files.child(location, "_state", name)
         self._state_file = files.child(self._side_folder, "state.json")
 
@@ -110,6 +113,10 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows, also when the last write stopped halfway."""
         state = self._loaded_state()
+        if state.layout.clustered and state.pending_rows is None:
+            # A reader who may not write to the catalog gets the same rows without their buckets.
+            with suppress(AnalysisException):
+                return state.layout.read_clustered(self.spark, self.path, state.schema)
         rows = self._current(state)
         return rows.selectExpr(*state.columns) if state.layout.folders else rows
 
@@ -121,7 +128,7 @@ class StoredTable:
         state, (key,) = self._loaded_state(), keys.columns
         if key != state.layout.key:
             return matching(self.read(), keys, key)
-        wanted = Wanted(keys, key)
+        wanted = Wanted(keys.withColumn(key, F.col(key).cast(state.schema[key].dataType)), key)
         places = self._index().places(wanted) if state.is_indexed else wanted.keys
         return state.layout.find(self._current(state), wanted, places).selectExpr(*state.columns)
 
@@ -252,18 +259,19 @@ class StoredTable:
 
     def _touched(self, incoming: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """The partitions that the incoming rows enter or leave. The index learns of those that they enter."""
-        layout = self._state().layout
+        state = self._state()
+        layout = state.layout
+        if state.is_indexed and layout.key in keys:
+            index, merges = self._index(), (state.merges_since_indexed or 0) + 1
+            with staged(index.places(Wanted(incoming, layout.key))) as known:
+                index.add(incoming, known)
+                self._save(replace(state, merges_since_indexed=merges if merges < MERGES_PER_INDEX else None))
+                return layout.partitions(union_all([incoming, known]))
+        if state.is_indexed:
+            self._save(replace(state, merges_since_indexed=None))
         if {layout.partition_by, layout.key} <= {None, *keys}:
             return layout.partitions(incoming)
-        if layout.key not in keys:
-            return layout.partitions(union_all([incoming, matching(self.read(), incoming, *keys)]))
-        index = self._index()
-        with staged(index.places(Wanted(incoming, layout.key))) as known:
-            index.add(incoming, known)
-            state = self._state()
-            merges = state.merges_since_indexed + 1
-            self._save(replace(state, merges_since_indexed=merges if merges < MERGES_PER_INDEX else None))
-            return layout.partitions(union_all([incoming, known]))
+        return layout.partitions(union_all([incoming, matching(self.read(), incoming, *keys)]))
 
     def _draft(self, rows: DataFrame, folder: str) -> _State:
         pending, layout = files.child(folder, self.name), self._layout
@@ -319,16 +327,12 @@ class StoredTable:
 
     def _declare(self, state: _State) -> None:
         """Spark lists partition columns last, so a partitioned table goes by a view of ``<name>_files``."""
-        name, folders = state.catalog_name, state.layout.folders
-        table = f"{name}_files" if folders else name
+        name = state.catalog_name
+        table = f"{name}_files" if state.layout.folders and not state.layout.clustered else name
         for entry in {name, table}:
             self._forget(entry)
-        columns = state.layout.stored_schema(state.schema).toNullable().toDDL()
-        layout = f"PARTITIONED BY ({', '.join(folders)})" if folders else ""
-        path = files.qualified(self.spark, self.path)
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION :path", {"path": path})
-        if folders:
-            self.spark.catalog.recoverPartitions(table)
+        state.layout.declare(self.spark, table, self.path, state.schema)
+        if table != name:
             self.spark.sql(f"CREATE VIEW {name} AS SELECT {', '.join(state.columns)} FROM {table}")
 
     def _forget(self, name: str) -> None:

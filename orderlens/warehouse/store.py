@@ -32,14 +32,22 @@ class Warehouse:
 
     A ``partitioned`` load divides the facts by purchase month, each month into so many ``buckets`` by a hash of
     the order id, and the customers into 16 times as many by theirs. Period filters then skip months, lookups by
-    id read single pages, and a merge replaces only the parts that it touches.
+    id read single pages, and a merge replaces only the parts that it touches. ``clustered`` customers stay
+    where they are when orders are joined to them.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None, partitioned: bool = True, buckets: int = 1) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | None,
+        partitioned: bool = True,
+        buckets: int = 1,
+        clustered: bool = True,
+    ) -> None:
         self.spark = spark
         self.location = output_folder(spark, location)
         layouts = dict.fromkeys(FACTS, ("order_month", "order_id", buckets))
-        layouts["dim_customers"] = (None, "customer_id", min(MONTHS * buckets, MAX_BUCKETS))
+        layouts["dim_customers"] = (None, "customer_id", min(MONTHS * buckets, MAX_BUCKETS), clustered)
         self._layouts = layouts if partitioned else {}
         self._views_file = files.child(self.location, "_state", "views.json")
 

@@ -13,7 +13,7 @@ from tests.test_golden import write_exports
 
 @pytest.fixture(autouse=True)
 def own_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark.newSession())
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark.newSession())
 
 
 def test_load_then_report_then_sql(spark, tmp_path, capsys):
@@ -43,3 +43,10 @@ def test_mistakes_are_explained(arguments, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments])
     assert arguments[0] in capsys.readouterr().err
+
+
+def test_a_faulty_export_is_named(tmp_path):
+    exports = write_exports(tmp_path)
+    (tmp_path / "sellers.csv").write_text("seller_id\n")
+    with pytest.raises(SystemExit, match="sellers lacks the columns"):
+        cli.main(["load", exports, str(tmp_path / "warehouse")])

@@ -79,7 +79,7 @@ def test_a_scheduled_load_reports_the_fault_and_what_is_still_stored(spark, loca
 
 
 def test_one_table_survives_its_damaged_export(spark, location, tmp_path):
-    with pytest.raises(Exception, match="More fields"):
+    with pytest.raises(ExportError, match="sellers is damaged.*More fields"):
         load.dim_sellers(spark, exports_with(tmp_path, FAULTS["surplus at the end"][1]), location)
     assert spark.read.parquet(f"{location}/dim_sellers").count() == 2
 
