@@ -9,7 +9,7 @@ the plan opens no more sequences than the tokens need, and splits the pieces tha
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.batches import by_size, cut_bytes
 from orderlens.llm.corpus import written
 from orderlens.llm.tokenizing import BATCH_BYTES, ID_BYTES, Tokenizer, shipped_tokenizer, tokenizer_input
+from orderlens.operators.joins import look_up
 from orderlens.operators.running import running_totals
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -127,19 +128,12 @@ def _pieces(tokenizer: Tokenizer, batch: pa.RecordBatch, end_id: int, capacity:
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
-def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = 4096,
-    copies: int = 1,
-    min_fill: float = MIN_FILL,
-    summary: Callable[[Column], Column] = lambda piece: piece,
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 4096, copies: int = 1, min_fill: float = MIN_FILL) -> DataFrame:
     """Add sequence_id and offset to ``pieces`` (doc_id, start, length, and any columns to carry along).
 
     Sequences hold at most ``capacity`` tokens, without gaps, and are numbered from 0. A piece that is split for
     the sake of ``min_fill`` comes back as several, each with its own start, length and ids. Up to so many
-    ``copies`` of a piece never share a sequence. ``summary`` may shrink each final piece, given as a struct,
-    before it is shuffled to its place.
+    ``copies`` of a piece never share a sequence.
 
     Pieces of equal length are placed in the order of doc_id, null first, and start, so reruns agree; repeated
     rows each get a place. Pieces without a length are left out, columns named like the two added ones are
@@ -149,15 +143,37 @@ def pack_pieces(
     stored = written(pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")))
     sizes = stored.select("row", "piece.doc_id", "piece.start", "piece.length")
     plans = _plan_lanes(dict(sizes.groupBy("length").count().collect()), capacity, min_fill, copies)
-    placed, piece = written(_placed(sizes, plans)), F.col("piece")
-
-    whole = stored.select("row", summary(piece).alias("piece")).join(placed.where("is_whole"), "row")
+    piece = F.col("piece")
     part = piece.withField("start", piece.start + F.col("skipped")).withField("length", F.col("size"))
     if "ids" in pieces.columns:
-        part = part.withField("ids", F.expr(f"substring(piece.ids, skipped * {ID_BYTES} + 1, size * {ID_BYTES})"))
-    split_lengths = {step.length for plan in plans for step in plan if step.skipped}
-    parts = stored.where(piece["length"].isin(split_lengths)).join(written(placed.where("NOT is_whole")), "row")
-    return whole.unionByName(parts.withColumn("piece", summary(part))).select("piece.*", "sequence_id", "offset")
+        part = part.withField("ids", _some_ids(piece.ids, F.col("skipped"), F.col("size")))
+    placed = stored.join(written(_placed(sizes, plans)), "row")
+    return placed.withColumn("piece", part).select("piece.*", "sequence_id", "offset")
+
+
+def packing_manifest(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096) -> DataFrame:
+    """What :func:`cut_into_pieces` and :func:`pack_pieces` give, with the checksum ids_crc32 in place of the ids.
+
+    No ids are stored or shuffled for that. The few documents that the plan splits are tokenized again instead.
+    """
+
+    def pieces_of(rows: DataFrame) -> DataFrame:
+        pieces = cut_into_pieces(rows, tokenizer_file, end_id, capacity)
+        return pieces.withColumn("origin", F.struct("doc_id", "start", "length", F.crc32("ids").alias("crc")))
+
+    packed = written(pack_pieces(pieces_of(documents).drop("ids"), capacity))
+    whole = packed.where("length = origin.length").withColumn("ids_crc32", F.col("origin.crc"))
+    parts = written(packed.where("length != origin.length"))
+    split = look_up(documents.select("doc_id", "text"), written(parts.select("doc_id").distinct()), ["doc_id"], "semi")
+    again = pieces_of(split).select("origin", "ids")
+    crc = F.crc32(_some_ids(F.col("ids"), F.col("start") - F.col("origin.start"), F.col("length")))
+    parts = parts.join(again.dropDuplicates(["origin"]), "origin").withColumn("ids_crc32", crc)
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return whole.select(*columns).union(parts.select(*columns))
+
+
+def _some_ids(ids: Column, skipped: Column, size: Column) -> Column:
+    return F.substring(ids, skipped * ID_BYTES + 1, size * ID_BYTES)
 
 
 def _plan_lanes(histogram: Mapping[int, int], capacity: int, min_fill: float, lanes: int) -> list[list[Placement]]:
@@ -188,7 +204,6 @@ def _placed(sizes: DataFrame, plans: list[list[Placement]]) -> DataFrame:
         .where("place >= 0 AND place < pieces")
         .selectExpr(
             "row",
-            "size = length AS is_whole",
             "skipped",
             "size",
             "first_sequence + place DIV per_sequence AS sequence_id",

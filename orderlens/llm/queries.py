@@ -15,7 +15,7 @@ from orderlens.llm.host_quality import judge_quality
 from orderlens.llm.jaccard_join import find_near_copies
 from orderlens.llm.lexical_search import LexicalIndex, Scoring
 from orderlens.llm.mixing import plan_mix
-from orderlens.llm.packing import cut_into_pieces, pack_pieces
+from orderlens.llm.packing import packing_manifest
 from orderlens.llm.repeated_spans import remove_repeated_spans
 from orderlens.llm.site_lines import drop_site_boilerplate, visible_text
 from orderlens.llm.token_counts import count_tokens
@@ -53,9 +53,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, suffix_list: str | None = N
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in the training sequences, with a checksum of its ids."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), tokenizer, END_ID, SEQUENCE_TOKENS)
-    packed = pack_pieces(pieces, SEQUENCE_TOKENS, summary=lambda piece: piece.withField("ids", F.crc32(piece.ids)))
-    return packed.selectExpr("doc_id", "start", "length", "ids AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer, END_ID, SEQUENCE_TOKENS)
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlens.llm import queries
-from orderlens.llm.packing import MIN_FILL, assemble_sequences, cut_into_pieces, pack_pieces, plan_packing
+from orderlens.llm.packing import (
+    MIN_FILL,
+    assemble_sequences,
+    cut_into_pieces,
+    pack_pieces,
+    packing_manifest,
+    plan_packing,
+)
 from orderlens.llm.token_counts import count_tokens
 from orderlens.llm.tokenizing import Tokenizer, tokenizer_path
 from tests.llm.samples import ODD_ROWS, documents, prose, sample_texts
@@ -195,3 +202,11 @@ def test_split_pieces_come_back_and_copies_never_share_a_sequence(spark):
     texts = [(i, prose(i, 17 if i < 100 else 2)) for i in range(110)] * 2
     found = assert_round_trip(documents(spark, texts), texts, copies=2)
     assert len(set(found)) == len(found) > 0.95 * 128 * len({token[0] for token in found})
+
+
+def test_the_manifest_describes_the_packed_pieces_also_where_they_are_split(spark):
+    rows, tokenizer = documents(spark, [(i or None, prose(i, 17)) for i in range(60)] * 2), tokenizer_path(FILES[1])
+    pieces = pack_pieces(cut_into_pieces(rows, tokenizer, 2, 128), 128).collect()
+    expected = Counter((*piece[:3], zlib.crc32(piece.ids), piece.doc_tokens, *piece[-2:]) for piece in pieces)
+    assert len(pieces) > 120 and Counter(map(tuple, packing_manifest(rows, tokenizer, 2, 128).collect())) == expected
+    assert packing_manifest(rows.limit(0), tokenizer, 2).collect() == []
