@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 from urllib.parse import urlparse
@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import side_by_side
-from orderlens.sources.csv_exports import CsvExport
+from orderlens.sources.csv_exports import CsvExport, open_exports
 from orderlens.sources.schemas import LINE_NO, WAREHOUSE_SOURCES, ExportError, source_named
 from orderlens.storage import files
 from orderlens.storage.scratch import stage
@@ -23,21 +23,19 @@ class Sources(Mapping[str, DataFrame]):
     """Typed, lazy DataFrames for the exports in ``data_dir``. Iterating gives the warehouse's nine.
 
     A source is the Parquet table ``raw_<name>.parquet`` if there is one, else its CSV export. It is
-    opened on first use, so a job needs only the files that it reads. The sources named in ``reread``
-    are always given as by :meth:`rereadable`.
+    opened on first use, so a job needs only the files that it reads.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, reread: Collection[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.exports: dict[str, CsvExport] = {}
-        self._reread = reread
         self._opened: dict[str, DataFrame] = {}
         self._parsed: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.rereadable(name) if name in self._reread else self._typed(name)
+        return self._typed(name)
 
     def __iter__(self) -> Iterator[str]:
         return (source.name for source in WAREHOUSE_SOURCES)
@@ -47,6 +45,7 @@ class Sources(Mapping[str, DataFrame]):
 
     def open_all(self) -> Sources:
         """Open all nine sources at once. Fails if one is missing, lacks a column or has an unclosed quote."""
+        self._open_exports(name for name in self if name not in self._opened)
         side_by_side(self.spark, self.raw, self)
         return self
 
@@ -108,10 +107,15 @@ class Sources(Mapping[str, DataFrame]):
     def _table(self, name: str) -> str:
         return files.child(self.data_dir, f"raw_{name}.parquet")
 
+    def _open_exports(self, names: Iterable[str]) -> None:
+        wanted = [source_named(name) for name in names if not files.exists(self.spark, self._table(name))]
+        self.exports |= open_exports(self.spark, self.data_dir, wanted) if wanted else {}
+
     def _open(self, name: str) -> DataFrame:
         source, table = source_named(name), self._table(name)
-        if not files.exists(self.spark, table):
-            self.exports[name] = CsvExport(self.spark, self.data_dir, source)
+        if name not in self.exports:
+            self._open_exports([name])
+        if name in self.exports:
             return self.exports[name].read()
         rows = self.spark.read.parquet(table)
         source.check(rows.columns, table)

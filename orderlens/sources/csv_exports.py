@@ -11,6 +11,8 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
+from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,24 +30,44 @@ _BY_LINE = {"escape": '"', "unescapedQuoteHandling": "RAISE_ERROR", "columnNameO
 _BY_FILE = {**_BY_LINE, "multiLine": True, "lineSep": "\n"}
 
 
-class CsvExport:
-    """The export of ``source`` in ``folder``: ``orders.csv``, ``<prefix>_orders_dataset.csv`` or a folder ``orders``.
+def open_exports(spark: SparkSession, folder: str, sources: Sequence[Source]) -> dict[str, CsvExport]:
+    """The exports in ``folder``, named like ``orders.csv`` or ``<prefix>_orders_dataset.csv``, or a folder ``orders``.
 
-    Opening it refuses an export that is missing or has a quote that never closes.
+    One pass checks them all, and refuses an export that is missing or blank or has a quote that never closes.
     """
-
-    def __init__(self, spark: SparkSession, folder: str, source: Source) -> None:
-        names = (source.name, *source.other_names)
-        forms = [form for name in names for form in (name, f"{name}.csv*", f"*_{name}_dataset.csv*")]
-        self._spark, self._source, self._pattern = spark, source, files.child(folder, "{" + ",".join(forms) + "}")
-        try:
-            self.files = check_files(spark, self._pattern)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise MissingExportError(source.name, f"is not in {folder}") from None
+    try:
+        checked = check_files(spark, _pattern(folder, *sources))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        if not self.files:
-            raise ExportError(source.name, f"in {folder} has no header")
+        checked = []
+    depth = len(PurePosixPath(files.qualified(spark, folder)).parts)
+
+    def belongs(file: CsvFile, source: Source) -> bool:
+        return any(fnmatchcase(PurePosixPath(file.path).parts[depth], form) for form in _forms(source))
+
+    return {
+        source.name: CsvExport(spark, folder, source, [file for file in checked if belongs(file, source)])
+        for source in sources
+    }
+
+
+def _forms(source: Source) -> list[str]:
+    names = (source.name, *source.other_names)
+    return [form for name in names for form in (name, f"{name}.csv*", f"*_{name}_dataset.csv*")]
+
+
+def _pattern(folder: str, *sources: Source) -> str:
+    return files.child(folder, "{" + ",".join(form for source in sources for form in _forms(source)) + "}")
+
+
+class CsvExport:
+    """The ``checked`` files of one source."""
+
+    def __init__(self, spark: SparkSession, folder: str, source: Source, checked: Sequence[CsvFile]) -> None:
+        self._spark, self._source, self._pattern, self.files = spark, source, _pattern(folder, source), checked
+        if not checked:
+            raise MissingExportError(source.name, f"is not in {folder}, or is blank")
         for file in self.files:
             if file.has_unclosed_quote:
                 raise ExportError(source.name, f"has a quoted field that is never closed in {file.path}")
@@ -120,7 +142,7 @@ def _distinct_names(header: Sequence[str]) -> list[str]:
 
 def read_export(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """Open and read the :class:`CsvExport` of ``source`` in ``folder``."""
-    return CsvExport(spark, folder, source).read()
+    return open_exports(spark, folder, [source])[source.name].read()
 
 
 def with_line_numbers(rows: DataFrame) -> DataFrame:

@@ -8,11 +8,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
 
-# Both facts read these sources, so a full load parses their exports once for the two.
-SHARED_SOURCES = ("orders", "order_items")
+# Both facts read these sources. From this size on, staging an export costs less than parsing it twice.
+SHARED_SOURCES, STAGED_BYTES = ("orders", "order_items"), 16 << 20
 
 # The ids of monotonically_increasing_id() begin at a multiple of 2^33 in every task.
 _TASKS = f"collect_list(if(_row % {1 << 33} = 0, _row, NULL))"
@@ -23,16 +22,20 @@ class Extract(Sources):
     """The nine sources in ``data_dir`` for one load. No filter is pushed below the count, so every record is seen."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        super().__init__(spark, data_dir, reread=SHARED_SOURCES)
+        super().__init__(spark, data_dir)
         self._tallies = {name: Observation() for name in self}
 
+    def __getitem__(self, name: str) -> DataFrame:
+        is_staged = name in SHARED_SOURCES and self.size(name) >= STAGED_BYTES
+        return self.rereadable(name) if is_staged else super().__getitem__(name)
+
     def rows_read(self) -> dict[str, int]:
         """The rows of each source, once the tables have been built.
 
         Those jobs have counted them already. A source is read again only if Spark could do without it, as
         it can beside an empty one, or if the loss of an executor made a task count twice.
         """
-        return dict(zip(self, side_by_side(self.spark, self._rows, self)))
+        return {name: self._rows(name) for name in self}
 
     def _open(self, name: str) -> DataFrame:
         numbered = super()._open(name).selectExpr("*", "monotonically_increasing_id() AS _row")

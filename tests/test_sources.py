@@ -180,7 +180,8 @@ def test_a_load_keeps_orders_that_another_tool_appended(spark, tmp_path):
     assert dict(load_warehouse(spark, exports).collect())["fact_orders"] == 5
 
 
-def test_a_load_parses_no_export_for_two_tables(spark, tmp_path, monkeypatch):
+def test_a_load_parses_no_large_export_for_two_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderlens.sources.extract.STAGED_BYTES", 0)
     inputs, write = [], Layout.write
 
     def noting_inputs(layout, rows, path):
