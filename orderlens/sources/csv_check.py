@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 COUNTED_LINE = 1024
 
 # Doubled quotes are taken out first. Of the others, only one at the start of a field can open it.
-_OPENING, _CLOSING = r'(?<![^,\uFEFF])"', r'"(?![^,\r])'
+# A pattern that begins with the quote looks behind only there, and not at every character.
+_OPENING, _CLOSING = r'"(?<![^,\uFEFF]")', r'"(?![^,\r])'
 _LEFT_OPEN = f"""regexp_replace(quotes, r'{_OPENING}[^"]*"', '-') RLIKE r'{_OPENING}'"""
 _SURELY_OPEN = rf"""quotes RLIKE r'{_OPENING}[^",\r][^"]*+\z'"""
 # Reading by line would end a record at a lone CR, and pass over one that is only blanks.
