@@ -29,6 +29,8 @@ from orderlens.storage.scratch import staged
 
 # Every merge adds files to a table's key index, so it is written anew after this many.
 MERGES_PER_INDEX = 200
+# The state file is padded so that its size, which a listing shows without a read, counts the moves modulo this.
+_MOVES_CYCLE = 1021
 
 
 class IncompleteTableError(RuntimeError):
@@ -45,6 +47,8 @@ class _State:
     # None stands for the whole table.
     pending_partitions: Sequence[Partition] | None = None
     emptied: bool = False
+    # How often new files have been moved in.
+    moves: int = 0
     # None while the key index doesn't describe this content.
     merges_since_indexed: int | None = None
     batch_id: int | None = None
@@ -110,6 +114,10 @@ class StoredTable:
         """A place for what the table has absorbed since its last full load. The next load starts a new one."""
         return files.child(self._side_folder, f"since-{self._loaded_state().load_id}", name)
 
+    def helper(self, name: str, key: str, buckets: int) -> StoredTable:
+        """A table that only serves the merges into this one, and outlasts its loads."""
+        return StoredTable(self.spark, files.child(self._side_folder, "helpers"), name, None, key, buckets)
+
     def read(self) -> DataFrame:
         """The current rows, also when the last write stopped halfway."""
         state = self._loaded_state()
@@ -135,14 +143,17 @@ class StoredTable:
     def live_query(self, is_wanted: Callable[[str], object] = bool) -> str:
         """SQL for the wanted columns that lists the files whenever it is run, and so follows every later write.
 
-        Between the emptying of old content and the arrival of the new, it fails rather than give too few rows.
+        It lists the state file before the table's files and reads it after them. If new content was moved in at
+        any time in between, it fails rather than give too few rows.
         """
         fields = (field for field in self._loaded_state().schema if is_wanted(field.name))
         columns = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in fields)
         refusal = f"raise_error('New content is being moved into {self.name}; ask again, or rerun the stopped job')"
-        is_whole = f"bool_and(if(get_json_object(value, '$.pending_rows') IS NULL, true, {refusal}))"
+        as_listed = f"(octet_length(value) - _metadata.file_size) % {_MOVES_CYCLE} = 0"
+        is_whole = f"bool_and(if(get_json_object(value, '$.pending_rows') IS NULL AND {as_listed}, true, {refusal}))"
         path, state = (quoted(files.qualified(self.spark, each)) for each in (self.path, self._state_file))
-        return f"SELECT {', '.join(columns)} FROM parquet.{path} WHERE (SELECT {is_whole} FROM text.{state})"
+        guard = f"WITH guard AS (SELECT {is_whole} AS is_whole FROM text.{state})"
+        return f"{guard} SELECT {', '.join(columns)} FROM parquet.{path} WHERE (SELECT is_whole FROM guard)"
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Replace the schema and all rows. If computing them fails, the table stays as it was."""
@@ -173,6 +184,8 @@ class StoredTable:
             go_ahead = files.child(side.path, "go-ahead")
             side_by_side(spark, lambda table: table._announce(states[table], go_ahead), tables)
             files.write_line(spark, go_ahead, "")
+        # Live queries go by each table's own state, so all must be marked as pending before one is whole again.
+        side_by_side(spark, lambda table: table._save(states[table]), tables)
         side_by_side(spark, lambda table: table._publish(states[table]), tables)
         side.remove()
 
@@ -231,7 +244,8 @@ class StoredTable:
         return state
 
     def _save(self, state: _State) -> _State:
-        files.write_line(self.spark, self._state_file, json.dumps(asdict(state)))
+        line = json.dumps(asdict(state))
+        files.write_line(self.spark, self._state_file, line + " " * ((state.moves - len(line)) % _MOVES_CYCLE))
         return state
 
     def _current(self, state: _State) -> DataFrame:
@@ -280,14 +294,15 @@ class StoredTable:
             # Without any file, a reader that takes the columns from the files would find none.
             partition = files.child(pending, *layout.folder_names([None] * len(layout.folders)))
             no_rows(self.spark, rows.schema).drop(*layout.folders).write.parquet(partition)
-        state = _State(rows.schema.json(), layout, uuid.uuid4().hex, catalog_name=self._state().catalog_name)
+        old = self._state()
+        state = _State(rows.schema.json(), layout, uuid.uuid4().hex, moves=old.moves, catalog_name=old.catalog_name)
         return replace(state, pending_rows=pending, emptied=not files.exists(self.spark, self.path))
 
     def _announce(self, state: _State, go_ahead: str) -> None:
         self._save(replace(self._state(), successor=asdict(state), go_ahead=go_ahead))
 
     def _publish(self, state: _State) -> None:
-        self._settled(self._save(state))
+        self._settled(state)
         if state.is_indexed:
             self._index()
 
@@ -295,7 +310,8 @@ class StoredTable:
         side = files.OwnFolder(self.spark, self._side_folder, "pending")
         pending = files.child(side.path, self.name)
         state.layout.write(rows.selectExpr(*state.columns), pending)
-        self._publish(replace(state, pending_rows=pending, pending_partitions=partitions and list(partitions)))
+        state = replace(state, pending_rows=pending, pending_partitions=partitions and list(partitions))
+        self._publish(self._save(state))
         side.remove()
 
     def _settled(self, state: _State) -> _State:
@@ -306,7 +322,8 @@ class StoredTable:
             self._empty_pending_partitions(state)
             state = self._save(replace(state, emptied=True))
         files.move_data_files(self.spark, state.pending_rows, self.path)
-        return self._finish(replace(state, pending_rows=None, pending_partitions=None, emptied=False))
+        moved = replace(state, pending_rows=None, pending_partitions=None, emptied=False, moves=state.moves + 1)
+        return self._finish(moved)
 
     def _empty_pending_partitions(self, state: _State) -> None:
         # Overwriting with no rows leaves no data file, provided that they are partitioned.

@@ -129,6 +129,39 @@ def test_a_live_query_follows_every_write_and_refuses_half_a_table(spark, tmp_pa
     assert_same_rows(spark.sql(query).collect(), MERGED)
 
 
+def test_a_live_query_that_listed_half_a_table_is_refused_once_it_is_whole(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), "sales", "month").replace(frame(spark, COLUMNS, ROWS))
+    query, planned, move = table.live_query(), [], files.move_data_files
+
+    def planning_first(*arguments):
+        planned.append(spark.sql(query))
+        move(*arguments)
+
+    monkeypatch.setattr(files, "move_data_files", planning_first)
+    table.merge(frame(spark, COLUMNS, CHANGES), ["id"])
+    with pytest.raises(Exception, match="being moved into sales"):
+        planned[0].collect()
+    # A change of the state that moves no file refuses nothing.
+    later = spark.sql(query)
+    table.register("listed_sales")
+    assert_same_rows(later.collect(), MERGED)
+    # Of the two paths, that of the state is looked up first.
+    with pytest.raises(Exception, match="PATH_NOT_FOUND.*state.json"):
+        spark.sql(query.replace(str(tmp_path), str(tmp_path / "nowhere")))
+
+
+def test_live_queries_never_pair_a_new_table_with_an_old_one(spark, tmp_path, monkeypatch):
+    tables = [StoredTable(spark, str(tmp_path), name) for name in ("first", "second")]
+    StoredTable.replace_together(tables, lambda name: frame(spark, COLUMNS, ROWS))
+    first, second = (table.live_query() for table in tables)
+    monkeypatch.setattr(tables[1], "_publish", stop)
+    with pytest.raises(Stopped):
+        StoredTable.replace_together(tables, lambda name: frame(spark, COLUMNS, CHANGES))
+    assert_same_rows(spark.sql(first).collect(), CHANGES)
+    with pytest.raises(Exception, match="being moved into second"):
+        spark.sql(second).collect()
+
+
 def test_keys_are_found_wherever_merges_have_moved_them(spark, table, monkeypatch):
     monkeypatch.setattr("orderlens.storage.table.MERGES_PER_INDEX", 2)
     moves = [(3, "07", 1), (None, "02", 2)], [(3, None, 3), (3, "02", 4)], [(7, "a/b=c", 5)]
