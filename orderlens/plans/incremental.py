@@ -8,7 +8,6 @@ and the table always equals a rebuild.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +20,12 @@ from orderlens.operators.joins import matching, union_all
 from orderlens.operators.running import with_neighbour
 from orderlens.operators.summaries import large_groups, latest_per_key
 from orderlens.plans.load import load_table
+from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import drop_records, no_drops, read_drops
 from orderlens.sources.schemas import CUSTOMERS, LINE_NO, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS
 from orderlens.storage.history import History
+from orderlens.storage.layout import buckets_for
 from orderlens.storage.scratch import output_folder, stage, staged
 from orderlens.storage.table import StoredTable
 from orderlens.warehouse import facts
@@ -55,16 +56,27 @@ def _applied_versions(table: StoredTable, updates: DataFrame) -> DataFrame:
     return history.read()
 
 
+def exported_by_order(fact: StoredTable, sources: Sources, child: str) -> StoredTable:
+    """A narrow copy of a child export, kept beside ``fact``, in which the rows of an order are found by its id.
+
+    The first delivery that needs the copy makes it. No later one opens the export, unless its files have changed.
+    """
+    listing = sources.listing(child)
+    copy = fact.helper(child, "order_id", buckets_for(listing["size"]))
+    if not copy.exists() or copy.load_notes() != listing:
+        with sources.naming_the_damaged():
+            rows = sources[child].select("order_id", *facts.ROLLUP_INPUTS[child]).dropna(subset="order_id")
+            StoredTable.replace_together([copy], lambda name: rows, check=lambda: listing)
+    return copy
+
+
 def merge_into_orders(
-    fact: StoredTable,
-    sources: Mapping[str, DataFrame],
-    updates: DataFrame | None = None,
-    drops: DataFrame | None = None,
+    fact: StoredTable, sources: Sources, updates: DataFrame | None = None, drops: DataFrame | None = None
 ) -> None:
     """Rebuild only the orders named in ``updates`` or ``drops``, and rewrite only the parts that they leave or enter.
 
-    The orders are found by their ids and keep their stored rollups. A child export is read only if there is a
-    new order, or one with drops of that source. Dropped payments and reviews add to the exported ones, and wait
+    The orders are found by their ids and keep their stored rollups. Only a new order, or one with drops, looks
+    up its rows in :func:`exported_by_order`. Dropped payments and reviews add to the exported ones, and wait
     in the log if their order is still unknown. A stored column that the updates don't carry keeps its value.
     """
     named, dropped = {} if updates is None else {ORDERS.name: updates.select("order_id")}, {}
@@ -86,19 +98,23 @@ def merge_into_orders(
             orders = stack.enter_context(staged(union_all([updated, stored.join(latest, "order_id", "left_anti")])))
         ids = orders.select("order_id")
         new = ids.join(stored, "order_id", "left_anti")
-        for child in facts.ROLLUPS:
+
+        def rows_of_outdated(child: str) -> DataFrame | None:
             outdated = new.union(matching(ids, named[child], "order_id")) if child in named else new
-            if not outdated.isEmpty():
-                orders = _rolled_up_anew(orders, child, outdated, sources[child], dropped.get(child))
+            if outdated.isEmpty():
+                return None
+            rows = exported_by_order(fact, sources, child).find(outdated)
+            return union_all([rows, matching(dropped[child], outdated, "order_id")]) if child in dropped else rows
+
+        for child, rows in zip(facts.ROLLUPS, side_by_side(fact.spark, rows_of_outdated, facts.ROLLUPS)):
+            if rows is not None:
+                orders = _rolled_up_anew(orders, child, rows)
         timed = facts.order_fact(orders.drop(*facts.TIMED), {})
         fact.merge(timed.select(*map(quoted, stored.columns)), ["order_id"])
 
 
-def _rolled_up_anew(
-    orders: DataFrame, child: str, outdated: DataFrame, exported: DataFrame, dropped: DataFrame | None
-) -> DataFrame:
-    """Give the ``outdated`` orders a new rollup of one child source. Rows only ever add, so no value turns null."""
-    rows = matching(exported if dropped is None else union_all([exported, dropped]), outdated, "order_id")
+def _rolled_up_anew(orders: DataFrame, child: str, rows: DataFrame) -> DataFrame:
+    """Give the orders that have ``rows`` of a child source their rollup. Rows only ever add, so no value turns null."""
     if child == facts.PAYMENTS:
         # Exported payments have no file name and so sort before all dropped ones.
         rows = rows.withColumn(LINE_NO, F.struct(*DROP_ORDER, LINE_NO))

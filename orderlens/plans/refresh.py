@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from contextlib import suppress
 from functools import partial
 
@@ -20,9 +19,7 @@ from orderlens.warehouse.star import StarSchema
 from orderlens.warehouse.store import TABLES, Warehouse
 
 
-def apply_delivery(
-    warehouse: Warehouse, sources: Mapping[str, DataFrame], updates: DataFrame | None, drops: DataFrame | None
-) -> None:
+def apply_delivery(warehouse: Warehouse, sources: Sources, updates: DataFrame | None, drops: DataFrame | None) -> None:
     """Merge typed order ``updates`` and ``drops`` into a warehouse that was loaded from ``sources``.
 
     How deliveries are divided, ordered or repeated doesn't matter, and one that stopped is completed by

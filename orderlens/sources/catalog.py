@@ -9,11 +9,11 @@ from threading import Lock
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import side_by_side
-from orderlens.sources.csv_exports import CsvExport, open_exports
+from orderlens.sources.csv_exports import CsvExport, export_pattern, open_exports
 from orderlens.sources.schemas import LINE_NO, WAREHOUSE_SOURCES, ExportError, source_named
 from orderlens.storage import files
 from orderlens.storage.scratch import stage
@@ -70,6 +70,19 @@ class Sources(Mapping[str, DataFrame]):
         export = self.exports.get(name)
         return sum(file.size for file in export.files) if export else files.size(self.spark, self._table(name))
 
+    def listing(self, name: str) -> dict[str, int]:
+        """The ``size`` of a source's files and a ``checksum`` of their names, sizes and times. None is opened."""
+        table = self._table(name)
+        path = table if files.exists(self.spark, table) else export_pattern(self.data_dir, source_named(name))
+        try:
+            listed = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        except AnalysisException:
+            # Opening it tells what is wrong with an export.
+            self.raw(name)
+            raise
+        checksum = "bit_xor(xxhash64(path, length, modificationTime)) AS checksum"
+        return listed.selectExpr("coalesce(sum(length), 0) AS size", checksum).first().asDict()
+
     def most_rows(self, name: str) -> int:
         """A bound on a source's rows that takes no pass: the lines of its CSV export, or what Parquet's footers say."""
         self.raw(name)

@@ -36,7 +36,7 @@ def open_exports(spark: SparkSession, folder: str, sources: Sequence[Source]) ->
     One pass checks them all, and refuses an export that is missing or blank or has a quote that never closes.
     """
     try:
-        checked = check_files(spark, _pattern(folder, *sources))
+        checked = check_files(spark, export_pattern(folder, *sources))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -57,7 +57,8 @@ def _forms(source: Source) -> list[str]:
     return [form for name in names for form in (name, f"{name}.csv*", f"*_{name}_dataset.csv*")]
 
 
-def _pattern(folder: str, *sources: Source) -> str:
+def export_pattern(folder: str, *sources: Source) -> str:
+    """A glob for the files and folders that may be exports of the ``sources``."""
     return files.child(folder, "{" + ",".join(form for source in sources for form in _forms(source)) + "}")
 
 
@@ -65,7 +66,7 @@ class CsvExport:
     """The ``checked`` files of one source."""
 
     def __init__(self, spark: SparkSession, folder: str, source: Source, checked: Sequence[CsvFile]) -> None:
-        self._spark, self._source, self._pattern, self.files = spark, source, _pattern(folder, source), checked
+        self._spark, self._source, self._pattern, self.files = spark, source, export_pattern(folder, source), checked
         if not checked:
             raise MissingExportError(source.name, f"is not in {folder}, or is blank")
         for file in self.files:

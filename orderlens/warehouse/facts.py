@@ -27,6 +27,13 @@ REVIEWS = "order_reviews"
 # The columns of payments and reviews that their rollups read.
 MEASURED = {PAYMENTS: ("payment_type", "payment_installments", "payment_value"), REVIEWS: ("review_score",)}
 
+# All that a rollup reads of an exported row, besides its order.
+ROLLUP_INPUTS = {
+    ITEMS: ("order_item_id", "price", "freight_value"),
+    PAYMENTS: (LINE_NO, *MEASURED[PAYMENTS]),
+    REVIEWS: MEASURED[REVIEWS],
+}
+
 # The columns that each child source gives an order.
 ROLLED_UP = {ITEMS: ("total_items", "revenue", "freight", "total_value"), **MEASURED}
 

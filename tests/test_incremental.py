@@ -5,12 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
+import pytest
+
 from orderlens.plans import incremental
 from orderlens.plans.load import warehouse_for
 from orderlens.quality.balances import load_control_totals
 from orderlens.quality.exports import export_header_check
 from orderlens.quality.orders import order_quarantine
 from orderlens.sources.catalog import Sources
+from orderlens.sources.schemas import ExportError
 from orderlens.specs import specification
 from orderlens.storage.table import StoredTable
 from orderlens.warehouse import views
@@ -18,6 +21,7 @@ from orderlens.warehouse.star import build_table
 from orderlens.warehouse.store import Warehouse, buckets_per_month
 from tests.comparing import assert_matches, assert_same_rows, data_files
 from tests.marketplace import money, rows_of, write_tables
+from tests.test_loading import ITEMS, exports_with
 
 
 def test_partitioned_facts_take_updates_twice_and_the_views_follow(spark, odd_dir, tmp_path):
@@ -44,6 +48,30 @@ def test_drops_reach_the_order_fact_once_and_the_control_totals_notice(spark, sa
     assert unbalanced() == [("fact_orders", "payment_value")]
 
 
+def test_new_orders_open_a_child_export_only_once_or_when_it_has_changed(spark, tmp_path):
+    items = "order_id,order_item_id,product_id,seller_id,price,freight_value\nn1,1,p,s,5,0\nn2,1,p,s,7,0\n"
+    payments = "order_id,payment_type,payment_installments,payment_value\nn2,voucher,1,3\nn2,boleto,1,4\n"
+    exports = exports_with(tmp_path / "exports", {ITEMS: items, "order_payments.csv": payments})
+    fact = incremental.loaded_table(Sources(spark, exports), str(tmp_path), "fact_orders")
+
+    def deliver(order_id):
+        update = rows_of("raw_order_updates", (1, datetime(2018, 9, 1), order_id, "c", "created"))
+        delivery = Sources(spark, write_tables(tmp_path / order_id, {"raw_order_updates": update}))
+        incremental.merge_into_orders(fact, sources := Sources(spark, exports), delivery["order_updates"])
+        return set(sources.exports)
+
+    assert deliver("n1") == {"order_items", "order_payments", "order_reviews"}
+    assert deliver("n2") == set()
+    (tmp_path / "exports" / ITEMS).write_text(items + "n3,1,p,s,9,0\n")
+    assert deliver("n3") == {"order_items"}
+    # Deliberately corrupted for the test.
+    (tmp_path / "exports" / ITEMS).write_text(items + "n4,1,p,s,9,0,surplus\n")
+    with pytest.raises(ExportError, match="order_items is damaged"):
+        deliver("n4")
+    merged = fact.read().where("order_status = 'created'").select("order_id", "revenue", "payment_type")
+    assert_same_rows(merged.collect(), [("n1", 5, None), ("n2", 7, "voucher"), ("n3", 9, None)])
+
+
 def test_an_update_of_a_known_order_opens_no_export_and_rewrites_one_bucket(spark, tmp_path):
     orders = [(f"o{number}", "c", "shipped", "2018-01-15 10:00:00") for number in range(40)]
     tables = {
