@@ -21,9 +21,12 @@ from orderlens.llm.corpus import or_empty, written
 from orderlens.llm.turn_alignment import DELETE, INSERT, KEEP, UNUSABLE, Repair, Routes, chained, routes, target
 from orderlens.operators.joins import look_up
 from orderlens.operators.running import running_totals, with_neighbour
-from orderlens.operators.summaries import large_groups
+from orderlens.session import using_settings
 
 BLOCK_TURNS = 256
+# A turn takes one more place in its block for every so many bytes, so a block holds 8 MB and one text at most.
+PLACE_BYTES = 32 << 10
+SORTED_CHARACTERS = 256
 BATCH_BYTES = 8 << 20
 FAULTS = ("blank", "duplicate", "truncated")
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
@@ -31,6 +34,13 @@ COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _SPACES, _SENTENCE_ENDS = " \t\n\v\f\r", (".", "!", "?")
 _LEGAL_PAIRS = ("su", "ua", "au")
 _OPTIONS = "array<struct<before: string, after: string, cost: long, audit: string, initials: string>>"
+# Left alone, Spark gathers 128 groups at once and Parquet up to 10,000 rows, whatever their size.
+_WIDE_ROWS = {
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2",
+    "parquet.block.size": str(2 * BATCH_BYTES),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
 
 
 class RepairedConversations:
@@ -80,41 +90,53 @@ def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Re
     turn that stays adds 1. Roles go by their first character. Of equally cheap repairs, that whose edits'
     initials sort first is made. ``block_turns``, the most turns that a task gathers, doesn't change the result.
 
-    Turns are ordered by number, null first, and ties by role and text; a repeated row is a duplicate. A null
-    role or text is empty, and long texts are kept whole. Rows without a conv_id are left out. Other columns
-    are ignored, and no turns give no rows.
+    Turns are ordered by number, null first, and ties by role and text, or by digest where long texts begin alike;
+    a repeated row is a duplicate. A null role or text is empty. Long texts are kept whole, and fewer of them share
+    a block. Rows without a conv_id are left out. Other columns are ignored, and no turns give no rows.
     """
     if block_turns < 2:
         raise ValueError("Blocks must hold at least two turns")
     texts = (or_empty(name).alias(name) for name in ("role", "text"))
     rows = turns.dropna(subset="conv_id").select("conv_id", F.col("turn").cast("long"), *texts)
-    long = large_groups(rows, ["conv_id"], block_turns)
-    short = _numbered(rows if long is None else look_up(rows, long, ["conv_id"], "left_anti"), None)
+    places = F.expr(f"least(1 + (octet_length(role) + octet_length(text)) DIV {PLACE_BYTES}, {block_turns})")
+    rows = rows.withColumns({"places": places, "own": F.struct("turn", F.left("role", F.lit(1)).alias("initial"))})
+    sizes = rows.groupBy("conv_id").agg(F.sum("places").alias("size"))
+    long = written(sizes.where(F.col("size") > block_turns).select("conv_id"))
+    with using_settings(turns.sparkSession, _WIDE_ROWS):
+        if long.isEmpty():
+            return RepairedConversations(written(_undivided(rows)))
+        short_rows, long_rows = (look_up(rows, long, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+        return RepairedConversations(written(_undivided(short_rows).union(_divided(long_rows, block_turns))))
+
+
+def _turn_order() -> Column:
+    """Spark's driver samples the keys of a sort, so that of a long text is kept short."""
+    shortened = f"left(text, {SORTED_CHARACTERS}) || sha2(text, 256)"
+    return F.expr(f"struct(turn, role, if(length(text) > {SORTED_CHARACTERS}, {shortened}, text))")
+
+
+def _undivided(rows: DataFrame) -> DataFrame:
+    """The repairs of conversations that fit one block."""
+    numbered = with_neighbour(rows, "conv_id", _turn_order(), "own", -1, None)
     first = F.min("number").over(Window.partitionBy("conv_id", "role", "text"))
-    whole = _blocks(short.withColumn("first_number", first), block_turns).withColumn("blocks", F.lit(1))
-    repaired = _applied(_with_options(whole).withColumn("route", F.col("options")[0]))
-    if long is not None:
-        repaired = repaired.union(_divided(rows, long, block_turns))
-    return RepairedConversations(written(repaired))
-
-
-def _divided(rows: DataFrame, long: DataFrame, block_turns: int) -> DataFrame:
-    """The repaired blocks of the ``long`` conversations."""
-    numbered = _numbered(look_up(rows, long, ["conv_id"], "left_semi"), long)
-    numbered = written(numbered.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    same = ["conv_id", "role", "digest"]
-    firsts = numbered.groupBy(*same).agg(F.min("number").alias("first_number"))
-    sizes = written(numbered.groupBy("conv_id").agg(F.ceil(F.count("*") / block_turns).alias("blocks")))
-    blocks = written(_with_options(look_up(_blocks(look_up(numbered, firsts, same), block_turns), sizes, ["conv_id"])))
-    return _applied(_with_route(blocks, sizes.agg(F.max("blocks")).first()[0], block_turns))
+    whole = _blocks(numbered.withColumns({"first_number": first, "block": F.lit(0).cast("long")}))
+    return _applied(_with_options(whole.withColumn("blocks", F.lit(1))).withColumn("route", F.col("options")[0]))
 
 
-def _numbered(rows: DataFrame, long: DataFrame | None) -> DataFrame:
-    marked = rows.withColumn("own", F.struct("turn", F.left("role", F.lit(1)).alias("initial")))
-    return with_neighbour(marked, "conv_id", F.struct("turn", "role", "text"), "own", -1, long)
+def _divided(rows: DataFrame, block_turns: int) -> DataFrame:
+    """The repaired blocks of longer ones. A turn belongs to the block of its first place, which leaves none empty."""
+    counted = running_totals(rows, [_turn_order()], {"number": F.lit(1), "taken": F.col("places")}, ["conv_id"])
+    block, digest = F.expr(f"(taken - places) DIV {block_turns}"), F.unhex(F.sha2("text", 256))
+    numbered, same = written(counted.withColumns({"block": block, "digest": digest})), ["conv_id", "role", "digest"]
+    neighbours = numbered.selectExpr("conv_id", "number + 1 AS number", "own AS neighbour")
+    firsts = numbered.groupBy(*same).agg(F.min("number").alias("first_number"))
+    compared = look_up(look_up(numbered, neighbours, ["conv_id", "number"]), firsts, same)
+    sizes = written(numbered.groupBy("conv_id").agg((F.max("block") + 1).alias("blocks")))
+    blocks = written(_with_options(look_up(_blocks(compared), sizes, ["conv_id"])))
+    return _applied(_with_route(blocks, sizes.agg(F.max("blocks")).first()[0], block_turns))
 
 
-def _blocks(numbered: DataFrame, block_turns: int) -> DataFrame:
+def _blocks(numbered: DataFrame) -> DataFrame:
     """Per block: the counts of what is wrong, and its ``turns`` in order, each with its symbol."""
     last = F.right(F.rtrim("text", F.lit(_SPACES)), F.lit(1))
     fault = (
@@ -129,7 +151,7 @@ def _blocks(numbered: DataFrame, block_turns: int) -> DataFrame:
     return (
         numbered.withColumn("last", last)
         .withColumn("fault", fault)
-        .groupBy("conv_id", F.expr(f"(number - 1) DIV {block_turns}").alias("block"))
+        .groupBy("conv_id", "block")
         .agg(
             F.try_sum(skipped).alias("gaps"),
             *(F.count_if(F.col("fault") == name).alias(name) for name in FAULTS),

@@ -11,7 +11,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm.conversation_repair import repair_conversations
+from orderlens.llm.conversation_repair import PLACE_BYTES, repair_conversations
 from orderlens.llm.turn_alignment import END, START, chained, routes
 from tests.llm.samples import CLASHING, table_rows
 
@@ -133,6 +133,21 @@ def test_long_conversations_are_repaired_in_blocks_over_several_levels(spark):
     assert_repaired(spark, [*random_rows(1, 150), *random_rows(2, 7), *random_rows(3, 4), *only_blanks], block_turns=6)
 
 
+def test_long_texts_share_a_block_with_fewer_others(spark):
+    texts = [f"{turn}{'x' * size * PLACE_BYTES}." for turn, size in enumerate([0, 3, 3, 0, 20, 0, 0, 9, 9, 1])]
+    rows = [(1, turn, *said) for turn, said in enumerate(zip("uauuaauaua", texts))]
+    blocks = assert_repaired(spark, [*rows, rows[4], (2, *rows[4][1:])], block_turns=12)._blocks
+    sizes = [[len(turn.text) for turn in row.repaired] for row in blocks.where("conv_id = 1").collect()]
+    assert len(sizes) == 5 and all(sum(held) - max(held, default=0) <= 12 * PLACE_BYTES for held in sizes)
+
+
+def test_tied_long_texts_that_begin_alike_keep_their_order_however_they_are_cut(spark):
+    turns = frame(spark, [(1, None, "user", f"{'é' * 300}{ending}") for ending in ("a.", "b", "c!", "a.", "d?")])
+    whole, cut = (repair_conversations(turns, block_turns).report().collect() for block_turns in (9, 3))
+    assert whole == cut and (whole[0].duplicate, whole[0].truncated) == (1, 1)
+    assert spark.conf.get("parquet.block.size", None) is None
+
+
 def test_the_sample_keeps_its_sound_conversations(spark, sample_dir):
     rows = [tuple(row.values()) for row in table_rows(sample_dir, "conversations")]
     sound = assert_repaired(spark, rows).report().where("cost = 0").collect()
