@@ -2,8 +2,8 @@
 
 Sorting a group's values, as Spark's own ``percentile`` does too, needs them all in one task. For a
 group that is too large for that, the answer is first narrowed down to a short bracket, and only the
-values inside it are gathered; the others are merely counted. A mergeable quantile sketch gives both
-the sizes and the brackets in one pass. Beyond a billion values or so in a group, histograms take over.
+values inside it are gathered; the others are merely counted. A count of the keys finds such groups, and a
+mergeable quantile sketch gives their brackets. Beyond a billion values or so in a group, histograms take over.
 """
 
 from __future__ import annotations
@@ -91,15 +91,18 @@ def _sketched_brackets(
     rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Percentile], max_values: int, bins: int
 ) -> DataFrame | None:
     """As :func:`_brackets`, for the groups with more than ``max_values`` values; None if there are none."""
+    large = stage(rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > max_values))
+    if (largest := large.agg(F.max("_size")).first()[0]) is None:
+        return None
+    # The sketch of a small group holds all its values, so sketching every group would shuffle the whole input.
+    rows = look_up(rows, large.select(*keys), keys, "left_semi")
     margin, ends = 2 / SKETCH_ACCURACY + 2 / max_values, []
     for name, (column, fraction) in wanted.items():
         around = f"array({max(fraction - margin, 0)}D, {min(fraction + margin, 1)}D)"
         sketch = f"percentile_approx(double({column}), {around}, {SKETCH_ACCURACY})"
         bracket = f"if(count({column}) > {max_values}, {sketch}, NULL)"
         ends += [F.expr(f"{bracket}[0] AS {name}_low"), F.expr(f"{bracket}[1] AS {name}_high")]
-    hot = stage(rows.groupBy(*keys).agg(F.count("*").alias("_size"), *ends).where(F.col("_size") > max_values))
-    if (largest := hot.agg(F.max("_size")).first()[0]) is None:
-        return None
+    hot = stage(rows.groupBy(*keys).agg(F.count("*").alias("_size"), *ends))
     most = max_values / (2 * margin + 2 / SKETCH_ACCURACY)
     brackets = hot.where(F.col("_size") <= most).drop("_size")
     if largest <= most:

@@ -101,7 +101,8 @@ def load_all(
     """
     sources = Extract(spark, data_dir)
     with sources.naming_the_damaged():
-        warehouse = warehouse_for(sources.open_all(), location, partitioned, buckets)
+        sources.open_all().read_small_exports()
+        warehouse = warehouse_for(sources, location, partitioned, buckets)
         warehouse.load(partial(build_table, sources), check=sources.rows_read)
     warehouse.store_views({view.name: view.sorted_query for view in views.VIEWS})
     return warehouse

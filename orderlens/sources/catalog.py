@@ -54,7 +54,7 @@ class Sources(Mapping[str, DataFrame]):
         rows = self._typed(name)
         with self._locks[name]:
             if name not in self._parsed:
-                self._parsed[name] = stage(rows) if name in self.exports else rows
+                self._parsed[name] = stage(rows, files.COMPRESSION) if name in self.exports else rows
             return self._parsed[name]
 
     def raw(self, name: str) -> DataFrame:

@@ -154,11 +154,12 @@ def with_line_numbers(rows: DataFrame) -> DataFrame:
     return numbered.withColumn(LINE_NO, F.col("_number")).drop("_number")
 
 
-def write_export(rows: DataFrame, folder: str, name: str) -> None:
+def write_export(rows: DataFrame, folder: str, name: str, compression: str | None = None) -> None:
     """Write ``rows`` as the CSV export ``name`` in ``folder``, in the dialect that is read here."""
     rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(
         files.child(folder, name),
         mode="overwrite",
+        compression=compression,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

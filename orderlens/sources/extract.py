@@ -8,11 +8,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.session import side_by_side
 from orderlens.sources.catalog import Sources
 
 # Both facts read these sources. From this size on, staging an export costs less than parsing it twice.
 SHARED_SOURCES, STAGED_BYTES = ("orders", "order_items"), 16 << 20
 
+# An export is small if it has at most this share of a load's bytes.
+SMALL_SHARE = 1 / 32
+
 # The ids of monotonically_increasing_id() begin at a multiple of 2^33 in every task.
 _TASKS = f"collect_list(if(_row % {1 << 33} = 0, _row, NULL))"
 _TALLY = f"if(size({_TASKS}) = size(array_distinct({_TASKS})), count(*), NULL) AS rows"
@@ -29,6 +33,13 @@ class Extract(Sources):
         is_staged = name in SHARED_SOURCES and self.size(name) >= STAGED_BYTES
         return self.rereadable(name) if is_staged else super().__getitem__(name)
 
+    def read_small_exports(self) -> None:
+        """Read the small CSV exports of a large load to their end, so that a fault in one wastes no other work."""
+        sizes = {name: self.size(name) for name in self.exports}
+        if (total := sum(sizes.values())) >= STAGED_BYTES:
+            small = [name for name, size in sizes.items() if size <= total * SMALL_SHARE]
+            side_by_side(self.spark, lambda name: self.raw(name).count(), small)
+
     def rows_read(self) -> dict[str, int]:
         """The rows of each source, once the tables have been built.
 

@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# For Parquet files of whole tables. Snappy, Spark's default, leaves random ids as long as they are.
+COMPRESSION = "zstd"
+
 
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])

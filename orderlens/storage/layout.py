@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.operators.joins import matching, union_all
-from orderlens.storage.files import qualified
+from orderlens.storage.files import COMPRESSION, qualified
 
 BUCKET = "key_bucket"
 BUCKET_BYTES = 128 << 20
@@ -92,7 +92,7 @@ class Layout:
         return [f"{name}={value}" for name, value in zip(self.folders, values)]
 
     def write(self, rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-        rows, options = self.placed(rows), {"partitionOverwriteMode": "static"}
+        rows, options = self.placed(rows), {"partitionOverwriteMode": "static", "compression": COMPRESSION}
         if self.folders or self.key:
             # Bringing each partition's rows together gives few, large files; Spark splits the big ones again.
             rows = rows.selectExpr("*", "0 AS _all").hint("rebalance", *self.folders or ["_all"]).drop("_all")

@@ -33,19 +33,19 @@ def output_folder(spark: SparkSession, location: str | None) -> str:
     return str(location) if location else scratch_folder(spark, "output")
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     path = child(folder, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now and continue from a written copy.
 
     That cuts the lineage, spares later steps from repeating the work, and tells the planner the
     true size, so it broadcasts the copy only if it really is small.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"), compression)
 
 
 @contextmanager

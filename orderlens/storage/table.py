@@ -264,6 +264,7 @@ class StoredTable:
         return untouched.unionByName(rows_in(state.pending_rows))
 
     def _index(self) -> KeyIndex:
+        """The first lookup or merge after a load builds it, so a table that is only ever reloaded has none."""
         state = self._state()
         index = KeyIndex(self.spark, files.child(self._side_folder, "keys"), state.layout, state.schema)
         if state.merges_since_indexed is None:
@@ -303,8 +304,6 @@ class StoredTable:
 
     def _publish(self, state: _State) -> None:
         self._settled(state)
-        if state.is_indexed:
-            self._index()
 
     def _rewrite(self, rows: DataFrame, partitions: Collection[Partition] | None, state: _State) -> None:
         side = files.OwnFolder(self.spark, self._side_folder, "pending")

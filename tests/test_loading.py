@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderlens.plans import load
@@ -78,6 +79,22 @@ def test_a_scheduled_load_reports_the_fault_and_what_is_still_stored(spark, loca
         load.scheduled_load(spark, exports)
 
 
+def test_a_fault_in_a_small_export_of_a_large_load_is_found_before_any_table_is_built(spark, tmp_path, monkeypatch):
+    # Made up for the test: enough points to make the sellers a small export.
+    points = EXPORTS["geolocation.csv"].splitlines(keepends=True)
+    changes = FAULTS["surplus at the end"][1] | {"geolocation.csv": "".join(points + points[1:] * 200)}
+    monkeypatch.setattr("orderlens.sources.extract.STAGED_BYTES", 10_000)
+    monkeypatch.setattr(load, "build_table", lambda sources, name: pytest.fail(f"{name} was built"))
+    with pytest.raises(ExportError, match="sellers is damaged.*More fields"):
+        load.load_all(spark, exports_with(tmp_path / "exports", changes), str(tmp_path / "warehouse"))
+
+
+def test_a_load_writes_only_its_tables_and_packs_them_tightly(location):
+    assert not list(Path(location, "_state").rglob("*.parquet"))
+    parts = Path(location, "fact_orders").rglob("*.parquet")
+    assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+
+
 def test_one_table_survives_its_damaged_export(spark, location, tmp_path):
     with pytest.raises(ExportError, match="sellers is damaged.*More fields"):
         load.dim_sellers(spark, exports_with(tmp_path, FAULTS["surplus at the end"][1]), location)

@@ -25,6 +25,7 @@ from orderlens.plans.steps import orders_with_positions
 from orderlens.storage.scratch import stage
 from tests.comparing import assert_same_rows
 from tests.marketplace import frame
+from tests.plans import nodes
 
 
 def lowest_reachable(nodes, links):
@@ -269,3 +270,19 @@ def test_a_sketch_brackets_hot_groups_so_that_two_scans_give_exact_percentiles(s
     wanted = {f"p{percent}": Percentile("v", percent / 100) for percent in (0, 50, 90, 100)}
     expected = [(name, *np.nanpercentile(values, [0, 50, 90, 100]).tolist()) for name, values in groups.items()]
     assert_same_rows(exact_percentiles(rows.repartition(5), ["g"], wanted, max_values=2_000).collect(), expected)
+
+
+def test_only_large_groups_are_sketched(spark, monkeypatch):
+    sketched = []
+
+    def watched(rows):
+        rows.collect()
+        aggregates = (node for node in nodes(rows, "ObjectHashAggregate") if "partial_" in node.simpleString(99))
+        sketched.extend(node.metrics().apply("numOutputRows").value() for node in aggregates)
+        return stage(rows)
+
+    monkeypatch.setattr("orderlens.operators.percentiles.stage", watched)
+    rows = spark.range(0, 1_500, 1, 1).selectExpr("greatest(id - 1000, 0) AS g", "id AS value")
+    medians = exact_percentiles(rows, ["g"], {"median": Percentile("value", 0.5)}, max_values=100)
+    assert dict(medians.collect()) == {0: 500} | {g: g + 1_000 for g in range(1, 500)}
+    assert sketched == [1]
