@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has at most this many words of 64 bits. Of the other keys, it lets 1 in 200 pass when
+# it holds a million, and 1 in 7 when it holds four million.
+FILTER_WORDS = 1 << 18
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``lookup`` to ``rows``, matching ``keys`` with null equal to null.
@@ -29,6 +33,30 @@ def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return look_up(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def key_hash(*keys: str) -> Column:
+    """The 64 bits by which a :func:`key_filter` knows a key. Equal keys must have the same types."""
+    return F.xxhash64(*keys)
+
+
+def key_filter(rows: DataFrame, hashed: Column) -> DataFrame:
+    """A Bloom filter of the ``hashed`` keys of ``rows``. However many they are, it is small enough to broadcast."""
+    word, bits = _filter_place(hashed)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def sifted(rows: DataFrame, words: DataFrame, hashed: Column, how: str = "left_semi") -> DataFrame:
+    """Without a shuffle, the ``rows`` that may be in the :func:`key_filter` ``words``; in an anti join, the rest."""
+    word, bits = _filter_place(hashed)
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+
+
+def _filter_place(hashed: Column) -> tuple[Column, Column]:
+    """A key's word, and its three bits there. A shift goes by the lowest six bits of its distance."""
+    distances = (F.shiftrightunsigned(hashed, start).cast("int") for start in (40, 46, 52))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances)
+    return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

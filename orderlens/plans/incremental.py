@@ -8,7 +8,9 @@ and the table always equals a rebuild.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import ExitStack
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from orderlens.operators.joins import matching, union_all
 from orderlens.operators.running import with_neighbour
 from orderlens.operators.summaries import large_groups, latest_per_key
 from orderlens.plans.load import load_table
-from orderlens.session import side_by_side
+from orderlens.session import side_by_side, small_broadcasts
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import drop_records, no_drops, read_drops
 from orderlens.sources.schemas import CUSTOMERS, LINE_NO, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS
@@ -38,6 +40,17 @@ DROP_ORDER = ("file_name", "position")
 MAX_VERSIONS_PER_TASK = 1_000_000
 
 
+def _sparing_the_driver(merge: Callable) -> Callable:
+    """A merge joins its delivery many times over, so it runs with :func:`small_broadcasts`."""
+
+    @wraps(merge)
+    def run(table: StoredTable, *args, **kwargs):
+        with small_broadcasts(table.spark):
+            return merge(table, *args, **kwargs)
+
+    return run
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The newest version of each re-exported order: the highest ``exported_at``, then ``update_id``."""
     return latest_per_key(updates, "order_id", UPDATE_ORDER)
@@ -70,6 +83,7 @@ def exported_by_order(fact: StoredTable, sources: Sources, child: str) -> Stored
     return copy
 
 
+@_sparing_the_driver
 def merge_into_orders(
     fact: StoredTable, sources: Sources, updates: DataFrame | None = None, drops: DataFrame | None = None
 ) -> None:
@@ -97,10 +111,11 @@ def merge_into_orders(
             updated = latest.join(stored.select("order_id", *map(quoted, unchanged)), "order_id", "left")
             orders = stack.enter_context(staged(union_all([updated, stored.join(latest, "order_id", "left_anti")])))
         ids = orders.select("order_id")
-        new = ids.join(stored, "order_id", "left_anti")
+        new = stack.enter_context(staged(ids.join(stored, "order_id", "left_anti")))
 
         def rows_of_outdated(child: str) -> DataFrame | None:
             outdated = new.union(matching(ids, named[child], "order_id")) if child in named else new
+            outdated = stack.enter_context(staged(outdated))
             if outdated.isEmpty():
                 return None
             rows = exported_by_order(fact, sources, child).find(outdated)
@@ -140,6 +155,7 @@ def fact_orders_drop_merge(spark: SparkSession, data_dir: str, location: str | N
     return fact.read()
 
 
+@_sparing_the_driver
 def merge_item_context(fact: StoredTable, updates: DataFrame) -> None:
     """Give the stored items of updated orders their order's newest customer, purchase time, status and month."""
     updates = updates.select(*facts.ORDER_CONTEXT, *UPDATE_ORDER)
@@ -203,6 +219,7 @@ def changed_month_refresh(spark: SparkSession, data_dir: str, location: str | No
     return summary.read()
 
 
+@_sparing_the_driver
 def merge_customer_drops(dimension: StoredTable, drops: DataFrame) -> DataFrame:
     """Apply each customer's last record of all drops so far. Returns the ids that were ``inserted`` or ``updated``."""
     records = stage(drop_records(drops, CUSTOMERS).where(F.col("customer_id").isNotNull()))

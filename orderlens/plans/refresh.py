@@ -12,7 +12,7 @@ from orderlens.functions.measures import MONEY
 from orderlens.operators.joins import union_all
 from orderlens.plans.incremental import merge_customer_drops, merge_into_orders, merge_item_context
 from orderlens.plans.load import load_all
-from orderlens.session import side_by_side
+from orderlens.session import side_by_side, small_broadcasts
 from orderlens.sources.catalog import Sources
 from orderlens.sources.drops import has_drops, read_drops
 from orderlens.warehouse.star import StarSchema
@@ -30,7 +30,8 @@ def apply_delivery(warehouse: Warehouse, sources: Sources, updates: DataFrame |
         merges.append(partial(merge_item_context, warehouse.table("order_items_detail"), updates))
     if drops is not None:
         merges.append(partial(merge_customer_drops, warehouse.table("dim_customers"), drops))
-    side_by_side(warehouse.spark, lambda merge: merge(), merges)
+    with small_broadcasts(warehouse.spark):
+        side_by_side(warehouse.spark, lambda merge: merge(), merges)
 
 
 def stored_totals(warehouse: Warehouse) -> DataFrame:

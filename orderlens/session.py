@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,6 +38,9 @@ SLICE_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(1 << 27),
 }
 
+SMALL_BROADCAST_BYTES = 256 << 10
+_BROADCAST_LIMITS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master``, the cluster is whatever ``spark-submit`` chose."""
@@ -60,6 +64,24 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs of a block broadcast only very small tables, unless they ask for it.
+
+    Each broadcast passes through the driver, and Spark's limit holds for each alone. That adds up in a job
+    which joins the same rows dozens of times. A session with a lower limit keeps it.
+    """
+    limits = {name: spark.conf.get(name) for name in _BROADCAST_LIMITS}
+    higher = [name for name, limit in limits.items() if limit and _bytes(limit) > SMALL_BROADCAST_BYTES]
+    with using_settings(spark, dict.fromkeys(higher, str(SMALL_BROADCAST_BYTES))):
+        yield
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Call ``job`` for every item at once, so that one job's idle executors serve the others.
 

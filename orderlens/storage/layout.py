@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.operators.joins import matching, union_all
+from orderlens.operators.joins import key_filter, key_hash, matching, sifted, union_all
 from orderlens.storage.files import COMPRESSION, qualified
 
 BUCKET = "key_bucket"
@@ -133,9 +133,12 @@ class Layout:
         """The ``stored`` rows with a wanted key. ``places`` gives each key with its values of ``partition_by``.
 
         Only those partitions are read. With few keys, each is asked just for its own, which skips its other pages.
+        With many, a filter of them keeps the other rows out of the shuffle.
         """
         if not wanted.are_few:
-            return matching(stored.where(self.within(self.partitions(places))), wanted.keys, self.key)
+            hashed, parts = key_hash(self.key), stored.where(self.within(self.partitions(places)))
+            keys = wanted.keys.select(F.col(self.key).cast(stored.schema[self.key].dataType))
+            return matching(sifted(parts, key_filter(keys, hashed), hashed), keys, self.key)
         keys = defaultdict(list)
         for key, *partition in self.placed(places).select(self.key, *self.folders).collect():
             keys[tuple(partition)].append(key)

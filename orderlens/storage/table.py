@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.functions import quoted
-from orderlens.operators.joins import look_up, matching, union_all
+from orderlens.operators.joins import key_filter, key_hash, look_up, matching, sifted, union_all
 from orderlens.session import side_by_side
 from orderlens.storage import files
 from orderlens.storage.key_index import KeyIndex
-from orderlens.storage.layout import Layout, Partition, Wanted
+from orderlens.storage.layout import POINT_LOOKUP_KEYS, Layout, Partition, Wanted
 from orderlens.storage.scratch import staged
 
 # Every merge adds files to a table's key index, so it is written anew after this many.
@@ -219,8 +219,7 @@ class StoredTable:
             partitions = self._touched(incoming, keys)
             state = replace(self._state(), batch_id=batch_id)
             stored = self._current(state).where(state.layout.within(partitions)).selectExpr(*state.columns)
-            kept = look_up(stored, incoming.select(*keys).distinct(), keys, "left_anti")
-            self._rewrite(kept.unionByName(incoming.where(keep)), partitions, state)
+            self._rewrite(_without(stored, incoming, keys).unionByName(incoming.where(keep)), partitions, state)
 
     def recover(self) -> None:
         """Complete a write that stopped halfway, if there is one."""
@@ -359,6 +358,17 @@ class StoredTable:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
+def _without(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys aren't incoming. Against many keys, only the rows that may match are shuffled."""
+    replaced = incoming.select(*keys).distinct()
+    if replaced.dtypes != stored.select(*keys).dtypes or incoming.count() <= POINT_LOOKUP_KEYS:
+        return look_up(stored, replaced, keys, "left_anti")
+    hashed = key_hash(*keys)
+    words = key_filter(incoming, hashed)
+    doubtful = look_up(sifted(stored, words, hashed), replaced.hint("merge"), keys, "left_anti")
+    return sifted(stored, words, hashed, "left_anti").unionByName(doubtful)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

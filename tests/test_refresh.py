@@ -14,12 +14,15 @@ from orderlens.quality.differences import compare_warehouses, table_differences
 from orderlens.sources.catalog import Sources
 from orderlens.specs import specification
 from orderlens.storage import files
+from orderlens.storage.layout import Layout
 from orderlens.storage.table import StoredTable
 from orderlens.warehouse import views
+from orderlens.warehouse.facts import item_fact
 from orderlens.warehouse.star import build_table
 from orderlens.warehouse.store import TABLES, Warehouse
 from tests.comparing import assert_matches, assert_same_rows
 from tests.marketplace import frame, money, rows_of, write_tables
+from tests.plans import nodes
 from tests.test_storage import Stopped, stop
 
 
@@ -127,3 +130,34 @@ def test_differences_are_symmetric_and_pass_over_repeats_and_rounding(spark):
     for old, new, lost, gained in ((one, other, "2:1", "4:1"), (other, one, "4:1", "2:1")):
         expected = [("1:2", "updated", "score,note"), (lost, "deleted", None), (gained, "inserted", None)]
         assert_same_rows(table_differences(old, new, ["id", "part"]).collect(), expected)
+
+
+def shuffled_rows(collected, key: str) -> int:
+    exchanges = (node for node in nodes(collected, "Exchange") if key in node.simpleString(9))
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+
+
+def test_a_large_delivery_is_not_broadcast_and_leaves_other_rows_out_of_its_joins(spark, tmp_path, monkeypatch):
+    session, joined, broadcast = spark.newSession(), [], []
+    ids = session.range(200_000).selectExpr("md5(string(id)) AS order_id", "id")
+    context = ("'c' AS customer_id", "timestamp_ntz'2018-01-15 10:00:00' AS order_purchase_timestamp")
+    amounts = ("decimal(id) AS price", "decimal(0) AS freight_value")
+    items = item_fact(ids.selectExpr("order_id", *amounts), ids.selectExpr("*", *context, "'new' AS order_status"))
+    table = StoredTable(session, str(tmp_path), "items", "order_month", "order_id").replace(items)
+    versions = ("'sent' AS order_status", "1 AS exported_at", "id AS update_id")
+    updates = ids.where("id < 20000").selectExpr("order_id", *context, *versions)
+    limit, write = session.conf.get("spark.sql.autoBroadcastJoinThreshold"), Layout.write
+
+    def watched(layout, rows, *args):
+        if "price" in rows.columns:
+            rows.toArrow()
+            joined.append(shuffled_rows(rows, "order_id"))
+            broadcast.extend(node.schema().simpleString() for node in nodes(rows, "BroadcastExchange"))
+        write(layout, rows, *args)
+
+    monkeypatch.setattr(Layout, "write", watched)
+    incremental.merge_item_context(table, updates)
+    assert dict(table.read().groupBy("order_status").count().collect()) == {"new": 180_000, "sent": 20_000}
+    assert not any("order_id" in columns for columns in broadcast)
+    assert 0 < sum(joined) < 70_000
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
