@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import quoted
-from orderlens.operators.joins import union_all
+from orderlens.operators.joins import key_filter, key_hash, sifted, union_all
 from orderlens.storage.scratch import output_folder
 from orderlens.storage.table import StoredTable
 from orderlens.warehouse.store import TABLES, Warehouse
@@ -24,16 +24,30 @@ KEYS = {
 DOUBLE_TOLERANCE = 1e-9
 
 
+def _maybe_changed(both: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of each key that has a row on one side only, and a few others.
+
+    A row is shuffled as two 64-bit hashes, of its key and of its content, so a change is missed once in 2^64.
+    """
+    columns = [quoted(name) for name in both.columns if name != "_is_new"]
+    # Spark's hash passes over a null, which would let a value move to the next column unnoticed.
+    content = F.xxhash64(*(part for column in columns for part in (F.isnull(column), column)))
+    hashed = key_hash(*keys)
+    fingerprints = both.groupBy(hashed.alias("key"), content.alias("content"))
+    lone = fingerprints.agg((F.bool_and("_is_new") == F.bool_or("_is_new")).alias("is_lone")).where("is_lone")
+    return sifted(both, key_filter(lone, F.col("key")), hashed)
+
+
 def table_differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``row_key``, ``change`` and ``changed_columns`` of each key that was inserted, deleted or updated.
 
-    Repeated rows count once, null equals null, and a column that one side lacks is null there. Both
-    sides meet in a single aggregate, which thins out a repeated key before the shuffle.
+    Repeated rows count once, null equals null, and a column that one side lacks is null there. Only the keys
+    whose fingerprints differ are compared in full, in an aggregate that thins out a repeated key before the shuffle.
     """
     both = union_all([old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))])
     types = {name: kind for name, kind in both.dtypes if name not in (*keys, "_is_new")}
     values = F.struct(*map(quoted, types))
-    sides = both.groupBy(*keys).agg(
+    sides = _maybe_changed(both, keys).groupBy(*keys).agg(
         F.max(F.when(~F.col("_is_new"), values)).alias("old"), F.max(F.when(F.col("_is_new"), values)).alias("new")
     )
 

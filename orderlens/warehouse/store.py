@@ -71,6 +71,12 @@ class Warehouse:
         """Replace each named table with ``build(name)``. Unless all are built and ``check`` passes, none changes."""
         StoredTable.replace_together(list(map(self.table, names)), build, check)
 
+    def snapshot(self, location: str | None) -> Warehouse:
+        """Store the six tables as they are now in ``location``, unpartitioned, which takes no shuffle."""
+        copy = Warehouse(self.spark, location, partitioned=False)
+        copy.load(lambda name: self.table(name).read())
+        return copy
+
     def store_views(self, queries: Mapping[str, str]) -> None:
         """Keep SQL queries with the warehouse, by the names of their views. They name the tables in braces."""
         files.write_line(self.spark, self._views_file, json.dumps(queries))

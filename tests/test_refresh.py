@@ -161,3 +161,20 @@ def test_a_large_delivery_is_not_broadcast_and_leaves_other_rows_out_of_its_join
     assert not any("order_id" in columns for columns in broadcast)
     assert 0 < sum(joined) < 70_000
     assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
+def test_only_changed_rows_are_shuffled_whole_and_a_value_may_move_past_a_null(spark):
+    old = spark.range(20_000).selectExpr("string(id) AS row_id", "'x' AS first", "string(NULL) AS second")
+    new = old.selectExpr("row_id", "if(row_id = '7', NULL, first) AS first", "if(row_id = '7', first, NULL) AS second")
+    differences = table_differences(old, new, ["row_id"])
+    assert_same_rows(differences.collect(), [("7", "updated", "first,second")])
+    assert 0 < shuffled_rows(differences, "row_id") < 10
+
+
+def test_a_snapshot_holds_the_same_rows_and_does_not_follow_a_reload(spark, tmp_path):
+    rows = frame(spark, "order_id string, customer_id string, order_month string", [("o", "c", None)] * 2)
+    warehouse = Warehouse(spark, str(tmp_path / "live"))
+    warehouse.load(lambda name: rows)
+    snapshot = warehouse.snapshot(str(tmp_path / "before"))
+    warehouse.load(lambda name: rows.limit(1))
+    assert all(kept.collect() == rows.collect() for kept in snapshot.read_all().values())
