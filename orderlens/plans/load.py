@@ -93,13 +93,15 @@ def load_all(
     location: str | None = None,
     partitioned: bool = True,
     buckets: int | None = None,
+    newer: str | None = None,
 ) -> Warehouse:
     """Store all six tables and the views' definitions, laid out as by :func:`warehouse_for`.
 
     No table is replaced until all nine exports have been read to their end and all six tables are built. A missing
     or damaged export raises an ``ExportError`` that names it, and leaves the last good warehouse as it was.
+    Exports in the folder ``newer`` take the place of those in ``data_dir``.
     """
-    sources = Extract(spark, data_dir)
+    sources = Extract(spark, data_dir, newer)
     with sources.naming_the_damaged():
         sources.open_all().read_small_exports()
         warehouse = warehouse_for(sources, location, partitioned, buckets)

@@ -23,12 +23,14 @@ class Sources(Mapping[str, DataFrame]):
     """Typed, lazy DataFrames for the exports in ``data_dir``. Iterating gives the warehouse's nine.
 
     A source is the Parquet table ``raw_<name>.parquet`` if there is one, else its CSV export. It is
-    opened on first use, so a job needs only the files that it reads.
+    opened on first use, so a job needs only the files that it reads. A source that the folder ``newer`` has is
+    taken from there, so a partial re-export needs no copy of the unchanged ones.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, newer: str | None = None) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
+        self._folders = defaultdict(lambda: self.data_dir, {name: str(newer) for name in _names_in(spark, newer)})
         self.exports: dict[str, CsvExport] = {}
         self._opened: dict[str, DataFrame] = {}
         self._parsed: dict[str, DataFrame] = {}
@@ -73,7 +75,7 @@ class Sources(Mapping[str, DataFrame]):
     def listing(self, name: str) -> dict[str, int]:
         """The ``size`` of a source's files and a ``checksum`` of their names, sizes and times. None is opened."""
         table = self._table(name)
-        path = table if files.exists(self.spark, table) else export_pattern(self.data_dir, source_named(name))
+        path = table if files.exists(self.spark, table) else export_pattern(self._folders[name], source_named(name))
         try:
             listed = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         except AnalysisException:
@@ -98,7 +100,7 @@ class Sources(Mapping[str, DataFrame]):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream must start from a folder or a pattern, and the table may be a single file.
-        return reader.parquet(files.child(self.data_dir, f"{{raw_{name}.parquet}}"))
+        return reader.parquet(files.child(self._folders[name], f"{{raw_{name}.parquet}}"))
 
     @contextmanager
     def naming_the_damaged(self) -> Iterator[None]:
@@ -118,11 +120,15 @@ class Sources(Mapping[str, DataFrame]):
         return source_named(name).typed(self.raw(name))
 
     def _table(self, name: str) -> str:
-        return files.child(self.data_dir, f"raw_{name}.parquet")
+        return files.child(self._folders[name], f"raw_{name}.parquet")
 
     def _open_exports(self, names: Iterable[str]) -> None:
-        wanted = [source_named(name) for name in names if not files.exists(self.spark, self._table(name))]
-        self.exports |= open_exports(self.spark, self.data_dir, wanted) if wanted else {}
+        wanted = defaultdict(list)
+        for name in names:
+            if not files.exists(self.spark, self._table(name)):
+                wanted[self._folders[name]].append(source_named(name))
+        for folder, sources in wanted.items():
+            self.exports |= open_exports(self.spark, folder, sources)
 
     def _open(self, name: str) -> DataFrame:
         source, table = source_named(name), self._table(name)
@@ -135,3 +141,18 @@ class Sources(Mapping[str, DataFrame]):
         if source.ordered and LINE_NO not in rows.columns:
             raise ExportError(name, f"lacks {LINE_NO}, the position of each row, in {table}")
         return rows
+
+
+def _names_in(spark: SparkSession, folder: str | None) -> list[str]:
+    """Which of the warehouse's sources lie in ``folder``. One without any is taken for a mistake."""
+    if folder is None:
+        return []
+    names = [
+        source.name
+        for source in WAREHOUSE_SOURCES
+        if files.exists(spark, files.child(folder, f"raw_{source.name}.parquet"))
+        or files.matches_any(spark, export_pattern(folder, source))
+    ]
+    if not names:
+        raise FileNotFoundError(f"{folder} holds no export")
+    return names

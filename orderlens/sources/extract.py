@@ -25,8 +25,8 @@ _TALLY = f"if(size({_TASKS}) = size(array_distinct({_TASKS})), count(*), NULL) A
 class Extract(Sources):
     """The nine sources in ``data_dir`` for one load. No filter is pushed below the count, so every record is seen."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        super().__init__(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, newer: str | None = None) -> None:
+        super().__init__(spark, data_dir, newer)
         self._tallies = {name: Observation() for name in self}
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob matches any file or folder."""
+    system, located = _locate(spark, pattern)
+    return bool(system.globStatus(located))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full. Spark's catalog would look for a relative one below its own folder."""
     system, located = _locate(spark, path)

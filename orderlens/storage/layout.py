@@ -93,6 +93,7 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str, mode: str = "overwrite") -> None:
         rows, options = self.placed(rows), {"partitionOverwriteMode": "static", "compression": COMPRESSION}
+        options["parquet.compression.codec.zstd.level"] = 1
         if self.folders or self.key:
             # Bringing each partition's rows together gives few, large files; Spark splits the big ones again.
             rows = rows.selectExpr("*", "0 AS _all").hint("rebalance", *self.folders or ["_all"]).drop("_all")

@@ -132,3 +132,14 @@ def test_an_open_session_follows_reloads_of_any_size_layout_and_optional_columns
     one_order_without_channel = "\n".join(line.rpartition(",")[0] for line in EXPORTS[ORDERS].splitlines()[:2])
     load.load_all(spark, exports_with(tmp_path / "fewer", {ORDERS: one_order_without_channel}), location, False)
     assert_same_rows(reader.table("v_order_funnel").collect(), [("delivered", 1, 100.0)])
+
+
+def test_a_reload_takes_the_new_exports_from_one_folder_and_the_rest_from_where_they_are(spark, tmp_path):
+    exports, newer = exports_with(tmp_path / "sound", {}), tmp_path / "newer"
+    newer.mkdir()
+    with pytest.raises(FileNotFoundError, match="holds no export"):
+        load.load_all(spark, exports, newer=str(newer))
+    (newer / "orders.csv").write_text("\n".join(EXPORTS[ORDERS].splitlines()[:2]), encoding="utf-8")
+    spark.read.csv(f"{exports}/sellers.csv", header=True).limit(1).write.parquet(f"{newer}/raw_sellers.parquet")
+    counts = dict(load.row_counts(load.load_all(spark, exports, newer=str(newer)).read_all()).collect())
+    assert counts.items() >= {"fact_orders": 1, "dim_sellers": 1, "order_items_detail": 5}.items()
